@@ -112,7 +112,8 @@ def live_against_history(inverter_day: DataFrame, inverter_today: DataFrame) ->
         )
     )
     # The live store holds only a few days. Naming them lets the scan skip the rest of the history.
-    history = history.where(F.col("report_date").isin(_days_in(live, "report_date")))
+    live_days = [day for (day,) in live.select("report_date").distinct().collect()]
+    history = history.where(F.col("report_date").isin(live_days))
     live = live.join(history.select("report_date").distinct(), "report_date", "left_semi")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
@@ -164,12 +165,11 @@ def sensors_against_log(
     )
 
 
-def cache_drift(lines: DataFrame, inverter_day: DataFrame, clock: RunClock) -> DataFrame:
+def cache_drift(archive: DataFrame, inverter_day: DataFrame, clock: RunClock) -> DataFrame:
     """Per kept day and station, the source rows that the daily files lack, and the reverse."""
-    stored = _days_in(daily_files.daily_files(lines), "cache_date")
-    kept = [day for day in stored if day >= clock.window_start]
+    kept = [day for day in daily_files.days_stored(archive) if day >= clock.window_start]
     reading = ["cache_date", "station_code", "device_code", "inverter_actual_power"]
-    cached = daily_files.good_lines(daily_files.check_lines(lines))
+    cached = daily_files.good_lines(daily_files.check_archive(archive))
     source = inverter_day.select(tidy_columns(HISTORY)).withColumnRenamed(
         "report_date", "cache_date"
     )
@@ -187,7 +187,3 @@ def cache_drift(lines: DataFrame, inverter_day: DataFrame, clock: RunClock) -> D
             positive_total(-surplus).alias("extra_rows"),
         )
     )
-
-
-def _days_in(rows: DataFrame, name: str) -> list[date]:
-    return [day for (day,) in rows.select(name).distinct().collect()]

@@ -33,37 +33,20 @@ def daily_yield(
     An inverter registered in both roles is a benchmark. `curtailed` and `irradiation` are null on
     days without an approved log row.
     """
-    flag = F.col("template_machine")
-    roles = (
-        device.where(is_inverter(settings) & flag.isin(BENCHMARK, ORDINARY))
-        .where(all_present(*INVERTER))
-        .groupBy("station_code", F.col("device_full_code").alias("device_code"))
-        .agg(F.bool_or(flag == BENCHMARK).alias("is_benchmark"))
-    )
-    produced = (
-        current_history.withColumnsRenamed(
-            {"inverter_actual_power": "energy", "device_capacity": "capacity"}
-        )
-        .where((F.col("energy") > 0) & (F.col("capacity") > 0))
-        .join(roles, HISTORY_INVERTER, "left")
-    )
-    is_benchmark = F.col("is_benchmark")
+    roles = registered_roles(device, settings)
+    produced = producing_days(current_history)
     benchmarks = (
-        produced.where(is_benchmark)
+        of_benchmarks(produced, device, settings)
         .groupBy(STATION_DATE)
         .agg((F.sum("energy") / F.sum("capacity")).alias("benchmark_hours"))
     )
-    role = F.when(is_benchmark, BENCHMARK_ROLE).when(~is_benchmark, ORDINARY_ROLE)
+    station_days = benchmarks.join(log_state(station_day), STATION_DATE, "full")
     return (
-        produced.join(benchmarks, STATION_DATE, "left")
-        .join(log_state(station_day), STATION_DATE, "left")
+        produced.join(station_days, STATION_DATE, "left")
+        .join(roles, HISTORY_INVERTER, "left")
         .select(
-            *HISTORY_INVERTER,
-            "report_date",
-            "energy",
-            "capacity",
-            F.try_divide("energy", "capacity").alias("own_hours"),
-            role.otherwise(UNKNOWN_ROLE).alias("inverter_role"),
+            *produced.columns,
+            F.coalesce("inverter_role", F.lit(UNKNOWN_ROLE)).alias("inverter_role"),
             "benchmark_hours",
             "curtailed",
             "irradiation",
@@ -71,6 +54,47 @@ def daily_yield(
     )
 
 
+def logged_yield(current_history: DataFrame, station_day: DataFrame) -> DataFrame:
+    """The rows of `daily_yield` on approved days, without the role and the benchmarks' hours."""
+    return producing_days(current_history).join(log_state(station_day), STATION_DATE)
+
+
+def producing_days(current_history: DataFrame) -> DataFrame:
+    """The readings with `energy` and `capacity` above 0, and their quotient, `own_hours`."""
+    energy, capacity = F.col("inverter_actual_power"), F.col("device_capacity")
+    return current_history.where((energy > 0) & (capacity > 0)).select(
+        *HISTORY_INVERTER,
+        "report_date",
+        energy.alias("energy"),
+        capacity.alias("capacity"),
+        F.try_divide(energy, capacity).alias("own_hours"),
+    )
+
+
+def registered_roles(device: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """One row per registered inverter, keyed like the history, with its `inverter_role`."""
+    flag = F.col("template_machine")
+    role = (
+        F.when(F.bool_or(flag == BENCHMARK), BENCHMARK_ROLE)
+        .when(F.bool_or(flag == ORDINARY), ORDINARY_ROLE)
+        .otherwise(UNKNOWN_ROLE)
+    )
+    return (
+        device.where(is_inverter(settings) & all_present(*INVERTER))
+        .groupBy("station_code", F.col("device_full_code").alias("device_code"))
+        .agg(role.alias("inverter_role"))
+    )
+
+
+def of_benchmarks(
+    history: DataFrame, device: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The history rows of benchmark inverters."""
+    benchmarks = device.where(is_inverter(settings) & (F.col("template_machine") == BENCHMARK))
+    keys = benchmarks.select(INVERTER).distinct().toDF(*HISTORY_INVERTER)
+    return history.join(keys, HISTORY_INVERTER, "left_semi")
+
+
 def log_state(station_day: DataFrame) -> DataFrame:
     """Per approved station-day, whether any row reports curtailment, and plausible irradiation."""
     logged = F.col("resource_value")
@@ -121,15 +145,14 @@ def backtest(yields: DataFrame) -> DataFrame:
     )
 
 
-def benchmark_throttling(yields: DataFrame) -> DataFrame:
+def benchmark_throttling(benchmark_yields: DataFrame) -> DataFrame:
     """How much of its usual yield per unit of irradiation each benchmark keeps on curtailed days.
 
     The estimate assumes all of it; a `retained_share` well below 1 means losses are understated.
     """
     performance, curtailed = F.col("own_hours") / F.col("irradiation"), F.col("curtailed")
     return (
-        yields.where(F.col("inverter_role") == BENCHMARK_ROLE)
-        .where(all_present("curtailed", "irradiation"))
+        benchmark_yields.where(all_present("irradiation"))
         .groupBy(HISTORY_INVERTER)
         .agg(
             F.count_if(curtailed).alias("curtailed_days"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridshade.clock import RunClock
-from gridshade.functions.values import all_present, finite, is_positive, or_zero, shortfall, total
+from gridshade.functions.values import all_present, finite, is_positive, or_zero, total
 from gridshade.operators import hours, loss
 from gridshade.operators.scope import is_approved
 from gridshade.operators.versions import Versions
@@ -36,23 +36,21 @@ def coverage_audit(estimate: Estimate, curtailed_stations: DataFrame) -> DataFra
         .groupBy(CASE)
         .agg(F.lit(True).alias("has_prediction"))
     )
-    findings = [
-        estimate.tiers,
-        estimate.baseline.groupBy(CASE).agg(F.sum("places").alias("baseline_rows")),
-        loss.capacity_totals(estimate.output),
-        estimate.benchmark_loss.select(*CASE, F.col("limit_power").alias("by_benchmark")),
-        predictions,
-    ]
+    baselines = estimate.baseline_dates.groupBy(CASE).agg(F.sum("places").alias("baseline_rows"))
+    balances = estimate.inverter_terms.groupBy(CASE).agg(
+        hours.pooled_hours("benchmark_rows").alias("benchmark_hours"),
+        loss.benchmark_balance().loss.alias("by_benchmark"),
+        loss.capacity_balance(estimate.settings.pool_benchmarks).loss.alias("by_capacity"),
+    )
     stations = curtailed_stations.withColumn("as_of", F.lit(estimate.clock.today))
-    for finding in findings:
+    for finding in (estimate.tiers, baselines, balances, predictions):
         stations = stations.join(finding, CASE, "left")
 
-    expected = loss.capacity_expectation(estimate.settings)
-    by_capacity = F.when(F.col("capacity_method"), shortfall(expected, "actual_energy"))
+    has_capacity_loss = F.col("capacity_method") & is_positive("by_capacity")
     outcome = (
-        F.when(is_positive("by_benchmark") | is_positive(by_capacity), "published")
+        F.when(is_positive("by_benchmark") | has_capacity_loss, "published")
         .when(F.col("tier").isNull(), "not_approved")
-        .when(F.col("actual_energy").isNull(), "no_readings")
+        .when(F.col("by_capacity").isNull(), "no_readings")
         .when(F.col("benchmark_hours").isNull(), "no_benchmark")
         .when(F.col("capacity_method") | F.col("has_prediction"), "no_loss")
         .when(F.col("baseline_rows").isNull(), "no_baseline")
@@ -69,11 +67,14 @@ def coverage_audit(estimate: Estimate, curtailed_stations: DataFrame) -> DataFra
 def worst_inverters(estimate: Estimate, count: int = 5) -> DataFrame:
     """The `count` inverters that lost most in each station with a loss by the benchmark method."""
     terms = materialize(estimate.inverter_terms, "terms")
-    stations = loss.benchmark_loss(terms).where(is_positive("limit_power"))
+    stations = terms.groupBy(CASE).agg(
+        hours.pooled_hours("benchmark_rows").alias("benchmark_hours"),
+        loss.benchmark_balance().loss.alias("station_loss"),
+    )
     expected = or_zero(F.col("effective_capacity") * F.col("benchmark_hours"))
     inverters = (
         terms.where(F.col("ordinary_rows") > 0)
-        .join(stations.select(*CASE, "benchmark_hours"), CASE)
+        .join(stations.where(is_positive("station_loss")), CASE)
         .select(
             *CASE,
             "device_full_code",
@@ -118,20 +119,13 @@ def fleet_rollup(losses: DataFrame, tiers: DataFrame) -> DataFrame:
 
 def method_comparison(estimate: Estimate) -> DataFrame:
     """Every tiered station's balance by all methods, whether or not they would apply to it."""
-    by_benchmark = estimate.benchmark_loss.select(*CASE, F.col("limit_power").alias("by_benchmark"))
-    return (
-        loss.capacity_totals(estimate.output)
-        .join(estimate.tiers, CASE)
-        .join(by_benchmark, CASE, "left")
-        .select(
-            *CASE,
-            "tier",
-            "benchmark_rows",
-            "by_benchmark",
-            shortfall("scaled_energy", "actual_energy").alias("by_capacity"),
-            shortfall("pooled_energy", "actual_energy").alias("by_pooled_capacity"),
-        )
+    balances = estimate.inverter_terms.groupBy(CASE).agg(
+        total(F.col("readings") * F.col("benchmark_rows")).alias("benchmark_rows"),
+        loss.benchmark_balance().loss.alias("by_benchmark"),
+        loss.capacity_balance(pool_benchmarks=False).loss.alias("by_capacity"),
+        loss.capacity_balance(pool_benchmarks=True).loss.alias("by_pooled_capacity"),
     )
+    return estimate.tiers.select(*CASE, "tier").join(balances, CASE)
 
 
 def reported_against_estimated(
@@ -176,7 +170,7 @@ def baseline_sensitivity(estimate: Estimate) -> DataFrame:
     own operators, together with one that leaves out the estimated day, which has no history.
     """
     trials = (
-        estimate.baseline.groupBy(CASE)
+        estimate.baseline_dates.groupBy(CASE)
         .agg(F.collect_set("report_date").alias("dates"))
         .where(F.array_size("dates") >= 2)
         .withColumn("left_out", F.explode(F.array_union("dates", F.array("as_of"))))

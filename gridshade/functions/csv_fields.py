@@ -11,17 +11,20 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
 
 
 def split_fields(line: Column | str) -> Column:
-    """The line's fields, unquoted and untrimmed; null if a quote is left open or misplaced."""
+    """The line's fields as written; null if a quote is left open or text follows a closing one."""
     line = column(line)
     terminated = F.concat(line, F.lit(","))
-    quoted_fields = F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        terminated.rlike(rf"\A(?:(?:{_FIELD}),)*+\z"), F.transform(quoted_fields, _unquoted)
+        terminated.rlike(rf"\A(?:(?:{_FIELD}),)*+\z"),
+        F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")),
     )
 
 
-def _unquoted(field: Column) -> Column:
+def field_text(field: Column) -> Column:
+    """What a field says, without its quoting and untrimmed; null if it is empty."""
     inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(
-        field
+    return (
+        F.when(field.isin("", '""'), None)
+        .when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
+        .otherwise(field)
     )

@@ -5,19 +5,13 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridshade.functions.values import column
+from gridshade.functions.values import column, matches, parse_as
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_UTC_TIME = _DATE + "T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
-
-
-def parse_as(text: Column | str, pattern: str, data_type: str) -> Column:
-    """Cast text that matches `pattern` from end to end; anything else is null."""
-    text = column(text)
-    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(data_type))
+_UTC_TIME = _DATE + "T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z"
 
 
 def parse_date(text: Column | str) -> Column:
@@ -27,7 +21,11 @@ def parse_date(text: Column | str) -> Column:
 
 def parse_utc(text: Column | str) -> Column:
     """A real instant written exactly as YYYY-MM-DDTHH:MM:SSZ, otherwise null."""
-    return parse_as(text, _UTC_TIME, "timestamp_ltz")
+    # Adding up the parts is several times faster than a cast, which looks up the zone per row.
+    days = F.unix_date(column(text).try_cast("date")).cast("bigint")
+    hour, minute, second = (F.substring(text, start, 2).try_cast("int") for start in (12, 15, 18))
+    seconds = days * SECONDS_PER_DAY + hour * SECONDS_PER_HOUR + minute * 60 + second
+    return F.when(matches(text, _UTC_TIME), F.timestamp_seconds(seconds))
 
 
 def utc_text(instant: datetime) -> str:

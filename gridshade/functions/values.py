@@ -67,6 +67,16 @@ def all_present(*names: str) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
+def matches(text: Column | str, pattern: str) -> Column:
+    """The regular expression matches the text from end to end."""
+    return column(text).rlike(rf"\A(?:{pattern})\z")
+
+
+def parse_as(text: Column | str, pattern: str, data_type: str) -> Column:
+    """Cast text that matches `pattern`; anything else is null. A cast alone is too lenient."""
+    return F.when(matches(text, pattern), column(text).try_cast(data_type))
+
+
 def tidy_columns(schema: StructType) -> list[Column]:
     """The schema's columns, with empty text and non-finite numbers as null."""
     tidied = []

@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridshade.analytics.inverter_timeline import outage_spells
-from gridshade.analytics.inverter_yield import is_free, log_state
-from gridshade.functions.values import all_present, or_zero
-from gridshade.operators.scope import is_inverter
-from gridshade.schemas import HISTORY_INVERTER, INVERTER, STATION_DATE
+from gridshade.analytics.inverter_yield import is_free, log_state, registered_roles
+from gridshade.functions.values import or_zero
+from gridshade.schemas import HISTORY_INVERTER, STATION_DATE
 from gridshade.scratch import materialize
 from gridshade.settings import DEFAULT_SETTINGS, Settings
 
@@ -53,11 +52,7 @@ def health_scores(
     hours = F.try_divide("inverter_actual_power", "device_capacity")
     is_sound = (F.col("device_capacity") > 0) & hours.between(0, MAX_DAILY_HOURS)
 
-    registered = (
-        device.where(is_inverter(settings) & all_present(*INVERTER))
-        .select("station_code", F.col("device_full_code").alias("device_code"))
-        .distinct()
-    )
+    registered = registered_roles(device, settings).select(HISTORY_INVERTER)
     readings = history.groupBy(HISTORY_INVERTER).agg(
         F.count_if(F.col("inverter_actual_power") > 0).alias("producing_days"),
         (F.count_if(is_sound) / F.count("*")).alias("sound_readings"),

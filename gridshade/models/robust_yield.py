@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridshade.analytics.inverter_yield import is_free
+from gridshade.analytics.inverter_yield import is_free, log_state, producing_days
 from gridshade.functions.values import all_present
 from gridshade.schemas import DOUBLE, LONG, STATION_DATE, table_schema
 
@@ -19,16 +19,17 @@ _MIN_DISTINCT_IRRADIATIONS = 3
 _BISECTIONS = 56
 
 
-def robust_yield_lines(yields: DataFrame) -> DataFrame:
+def robust_yield_lines(current_history: DataFrame, station_day: DataFrame) -> DataFrame:
     """Fit each station's uncurtailed days so that spikes, outages and snow barely move the line.
 
     Spark first sums the inverters to one point per station and day, after which the largest station
     is no larger than any other. Each task then fits a whole batch of stations at once.
     """
     stations = (
-        yields.where(is_free() & all_present("irradiation"))
-        .groupBy(*STATION_DATE, "irradiation")
+        producing_days(current_history)
+        .groupBy(STATION_DATE)
         .agg(F.sum("energy").alias("energy"))
+        .join(log_state(station_day).where(is_free() & all_present("irradiation")), STATION_DATE)
         .groupBy("station_code")
         .agg(F.sort_array(F.collect_list(F.struct("irradiation", "energy"))).alias("days"))
         .select("station_code", "days.irradiation", "days.energy")

@@ -73,6 +73,11 @@ def one_row_per_place(baseline: DataFrame) -> DataFrame:
     return baseline.withColumn("pick_no", F.explode(F.sequence("first_place", last_place)))
 
 
+def one_row_per_date(baseline: DataFrame) -> DataFrame:
+    """Fold a baseline to each station's distinct dates, with the `places` that each fills."""
+    return baseline.groupBy(*CASE, "report_date").agg(F.sum("places").alias("places"))
+
+
 def _best_rule(settings: Settings) -> Column:
     tier = F.col("tier")
     is_similar = F.col("qx_deviation") <= settings.max_irradiation_deviation

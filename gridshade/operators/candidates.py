@@ -28,25 +28,24 @@ def with_energy(days: DataFrame, station_energy: DataFrame) -> DataFrame:
 
 
 def sensor_figures(irradiation: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Each station's distinct figures for the estimated day in kWh/m², and the `sensors` of each."""
+    """Each sensor's figure for the estimated day in kWh/m², or only each station's highest."""
     figures = irradiation.select(
         F.col("local_date").alias("as_of"),
         "station_code",
         (F.col("max_qx012") / WH_PER_KWH).alias("today_irradiation"),
     )
     if settings.single_sensor:
-        highest = F.max("today_irradiation").alias("today_irradiation")
-        return figures.groupBy(CASE).agg(highest, F.lit(1).alias("sensors"))
-    return figures.groupBy(*CASE, "today_irradiation").agg(F.count("*").alias("sensors"))
+        return figures.groupBy(CASE).agg(F.max("today_irradiation").alias("today_irradiation"))
+    return figures
 
 
 def candidate_days(days: DataFrame, station_energy: DataFrame, figures: DataFrame) -> DataFrame:
     """Hold every uncurtailed day against each of its station's sensor figures.
 
-    A row stands for `copies` equal candidates: its repeats in the log times the sensors that agree
-    on the figure. Without a sensor today's irradiation is 0, and `qx_deviation` is then null.
+    Repeated log rows are folded first, so a row stands for `copies` equal candidates. Without a
+    sensor today's irradiation is 0, and `qx_deviation` is then null.
     """
-    distinct_days = days.groupBy(days.columns).agg(F.count("*").alias("log_rows"))
+    distinct_days = days.groupBy(days.columns).agg(F.count("*").alias("copies"))
     today = or_zero("today_irradiation")
     return (
         with_energy(distinct_days, station_energy)
@@ -56,6 +55,6 @@ def candidate_days(days: DataFrame, station_energy: DataFrame, figures: DataFram
             "energy",
             today.alias("today_irradiation"),
             deviation("resource_value", today).alias("qx_deviation"),
-            (F.col("log_rows") * F.coalesce("sensors", F.lit(1))).alias("copies"),
+            "copies",
         )
     )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridshade.functions.values import all_present, total, weighted_mean
+from gridshade.functions.values import all_present, column, total, weighted_mean
 from gridshade.schemas import BENCHMARK, CASE, INVERTER, ORDINARY, STATION_DATE
 
 
@@ -28,15 +28,10 @@ def inverter_roles(registry: DataFrame) -> DataFrame:
     )
 
 
-def baseline_readings(history: DataFrame, baseline: DataFrame, roles: DataFrame) -> DataFrame:
+def baseline_readings(history: DataFrame, dates: DataFrame, roles: DataFrame) -> DataFrame:
     """Registered inverters' clean readings on baseline days, with the `places` of their day."""
-    days = (
-        baseline.where(F.col("report_date") < F.col("as_of"))
-        .groupBy(*CASE, "report_date")
-        .agg(F.sum("places").alias("places"))
-    )
     return (
-        history.join(days, STATION_DATE)
+        history.join(dates.where(F.col("report_date") < F.col("as_of")), STATION_DATE)
         .join(roles, INVERTER)
         .select(
             *CASE,
@@ -51,19 +46,15 @@ def baseline_readings(history: DataFrame, baseline: DataFrame, roles: DataFrame)
     )
 
 
-def benchmark_totals(weight: Column) -> dict[str, Column]:
-    """Aggregates: `energy`, `capacity` and `benchmark_hours`, each row counted `weight` times."""
-    energy, capacity = total(F.col("energy") * weight), total(F.col("capacity") * weight)
-    return {
-        "energy": energy,
-        "capacity": capacity,
-        "benchmark_hours": F.try_divide(energy, capacity),
-    }
+def pooled_hours(weight: Column | str) -> Column:
+    """Aggregate: summed `energy` over summed `capacity`, each row counted `weight` times."""
+    return F.try_divide(_weighted_total("energy", weight), _weighted_total("capacity", weight))
 
 
 def benchmark_hours_history(readings: DataFrame) -> DataFrame:
     """The benchmarks' pooled hours on each baseline day."""
-    return _pooled_benchmarks(readings, [*CASE, "report_date"], F.col("places"))
+    weight = F.col("benchmark_rows") * F.col("places")
+    return _pooled_benchmarks(readings, [*CASE, "report_date"], weight)
 
 
 def ordinary_hours_history(readings: DataFrame) -> DataFrame:
@@ -87,7 +78,9 @@ def hours_ratios(ordinary_hours: DataFrame, case: Sequence[str] = CASE) -> DataF
     ratio = F.try_divide(
         weighted_mean("own_hours", "copies"), weighted_mean("benchmark_hours", "copies")
     )
-    return ordinary_hours.groupBy(*case, "device_full_code").agg(ratio.alias("hours_ratio"))
+    return ordinary_hours.groupBy(*case, "device_full_code").agg(
+        ratio.alias("hours_ratio"), F.sum("copies").alias("baseline_readings")
+    )
 
 
 def inverter_output(readings: DataFrame, roles: DataFrame) -> DataFrame:
@@ -111,7 +104,7 @@ def inverter_output(readings: DataFrame, roles: DataFrame) -> DataFrame:
 
 def benchmark_hours_today(output: DataFrame) -> DataFrame:
     """The benchmarks' pooled hours on the estimated day."""
-    return _pooled_benchmarks(output, CASE, F.lit(1))
+    return _pooled_benchmarks(output, CASE, "benchmark_rows")
 
 
 def expected_generation(
@@ -126,10 +119,17 @@ def expected_generation(
     )
 
 
-def _pooled_benchmarks(rows: DataFrame, keys: list[str], repeats: Column) -> DataFrame:
-    totals = benchmark_totals(F.col("benchmark_rows") * repeats)
+def _pooled_benchmarks(rows: DataFrame, keys: list[str], weight: Column | str) -> DataFrame:
     return (
         rows.where(F.col("benchmark_rows") > 0)
         .groupBy(keys)
-        .agg(*(value.alias(name) for name, value in totals.items()))
+        .agg(
+            _weighted_total("energy", weight).alias("energy"),
+            _weighted_total("capacity", weight).alias("capacity"),
+            pooled_hours(weight).alias("benchmark_hours"),
+        )
     )
+
+
+def _weighted_total(name: str, weight: Column | str) -> Column:
+    return total(F.col(name) * column(weight))

@@ -1,16 +1,17 @@
 """The two ways from today's inverter output to a station's lost energy.
 
 Both are plain sums over inverters, so they combine within each task and a very large station never
-gathers in one place.
+gathers in one place. They are stated as aggregates, which lets one pass serve both.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridshade.functions.values import is_positive, or_zero, shortfall
-from gridshade.operators.hours import benchmark_totals
+from gridshade.operators.hours import pooled_hours
 from gridshade.schemas import CASE
 from gridshade.settings import DEFAULT_SETTINGS, Settings
 
@@ -18,19 +19,37 @@ BY_BENCHMARK = "benchmark"
 BY_CAPACITY = "capacity"
 
 
+class Balance(NamedTuple):
+    """A station's expected and actual energy, as aggregates over its inverters."""
+
+    expected: Column
+    actual: Column
+
+    @property
+    def loss(self) -> Column:
+        """The lost energy; negative for a gain."""
+        return shortfall(self.expected, self.actual)
+
+    def columns(self) -> list[Column]:
+        """The three figures under their names in results."""
+        return [
+            self.expected.alias("expected_energy"),
+            self.actual.alias("actual_energy"),
+            self.loss.alias("limit_power"),
+        ]
+
+
 def inverter_terms(output: DataFrame, ratios: DataFrame, case: Sequence[str] = CASE) -> DataFrame:
-    """Add to today's output what each inverter puts into the benchmark method.
+    """Add to today's output what each ordinary inverter puts into the benchmark method.
 
     `effective_capacity` times today's benchmark hours is its expected energy, and `counted_energy`
     its actual energy. A reading counts once per ordinary registry row and, if the inverter has
     baseline readings, again for every registry row that gives it an expectation.
     """
-    ordinary_rows = F.col("ordinary_rows")
-    expectations = F.when(F.col("has_baseline"), F.col("registry_rows")).otherwise(1)
+    ordinary_rows = F.when(F.col("ordinary_rows") > 0, F.col("ordinary_rows"))
+    expectations = F.when(F.col("baseline_readings") > 0, F.col("registry_rows")).otherwise(1)
     scaled_capacity = F.col("hours_ratio") * F.col("registered_capacity")
-    return output.join(
-        ratios.withColumn("has_baseline", F.lit(True)), [*case, "device_full_code"], "left"
-    ).withColumns(
+    return output.join(ratios, [*case, "device_full_code"], "left").withColumns(
         {
             "effective_capacity": scaled_capacity * F.col("readings") * ordinary_rows,
             "counted_energy": F.col("energy") * ordinary_rows * expectations,
@@ -38,75 +57,61 @@ def inverter_terms(output: DataFrame, ratios: DataFrame, case: Sequence[str] = C
     )
 
 
-def benchmark_loss(terms: DataFrame, case: Sequence[str] = CASE) -> DataFrame:
-    """Expected minus actual energy of each station's ordinary inverters that report today.
+def benchmark_balance() -> Balance:
+    """The benchmark method, over inverter terms; null without an ordinary inverter that reports.
 
     An inverter without an expectation still counts with its actual energy, which lowers the loss.
     """
-    hours_today = benchmark_totals(F.col("benchmark_rows"))["benchmark_hours"]
-    return (
-        terms.groupBy(*case)
-        .agg(
-            hours_today.alias("benchmark_hours"),
-            or_zero(hours_today * F.sum("effective_capacity")).alias("expected_energy"),
-            F.sum("counted_energy").alias("actual_energy"),
-            F.max("ordinary_rows").alias("ordinary_rows"),
-        )
-        .where(F.col("ordinary_rows") > 0)
-        .select(*case, "benchmark_hours", *_balance())
-    )
+    expected = pooled_hours("benchmark_rows") * F.sum("effective_capacity")
+    return Balance(or_zero(expected), F.sum("counted_energy"))
 
 
-def capacity_totals(output: DataFrame) -> DataFrame:
-    """Per station, the actual energy of all inverters and what the benchmarks imply for them.
+def capacity_balance(pool_benchmarks: bool) -> Balance:
+    """The capacity method, over the output of all inverters, registered or not.
 
-    `scaled_energy` scales each benchmark to the whole station and adds them up; `pooled_energy`
-    scales them together.
+    Each benchmark is scaled to the whole station and the results are added up, unless the
+    benchmarks are pooled and scaled together.
     """
-    counted, benchmarks = F.coalesce("registry_rows", F.lit(1)), F.col("benchmark_rows")
-    station_capacity = F.sum(F.col("capacity") * counted)
-    separate_hours = F.sum(F.col("summed_hours") * benchmarks)
-    pooled_hours = benchmark_totals(benchmarks)["benchmark_hours"]
-    return output.groupBy(CASE).agg(
-        F.sum(F.col("energy") * counted).alias("actual_energy"),
-        or_zero(station_capacity * separate_hours).alias("scaled_energy"),
-        or_zero(station_capacity * pooled_hours).alias("pooled_energy"),
-        or_zero(F.sum(F.col("readings") * benchmarks)).alias("benchmark_rows"),
-        pooled_hours.alias("benchmark_hours"),
-    )
+    counted = F.coalesce("registry_rows", F.lit(1))
+    if pool_benchmarks:
+        hours = pooled_hours("benchmark_rows")
+    else:
+        hours = F.sum(F.col("summed_hours") * F.col("benchmark_rows"))
+    expected = F.sum(F.col("capacity") * counted) * hours
+    return Balance(or_zero(expected), F.sum(F.col("energy") * counted))
 
 
-def capacity_expectation(settings: Settings) -> Column:
-    """Which of the capacity totals is the expected energy."""
-    return F.col("pooled_energy" if settings.pool_benchmarks else "scaled_energy")
+def benchmark_loss(terms: DataFrame, case: Sequence[str] = CASE) -> DataFrame:
+    """Expected minus actual energy of each station's ordinary inverters that report today."""
+    balances = terms.groupBy(*case).agg(*benchmark_balance().columns())
+    return balances.where(F.col("actual_energy").isNotNull())
 
 
 def capacity_loss(
     output: DataFrame, tiers: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The loss of always-curtailed stations, which need no baseline day."""
-    return (
-        capacity_totals(output)
-        .join(tiers.where("capacity_method"), CASE)
-        .withColumn("expected_energy", capacity_expectation(settings))
-        .select(*CASE, *_balance())
-    )
+    """The balance of always-curtailed stations, which needs no baseline day."""
+    balances = output.groupBy(CASE).agg(*capacity_balance(settings.pool_benchmarks).columns())
+    return balances.join(tiers.where("capacity_method").select(CASE), CASE)
 
 
-def positive_losses(by_benchmark: DataFrame, by_capacity: DataFrame) -> DataFrame:
+def positive_losses(
+    terms: DataFrame, tiers: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Both methods' losses above 0. Gains are dropped, and the methods are never merged."""
-
-    def labelled(losses: DataFrame, method: str) -> DataFrame:
-        return losses.where(is_positive("limit_power")).select(
-            "station_code",
-            F.lit(method).alias("loss_method"),
-            F.col("as_of").alias("report_date"),
-            "limit_power",
-        )
-
-    return labelled(by_benchmark, BY_BENCHMARK).unionByName(labelled(by_capacity, BY_CAPACITY))
-
-
-def _balance() -> list[Column]:
-    expected, actual = F.col("expected_energy"), F.col("actual_energy")
-    return [expected, actual, shortfall(expected, actual).alias("limit_power")]
+    balances = terms.groupBy(CASE).agg(
+        benchmark_balance().loss.alias("by_benchmark"),
+        capacity_balance(settings.pool_benchmarks).loss.alias("by_capacity"),
+    )
+    by_method = F.create_map(
+        F.lit(BY_BENCHMARK),
+        "by_benchmark",
+        F.lit(BY_CAPACITY),
+        F.when(F.col("capacity_method"), F.col("by_capacity")),
+    )
+    return (
+        balances.join(tiers.where("capacity_method"), CASE, "left")
+        .select(*CASE, F.explode(by_method).alias("loss_method", "limit_power"))
+        .where(is_positive("limit_power"))
+        .select("station_code", "loss_method", F.col("as_of").alias("report_date"), "limit_power")
+    )

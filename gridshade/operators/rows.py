@@ -1,8 +1,8 @@
-"""General row operations that stay spread over the cluster when one key is very large."""
+"""General row operations that Spark has no direct call for."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _COPIES_PER_CHUNK = 4096
@@ -12,6 +12,16 @@ _SKETCH_ACCURACY = 100_000
 _MEDIAN_BAND = [0.5 - 10 / _SKETCH_ACCURACY, 0.5 + 10 / _SKETCH_ACCURACY]
 
 
+def with_computed(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add costly columns that are worked out once per row, however often they are used later.
+
+    The optimizer copies the expression of an ordinary column into every filter on it. It doesn't
+    look through a generator, and this one yields exactly one row.
+    """
+    named = F.struct(*(value.alias(name) for name, value in values.items()))
+    return rows.select("*", F.inline(F.array(named)))
+
+
 def spell_out_copies(rows: DataFrame) -> DataFrame:
     """Repeat each row `copies` times (at least 1), chunk by chunk so that no array grows large."""
     copies = F.col("copies")

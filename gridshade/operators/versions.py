@@ -33,9 +33,10 @@ class Versions:
         version = F.struct(
             *(finite(name).alias(name) if name in numbers else name for name in self.precedence)
         )
+        # Spark sorts for this aggregate, and sorts fastest when the first column tells rows apart.
         return (
             self.keyed(rows)
-            .groupBy(*self.keys)
+            .groupBy(F.hash(*self.keys).alias("key_hash"), *self.keys)
             .agg(F.max(version).alias("version"))
             .select(*self.keys, "version.*")
         )

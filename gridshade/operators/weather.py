@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gridshade.clock import DEFAULT_UTC_OFFSET_HOURS, RunClock
 from gridshade.functions import times
-from gridshade.functions.values import all_present, finite, is_finite
+from gridshade.functions.values import all_present, finite, is_finite, parse_as
+from gridshade.operators.rows import with_computed
 
 # Naming in the time-series store: its own database, the ending of a weather series, and the text
 # before and after the station code in such a series' name.
@@ -25,7 +26,7 @@ SENSOR = ["db_name", "station_code", "sensor_code"]
 def station_of_series() -> Column:
     """The station code in a series' name; null if more than a number is left of the name."""
     unprefixed = F.replace("measurement", F.lit(STATION_PREFIX))
-    return times.parse_as(F.replace(unprefixed, F.lit(STATION_SUFFIX)), "[0-9]{1,18}", "bigint")
+    return parse_as(F.replace(unprefixed, F.lit(STATION_SUFFIX)), "[0-9]{1,18}", "bigint")
 
 
 def is_weather_series() -> Column:
@@ -34,22 +35,17 @@ def is_weather_series() -> Column:
 
 
 def usable_points(points: DataFrame, utc_offset_hours: int = DEFAULT_UTC_OFFSET_HOURS) -> DataFrame:
-    """Valid weather points, with `station_code`, `point_utc`, `local_time` and `local_date` added.
+    """Valid weather points, with `station_code`, `point_utc` and `local_date` added.
 
     Works on batches and on streams.
     """
-    return (
-        points.where(is_weather_series() & is_finite("qx012_max"))
-        .withColumns(
-            {"station_code": station_of_series(), "point_utc": times.parse_utc("point_time")}
-        )
-        .where(all_present("sensor_code", "station_code", "point_utc"))
-        .withColumns(
-            {
-                "local_time": times.local_time("point_utc", utc_offset_hours),
-                "local_date": times.local_date("point_utc", utc_offset_hours),
-            }
-        )
+    parsed = with_computed(
+        points.where(is_weather_series() & is_finite("qx012_max") & all_present("sensor_code")),
+        station_code=station_of_series(),
+        point_utc=times.parse_utc("point_time"),
+    )
+    return parsed.where(all_present("station_code", "point_utc")).withColumn(
+        "local_date", times.local_date("point_utc", utc_offset_hours)
     )
 
 

@@ -32,7 +32,7 @@ def fit_yield_lines(days: DataFrame, station_energy: DataFrame, figures: DataFra
             (F.min(y) == F.max(y)).alias("constant_y"),
         )
     )
-    sensors = figures.groupBy(CASE).agg(F.sum("sensors").alias("sensors"))
+    sensors = figures.groupBy(CASE).agg(F.count("today_irradiation").alias("sensors"))
 
     constant_x, constant_y = F.col("constant_x"), F.col("constant_y")
     points = F.col("log_rows") * F.coalesce("sensors", F.lit(1))

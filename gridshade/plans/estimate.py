@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridshade.clock import RunClock
+from gridshade.concurrency import side_by_side
 from gridshade.operators import (
     baseline,
     candidates,
@@ -48,8 +49,10 @@ class _DirectInputs(Extract):
 class Estimate:
     """The steps from extracted inputs to losses, for every day that the clock spans.
 
-    A step is built on first use and touches only the inputs that it needs. All steps are lazy
-    except `baseline`, which is written down once.
+    A step is built on first use and touches only the inputs that it needs. Steps are lazy, except
+    for three small ones that several others read. These are written down in the run's working
+    space, so that the history is scanned twice in all: for the stations' energy, and for the
+    readings of the baseline days.
     """
 
     def __init__(
@@ -112,24 +115,27 @@ class Estimate:
         return yield_model.score_candidates(self.candidates, self.yield_lines, self.settings)
 
     @cached_property
-    def baseline_choice(self) -> DataFrame:
-        """The chosen baseline days, as a lazy plan."""
+    def baseline(self) -> DataFrame:
+        """The candidates chosen as baseline days, with the rule that chose them."""
         return baseline.select_baseline_days(self.scored_candidates, self.settings)
 
     @cached_property
-    def baseline(self) -> DataFrame:
-        """The chosen baseline days, written down: a few rows per station that cost a lot to find."""
-        return materialize(self.baseline_choice, "baseline")
+    def baseline_dates(self) -> DataFrame:
+        """The few dates per station that the baseline comes down to. Written down."""
+        return materialize(baseline.one_row_per_date(self.baseline), "baseline")
 
     @cached_property
     def roles(self) -> DataFrame:
-        """The registry, folded to one row per inverter."""
-        return hours.inverter_roles(self.inputs.registry)
+        """The registry, folded to one row per inverter. Written down."""
+        return materialize(hours.inverter_roles(self.inputs.registry), "roles")
 
     @cached_property
     def baseline_readings(self) -> DataFrame:
-        """What registered inverters made on the baseline days."""
-        return hours.baseline_readings(self.history, self.baseline, self.roles)
+        """What registered inverters made on the baseline days. Written down."""
+        dates, roles = side_by_side(
+            self.history.sparkSession, lambda: self.baseline_dates, lambda: self.roles
+        )
+        return materialize(hours.baseline_readings(self.history, dates, roles), "readings")
 
     @cached_property
     def ordinary_hours(self) -> DataFrame:
@@ -174,7 +180,7 @@ class Estimate:
     @cached_property
     def losses(self) -> DataFrame:
         """The result: lost energy above 0 per station, method and estimated day."""
-        return loss.positive_losses(self.benchmark_loss, self.capacity_loss)
+        return loss.positive_losses(self.inverter_terms, self.tiers, self.settings)
 
 
 def latest_versions(sources: Sources) -> Sources:

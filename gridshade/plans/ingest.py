@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridshade.clock import DEFAULT_UTC_OFFSET_HOURS
 from gridshade.concurrency import side_by_side
+from gridshade.functions.times import local_time
 from gridshade.operators import weather
 from gridshade.operators.versions import HISTORY_VERSIONS
 from gridshade.schemas import (
@@ -51,18 +52,20 @@ def ingest_weather_points(
     """
     reader = spark.read.schema(IRRADIANCE_POINTS).option("recursiveFileLookup", True)
     points = reader.parquet(exports)
+    accepted = weather.usable_points(points, utc_offset_hours).withColumn(
+        "local_time", local_time("point_utc", utc_offset_hours)
+    )
     table = PartitionedTable(spark, table_path, WEATHER_POINTS, "local_date")
     side_by_side(
         spark,
-        lambda: table.overwrite(weather.usable_points(points, utc_offset_hours)),
+        lambda: table.overwrite(accepted),
         lambda: weather.rejected_points(points).write.mode("overwrite").parquet(quarantine),
     )
     return table
 
 
-def ingest_daily_files(lines: DataFrame, quarantine: str) -> DataFrame:
-    """Write the daily files' bad lines to the quarantine, and return the good ones as typed rows."""
-    checked = daily_files.check_lines(lines)
+def ingest_daily_files(checked: DataFrame, quarantine: str) -> DataFrame:
+    """Write checked daily files' bad lines to the quarantine, and return the good ones."""
     daily_files.bad_lines(checked).write.mode("overwrite").parquet(quarantine)
     return daily_files.good_lines(checked).drop("cache_date")
 

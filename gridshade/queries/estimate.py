@@ -108,7 +108,7 @@ def baseline_days(
     spark: SparkSession, data_dir: str, clock: RunClock = SNAPSHOT_CLOCK
 ) -> DataFrame:
     """All stations' baseline days; a date that fills several places appears that often."""
-    picks = estimate_of(spark, data_dir, clock).baseline_choice
+    picks = estimate_of(spark, data_dir, clock).baseline
     return baseline.one_row_per_place(picks).select(*STATION_DATE, "baseline_type")
 
 
@@ -191,7 +191,7 @@ def _heavy(rows: DataFrame) -> DataFrame:
 
 
 def _picked_by(estimate: Estimate, *rules: str) -> DataFrame:
-    return estimate.baseline_choice.where(F.col("pick_rule").isin(*rules))
+    return estimate.baseline.where(F.col("pick_rule").isin(*rules))
 
 
 def _balances(losses: DataFrame) -> DataFrame:

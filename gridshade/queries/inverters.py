@@ -38,7 +38,11 @@ def benchmark_method_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_throttling_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether benchmark inverters yield less on curtailed days, which they never should."""
-    return inverter_yield.benchmark_throttling(inverter_daily_yield(spark, data_dir))
+    history = inverter_yield.of_benchmarks(
+        current_history_of(spark, data_dir), read_table(spark, data_dir, "device")
+    )
+    yields = inverter_yield.logged_yield(history, read_table(spark, data_dir, "station_day"))
+    return inverter_yield.benchmark_throttling(yields)
 
 
 def approx_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridshade.analytics.inverter_yield import logged_yield
 from gridshade.clock import RunClock
 from gridshade.functions.values import all_present
 from gridshade.models.curtailed_days import score_days
@@ -33,19 +34,21 @@ def equipment_health_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_yield_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's line of energy on irradiation, fitted so that outliers barely move it."""
-    return robust_yield_lines(inverter_daily_yield(spark, data_dir))
+    return robust_yield_lines(
+        current_history_of(spark, data_dir), read_table(spark, data_dir, "station_day")
+    )
 
 
 def inverter_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inverter's own efficiency, with its station's daily weather taken out."""
-    return inverter_factors(inverter_daily_yield(spark, data_dir))
+    return inverter_factors(_logged_yield(spark, data_dir))
 
 
 def fleet_yield_model(
     spark: SparkSession, data_dir: str, clock: RunClock = SNAPSHOT_CLOCK
 ) -> DataFrame:
     """The last two weeks' actual hours, beside those that a model of the time before expects."""
-    yields = inverter_daily_yield(spark, data_dir).where(all_present("irradiation"))
+    yields = _logged_yield(spark, data_dir).where(all_present("irradiation"))
     is_held_out = F.col("report_date") >= _first_held_out(clock)
     model = FleetYieldModel.fit(yields.where(~is_held_out))
     return model.predict(yields.where(is_held_out)).select(
@@ -67,5 +70,10 @@ def curtailment_pattern_clusters(
     return cluster_stations(approved_log(read_table(spark, data_dir, "station_day"), clock), clock)
 
 
+def _logged_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    station_day = read_table(spark, data_dir, "station_day")
+    return logged_yield(current_history_of(spark, data_dir), station_day)
+
+
 def _first_held_out(clock: RunClock) -> date:
     return clock.today - HELD_OUT

@@ -12,7 +12,7 @@ from gridshade.concurrency import side_by_side
 from gridshade.functions.values import positive_total
 from gridshade.queries.snapshot import SNAPSHOT_CLOCK, estimate_of
 from gridshade.scratch import new_folder
-from gridshade.sources.daily_files import unpack_lines
+from gridshade.sources.daily_files import unpack_archive
 from gridshade.sources.tables import read_table
 from gridshade.streaming.benchmark_performance import BenchmarkPerformanceStream
 from gridshade.streaming.daily_files import DailyFileStream
@@ -50,7 +50,7 @@ def stream_daily_files(spark: SparkSession, data_dir: str, batches: int = BATCHE
     lines = read_table(spark, data_dir, "history_cache_lines")
     turn = F.pmod(F.xxhash64("file_path"), F.lit(batches))
     deliveries = [lines.where(turn == number) for number in range(batches)]
-    replay(deliveries, partial(unpack_lines, folder=watched), job.writer(watched))
+    replay(deliveries, partial(unpack_archive, folder=watched), job.writer(watched))
 
     is_bad = F.col("reason").isNotNull()
     return (

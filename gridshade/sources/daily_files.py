@@ -1,25 +1,26 @@
 """Daily CSV files of inverter history, whose columns differ from file to file.
 
 Spark's CSV reader matches columns by position and has one schema for all files. Here files are
-read as lines (`file_path`, `line_no`, `line_text`; line 0 is the header), and each line is joined
-to its own file's header. Large files are split among tasks like any text file.
+read as lines, and each line is joined to its own file's header. The files are either in a folder,
+where large ones are split among tasks like any text, or in an archive: a table of `file_path`,
+`line_no` and `line_text` in which line 0 is the header.
 """
 
 from datetime import date
-from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridshade.clock import RunClock
-from gridshade.functions.csv_fields import split_fields
-from gridshade.functions.times import parse_as, parse_date
-from gridshade.functions.values import column, finite
+from gridshade.functions.csv_fields import field_text, split_fields
+from gridshade.functions.times import parse_date
+from gridshade.functions.values import all_present, finite, matches, parse_as
+from gridshade.operators.rows import with_computed
 from gridshade.schemas import HISTORY, TEXT, table_schema
 from gridshade.sources.storage import Storage
 
-# A daily file's name, with the year, month and day that it holds.
-DAILY_FILE_NAME = r"inverter_d_([0-9]{4})([0-9]{2})([0-9]{2})\.csv"
+# A daily file is named by this prefix, its day as YYYYMMDD, and ".csv".
+FILE_PREFIX = "inverter_d_"
 
 GOOD_LINES = table_schema(file_path=TEXT, **{field.name: field.dataType for field in HISTORY})
 BAD_LINES = table_schema(file_path=TEXT, line_text=TEXT, reason=TEXT)
@@ -30,61 +31,90 @@ _LINES_PER_PART = 1_000_000
 
 def day_of_file(path: Column | str) -> Column:
     """The day that a daily file is named for; null for any other file."""
-    path, pattern = column(path), rf"(?s)\A(?:.*/)?{DAILY_FILE_NAME}\z"
-    return F.when(path.rlike(pattern), parse_date(F.regexp_replace(path, pattern, "$1-$2-$3")))
+    name = F.substring_index(path, "/", -1)
+    pattern = FILE_PREFIX + r"([0-9]{4})([0-9]{2})([0-9]{2})\.csv"
+    return F.when(matches(name, pattern), parse_date(F.regexp_replace(name, pattern, "$1-$2-$3")))
 
 
-def daily_files(files: DataFrame) -> DataFrame:
-    """The distinct daily files in a `file_path` column, each with its `cache_date`."""
-    # A function of an aggregate is not pushed below it, so each name is parsed once, not per row.
-    dated = files.groupBy("file_path").agg(F.count("*").alias("mentions"))
-    cache_date = F.when(F.col("mentions") > 0, day_of_file("file_path")).alias("cache_date")
-    return dated.select("file_path", cache_date).where(F.col("cache_date").isNotNull())
+def files_per_day(files: DataFrame) -> DataFrame:
+    """The `file_count` of each `cache_date` in a `file_path` column; other files have no date."""
+    return (
+        files.select("file_path")
+        .distinct()
+        .groupBy(day_of_file("file_path").alias("cache_date"))
+        .agg(F.count("*").alias("file_count"))
+    )
+
+
+def days_stored(files: DataFrame) -> list[date]:
+    """The days for which a `file_path` column names a daily file."""
+    return sorted(row.cache_date for row in files_per_day(files).collect() if row.cache_date)
 
 
 def cache_plan(files: DataFrame, clock: RunClock) -> DataFrame:
     """For every day that is stored in `files` or wanted, whether to expire, keep or fetch it."""
-    stored = daily_files(files).select("cache_date", F.lit(1).alias("files"))
     wanted = files.sparkSession.range(len(clock.history_days), numPartitions=1).select(
-        F.date_add(F.lit(clock.window_start), F.col("id").cast("int")).alias("cache_date"),
-        F.lit(0).alias("files"),
+        F.date_add(F.lit(clock.window_start), F.col("id").cast("int")).alias("cache_date")
     )
     action = (
         F.when(F.col("cache_date") < clock.window_start, "expire")
-        .when(F.sum("files") > 0, "keep")
+        .when(F.col("file_count") > 0, "keep")
         .otherwise("fetch")
     )
     return (
-        stored.unionByName(wanted)
-        .groupBy("cache_date")
-        .agg(action.alias("cache_action"), F.sum("files").alias("file_count"))
+        files_per_day(files)
+        .join(wanted, "cache_date", "full")
+        .where(all_present("cache_date"))
+        .select("cache_date", action.alias("cache_action"), "file_count")
+        .fillna(0)
     )
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Parse every non-empty data line of the daily files against its own file's header.
+def check_archive(archive: DataFrame) -> DataFrame:
+    """Parse every non-empty data line of the archive's daily files against its own header.
 
-    Adds the file's `cache_date`, the history columns, and a `reason` that is null for a good line.
+    Gives `file_path`, the `cache_date` that the file is named for, `line_text`, the history columns
+    and a `reason`, which is null for a good line.
     """
-    data = lines.where((F.col("line_no") != 0) & (F.col("line_text") != "")).select(
-        "file_path", "line_text", split_fields("line_text").alias("fields")
-    )
-    texts = {f"{name}_text": _field_at(f"{name}_place") for name in HISTORY.names}
-    values = {name: _PARSERS[name](F.col(f"{name}_text")) for name in HISTORY.names}
-    reason = (
-        F.when(F.col("width").isNull(), "no_header")
-        .when(F.col("fields").isNull(), "bad_quoting")
-        .when(F.array_size("fields") != F.col("width"), "field_count")
+    is_header = F.col("line_no") == 0
+    layouts = _layouts(archive.where(is_header).select("file_path", "line_text"))
+    lines = archive.where(~is_header).join(layouts, "file_path", "left")
+    day = F.when(F.col("width").isNull(), day_of_file("file_path")).otherwise(F.col("cache_date"))
+    return _check(lines.withColumn("cache_date", day))
+
+
+def check_folder(spark: SparkSession, folder: str, days: list[date] | None = None) -> DataFrame:
+    """As `check_archive`, for the files below `folder`. Those of other `days` are not opened."""
+    text = spark.read.option("recursiveFileLookup", True).text(folder)
+    if days is not None:
+        stamp = F.substring(F.substring_index("_metadata.file_path", FILE_PREFIX, -1), 1, 8)
+        text = text.where(stamp.isin([f"{day:%Y%m%d}" for day in days]))
+    return check_located_lines(located_lines(text), folder)
+
+
+def located_lines(text: DataFrame) -> DataFrame:
+    """Note where each line of a batch or streaming text scan comes from."""
+    return text.select(
+        F.col("_metadata.file_path").alias("location"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
+        F.col("value").alias("line_text"),
     )
-    for name in HISTORY.names:
-        unfit = F.col(f"{name}_text").isNotNull() & F.col(name).isNull()
-        reason = reason.when(unfit, f"bad_{name}")
-    return (
-        data.join(_layouts(lines), "file_path")
-        .withColumns(texts)
-        .withColumns(values)
-        .select("file_path", "cache_date", "line_text", *HISTORY.names, reason.alias("reason"))
+
+
+def check_located_lines(located: DataFrame, folder: str) -> DataFrame:
+    """As `check_archive`, for a batch of whole files below `folder`, straight from their scan."""
+    # Ids rise in the order of reading, and rereading a file split gives the same order again.
+    numbered = located.withColumn("line_id", F.monotonically_increasing_id())
+    headers = (
+        numbered.where("in_first_block")
+        .groupBy("location")
+        .agg(
+            F.min("line_id").alias("header_id"),
+            F.min_by("line_text", "line_id").alias("line_text"),
+        )
+        .withColumn("file_path", _path_within(located.sparkSession, folder, "location"))
     )
+    return _check(numbered.join(_layouts(headers), "location").where("line_id <> header_id"))
 
 
 def good_lines(checked: DataFrame) -> DataFrame:
@@ -98,50 +128,20 @@ def bad_lines(checked: DataFrame) -> DataFrame:
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files below `folder`: `file_path` within it, and `location` in full."""
+    """The non-empty files below `folder`: `file_path` within it, and `path` in full."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return listing.select(path_within(spark, folder), F.col("path").alias("location"))
+    file_path = _path_within(spark, folder, "_metadata.file_path")
+    return listing.select(file_path.alias("file_path"), "path")
 
 
-def read_folder(spark: SparkSession, folder: str, days: list[date] | None = None) -> DataFrame:
-    """The lines of the daily files below `folder`. Files not named for `days` are not opened."""
-    text = spark.read.option("recursiveFileLookup", True).text(folder)
-    return number_lines(located_lines(text, folder, days))
-
-
-def located_lines(text: DataFrame, folder: str, days: list[date] | None = None) -> DataFrame:
-    """Keep the daily files of a batch or streaming text scan, and note where each line is from."""
-    file_path = path_within(text.sparkSession, folder)
-    day = day_of_file(file_path)
-    return text.where(day.isNotNull() if days is None else day.isin(days)).select(
-        file_path,
-        F.col("_metadata.file_path").alias("location"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def number_lines(located: DataFrame) -> DataFrame:
-    """Give each file's first line the number 0, and all other lines some greater number."""
-    # Ids rise in the order of reading, and rereading a file split gives the same order again.
-    numbered = located.withColumn("line_id", F.monotonically_increasing_id())
-    headers = (
-        numbered.where("in_first_block").groupBy("location").agg(F.min("line_id").alias("header"))
-    )
-    line_no = F.when(F.col("line_id") == F.col("header"), 0).otherwise(F.col("line_id") + 1)
-    return numbered.join(headers, "location").select(
-        "file_path", line_no.alias("line_no"), "line_text"
-    )
-
-
-def unpack_lines(lines: DataFrame, folder: str, lines_per_part: int = _LINES_PER_PART) -> None:
-    """Write an archive of lines back out as CSV files below `folder`, beside any that are there.
+def unpack_archive(archive: DataFrame, folder: str, lines_per_part: int = _LINES_PER_PART) -> None:
+    """Write an archive back out as CSV files below `folder`, beside any that are there.
 
     As usual with Spark, a file becomes a folder, `file_path=<its path>`, of parts that each begin
     with the header. So no task writes a large file alone, and no path can lead out of `folder`.
     """
-    parted = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-    header_text = lines.where(F.col("line_no") == 0).select("file_path", "line_text")
+    parted = archive.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
+    header_text = archive.where(F.col("line_no") == 0).select("file_path", "line_text")
     headers = (
         parted.select("file_path", "part")
         .distinct()
@@ -160,56 +160,63 @@ def unpack_lines(lines: DataFrame, folder: str, lines_per_part: int = _LINES_PER
     )
 
 
-def path_within(spark: SparkSession, folder: str) -> Column:
-    """A scanned file's `file_path` below `folder`; for an unpacked part, the whole file's path."""
-    depth = urlsplit(Storage(spark, folder).qualified(folder)).path.count("/")
-    relative = F.regexp_replace(
-        _percent_decoded(F.col("_metadata.file_path")),
-        rf"\A[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/",
-        "",
+def _layouts(headers: DataFrame) -> DataFrame:
+    """Turn header lines into their file's day, their `width` and each known column's place."""
+    header = F.when(F.col("line_text") != "", F.col("line_text"))
+    names = F.transform(split_fields(header), field_text)
+    return headers.withColumn("names", names).select(
+        *headers.drop("line_text").columns,
+        day_of_file("file_path").alias("cache_date"),
+        F.array_size("names").alias("width"),
+        *(
+            (F.array_position("names", name) - 1).cast("int").alias(f"{name}_place")
+            for name in HISTORY.names
+        ),
     )
-    unpacked = F.regexp_extract(relative, r"\Afile_path=([^/]+)/", 1)
-    return F.when(unpacked != "", _percent_decoded(unpacked)).otherwise(relative).alias("file_path")
-
-
-def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
-    """Per daily file: its day, its header's `width`, and each known column's place in it."""
-    names = F.col("names")
-    headers = (
-        lines.where((F.col("line_no") == 0) & (F.col("line_text") != ""))
-        .select("file_path", "line_text")
-        .distinct()
-        .select("file_path", split_fields("line_text").alias("names"))
-        .select(
-            "file_path",
-            F.array_size(names).alias("width"),
-            *(F.array_position(names, name).alias(f"{name}_place") for name in HISTORY.names),
-        )
+def _check(lines: DataFrame) -> DataFrame:
+    wanted = lines.where(all_present("cache_date") & (F.col("line_text") != ""))
+    split = with_computed(wanted, fields=split_fields("line_text"))
+    texts = with_computed(
+        split,
+        **{f"{name}_text": field_text(F.get("fields", f"{name}_place")) for name in HISTORY.names},
+    )
+    parsed = with_computed(
+        texts,
+        station_code=_parse_station("station_code_text"),
+        device_code=F.col("device_code_text"),
+        report_date=parse_date("report_date_text"),
+        device_capacity=finite(parse_as("device_capacity_text", _DECIMAL, "double")),
+        inverter_actual_power=finite(parse_as("inverter_actual_power_text", _DECIMAL, "double")),
+    )
+    reason = (
+        F.when(F.col("width").isNull(), "no_header")
+        .when(F.col("fields").isNull(), "bad_quoting")
+        .when(F.array_size("fields") != F.col("width"), "field_count")
+    )
+    for name in HISTORY.names:
+        unfit = F.col(f"{name}_text").isNotNull() & F.col(name).isNull()
+        reason = reason.when(unfit, f"bad_{name}")
+    return parsed.select(
+        "file_path", "cache_date", "line_text", *HISTORY.names, reason.alias("reason")
     )
-    return daily_files(lines).join(headers, "file_path", "left")
-
-
-def _field_at(place: str) -> Column:
-    field = F.get("fields", (F.col(place) - 1).cast("int"))
-    return F.when(field != "", field)
 
 
-def _parse_station(text: Column) -> Column:
-    return parse_as(F.regexp_replace(text, r"\.0\z", ""), "[+-]?[0-9]+", "bigint")
+def _parse_station(text: str) -> Column:
+    """An integer, which a writer that held it as a float has given the ending `.0`."""
+    whole_part = F.substring_index(text, ".", 1)
+    return F.when(matches(text, r"[+-]?[0-9]+(?:\.0)?"), whole_part.try_cast("bigint"))
 
 
-def _parse_decimal(text: Column) -> Column:
-    return finite(parse_as(text, _DECIMAL, "double"))
+def _path_within(spark: SparkSession, folder: str, location: str) -> Column:
+    """The path below `folder` of a file given as a URI; for an unpacked part, the whole file's."""
+    depth = Storage(spark, folder).depth(folder)
+    root = rf"\A[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/"
+    relative = _percent_decoded(F.regexp_replace(location, root, ""))
+    unpacked = F.regexp_extract(relative, r"\Afile_path=([^/]+)/", 1)
+    return F.when(unpacked != "", _percent_decoded(unpacked)).otherwise(relative)
 
 
-_PARSERS = {
-    "station_code": _parse_station,
-    "device_code": column,
-    "report_date": parse_date,
-    "device_capacity": _parse_decimal,
-    "inverter_actual_power": _parse_decimal,
-}
+def _percent_decoded(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

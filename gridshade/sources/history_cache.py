@@ -114,8 +114,8 @@ class HistoryCache:
         if any(str(day) < record.csv_from for day in self._csv_days):
             files = daily_files.list_folder(self.spark, self.folder)
             outdated = daily_files.day_of_file("file_path") < date.fromisoformat(record.csv_from)
-            for row in files.where(outdated).select("location").toLocalIterator():
-                yield row.location
+            for row in files.where(outdated).select("path").collect():
+                yield row.path
 
     def fill(self, fetch: FetchDays, days: list[date]) -> list[date]:
         """Fetch and store those of `days` that are missing, and return them."""
@@ -147,9 +147,8 @@ class HistoryCache:
         csv_days = [day for day, attempt in held.items() if attempt is None]
         if not csv_days:
             return rows
-        lines = daily_files.read_folder(self.spark, self.folder, csv_days)
-        csv_rows = daily_files.good_lines(daily_files.check_lines(lines))
-        return rows.unionByName(csv_rows.drop("file_path"))
+        checked = daily_files.check_folder(self.spark, self.folder, csv_days)
+        return rows.unionByName(daily_files.good_lines(checked).drop("file_path"))
 
     def inventory(self) -> DataFrame:
         """Rows, stations and energy of every day held, empty ones included, and its `attempt`."""
@@ -175,9 +174,7 @@ class HistoryCache:
     def _csv_days(self) -> list[date]:
         if all(name.startswith("_") for name in self._storage.names(self.folder)):
             return []
-        files = daily_files.list_folder(self.spark, self.folder)
-        days = files.select(daily_files.day_of_file("file_path")).distinct()
-        return [day for (day,) in days.collect() if day]
+        return daily_files.days_stored(daily_files.list_folder(self.spark, self.folder))
 
     def _read_record(self) -> _Record:
         for name in reversed(self._storage.names(self._records)):

@@ -18,6 +18,10 @@ class Storage:
         """The path in full, with its scheme and without `..` steps."""
         return self.filesystem.makeQualified(self.hadoop_path(path)).toString()
 
+    def depth(self, path: str) -> int:
+        """How many steps lead from the file system's root to the path."""
+        return self.filesystem.makeQualified(self.hadoop_path(path)).depth()
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         return self.filesystem.exists(self.hadoop_path(path))

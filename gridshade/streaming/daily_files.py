@@ -1,5 +1,7 @@
 """Watch a folder and take each daily CSV file that arrives into a history table, exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
@@ -27,11 +29,12 @@ class DailyFileStream:
         """The job, watching the folder `watched` and all below it."""
         Storage(self.spark, watched).make_folder(watched)
         text = self.spark.readStream.option("recursiveFileLookup", True).text(watched)
-        writer = daily_files.located_lines(text, watched).writeStream.foreachBatch(self._append)
+        append = partial(self._append, watched)
+        writer = daily_files.located_lines(text).writeStream.foreachBatch(append)
         return writer.option("checkpointLocation", self._checkpoint)
 
-    def _append(self, located: DataFrame, batch_id: int) -> None:
-        checked = daily_files.check_lines(daily_files.number_lines(located)).persist()
+    def _append(self, watched: str, located: DataFrame, batch_id: int) -> None:
+        checked = daily_files.check_located_lines(located, watched).persist()
         try:
             for table, rows in (
                 (self.history, daily_files.good_lines(checked).drop("cache_date")),

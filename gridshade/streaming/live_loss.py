@@ -36,12 +36,12 @@ class LiveLossStream(StationDayView):
         super().__init__(spark, folder)
         self.clock = estimate.clock
         self.settings = estimate.settings
-        self._tiers, self._roles, self._ratios = side_by_side(
+        self._tiers, self._ratios = side_by_side(
             spark,
             lambda: materialize(estimate.tiers, "tiers"),
-            lambda: materialize(estimate.roles, "roles"),
             lambda: materialize(estimate.ratios, "ratios"),
         )
+        self._roles = estimate.roles
 
     def writer(self, inverter_today: DataFrame) -> DataStreamWriter:
         """The job, fed by a stream of live readings."""
@@ -53,8 +53,5 @@ class LiveLossStream(StationDayView):
         return _READING_VERSIONS.current(entries)
 
     def summarize(self, current: DataFrame) -> DataFrame:
-        output = hours.inverter_output(current, self._roles)
-        return loss.positive_losses(
-            loss.benchmark_loss(loss.inverter_terms(output, self._ratios)),
-            loss.capacity_loss(output, self._tiers, self.settings),
-        )
+        terms = loss.inverter_terms(hours.inverter_output(current, self._roles), self._ratios)
+        return loss.positive_losses(terms, self._tiers, self.settings)
