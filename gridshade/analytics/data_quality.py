@@ -1,6 +1,5 @@
 """Checks of what the estimate assumes about its sources but nothing enforces."""
 
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame

@@ -27,14 +27,13 @@ def rolling_tiers(
     The count is summed over these steps and then spread over the days between them.
     """
     eve = clock.first_day - timedelta(days=1)
-    entering = F.struct(F.greatest("report_date", F.lit(eve)).alias("since"), F.lit(1).alias("step"))
-    leaving = F.struct(
-        F.date_add("report_date", clock.lookback_days + 1).alias("since"), F.lit(-1).alias("step")
-    )
+    enters = F.greatest("report_date", F.lit(eve))
+    leaves = F.date_add("report_date", clock.lookback_days + 1)
+    step_dates = F.create_map(F.lit(1), enters, F.lit(-1), leaves)
     steps = (
         log_window(station_day, clock.spanning(clock.days + 1))
         .where(is_approved() & is_curtailed())
-        .select("station_code", F.inline(F.array(entering, leaving)))
+        .select("station_code", F.explode(step_dates).alias("step", "since"))
         .where(F.col("since") <= clock.today)
         .groupBy("station_code", "since")
         .agg(F.sum("step").alias("step"))

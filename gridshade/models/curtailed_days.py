@@ -68,7 +68,8 @@ def _fit_score(training: DataFrame) -> Column:
         # Without examples of both kinds, the shortfall against the benchmarks is the score.
         return F.greatest(1 - features[0], F.lit(0.0))
     examples = training.select(
-        array_to_vector(features).alias("features"), F.col("curtailed").cast("double").alias("label")
+        array_to_vector(features).alias("features"),
+        F.col("curtailed").cast("double").alias("label"),
     )
     model = LogisticRegression(
         regParam=_REGULARIZATION, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE

@@ -59,7 +59,5 @@ def _assign_groups(stations: DataFrame, max_groups: int) -> DataFrame:
     if max_groups < 2 or stations.isEmpty():
         return stations.withColumn("cluster_id", F.lit(0))
     vectors = stations.withColumn("features", array_to_vector("pattern"))
-    k_means = KMeans(
-        k=max_groups, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, predictionCol="cluster_id"
-    )
-    return k_means.fit(vectors).transform(vectors).drop("features")
+    k_means = KMeans(k=max_groups, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+    return k_means.fit(vectors).setPredictionCol("cluster_id").transform(vectors).drop("features")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from gridshade.analytics.inverter_timeline import outage_spells
 from gridshade.analytics.inverter_yield import is_free, log_state, registered_roles
-from gridshade.functions.values import or_zero
 from gridshade.schemas import HISTORY_INVERTER, STATION_DATE
 from gridshade.scratch import materialize
 from gridshade.settings import DEFAULT_SETTINGS, Settings
@@ -44,9 +43,10 @@ def health_scores(
     - `monthly_trend` and `volatility`: the drift per 30 days and the scatter of that ratio;
     - `sound_readings`: the share of its readings that are complete and physically possible.
 
-    Only uncurtailed days enter the peer measures, so throttling isn't mistaken for a fault. Measures
-    without enough data are null and left out of the score. An inverter that never produced scores 0
-    and is "silent"; one that has stopped while its station goes on is "down", whatever its score.
+    Only uncurtailed days enter the peer measures, so throttling isn't mistaken for a fault.
+    Measures without enough data are null and left out of the score. An inverter that never produced
+    scores 0 and is "silent"; one that has stopped while its station goes on is "down", whatever
+    its score.
     """
     history = materialize(current_history.drop("loaded_at"), "history")
     hours = F.try_divide("inverter_actual_power", "device_capacity")

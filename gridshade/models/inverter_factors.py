@@ -37,7 +37,9 @@ def inverter_factors(
         raise ValueError("sweeps must be at least 1")
     reading = F.struct(F.unix_date("report_date").alias("day"), "own_hours")
     inverters = materialize(
-        yields.where(is_free()).groupBy(HISTORY_INVERTER).agg(F.collect_list(reading).alias("days")),
+        yields.where(is_free())
+        .groupBy(HISTORY_INVERTER)
+        .agg(F.collect_list(reading).alias("days")),
         "inverters",
     )
     sizes = inverters.groupBy("station_code").count()

@@ -15,6 +15,7 @@ from gridshade.operators import scope, weather
 from gridshade.settings import DEFAULT_SETTINGS, Settings
 from gridshade.sources.csv_snapshot import read_snapshot, write_snapshot
 from gridshade.sources.history_cache import CacheChanges, Discard, HistoryCache
+from gridshade.sources.storage import Storage
 from gridshade.sources.tables import Sources
 
 logger = logging.getLogger(__name__)
@@ -76,6 +77,22 @@ class StagingArea:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.cache = HistoryCache(spark, cache_folder or f"{self.folder}/history")
+        self._storage = Storage(spark, folder)
+        self._days_marker = f"{self.folder}/_extracted_days.json"
+
+    def mark_extracted(self, days: list[date]) -> None:
+        """Note for which estimated days the five sets are complete; none while they change."""
+        self._storage.write_json(self._days_marker, [str(day) for day in days])
+
+    def require_extract_for(self, clock: RunClock) -> None:
+        """Fail unless a finished extract covers the clock's days.
+
+        An estimate from another day's sets would find no losses, and publishing it clears the day.
+        """
+        extracted = self._storage.read_json(self._days_marker) or []
+        missing = [str(day) for day in clock.estimated_days if str(day) not in extracted]
+        if missing:
+            raise LookupError(f"{self.folder} holds no finished extract for {', '.join(missing)}")
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace one of the snapshots."""
@@ -147,6 +164,7 @@ def extract_and_stage(
     paths of expired history days.
     """
     extract = Extract(sources, clock, settings)
+    staging.mark_extracted([])
     history, stations, *_ = side_by_side(
         staging.spark,
         partial(staging.cache.sync, sources.history_of_days, clock, discard),
@@ -156,6 +174,7 @@ def extract_and_stage(
         partial(staging.write, "today", extract.readings),
         partial(staging.write, "irradiation", extract.irradiation),
     )
+    staging.mark_extracted(clock.estimated_days)
     logger.info("%s to %s: %d curtailed stations", clock.window_start, clock.today, stations)
     return ExtractReport(clock.window_start, clock.today, stations, history)
 

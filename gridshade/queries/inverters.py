@@ -46,7 +46,7 @@ def benchmark_throttling_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet's low, middle and high equivalent hours per day, to judge readings by."""
+    """The fleet's low, middle and high equivalent hours per day, as a yardstick for readings."""
     return fleet_sketches.hours_quantiles(read_table(spark, data_dir, "inverter_day"))
 
 

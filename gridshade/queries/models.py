@@ -1,4 +1,4 @@
-"""The models, fitted on the tables. Predictive ones are judged on the last two weeks."""
+"""The models, fitted on the tables. Predictive ones are tried on the last two weeks."""
 
 from datetime import date, timedelta
 

@@ -36,4 +36,4 @@ def _gather(name: str, bodies: dict[str, str]) -> None:
         for used in text.splitlines()[0].removeprefix(_USES).split(","):
             _gather(used.strip(), bodies)
     body = Template(text)
-    bodies[name] = body.safe_substitute({inner: statement(inner) for inner in body.get_identifiers()})
+    bodies[name] = body.safe_substitute({key: statement(key) for key in body.get_identifiers()})

@@ -25,7 +25,9 @@ SELECT
     fits_header
         AND (station IS NULL OR station_code IS NOT NULL)
         AND (dated IS NULL OR report_date IS NOT NULL)
-        AND (capacity IS NULL OR regexp_full_match(capacity, number) AND isfinite(device_capacity))
-        AND (energy IS NULL OR regexp_full_match(energy, number) AND isfinite(inverter_actual_power))
+        AND (capacity IS NULL
+            OR regexp_full_match(capacity, number) AND isfinite(device_capacity))
+        AND (energy IS NULL
+            OR regexp_full_match(energy, number) AND isfinite(inverter_actual_power))
         AS good
 FROM texts

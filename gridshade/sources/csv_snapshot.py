@@ -6,6 +6,8 @@ from pyspark.sql.types import StructType
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset this is the NUL character, which would then vanish next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -15,7 +17,7 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 # Spark reads a quoted empty field as null unless some other text is declared to mean null.
-_UNUSED_NULL_MARKER = "﷐null﷐"
+_UNUSED_NULL_MARKER = "\ufdd0null"
 
 
 def write_snapshot(rows: DataFrame, path: str) -> None:

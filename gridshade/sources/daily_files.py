@@ -15,8 +15,9 @@ from gridshade.clock import RunClock
 from gridshade.functions.csv_fields import field_text, split_fields
 from gridshade.functions.times import parse_date
 from gridshade.functions.values import all_present, finite, matches, parse_as
-from gridshade.operators.rows import with_computed
+from gridshade.operators.rows import spell_out_copies, with_computed
 from gridshade.schemas import HISTORY, TEXT, table_schema
+from gridshade.scratch import materialize
 from gridshade.sources.storage import Storage
 
 # A daily file is named by this prefix, its day as YYYYMMDD, and ".csv".
@@ -77,8 +78,8 @@ def check_archive(archive: DataFrame) -> DataFrame:
     and a `reason`, which is null for a good line.
     """
     is_header = F.col("line_no") == 0
-    layouts = _layouts(archive.where(is_header).select("file_path", "line_text"))
-    lines = archive.where(~is_header).join(layouts, "file_path", "left")
+    headers = archive.where(is_header).select("file_path", F.col("line_text").alias("header"))
+    lines = archive.where(~is_header).join(_layouts(headers), "file_path", "left")
     day = F.when(F.col("width").isNull(), day_of_file("file_path")).otherwise(F.col("cache_date"))
     return _check(lines.withColumn("cache_date", day))
 
@@ -103,18 +104,20 @@ def located_lines(text: DataFrame) -> DataFrame:
 
 def check_located_lines(located: DataFrame, folder: str) -> DataFrame:
     """As `check_archive`, for a batch of whole files below `folder`, straight from their scan."""
-    # Ids rise in the order of reading, and rereading a file split gives the same order again.
-    numbered = located.withColumn("line_id", F.monotonically_increasing_id())
+    # One task reads a file's first block, and ids rise in the order in which it does.
     headers = (
-        numbered.where("in_first_block")
+        located.where("in_first_block")
+        .withColumn("line_id", F.monotonically_increasing_id())
         .groupBy("location")
-        .agg(
-            F.min("line_id").alias("header_id"),
-            F.min_by("line_text", "line_id").alias("line_text"),
-        )
+        .agg(F.min_by("line_text", "line_id").alias("header"))
         .withColumn("file_path", _path_within(located.sparkSession, folder, "location"))
     )
-    return _check(numbered.join(_layouts(headers), "location").where("line_id <> header_id"))
+    lines = located.drop("in_first_block").join(_layouts(headers), "location")
+    # Of the lines that read like the header, all but one are data.
+    like_header = F.col("line_text") == F.col("header")
+    surplus = (F.count("*") - 1).alias("copies")
+    repeats = lines.where(like_header).groupBy(lines.columns).agg(surplus).where("copies > 0")
+    return _check(lines.where(~like_header).union(spell_out_copies(repeats)))
 
 
 def good_lines(checked: DataFrame) -> DataFrame:
@@ -161,11 +164,13 @@ def unpack_archive(archive: DataFrame, folder: str, lines_per_part: int = _LINES
 
 
 def _layouts(headers: DataFrame) -> DataFrame:
-    """Turn header lines into their file's day, their `width` and each known column's place."""
-    header = F.when(F.col("line_text") != "", F.col("line_text"))
-    names = F.transform(split_fields(header), field_text)
-    return headers.withColumn("names", names).select(
-        *headers.drop("line_text").columns,
+    """Add to each `header` its file's day, its `width` and the place of each known column.
+
+    The result is written down, so that lines are not shuffled to meet it unless it is large.
+    """
+    names = F.transform(split_fields(F.nullif("header", F.lit(""))), field_text)
+    layouts = headers.withColumn("names", names).select(
+        *headers.columns,
         day_of_file("file_path").alias("cache_date"),
         F.array_size("names").alias("width"),
         *(
@@ -173,6 +178,7 @@ def _layouts(headers: DataFrame) -> DataFrame:
             for name in HISTORY.names
         ),
     )
+    return materialize(layouts, "layouts")
 
 
 def _check(lines: DataFrame) -> DataFrame:

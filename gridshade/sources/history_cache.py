@@ -7,12 +7,14 @@ from datetime import date
 from functools import cached_property
 from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridshade.clock import RunClock
 from gridshade.functions.values import finite, total
 from gridshade.schemas import HISTORY
+from gridshade.scratch import materialize
 from gridshade.sources import daily_files
 from gridshade.sources.partitioned import PartitionedTable
 from gridshade.sources.storage import Storage
@@ -77,12 +79,10 @@ class HistoryCache:
         self, fetch: FetchDays, clock: RunClock, discard: Discard | None = None
     ) -> CacheChanges:
         """Expire the days before the clock's window and fetch the missing ones."""
-        changes = CacheChanges(
-            expired=self.expire(clock.window_start, discard),
-            fetched=self.fill(fetch, clock.history_days),
-        )
-        logger.info("history: %d days expired, %d fetched", *map(len, asdict(changes).values()))
-        return changes
+        expired = self.expire(clock.window_start, discard)
+        fetched = self.fill(fetch, clock.history_days)
+        logger.info("history: %d days expired, %d fetched", len(expired), len(fetched))
+        return CacheChanges(expired, fetched)
 
     def expire(self, before: date, discard: Discard | None = None) -> list[date]:
         """Take the days before `before` out of the cache, and return them.
@@ -148,16 +148,19 @@ class HistoryCache:
         if not csv_days:
             return rows
         checked = daily_files.check_folder(self.spark, self.folder, csv_days)
-        return rows.unionByName(daily_files.good_lines(checked).drop("file_path"))
+        parsed = materialize(daily_files.good_lines(checked).drop("file_path"), "csv-days")
+        return rows.unionByName(parsed)
 
     def inventory(self) -> DataFrame:
         """Rows, stations and energy of every day held, empty ones included, and its `attempt`."""
-        held = F.map_from_arrays(
-            F.lit([str(day) for day in self.stored_days()]).cast("array<date>"),
-            F.lit(list(self.stored_days().values())).cast("array<int>"),
-        )
-        days = self.spark.range(1, numPartitions=1).select(
-            F.explode(held).alias("cache_date", "attempt")
+        held = self.stored_days()
+        days = self.spark.createDataFrame(
+            pa.table(
+                {
+                    "cache_date": pa.array(list(held), pa.date32()),
+                    "attempt": pa.array(list(held.values()), pa.int32()),
+                }
+            )
         )
         contents = (
             self.read()

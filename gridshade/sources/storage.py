@@ -3,8 +3,11 @@
 import json
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
+
 
 class Storage:
     """The Hadoop file system that holds `location`. Table rows never pass through it."""
@@ -63,5 +66,9 @@ class Storage:
             return json.loads(bytes(stream.readAllBytes()))
         except json.JSONDecodeError:
             return None
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in _TORN_FILE_ERRORS:
+                return None
+            raise
         finally:
             stream.close()
