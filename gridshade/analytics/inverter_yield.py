@@ -42,10 +42,11 @@ def daily_yield(
     )
     station_days = benchmarks.join(log_state(station_day), STATION_DATE, "full")
     return (
-        produced.join(station_days, STATION_DATE, "left")
-        .join(roles, HISTORY_INVERTER, "left")
+        produced.join(roles, HISTORY_INVERTER, "left")
+        .join(station_days, STATION_DATE, "left")
         .select(
             *produced.columns,
+            _own_hours(),
             F.coalesce("inverter_role", F.lit(UNKNOWN_ROLE)).alias("inverter_role"),
             "benchmark_hours",
             "curtailed",
@@ -56,18 +57,18 @@ def daily_yield(
 
 def logged_yield(current_history: DataFrame, station_day: DataFrame) -> DataFrame:
     """The rows of `daily_yield` on approved days, without the role and the benchmarks' hours."""
-    return producing_days(current_history).join(log_state(station_day), STATION_DATE)
+    logged = producing_days(current_history).join(log_state(station_day), STATION_DATE)
+    return logged.select("*", _own_hours())
 
 
 def producing_days(current_history: DataFrame) -> DataFrame:
-    """The readings with `energy` and `capacity` above 0, and their quotient, `own_hours`."""
+    """The readings with `energy` and `capacity` above 0."""
     energy, capacity = F.col("inverter_actual_power"), F.col("device_capacity")
     return current_history.where((energy > 0) & (capacity > 0)).select(
         *HISTORY_INVERTER,
         "report_date",
         energy.alias("energy"),
         capacity.alias("capacity"),
-        F.try_divide(energy, capacity).alias("own_hours"),
     )
 
 
@@ -186,3 +187,7 @@ def relative_performance(yields: DataFrame) -> DataFrame:
         F.try_divide("hours_ratio", "peer_median").alias("peer_ratio"),
         "daily_trend",
     )
+
+
+def _own_hours() -> Column:
+    return F.try_divide("energy", "capacity").alias("own_hours")

@@ -51,6 +51,16 @@ def weighted_mean(value: Column | str, weight: Column | str) -> Column:
     return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
 
 
+def ordered_list(name: str, by: str) -> Column:
+    """Aggregate: a column's values as an array, in the order of another. For small groups only."""
+    return F.sort_array(F.collect_list(F.struct(by, name)))[name]
+
+
+def array_total(values: Column | str) -> Column:
+    """The sum of an array of numbers."""
+    return F.aggregate(values, F.lit(0.0), lambda summed, value: summed + value)
+
+
 def deviation(value: Column | str, yardstick: Column | str) -> Column:
     """How far `value` lies from `yardstick`, as a share of it; null if that is 0."""
     return F.abs(F.try_divide(column(value) - column(yardstick), yardstick))
@@ -77,6 +87,11 @@ def parse_as(text: Column | str, pattern: str, data_type: str) -> Column:
     return F.when(matches(text, pattern), column(text).try_cast(data_type))
 
 
+def finite_numbers(schema: StructType) -> dict[str, Column]:
+    """For `withColumns`: the schema's floating-point columns, with non-finite numbers as null."""
+    return {field.name: finite(field.name) for field in schema if field.dataType == DoubleType()}
+
+
 def tidy_columns(schema: StructType) -> list[Column]:
     """The schema's columns, with empty text and non-finite numbers as null."""
     tidied = []

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridshade.clock import RunClock, calendar
+from gridshade.functions.values import array_total, ordered_list
 from gridshade.operators.scope import is_curtailed, log_window
 from gridshade.scratch import materialize
 
@@ -45,10 +46,10 @@ def cluster_stations(log: DataFrame, clock: RunClock, max_groups: int = MAX_GROU
         .groupBy("cluster_id", "place")
         .agg(F.avg("is_curtailed").alias("share"))
         .groupBy("cluster_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "share")))["share"].alias("mean"))
+        .agg(ordered_list("share", by="place").alias("mean"))
     )
     squares = F.zip_with("pattern", "mean", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.aggregate(squares, F.lit(0.0), lambda summed, square: summed + square)
+    distance = array_total(squares)
     # The means are at most `max_groups` rows.
     return assigned.join(F.broadcast(means), "cluster_id").select(
         "station_code", "curtailed_dates", "cluster_id", distance.alias("squared_distance")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridshade.analytics.inverter_yield import is_free
+from gridshade.functions.values import array_total, ordered_list
 from gridshade.schemas import DOUBLE, HISTORY_INVERTER, LONG, TEXT, table_schema
 from gridshade.scratch import materialize
 
@@ -42,11 +43,11 @@ def inverter_factors(
         .agg(F.collect_list(reading).alias("days")),
         "inverters",
     )
-    sizes = inverters.groupBy("station_code").count()
-    large = materialize(sizes.where(F.col("count") > max_inverters_per_task), "large-stations")
+    blocks = F.ceil(F.count("*") / max_inverters_per_task).alias("blocks")
+    large = materialize(inverters.groupBy("station_code").agg(blocks).where("blocks > 1"), "large")
     if large.isEmpty():
         return _sweep_within_tasks(inverters, sweeps)
-    of_large = materialize(inverters.join(large, "station_code", "left_semi"), "of-large-stations")
+    of_large = inverters.join(large, "station_code")
     of_small = inverters.join(large, "station_code", "left_anti")
     return _sweep_within_tasks(of_small, sweeps).unionByName(_sweep_by_joins(of_large, sweeps))
 
@@ -84,24 +85,48 @@ def _sweep_within_tasks(inverters: DataFrame, sweeps: int) -> DataFrame:
 
 
 def _sweep_by_joins(inverters: DataFrame, sweeps: int) -> DataFrame:
-    zero = F.lit(0.0)
-    own_hours = F.aggregate("days.own_hours", zero, lambda summed, hours: summed + hours)
-    own_levels = F.aggregate("days.day", zero, lambda summed, day: summed + F.col("levels")[day])
-    factors = inverters.withColumn("factor", F.lit(1.0))
+    """Sweep stations whose inverters are dealt out into `blocks`, a join key of bounded size."""
+    station = ["station_code", "blocks"]
+
+    def joined(rows: DataFrame, per_station: DataFrame) -> DataFrame:
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        per_block = materialize(per_station.withColumn("block", every_block), "per-block")
+        return rows.join(per_block, [*station, "block"])
+
+    dealt = inverters.withColumn("block", F.pmod(F.xxhash64("device_code"), "blocks"))
+    calendars = (
+        dealt.select(*station, F.explode("days.day").alias("day"))
+        .groupBy(station)
+        .agg(F.sort_array(F.collect_set("day")).alias("calendar"))
+    )
+    slots = F.transform("days.day", lambda day: F.array_position("calendar", day).cast("int") - 1)
+    indexed = materialize(
+        joined(dealt, calendars).select(
+            *station,
+            "block",
+            "device_code",
+            slots.alias("slots"),
+            F.col("days.own_hours").alias("hours"),
+            array_total("days.own_hours").alias("summed_hours"),
+        ),
+        "indexed",
+    )
+
+    own_levels = array_total(F.transform("slots", lambda slot: F.get("levels", slot)))
+    factors = indexed.withColumn("factor", F.lit(1.0))
     for _ in range(sweeps):
         levels = (
-            factors.select("station_code", "factor", F.inline("days"))
-            .groupBy("station_code", "day")
-            .agg((F.sum("own_hours") / F.sum("factor")).alias("level"))
-            .groupBy("station_code")
-            .agg(F.map_from_entries(F.collect_list(F.struct("day", "level"))).alias("levels"))
+            factors.select(*station, "factor", "hours", F.posexplode("slots").alias("at", "slot"))
+            .groupBy(*station, "slot")
+            .agg((F.sum(F.get("hours", "at")) / F.sum("factor")).alias("level"))
+            .groupBy(station)
+            .agg(ordered_list("level", by="slot").alias("levels"))
         )
-        factors = inverters.join(materialize(levels, "levels"), "station_code").withColumn(
-            "factor", own_hours / own_levels
-        )
-    means = factors.groupBy("station_code").agg(F.avg("factor").alias("mean_factor"))
-    return factors.join(means, "station_code").select(
+        factors = joined(indexed, levels).withColumn("factor", F.col("summed_hours") / own_levels)
+
+    means = factors.groupBy(station).agg(F.avg("factor").alias("mean_factor"))
+    return joined(factors, means).select(
         *HISTORY_INVERTER,
-        F.array_size("days").cast("bigint").alias("free_days"),
+        F.array_size("slots").cast("bigint").alias("free_days"),
         (F.col("factor") / F.col("mean_factor")).alias("factor"),
     )

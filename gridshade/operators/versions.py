@@ -6,9 +6,8 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from gridshade.functions.values import all_present, finite
+from gridshade.functions.values import all_present, finite_numbers
 
 
 @dataclass(frozen=True)
@@ -29,15 +28,12 @@ class Versions:
         Non-finite numbers count as null. Taking a maximum combines within each task, and neither
         repeats nor the order of rows matter, so results can be merged by applying this again.
         """
-        numbers = {field.name for field in rows.schema if isinstance(field.dataType, DoubleType)}
-        version = F.struct(
-            *(finite(name).alias(name) if name in numbers else name for name in self.precedence)
-        )
         # Spark sorts for this aggregate, and sorts fastest when the first column tells rows apart.
         return (
             self.keyed(rows)
+            .withColumns(finite_numbers(rows.schema))
             .groupBy(F.hash(*self.keys).alias("key_hash"), *self.keys)
-            .agg(F.max(version).alias("version"))
+            .agg(F.max(F.struct(*self.precedence)).alias("version"))
             .select(*self.keys, "version.*")
         )
 
@@ -68,14 +64,6 @@ LIVE_VERSIONS = Versions(
 )
 
 
-def current_live_readings(inverter_today: DataFrame) -> DataFrame:
-    """The live store with one reading per inverter and day. Its name columns are left null."""
-    no_name = F.lit(None).cast("string")
-    return LIVE_VERSIONS.current(inverter_today).withColumns(
-        {"station_name": no_name, "device_name": no_name}
-    )
-
-
 def split_by_arrival(rows: DataFrame, cuts: list[datetime]) -> list[DataFrame]:
     """The rows in one batch more than there are `cuts`; each cut, ascending, begins a batch."""
     arrival = F.col("loaded_at")

@@ -183,15 +183,28 @@ class Estimate:
         return loss.positive_losses(self.inverter_terms, self.tiers, self.settings)
 
 
-def latest_versions(sources: Sources) -> Sources:
-    """The sources with one row per key, so that repeats and superseded rows stop counting."""
+def latest_versions(sources: Sources, clock: RunClock) -> Sources:
+    """The sources with one row per key, so that repeats and superseded rows stop counting.
+
+    Log and history, which an estimate reads more than once, are cut to the clock's window and
+    written down. Names, which it doesn't use, are left null.
+    """
+    in_window = F.col("report_date").between(clock.window_start, clock.today)
+    no_names = dict.fromkeys(["station_name", "device_name"], F.lit(None).cast("string"))
+
+    def written_down(name: str, rule: versions.Versions) -> DataFrame:
+        return materialize(rule.current(sources[name].where(in_window)), name)
+
+    log, past = side_by_side(
+        sources["station_day"].sparkSession,
+        lambda: written_down("station_day", versions.LOG_VERSIONS),
+        lambda: written_down("inverter_day", versions.HISTORY_VERSIONS),
+    )
     return sources.transformed(
-        station_day=lambda rows: versions.LOG_VERSIONS.current(rows).withColumn(
-            "station_name", F.lit(None).cast("string")
-        ),
+        station_day=lambda _: log.withColumns(no_names),
         device=versions.REGISTRY_VERSIONS.current,
-        inverter_day=versions.HISTORY_VERSIONS.current,
-        inverter_today=versions.current_live_readings,
+        inverter_day=lambda _: past,
+        inverter_today=lambda rows: versions.LIVE_VERSIONS.current(rows).withColumns(no_names),
     )
 
 

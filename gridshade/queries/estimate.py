@@ -183,7 +183,7 @@ def curtailment_loss_latest_versions(
     spark: SparkSession, data_dir: str, clock: RunClock = SNAPSHOT_CLOCK
 ) -> DataFrame:
     """Today's losses when only the current version of each source record counts."""
-    return Estimate.of(latest_versions(Sources.from_folder(spark, data_dir)), clock).losses
+    return Estimate.of(latest_versions(Sources.from_folder(spark, data_dir), clock), clock).losses
 
 
 def _heavy(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ SESSION_DEFAULTS = {
     # One station can hold a third of the fleet: split its join partitions even where
     # that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Don't sort the history for a join whose other side has proved small in every partition.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A daily run has more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "4000",

@@ -89,6 +89,9 @@ class BenchmarkPerformanceStream(StationDayView):
     def current(self, entries: DataFrame) -> DataFrame:
         return _ENTRY_VERSIONS.current(entries)
 
+    def to_journal(self, entries: DataFrame) -> DataFrame:
+        return self.current(entries)
+
     def summarize(self, current: DataFrame) -> DataFrame:
         kind, amount, capacity = F.col("kind"), F.col("amount"), F.col("device_capacity")
         produced = (kind == _READING) & (amount > 0) & (capacity > 0)

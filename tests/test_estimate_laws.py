@@ -75,8 +75,8 @@ def test_doubling_all_energy_doubles_every_loss(sources, losses):
 def test_repeats_do_not_matter_once_only_latest_versions_count(sources):
     twice = sources.transformed(**dict.fromkeys(STATION_TABLES, lambda rows: rows.union(rows)))
     assert_same_rows(
-        Estimate.of(latest_versions(twice), CLOCK).losses,
-        Estimate.of(latest_versions(sources), CLOCK).losses,
+        Estimate.of(latest_versions(twice, CLOCK), CLOCK).losses,
+        Estimate.of(latest_versions(sources, CLOCK), CLOCK).losses,
     )
 
 
