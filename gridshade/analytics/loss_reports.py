@@ -93,6 +93,26 @@ def worst_inverters(estimate: Estimate, count: int = 5) -> DataFrame:
     )
 
 
+def loss_by_cause(estimate: Estimate) -> DataFrame:
+    """Split each benchmark-method loss into what curtailment can and cannot explain.
+
+    `throttled_loss` comes from inverters that ran, and `outage_loss` from those that made nothing.
+    `unpredicted_energy` was made by inverters without an expectation and is netted off the two.
+    """
+    is_predicted, ran = F.col("effective_capacity").isNotNull(), F.col("energy") > 0
+    return (
+        estimate.inverter_terms.groupBy(CASE)
+        .agg(
+            loss.benchmark_balance().loss.alias("limit_power"),
+            or_zero(loss.benchmark_balance(is_predicted & ran).loss).alias("throttled_loss"),
+            or_zero(loss.benchmark_balance(is_predicted & ~ran).loss).alias("outage_loss"),
+            or_zero(loss.benchmark_balance(~is_predicted).actual).alias("unpredicted_energy"),
+            F.count_if(is_predicted & ~ran).alias("idle_inverters"),
+        )
+        .where(is_positive("limit_power"))
+    )
+
+
 def fleet_rollup(losses: DataFrame, tiers: DataFrame) -> DataFrame:
     """Losses by tier and method, with subtotals and a grand total that is there even if nil."""
     dated_tiers = tiers.withColumnRenamed("as_of", "report_date")

@@ -57,13 +57,18 @@ def inverter_terms(output: DataFrame, ratios: DataFrame, case: Sequence[str] = C
     )
 
 
-def benchmark_balance() -> Balance:
+def benchmark_balance(only: Column | None = None) -> Balance:
     """The benchmark method, over inverter terms; null without an ordinary inverter that reports.
 
     An inverter without an expectation still counts with its actual energy, which lowers the loss.
+    A condition `only` narrows the balance to some of the ordinary inverters.
     """
-    expected = pooled_hours("benchmark_rows") * F.sum("effective_capacity")
-    return Balance(or_zero(expected), F.sum("counted_energy"))
+
+    def summed(name: str) -> Column:
+        return F.sum(name if only is None else F.when(only, F.col(name)))
+
+    expected = pooled_hours("benchmark_rows") * summed("effective_capacity")
+    return Balance(or_zero(expected), summed("counted_energy"))
 
 
 def capacity_balance(pool_benchmarks: bool) -> Balance:

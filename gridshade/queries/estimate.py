@@ -186,6 +186,14 @@ def curtailment_loss_latest_versions(
     return Estimate.of(latest_versions(Sources.from_folder(spark, data_dir), clock), clock).losses
 
 
+def curtailment_loss_corrected(
+    spark: SparkSession, data_dir: str, clock: RunClock = SNAPSHOT_CLOCK
+) -> DataFrame:
+    """Today's losses with nothing counted twice: latest versions, one sensor, pooled benchmarks."""
+    sources = latest_versions(Sources.from_folder(spark, data_dir), clock)
+    return Estimate.of(sources, clock, Settings(pool_benchmarks=True, single_sensor=True)).losses
+
+
 def _heavy(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("tier") == HEAVY)
 

@@ -38,6 +38,11 @@ def sensor_log_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_quality.sensors_against_log(sources["irradiance_points"], sources["station_day"])
 
 
+def sensor_day_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a sensor was dead or stuck, reset late or spiked."""
+    return data_quality.sensor_faults(Sources.from_folder(spark, data_dir)["irradiance_points"])
+
+
 def history_cache_drift(
     spark: SparkSession, data_dir: str, clock: RunClock = SNAPSHOT_CLOCK
 ) -> DataFrame:

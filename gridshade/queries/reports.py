@@ -57,6 +57,13 @@ def inverter_loss_ranking(
     return loss_reports.worst_inverters(estimate_of(spark, data_dir, clock)).drop("as_of")
 
 
+def loss_by_cause(
+    spark: SparkSession, data_dir: str, clock: RunClock = SNAPSHOT_CLOCK
+) -> DataFrame:
+    """How much of each benchmark-method loss is throttling, and how much is inverter outage."""
+    return loss_reports.loss_by_cause(estimate_of(spark, data_dir, clock)).drop("as_of")
+
+
 def fleet_loss_rollup(
     spark: SparkSession, data_dir: str, clock: RunClock = SNAPSHOT_CLOCK
 ) -> DataFrame:
