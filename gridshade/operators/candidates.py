@@ -39,22 +39,24 @@ def sensor_figures(irradiation: DataFrame, settings: Settings = DEFAULT_SETTINGS
     return figures
 
 
+def fold_repeats(days: DataFrame) -> DataFrame:
+    """The distinct rows of `days`, each standing for its `copies`."""
+    return days.groupBy(days.columns).agg(F.count("*").alias("copies"))
+
+
 def candidate_days(days: DataFrame, station_energy: DataFrame, figures: DataFrame) -> DataFrame:
     """Hold every uncurtailed day against each of its station's sensor figures.
 
-    Repeated log rows are folded first, so a row stands for `copies` equal candidates. Without a
-    sensor today's irradiation is 0, and `qx_deviation` is then null.
+    Without a sensor today's irradiation is 0, and `qx_deviation` is then null.
     """
-    distinct_days = days.groupBy(days.columns).agg(F.count("*").alias("copies"))
     today = or_zero("today_irradiation")
     return (
-        with_energy(distinct_days, station_energy)
+        with_energy(days, station_energy)
         .join(figures, CASE, "left")
         .select(
             *days.columns,
             "energy",
             today.alias("today_irradiation"),
             deviation("resource_value", today).alias("qx_deviation"),
-            "copies",
         )
     )

@@ -1,6 +1,6 @@
 """General row operations that Spark has no direct call for."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,13 @@ def with_computed(rows: DataFrame, **values: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(named)))
 
 
+def confined_to(rows: DataFrame, name: str, values: Iterable[object]) -> DataFrame:
+    """The same rows, but computing them fails if column `name` holds none of `values`."""
+    allowed = F.col(name).cast("string").isin([str(value) for value in values])
+    refusal = F.raise_error(f"a row's {name} is not among those being replaced")
+    return rows.withColumn(name, F.when(allowed, F.col(name)).otherwise(refusal))
+
+
 def spell_out_copies(rows: DataFrame) -> DataFrame:
     """Repeat each row `copies` times (at least 1), chunk by chunk so that no array grows large."""
     copies = F.col("copies")

@@ -38,8 +38,11 @@ class EstimateInputs(Protocol):
 
 
 class _DirectInputs(Extract):
-    """An extract that is not staged. Only curtailed stations get a tier, and only tiered stations
-    a baseline, so the log need not be joined to the list of curtailed stations first."""
+    """An extract that is not staged.
+
+    Only curtailed stations get a tier, and only tiered stations a baseline, so the log need not be
+    joined to the list of curtailed stations first.
+    """
 
     @cached_property
     def log(self) -> DataFrame:
@@ -111,8 +114,10 @@ class Estimate:
 
     @cached_property
     def scored_candidates(self) -> DataFrame:
-        """The candidates of tiered stations, held against the line and the regression gate."""
-        return yield_model.score_candidates(self.candidates, self.yield_lines, self.settings)
+        """Tiered stations' candidates against line and gate, with repeats folded into `copies`."""
+        distinct_days = candidates.fold_repeats(self.uncurtailed_days)
+        folded = candidates.candidate_days(distinct_days, self.station_energy, self.sensor_figures)
+        return yield_model.score_candidates(folded, self.yield_lines, self.settings)
 
     @cached_property
     def baseline(self) -> DataFrame:

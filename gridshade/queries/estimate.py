@@ -8,6 +8,7 @@ from gridshade.clock import RunClock
 from gridshade.operators import baseline, hours
 from gridshade.operators.rows import spell_out_copies
 from gridshade.operators.tiers import HEAVY
+from gridshade.operators.yield_model import score_candidates
 from gridshade.plans.estimate import Estimate, latest_versions
 from gridshade.plans.extract import Extract
 from gridshade.queries.snapshot import SNAPSHOT_CLOCK, estimate_of
@@ -49,7 +50,7 @@ def candidate_days(
 ) -> DataFrame:
     """Curtailed stations' uncurtailed days, held against what each sensor says about today."""
     extract = Extract(Sources.from_folder(spark, data_dir), clock)
-    return spell_out_copies(Estimate(extract, clock).candidates).drop("as_of")
+    return Estimate(extract, clock).candidates.drop("as_of")
 
 
 def yield_model(spark: SparkSession, data_dir: str, clock: RunClock = SNAPSHOT_CLOCK) -> DataFrame:
@@ -62,8 +63,8 @@ def yield_model_residuals(
     spark: SparkSession, data_dir: str, clock: RunClock = SNAPSHOT_CLOCK
 ) -> DataFrame:
     """Each candidate of a heavily curtailed station, against its line and the regression gate."""
-    scored = _heavy(estimate_of(spark, data_dir, clock).scored_candidates)
-    return spell_out_copies(scored).select(
+    estimate = estimate_of(spark, data_dir, clock)
+    return score_candidates(estimate.candidates, _heavy(estimate.yield_lines)).select(
         *STATION_DATE,
         "energy",
         "qx_deviation",

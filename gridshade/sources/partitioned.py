@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridshade.operators.rows import confined_to
 from gridshade.sources.storage import Storage
 
 Partition = date | int | str
@@ -77,7 +78,7 @@ class PartitionedTable:
         partitions = list(partitions)
         folders = [self.folder_of(partition) for partition in self.existing(partitions)]
         old_files = {folder: self._storage.any_data_file(folder) for folder in folders}
-        writer = self._writer(self._confined(rows, partitions))
+        writer = self._writer(confined_to(rows, self.partition_by, partitions))
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
         # A dynamic overwrite passes over partitions without new rows: their old files survive it.
         for folder, old_file in old_files.items():
@@ -101,7 +102,8 @@ class PartitionedTable:
         if not self.existing(partitions):
             self.replace(changed, partitions)
             return
-        self._confined(changed, partitions).write.mode("overwrite").parquet(self._staged_rows)
+        staged = confined_to(changed, self.partition_by, partitions)
+        staged.write.mode("overwrite").parquet(self._staged_rows)
         self._storage.write_json(self._pending_marker, partitions)
         self.recover()
 
@@ -112,12 +114,6 @@ class PartitionedTable:
             self.replace(self.spark.read.schema(self.schema).parquet(self._staged_rows), partitions)
             self._storage.write_json(self._pending_marker, [])
 
-    def _confined(self, rows: DataFrame, partitions: list[Partition]) -> DataFrame:
-        value = F.col(self.partition_by)
-        allowed = value.cast("string").isin([str(partition) for partition in partitions])
-        refusal = F.raise_error(f"a row's {self.partition_by} is not among those being replaced")
-        return rows.withColumn(self.partition_by, F.when(allowed, value).otherwise(refusal))
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives files of even size: it merges small partitions and splits large ones.
         balanced = rows.select(self.schema.names).hint("rebalance", self.partition_by)

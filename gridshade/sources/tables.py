@@ -33,7 +33,13 @@ class Sources:
     @staticmethod
     def from_frames(**frames: DataFrame) -> "Sources":
         """Tables that the caller has opened, from any catalog or connector."""
-        return Sources(frames.__getitem__)
+
+        def open_table(name: str) -> DataFrame:
+            if name not in frames:
+                raise LookupError(f"no source was given for the table {name}")
+            return frames[name]
+
+        return Sources(open_table)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)

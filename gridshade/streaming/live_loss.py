@@ -47,7 +47,7 @@ class LiveLossStream(StationDayView):
         """The job, fed by a stream of live readings."""
         readings = LIVE_VERSIONS.keyed(inverter_today).withColumnRenamed("data_date", "report_date")
         is_estimated = F.col("report_date").between(self.clock.first_day, self.clock.today)
-        return self._writer(readings.where(is_estimated))
+        return self._writer(readings.where(is_estimated), self.clock.today)
 
     def current(self, entries: DataFrame) -> DataFrame:
         return _READING_VERSIONS.current(entries)

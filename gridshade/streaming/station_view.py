@@ -1,6 +1,7 @@
 """The frame of all jobs that keep a figure per station and day current under corrections."""
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -67,6 +68,8 @@ class StationDayView(ABC):
         changed.write.mode("overwrite").parquet(self._last_changes)
         return self.spark.read.schema(changed.schema).parquet(self._last_changes)
 
-    def _writer(self, entries: DataFrame) -> DataStreamWriter:
+    def _writer(self, entries: DataFrame, for_day: date | None = None) -> DataStreamWriter:
+        """A job that filters for one day reads its input from the start on each new day."""
+        checkpoint = f"{self._checkpoint}/{for_day}" if for_day else self._checkpoint
         writer = entries.select(self.journal_schema.names).writeStream.foreachBatch(self.apply)
-        return writer.option("checkpointLocation", self._checkpoint)
+        return writer.option("checkpointLocation", checkpoint)

@@ -51,7 +51,7 @@ class TierStream(StationDayView):
         entries = log_window(station_day, self.clock).withColumns(
             {"logged_date": F.col("report_date"), "report_date": F.lit(self.clock.today)}
         )
-        return self._writer(entries)
+        return self._writer(entries, self.clock.today)
 
     def current(self, entries: DataFrame) -> DataFrame:
         return _ENTRY_VERSIONS.current(entries)

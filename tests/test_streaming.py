@@ -124,6 +124,16 @@ def test_a_withdrawn_report_removes_the_station(spark, arrivals, folder):
     assert job.result.read().isEmpty()
 
 
+def test_a_new_days_tiers_count_the_entries_that_arrived_before(spark, arrivals, folder):
+    arrivals.curtail(1, [61, 30, 29, 0, 0])
+    arrivals.curtail(2, [61])
+    arrivals.step(TierStream(spark, folder, CLOCK.earlier(days=1)), "station_day")
+    job = TierStream(spark, folder, CLOCK)
+    arrivals.step(job, "station_day")
+    counts = rows_of(job.result.read(), "station_code", "report_date", "curtailed_days")
+    assert counts == [(1, day(1), 3), (1, day(0), 3), (2, day(1), 1)]
+
+
 def test_the_order_of_arrival_does_not_matter(spark, messy_dir, arrivals, folder):
     job, feed = TierStream(spark, folder, CLOCK), arrivals.feeds["station_day"]
     batches = arrival_batches(read_table(spark, messy_dir, "station_day"), 3)
