@@ -20,6 +20,7 @@ from gridshade.queries.catalog import all_queries
 from gridshade.schemas import PUBLISHED_LOSS
 from gridshade.session import build_session
 from gridshade.settings import Settings
+from gridshade.sources.history_cache import HistoryCache
 from gridshade.sources.partitioned import PartitionedTable
 from gridshade.sources.tables import Sources
 from gridshade.streaming.benchmark_performance import BenchmarkPerformanceStream
@@ -171,7 +172,8 @@ class _Run:
             SensorSessionStream(self.spark, self.options.folder).save_open_sessions()
 
     def _staging(self) -> StagingArea:
-        return StagingArea(self.spark, self.options.staging, self.options.cache)
+        cache = HistoryCache(self.spark, self.options.cache) if self.options.cache else None
+        return StagingArea(self.spark, self.options.staging, cache)
 
     def _target(self) -> ResultTable:
         if self.options.target:

@@ -14,7 +14,7 @@ from gridshade.concurrency import side_by_side
 from gridshade.operators import scope, weather
 from gridshade.settings import DEFAULT_SETTINGS, Settings
 from gridshade.sources.csv_snapshot import read_snapshot, write_snapshot
-from gridshade.sources.history_cache import CacheChanges, Discard, HistoryCache
+from gridshade.sources.history_cache import CacheChanges, HistoryCache
 from gridshade.sources.storage import Storage
 from gridshade.sources.tables import Sources
 
@@ -69,14 +69,14 @@ class Extract:
 class StagingArea:
     """Four CSV snapshots under `folder` and a history cache: the same five sets, at rest.
 
-    The cache lies in the folder too, unless `cache_folder` names another, such as one with daily
-    CSV files from earlier runs.
+    The cache lies in the folder too, unless another is given, such as one with daily CSV files
+    from earlier runs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, cache_folder: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, cache: HistoryCache | None = None) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.cache = HistoryCache(spark, cache_folder or f"{self.folder}/history")
+        self.cache = cache or HistoryCache(spark, f"{self.folder}/history")
         self._storage = Storage(spark, folder)
         self._days_marker = f"{self.folder}/_extracted_days.json"
 
@@ -152,22 +152,17 @@ class ExtractReport:
 
 
 def extract_and_stage(
-    clock: RunClock,
-    sources: Sources,
-    staging: StagingArea,
-    settings: Settings = DEFAULT_SETTINGS,
-    discard: Discard | None = None,
+    clock: RunClock, sources: Sources, staging: StagingArea, settings: Settings = DEFAULT_SETTINGS
 ) -> ExtractReport:
     """Overwrite the four snapshots and bring the history cache up to date.
 
-    Every step can be repeated, so after a stop the job is simply run again. `discard` is handed the
-    paths of expired history days.
+    Every step can be repeated, so after a stop the job is simply run again.
     """
     extract = Extract(sources, clock, settings)
     staging.mark_extracted([])
     history, stations, *_ = side_by_side(
         staging.spark,
-        partial(staging.cache.sync, sources.history_of_days, clock, discard),
+        partial(staging.cache.sync, sources.history_of_days, clock),
         sources.curtailed_stations(clock).count,
         partial(staging.write, "log", extract.log),
         partial(staging.write, "registry", extract.registry),

@@ -19,6 +19,7 @@ from gridshade.schemas import (
     WALL_TIME,
     table_schema,
 )
+from gridshade.scratch import materialize
 from gridshade.sources import daily_files
 from gridshade.sources.partitioned import PartitionedTable
 
@@ -39,35 +40,32 @@ def export_points(points: DataFrame, folder: str) -> None:
 
 
 def ingest_weather_points(
-    spark: SparkSession,
-    exports: str,
-    table_path: str,
-    quarantine: str,
-    utc_offset_hours: int = DEFAULT_UTC_OFFSET_HOURS,
+    spark: SparkSession, exports: str, folder: str, utc_offset_hours: int = DEFAULT_UTC_OFFSET_HOURS
 ) -> PartitionedTable:
-    """Rebuild the table of weather points by local day from all exports below `exports`.
+    """Rebuild the table `<folder>/points`, by local day, from all exports below `exports`.
 
-    Points of other series are skipped; invalid weather points go to the quarantine with a reason.
-    An export that lacks a column counts as having it null.
+    Points of other series are skipped; invalid weather points go to `<folder>/quarantine` with a
+    reason. An export that lacks a column counts as having it null.
     """
     reader = spark.read.schema(IRRADIANCE_POINTS).option("recursiveFileLookup", True)
     points = reader.parquet(exports)
     accepted = weather.usable_points(points, utc_offset_hours).withColumn(
         "local_time", local_time("point_utc", utc_offset_hours)
     )
-    table = PartitionedTable(spark, table_path, WEATHER_POINTS, "local_date")
+    table = PartitionedTable(spark, f"{folder}/points", WEATHER_POINTS, "local_date")
     side_by_side(
         spark,
         lambda: table.overwrite(accepted),
-        lambda: weather.rejected_points(points).write.mode("overwrite").parquet(quarantine),
+        lambda: weather.rejected_points(points).write.parquet(f"{folder}/quarantine", "overwrite"),
     )
     return table
 
 
-def ingest_daily_files(checked: DataFrame, quarantine: str) -> DataFrame:
-    """Write checked daily files' bad lines to the quarantine, and return the good ones."""
-    daily_files.bad_lines(checked).write.mode("overwrite").parquet(quarantine)
-    return daily_files.good_lines(checked).drop("cache_date")
+def ingest_daily_files(checked: DataFrame, folder: str) -> DataFrame:
+    """Write checked daily files' bad lines to `<folder>/quarantine`, and return the good ones."""
+    parsed = materialize(checked, "lines")
+    daily_files.bad_lines(parsed).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return daily_files.good_lines(parsed).drop("cache_date")
 
 
 class CorrectedHistory:

@@ -12,6 +12,7 @@ from gridshade.concurrency import side_by_side
 from gridshade.functions.values import positive_total
 from gridshade.queries.snapshot import SNAPSHOT_CLOCK, estimate_of
 from gridshade.scratch import new_folder
+from gridshade.session import for_stateful_streams
 from gridshade.sources.daily_files import unpack_archive
 from gridshade.sources.tables import read_table
 from gridshade.streaming.benchmark_performance import BenchmarkPerformanceStream
@@ -38,7 +39,7 @@ def stream_daily_irradiation(
 def stream_sensor_sessions(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Each sensor's unbroken reporting periods, closed or still open."""
     job = SensorSessionStream(spark, new_folder(spark, "sessions"))
-    _replay_table(spark, data_dir, "irradiance_points", job.writer, batches)
+    _replay_table(for_stateful_streams(spark), data_dir, "irradiance_points", job.writer, batches)
     job.save_open_sessions()
     return job.read()
 
@@ -48,6 +49,7 @@ def stream_daily_files(spark: SparkSession, data_dir: str, batches: int = BATCHE
     job = DailyFileStream(spark, new_folder(spark, "daily-files"))
     watched = new_folder(spark, "watched")
     lines = read_table(spark, data_dir, "history_cache_lines")
+    # Every file arrives, whole, in exactly one of the deliveries.
     turn = F.pmod(F.xxhash64("file_path"), F.lit(batches))
     deliveries = [lines.where(turn == number) for number in range(batches)]
     replay(deliveries, partial(unpack_archive, folder=watched), job.writer(watched))

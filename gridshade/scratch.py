@@ -1,7 +1,6 @@
 """Working space of one run, on storage that outlives any executor.
 
-Each Spark application gets a new folder of its own below `spark.checkpoint.dir`. This is the only
-place where the library removes files.
+Each Spark application gets a new folder of its own below `spark.checkpoint.dir`.
 """
 
 import atexit
@@ -31,19 +30,13 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     Besides cutting lineage this gives the planner the true size of the result, so that it is
     broadcast exactly when it is small enough.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, purpose)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
-def discard(spark: SparkSession, path: str) -> None:
-    """Remove something that this run wrote to its working space; refuse any other path."""
-    folder = _run_folder(spark)
-    storage = Storage(spark, folder)
-    if not storage.qualified(path).startswith(storage.qualified(folder) + "/"):
-        raise ValueError(f"{path} was not made by this run, so it is not removed")
-    storage.filesystem.delete(storage.hadoop_path(path), True)
+    return write_through(frame, new_folder(frame.sparkSession, purpose))
+
+
+def write_through(frame: DataFrame, path: str) -> DataFrame:
+    """As `materialize`, in a place that a streaming job reuses from batch to batch."""
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def clear(spark: SparkSession) -> None:

@@ -74,8 +74,8 @@ def cache_plan(files: DataFrame, clock: RunClock) -> DataFrame:
 def check_archive(archive: DataFrame) -> DataFrame:
     """Parse every non-empty data line of the archive's daily files against its own header.
 
-    Gives `file_path`, the `cache_date` that the file is named for, `line_text`, the history columns
-    and a `reason`, which is null for a good line.
+    Gives `file_path`, the `cache_date` that the file is named for and the history columns. A bad
+    line also has a `reason` and its `line_text`.
     """
     is_header = F.col("line_no") == 0
     headers = archive.where(is_header).select("file_path", F.col("line_text").alias("header"))
@@ -204,8 +204,9 @@ def _check(lines: DataFrame) -> DataFrame:
     for name in HISTORY.names:
         unfit = F.col(f"{name}_text").isNotNull() & F.col(name).isNull()
         reason = reason.when(unfit, f"bad_{name}")
-    return parsed.select(
-        "file_path", "cache_date", "line_text", *HISTORY.names, reason.alias("reason")
+    bad_text = F.when(all_present("reason"), F.col("line_text")).alias("line_text")
+    return parsed.withColumn("reason", reason).select(
+        "file_path", "cache_date", *HISTORY.names, "reason", bad_text
     )
 
 

@@ -1,4 +1,4 @@
-"""A rolling local copy of the inverter history, so that a run fetches only the days it lacks."""
+"""A rolling copy of the inverter history, so that a run fetches only the days it lacks."""
 
 import logging
 from collections.abc import Callable, Iterator
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridshade.clock import RunClock
 from gridshade.functions.values import finite, total
 from gridshade.schemas import HISTORY
-from gridshade.scratch import materialize
+from gridshade.scratch import materialize, new_folder
 from gridshade.sources import daily_files
 from gridshade.sources.partitioned import PartitionedTable
 from gridshade.sources.storage import Storage
@@ -22,7 +22,6 @@ from gridshade.sources.storage import Storage
 logger = logging.getLogger(__name__)
 
 FetchDays = Callable[[list[date]], DataFrame]
-Discard = Callable[[str], None]
 
 DAYS_PER_COMMIT = 30
 
@@ -42,12 +41,12 @@ class _Record:
     Attributes:
         fetched: the days fetched in full, each with the attempt that stored it.
         empty: those of them for which the source had no rows.
-        csv_from: daily CSV files of earlier days have expired.
+        kept_from: earlier days have expired, unless they were fetched again.
     """
 
     fetched: dict[str, int] = field(default_factory=dict)
     empty: list[str] = field(default_factory=list)
-    csv_from: str = ""
+    kept_from: str = ""
 
 
 class HistoryCache:
@@ -68,27 +67,24 @@ class HistoryCache:
     def stored_days(self) -> dict[date, int | None]:
         """The days held, each with the attempt that fetched it, or None if it came as CSV."""
         record = self._read_record()
-        held = dict.fromkeys(day for day in self._csv_days if str(day) >= record.csv_from)
+        held = dict.fromkeys(day for day in self._csv_days if str(day) >= record.kept_from)
         intact = {*self._table.existing(), *record.empty}
         for day, attempt in record.fetched.items():
             if day in intact:
                 held[date.fromisoformat(day)] = attempt
         return dict(sorted(held.items()))
 
-    def sync(
-        self, fetch: FetchDays, clock: RunClock, discard: Discard | None = None
-    ) -> CacheChanges:
+    def sync(self, fetch: FetchDays, clock: RunClock) -> CacheChanges:
         """Expire the days before the clock's window and fetch the missing ones."""
-        expired = self.expire(clock.window_start, discard)
+        expired = self.expire(clock.window_start)
         fetched = self.fill(fetch, clock.history_days)
         logger.info("history: %d days expired, %d fetched", len(expired), len(fetched))
         return CacheChanges(expired, fetched)
 
-    def expire(self, before: date, discard: Discard | None = None) -> list[date]:
+    def expire(self, before: date) -> list[date]:
         """Take the days before `before` out of the cache, and return them.
 
-        The cache deletes no files of earlier runs by itself. If `discard` is given, it is called
-        with each path that is no longer needed.
+        Their files were written by other runs, so they stay; `expired_paths` lists them.
         """
         expired = [day for day in self.stored_days() if day < before]
         if expired:
@@ -97,23 +93,20 @@ class HistoryCache:
                 _Record(
                     fetched={day: no for day, no in record.fetched.items() if day >= first},
                     empty=[day for day in record.empty if day >= first],
-                    csv_from=max(first, record.csv_from),
+                    kept_from=max(first, record.kept_from),
                 )
             )
-        if discard:
-            for path in self.expired_paths():
-                discard(path)
         return expired
 
     def expired_paths(self) -> Iterator[str]:
         """The files and folders of expired days that still take up space."""
         record = self._read_record()
         for day in self._table.existing():
-            if day < record.csv_from and day not in record.fetched:
+            if day < record.kept_from and day not in record.fetched:
                 yield self._table.folder_of(day)
-        if any(str(day) < record.csv_from for day in self._csv_days):
+        if any(str(day) < record.kept_from for day in self._csv_days):
             files = daily_files.list_folder(self.spark, self.folder)
-            outdated = daily_files.day_of_file("file_path") < date.fromisoformat(record.csv_from)
+            outdated = daily_files.day_of_file("file_path") < date.fromisoformat(record.kept_from)
             for row in files.where(outdated).select("path").collect():
                 yield row.path
 
@@ -191,3 +184,21 @@ class HistoryCache:
         numbers = [int(name.removesuffix(".json")) for name in self._storage.names(self._records)]
         path = f"{self._records}/{max(numbers, default=0) + 1:08d}.json"
         self._storage.write_json(path, asdict(record))
+
+
+class TemporaryHistoryCache(HistoryCache):
+    """A cache in the run's working space that starts as the daily files in an archive of lines.
+
+    It made its folder and every file in it, so it also deletes the files of expired days.
+    """
+
+    def __init__(self, archive: DataFrame) -> None:
+        super().__init__(archive.sparkSession, new_folder(archive.sparkSession, "history"))
+        daily_files.unpack_archive(archive, self.folder)
+
+    def expire(self, before: date) -> list[date]:
+        """Take the days before `before` out of the cache, delete their files, and return them."""
+        expired = super().expire(before)
+        for path in self.expired_paths():
+            self._storage.filesystem.delete(self._storage.hadoop_path(path), True)
+        return expired

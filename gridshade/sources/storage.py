@@ -17,10 +17,6 @@ class Storage:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self.filesystem = self.hadoop_path(location).getFileSystem(configuration)
 
-    def qualified(self, path: str) -> str:
-        """The path in full, with its scheme and without `..` steps."""
-        return self.filesystem.makeQualified(self.hadoop_path(path)).toString()
-
     def depth(self, path: str) -> int:
         """How many steps lead from the file system's root to the path."""
         return self.filesystem.makeQualified(self.hadoop_path(path)).depth()

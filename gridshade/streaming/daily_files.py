@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
 from gridshade.schemas import LONG
+from gridshade.scratch import write_through
 from gridshade.sources import daily_files
 from gridshade.sources.partitioned import PartitionedTable
 from gridshade.sources.storage import Storage
@@ -24,6 +25,7 @@ class DailyFileStream:
         self.history = _by_batch(spark, f"{folder}/history", daily_files.GOOD_LINES)
         self.quarantine = _by_batch(spark, f"{folder}/quarantine", daily_files.BAD_LINES)
         self._checkpoint = f"{folder}/checkpoint"
+        self._last_batch = f"{folder}/last_batch"
 
     def writer(self, watched: str) -> DataStreamWriter:
         """The job, watching the folder `watched` and all below it."""
@@ -34,15 +36,10 @@ class DailyFileStream:
         return writer.option("checkpointLocation", self._checkpoint)
 
     def _append(self, watched: str, located: DataFrame, batch_id: int) -> None:
-        checked = daily_files.check_located_lines(located, watched).persist()
-        try:
-            for table, rows in (
-                (self.history, daily_files.good_lines(checked).drop("cache_date")),
-                (self.quarantine, daily_files.bad_lines(checked)),
-            ):
-                rows.write.mode("overwrite").parquet(table.folder_of(batch_id))
-        finally:
-            checked.unpersist()
+        checked = write_through(daily_files.check_located_lines(located, watched), self._last_batch)
+        good, bad = daily_files.good_lines(checked), daily_files.bad_lines(checked)
+        good.drop("cache_date").write.parquet(self.history.folder_of(batch_id), "overwrite")
+        bad.write.parquet(self.quarantine.folder_of(batch_id), "overwrite")
 
 
 def _by_batch(spark: SparkSession, path: str, schema: StructType) -> PartitionedTable:

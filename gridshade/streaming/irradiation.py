@@ -8,6 +8,7 @@ from pyspark.sql.types import StructField, StructType
 from gridshade.clock import DEFAULT_UTC_OFFSET_HOURS
 from gridshade.operators.weather import SENSOR, usable_points
 from gridshade.schemas import INSTANT, IRRADIATION
+from gridshade.scratch import write_through
 from gridshade.sources.partitioned import PartitionedTable
 
 DAILY_MAXIMA = StructType([*IRRADIATION, StructField("last_point_utc", INSTANT)])
@@ -26,6 +27,7 @@ class IrradiationStream:
     ) -> None:
         self.result = PartitionedTable(spark, f"{folder}/result", DAILY_MAXIMA, "local_date")
         self._checkpoint = f"{folder}/checkpoint"
+        self._last_batch = f"{folder}/last_batch"
         self._utc_offset_hours = utc_offset_hours
 
     def writer(self, points: DataFrame) -> DataStreamWriter:
@@ -39,12 +41,9 @@ class IrradiationStream:
         )
 
     def _merge(self, points: DataFrame, _batch_id: int) -> None:
-        arrived = _maxima(points).persist()
-        try:
-            days = self.result.partitions_of(arrived)
-            self.result.rewrite(days, lambda stored: _maxima(stored.unionByName(arrived)))
-        finally:
-            arrived.unpersist()
+        arrived = write_through(_maxima(points), self._last_batch)
+        days = self.result.partitions_of(arrived)
+        self.result.rewrite(days, lambda stored: _maxima(stored.unionByName(arrived)))
 
 
 def _maxima(rows: DataFrame) -> DataFrame:

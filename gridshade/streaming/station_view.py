@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from gridshade.concurrency import side_by_side
 from gridshade.schemas import STATION_DATE
+from gridshade.scratch import write_through
 from gridshade.sources.partitioned import PartitionedTable
 
 COMPACT_EVERY = 50
@@ -51,7 +52,7 @@ class StationDayView(ABC):
         self.journal.recover()
         changed, _ = side_by_side(
             self.spark,
-            lambda: self._note_changes(entries),
+            lambda: write_through(entries.select(STATION_DATE).distinct(), self._last_changes),
             lambda: self.journal.append(self.to_journal(entries)),
         )
         days = self.journal.partitions_of(changed)
@@ -63,11 +64,6 @@ class StationDayView(ABC):
         if (batch_id + 1) % self._compact_every == 0:
             self.journal.rewrite(days, self.current)
 
-    def _note_changes(self, entries: DataFrame) -> DataFrame:
-        changed = entries.select(STATION_DATE).distinct()
-        changed.write.mode("overwrite").parquet(self._last_changes)
-        return self.spark.read.schema(changed.schema).parquet(self._last_changes)
-
     def _writer(self, entries: DataFrame, for_day: date | None = None) -> DataStreamWriter:
         """A job that filters for one day reads its input from the start on each new day."""
         checkpoint = f"{self._checkpoint}/{for_day}" if for_day else self._checkpoint

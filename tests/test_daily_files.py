@@ -32,7 +32,7 @@ def test_every_bad_line_is_quarantined_with_its_reason(spark, tmp_path):
     fleet.file("inverter_d_20240121.csv", "stray", first_line_no=1)
     checked = daily_files.check_archive(fleet.sources(spark)["history_cache_lines"])
     quarantine = str(tmp_path / "quarantine")
-    assert ingest_daily_files(checked, quarantine).isEmpty()
+    assert ingest_daily_files(checked, str(tmp_path)).isEmpty()
     found = dict(rows_of(spark.read.parquet(quarantine), "line_text", "reason"))
     assert found == reasons | {"stray": "no_header"}
 

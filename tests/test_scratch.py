@@ -20,10 +20,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         scratch.shared_folder(session_like("yarn", {}))
 
 
-def test_only_the_runs_own_files_can_be_discarded(spark, tmp_path):
-    foreign = tmp_path / "foreign.csv"
-    foreign.write_text("kept")
-    for path in (str(foreign), scratch.new_folder(spark, "any") + "/../../not-of-this-run"):
-        with pytest.raises(ValueError, match="not made by this run"):
-            scratch.discard(spark, path)
-    assert foreign.read_text() == "kept"
+def test_a_materialized_frame_no_longer_needs_its_source(spark, tmp_path):
+    source = str(tmp_path / "source")
+    spark.range(3).write.parquet(source)
+    written_down = scratch.materialize(spark.read.parquet(source), "copy")
+    spark.range(0).write.mode("overwrite").parquet(source)
+    assert written_down.count() == 3

@@ -45,13 +45,13 @@ def test_a_rejected_point_gets_its_first_fault_as_reason(spark):
 
 def test_ingest_accounts_for_every_point_also_when_rerun(spark, messy_dir, tmp_path):
     points = read_table(spark, messy_dir, "irradiance_points")
-    exports, accepted, rejected = (str(tmp_path / name) for name in ("in", "good", "bad"))
+    exports, folder = str(tmp_path / "exports"), str(tmp_path / "weather")
     export_points(points, exports)
     for _ in range(2):
-        table = ingest_weather_points(spark, exports, accepted, rejected)
+        table = ingest_weather_points(spark, exports, folder)
     counts = [
         table.read().count(),
-        spark.read.parquet(rejected).count(),
+        spark.read.parquet(f"{folder}/quarantine").count(),
         points.where(~weather.is_weather_series()).count(),
     ]
     assert all(counts) and sum(counts) == points.count()
