@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridshade.clock import DEFAULT_UTC_OFFSET_HOURS
-from gridshade.functions.values import all_present
+from gridshade.functions.values import all_present, finite
 from gridshade.operators import weather
 from gridshade.operators.scope import is_inverter
 from gridshade.operators.versions import LIVE_VERSIONS, Versions
@@ -20,6 +20,7 @@ from gridshade.schemas import (
     TEXT,
     table_schema,
 )
+from gridshade.scratch import write_through
 from gridshade.settings import DEFAULT_SETTINGS, Settings
 from gridshade.streaming.station_view import StationDayView
 
@@ -67,6 +68,7 @@ class BenchmarkPerformanceStream(StationDayView):
         super().__init__(spark, folder)
         is_benchmark = is_inverter(settings) & (F.col("template_machine") == BENCHMARK)
         self._benchmarks = device.where(is_benchmark).select(INVERTER).distinct()
+        self._last_batch = f"{folder}/last_batch"
         self._utc_offset_hours = utc_offset_hours
 
     def writer(self, inverter_today: DataFrame, points: DataFrame) -> DataStreamWriter:
@@ -86,12 +88,15 @@ class BenchmarkPerformanceStream(StationDayView):
         )
         return self._writer(readings.unionByName(sunshine, allowMissingColumns=True))
 
+    def apply(self, entries: DataFrame, batch_id: int) -> None:
+        """Take in one batch, after boiling its many weather points down to one per station-day."""
+        others = [name for name in entries.columns if name != "amount"]
+        greatest = entries.groupBy(others).agg(F.max(finite("amount")).alias("amount"))
+        super().apply(write_through(greatest, self._last_batch), batch_id)
+
     def current(self, entries: DataFrame) -> DataFrame:
         return _ENTRY_VERSIONS.current(entries)
 
-    def to_journal(self, entries: DataFrame) -> DataFrame:
-        return self.current(entries)
-
     def summarize(self, current: DataFrame) -> DataFrame:
         kind, amount, capacity = F.col("kind"), F.col("amount"), F.col("device_capacity")
         produced = (kind == _READING) & (amount > 0) & (capacity > 0)

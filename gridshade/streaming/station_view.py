@@ -43,17 +43,13 @@ class StationDayView(ABC):
     def summarize(self, current: DataFrame) -> DataFrame:
         """The result rows of the station-days whose current entries are given."""
 
-    def to_journal(self, entries: DataFrame) -> DataFrame:
-        """What to keep of a batch. A job whose entries mostly supersede each other reduces them."""
-        return entries
-
     def apply(self, entries: DataFrame, batch_id: int) -> None:
         """Take in one batch of journal entries."""
         self.journal.recover()
         changed, _ = side_by_side(
             self.spark,
             lambda: write_through(entries.select(STATION_DATE).distinct(), self._last_changes),
-            lambda: self.journal.append(self.to_journal(entries)),
+            lambda: self.journal.append(entries),
         )
         days = self.journal.partitions_of(changed)
         affected = self.journal.read(days).join(changed, STATION_DATE, "left_semi")
