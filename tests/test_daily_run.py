@@ -11,7 +11,7 @@ from gridshade.sources.partitioned import PartitionedTable
 from gridshade.sources.tables import Sources, read_table
 from gridshade.streaming.feeds import Feed
 from tests.compare import assert_same_rows, stated_result
-from tests.fleet import CLOCK, NOW, day, rows_of
+from tests.fleet import CLOCK, HEADER, NOW, day, rows_of
 
 
 @pytest.fixture
@@ -88,6 +88,23 @@ def test_a_stream_runs_by_name(spark, command, messy_dir, tmp_path):
     assert_same_rows(result, stated_result("stream_curtailment_tiers", messy_dir))
 
 
+@pytest.mark.parametrize("name", cli.STREAMS)
+def test_every_stream_can_start_before_anything_has_arrived(command, tmp_path, name):
+    command("stream", name, "--feeds", tmp_path / "feeds", "--folder", tmp_path / "job")
+    assert (tmp_path / "job" / "checkpoint").is_dir()
+
+
+def test_an_existing_csv_cache_is_used_and_its_expired_files_are_listed(command, tmp_path, capsys):
+    cache = tmp_path / "cache"
+    cache.mkdir()
+    for name in ("inverter_d_20231130.csv", "inverter_d_20231201.csv"):
+        (cache / name).write_text(HEADER)
+    folders = ["--staging", tmp_path / "staging", "--cache", cache]
+    command("extract", *folders)
+    command("expired", *folders)
+    assert capsys.readouterr().out.split() == [f"file:{cache}/inverter_d_20231130.csv"]
+
+
 def test_publishing_without_a_target_is_refused_before_spark_starts():
     with pytest.raises(SystemExit):
         cli.parse(["daily-run", "--sources", "in", "--staging", "staging"])

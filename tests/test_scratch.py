@@ -1,3 +1,4 @@
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -20,6 +21,10 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         scratch.shared_folder(session_like("yarn", {}))
 
 
+def test_local_mode_makes_a_folder_if_none_is_named():
+    assert os.listdir(scratch.shared_folder(session_like("local[2]", {}))) == []
+
+
 def test_a_materialized_frame_no_longer_needs_its_source(spark, tmp_path):
     source = str(tmp_path / "source")
     spark.range(3).write.parquet(source)

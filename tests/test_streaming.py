@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gridshade.plans.estimate import Estimate
+from gridshade.session import for_stateful_streams
 from gridshade.sources.partitioned import PartitionedTable
 from gridshade.sources.tables import read_table
 from gridshade.streaming.benchmark_performance import BenchmarkPerformanceStream
@@ -86,6 +87,16 @@ def test_a_late_point_unites_two_sessions_which_then_close(spark, arrivals, fold
     assert spark.read.parquet(f"{folder}/closed").count() == 2
 
 
+def test_streaming_state_gets_a_partition_per_core_unless_a_number_was_chosen(spark, configure):
+    setting = "spark.sql.shuffle.partitions"
+    configure({setting: "5"})
+    assert for_stateful_streams(spark) is spark
+    spark.conf.unset(setting)
+    partitions = int(for_stateful_streams(spark).conf.get(setting))
+    assert partitions == spark.sparkContext.defaultParallelism
+    assert spark.conf.get(setting, None) is None
+
+
 def test_corrections_replace_readings_and_stale_ones_do_not(spark, arrivals, folder):
     job = StationEnergyStream(spark, folder, compact_every=2)
     arrivals.history(1, "A", 50, 900)
