@@ -172,11 +172,11 @@ class _BenchmarkBlock:
         for (text, number), found in hits.items():
             item, (starts, cosines) = self.items[number], zip(*found, strict=True)
             slack = item.length // 2 + 2 * STRIDE
-            stretches = (
+            surroundings = (
                 terms.of_text(text)[max(start - slack, 0) : start + item.length + slack].tolist()
                 for start in set(starts)
             )
-            overlaps = [o for o in map(item.overlap, stretches) if rules.is_leak(item, o)]
+            overlaps = [overlap for own in surroundings for overlap in rules.leaks_in(item, own)]
             if overlaps:
                 cosine = min(max(cosines), 1.0)
                 yield doc_ids[text], self.ids[number], cosine, item.length, *max(overlaps)

@@ -77,3 +77,14 @@ class LeakRules:
             or shared >= max(self.run_terms, self.paraphrase_share * item.length)
             or (overlap.answer_found and shared - item.answer_length >= enough_question)
         )
+
+    def leaks_in(self, item: Item, text: Sequence[Hashable]) -> list[Overlap]:
+        """The overlaps of the stretches of `text` that leak the item.
+
+        A stretch is twice as long as the item; in a longer one, common words line up by chance.
+        """
+        if not self.is_leak(item, item.overlap(text)):
+            return []
+        starts = range(0, len(text), item.length // 2 + 1)
+        overlaps = (item.overlap(text[start : start + 2 * item.length]) for start in starts)
+        return [overlap for overlap in overlaps if self.is_leak(item, overlap)]
