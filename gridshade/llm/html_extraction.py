@@ -39,12 +39,14 @@ _FURNITURE_WORDS = frozenset(
 _COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply".split())
 _HEADER_WORDS = frozenset(("head", "header"))
 
-_PARAGRAPHS = HEADINGS | {"p", "pre", "br", "hr"}
-_PARTS_OF_PROSE = frozenset("blockquote dd dl figure li ol tbody thead tr ul".split())
+_CONTAINERS = BLOCKS - HEADINGS - {"p", "pre", "br", "hr"}
+_PARTS_OF_PROSE = frozenset("blockquote dd dl figure li ol table tbody thead tr ul".split())
 _LANDMARKS = frozenset(("article", "h1", "main"))
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_WORD = re.compile(r"[a-z]+")
-# A further part of the article has at least this share of its heart's density sum.
+# Markup that points to the article is believed if it holds this share of the page's content.
+_LEAST_SCOPE = 0.2
+# A further part of the article has at least this share of its heart's density sum and characters.
 _LEAST_PART = 0.3
 # Inside the article, a container with several links that make up this share of it is a menu.
 _MENU_LINK_SHARE = 0.7
@@ -116,6 +118,7 @@ class _Page:
         self.nodes = nodes
         lengths = [len(node.source.strip()) if node.tag == TEXT else 0 for node in nodes]
         self.whole = _Totals(nodes, lengths, [False] * len(nodes))
+        self.enclosing = self._find_enclosing()
         self.furniture = self._find_furniture()
         self.content = _Totals(nodes, lengths, self.furniture)
 
@@ -129,24 +132,21 @@ class _Page:
 
     def article(self) -> list[int]:
         """The roots of the disjoint subtrees that make up the article, in page order."""
-        containers = self._containers()
+        containers = [place for scope in self._scopes() for place in self._containers(scope)]
         if not containers:
             return []
-        declared = [place for place in containers if self._enclosing[place]]
-        if sum(map(self._own_characters, declared)) * 4 >= self.content.characters[0]:
-            containers = declared
         heart = max(containers, key=self.density_sum.__getitem__)
-        if self.nodes[self._enclosing[heart]].tag == "article":
-            return self._with_headline([self._enclosing[heart]])
+        if self.nodes[self.enclosing[heart]].tag == "article":
+            return self._with_headline([self.enclosing[heart]])
 
-        threshold = min(self.density[place] for place in self._path(heart))
+        path = set(self._path(heart))
+        threshold = min(self.density[place] for place in path)
         reached = [True] * len(self.nodes)
         for place, node in enumerate(self.nodes[1:], 1):
             reached[place] = reached[node.parent] and self.density[place] >= threshold
-        least = _LEAST_PART * self.density_sum[heart]
-        parts = {p for p in containers if reached[p] and self.density_sum[p] >= least}
+        parts = {p for p in containers if reached[p] and p not in path and self._rivals(p, heart)}
         main = self._prose_around(heart)
-        parts |= {main, *(place for place in containers if self._continues(place, main))}
+        parts |= {main, *(place for place in self._containers(0) if self._continues(place, main))}
 
         roots = []
         for place in sorted(parts):
@@ -173,13 +173,18 @@ class _Page:
         blocks = (b" ".join("".join(block).encode().split()).decode() for block in pieces)
         return (block for block in blocks if block and not block.isspace())
 
-    def _find_furniture(self) -> list[bool]:
-        """Also notes the article, or else the main element, that each node lies in."""
-        furniture, self._enclosing = [False], [0]
+    def _find_enclosing(self) -> list[int]:
+        """The article, or else the main element, that each node lies in; 0 if neither."""
+        enclosing = [0]
         for place, node in enumerate(self.nodes[1:], 1):
-            around = self._enclosing[node.parent]
+            around = enclosing[node.parent]
             declares = node.tag == "article" or (node.tag == "main" and not around)
-            self._enclosing.append(place if declares else around)
+            enclosing.append(place if declares else around)
+        return enclosing
+
+    def _find_furniture(self) -> list[bool]:
+        furniture = [False]
+        for place, node in enumerate(self.nodes[1:], 1):
             furniture.append(furniture[node.parent] or self._is_furniture(place))
         return furniture
 
@@ -195,7 +200,7 @@ class _Page:
         if node.tag in HEADINGS or node.tag == "main" or (node.tag == "a" and not names & {"ad"}):
             return False
         if node.tag == "header" or names & _HEADER_WORDS:
-            return not self._enclosing[place] and not names & {"article", "entry", "post"}
+            return not self.enclosing[place] and not names & {"article", "entry", "post"}
         # Layouts name their wrappers after what they hold besides the article: "with-sidebar".
         wraps_article = (self.whole.landmarks[place] or node.tag == "article") and (
             2 * self.whole.characters[place] > self.whole.characters[0]
@@ -204,17 +209,34 @@ class _Page:
             return not (wraps_article and names & {"has", "open", "with"})
         return bool(node.tag == "form" or names & _FURNITURE_WORDS) and not wraps_article
 
-    def _containers(self) -> list[int]:
-        """The block elements with content that aren't single paragraphs."""
+    def _scopes(self) -> list[int]:
+        """Where to look: in what the page calls its article, or around its headline, or anywhere."""
+        characters = self.content.characters
+        least = _LEAST_SCOPE * characters[0]
+        declared = sorted({p for p in self.enclosing if p and not self.enclosing[self.nodes[p].parent]})
+        if declared and sum(characters[place] for place in declared) >= least:
+            return declared
+        for headline in reversed(self._headlines(len(self.nodes))):
+            for place in self._path(headline):
+                if characters[place] - characters[headline] >= least:
+                    return [next(p for p in self._path(place) if self.nodes[p].tag in _CONTAINERS)]
+        return [0]
+
+    def _containers(self, scope: int) -> list[int]:
         return [
             place
-            for place, node in enumerate(self.nodes)
-            if node.tag in BLOCKS and node.tag not in _PARAGRAPHS and self.content.characters[place]
+            for place in range(scope, self.nodes[scope].end)
+            if self.nodes[place].tag in _CONTAINERS and self.content.characters[place]
         ]
 
-    def _own_characters(self, place: int) -> int:
-        """The content of an outermost article or main element; 0 for what lies inside one."""
-        return 0 if self._enclosing[self.nodes[place].parent] else self.content.characters[place]
+    def _headlines(self, end: int) -> list[int]:
+        """The top headings before a place, except those that are only a link, as a site's name is."""
+        characters, linked = self.content.characters, self.content.link_characters
+        return [p for p in range(end) if self.nodes[p].tag == "h1" and characters[p] > linked[p]]
+
+    def _rivals(self, place: int, heart: int) -> bool:
+        measures = (self.density_sum, self.content.characters)
+        return all(measure[place] >= _LEAST_PART * measure[heart] for measure in measures)
 
     def _path(self, place: int) -> Iterator[int]:
         while place >= 0:
@@ -223,11 +245,7 @@ class _Page:
 
     def _prose_around(self, place: int) -> int:
         """A list, quotation or data table stands for the text that it is set in."""
-        return next(
-            p
-            for p in self._path(place)
-            if self.nodes[p].tag not in _PARTS_OF_PROSE and self.nodes[p].tag != "table"
-        )
+        return next(p for p in self._path(place) if self.nodes[p].tag not in _PARTS_OF_PROSE)
 
     def _continues(self, place: int, main: int) -> bool:
         """Whether a container is the main one's sibling of the same declared kind."""
@@ -239,11 +257,7 @@ class _Page:
 
     def _with_headline(self, roots: list[int]) -> list[int]:
         """Put the last headline before the article in front of it, unless it has its own."""
-        headlines = [
-            place
-            for place, node in enumerate(self.nodes[: self.nodes[roots[0]].end])
-            if node.tag == "h1" and self.content.characters[place] > self.content.link_characters[place]
-        ]
+        headlines = self._headlines(self.nodes[roots[0]].end)
         if headlines and self.nodes[headlines[-1]].end <= roots[0]:
             return [headlines[-1], *roots]
         return roots
@@ -252,7 +266,6 @@ class _Page:
         node, totals = self.nodes[place], self.content
         return (
             totals.links[place] > 1
-            and node.tag in BLOCKS
-            and node.tag not in _PARAGRAPHS
+            and node.tag in _CONTAINERS
             and totals.link_characters[place] > _MENU_LINK_SHARE * totals.characters[place]
         )
