@@ -16,7 +16,9 @@ LONGEST_GRAM = 3
 _TERM = re.compile(r"[^\W_]+")
 _OTHER_WORD = "_"
 _VARIANTS_PER_NOTICE = 40
-_STEPS, _STEP_SIZE, _PENALTY = 120, 0.5, 2e-4
+# How often a variant changes a word, and a number, which mostly gives a version.
+_WORD_NOISE, _NUMBER_NOISE = 0.03, 0.5
+_STEPS, _STEP_SIZE, _PENALTY = 120, 0.5, 5e-5
 
 
 @dataclass(frozen=True)
@@ -115,7 +117,10 @@ def _made_examples(
 
     def varied(terms: list[str]) -> list[str]:
         first = chance.choice((terms[0], terms[0], _OTHER_WORD, chance.choice(openings)))
-        rest = [term if chance.random() > 0.03 else _OTHER_WORD for term in terms[1:]]
+        rest = [
+            _OTHER_WORD if chance.random() < (_NUMBER_NOISE if term.isdigit() else _WORD_NOISE) else term
+            for term in terms[1:]
+        ]
         return [*stray_words(), first if len(terms) > 4 else terms[0], *rest, *stray_words()]
 
     for _ in range(_VARIANTS_PER_NOTICE):
