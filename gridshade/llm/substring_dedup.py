@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridshade.llm import packets, tasks
-from gridshade.llm.corpus import WORD, identified_texts, let, words_of
+from gridshade.llm.corpus import WORD, identified_texts, let, sieved, words_of
 from gridshade.llm.tasks import Batches
 from gridshade.llm.word_arrays import (
     Words,
@@ -178,19 +178,15 @@ def _distinct_links(
 
 def _linked_blocks(texts: DataFrame, links: DataFrame, window: int, block_windows: int) -> DataFrame:
     """The words of every block at either end of a link."""
-    wanted = (
-        links.select("doc_id", "block")
-        .union(links.select("ref_id", "ref_block"))
-        .groupBy("doc_id")
-        .agg(F.collect_set("block").alias("blocks"))
-    )
+    ends = links.select("doc_id", "block").union(links.select("ref_id", "ref_block"))
+    wanted = ends.groupBy("doc_id").agg(F.collect_set("block").alias("blocks"))
 
     def cut(words: Column, block: Column) -> Column:
         own = F.slice(words, block * block_windows + 1, block_windows + window - 1)
         return F.struct(block.alias("block"), F.array_join(own, " ").alias("words"))
 
     blocks = let(words_of("text"), lambda words: F.transform("blocks", lambda n: cut(words, n)))
-    return texts.join(wanted, "doc_id").select("doc_id", F.inline(blocks))
+    return sieved(texts, ends).join(wanted, "doc_id").select("doc_id", F.inline(blocks))
 
 
 def _parse_blocks(window: int, block_windows: int, batches: Batches) -> Batches:
