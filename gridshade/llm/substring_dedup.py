@@ -113,7 +113,7 @@ def _reference_links(texts: DataFrame, window: int, block_windows: int) -> DataF
         packets.PACKET_SCHEMA,
     )
     schema = "doc_id long, block int, ref_id long, ref_block int"
-    return tasks.map_groups(entries, ["shard"], _search_shard, schema).distinct()
+    return tasks.map_shards(entries, shards, _search_shard, schema).distinct()
 
 
 def _index_entries(window: int, block_windows: int, shards: int, batches: Batches) -> Batches:

@@ -18,6 +18,7 @@ from gridshade import scratch
 from gridshade.llm.files import atomic_file
 
 Batches = Iterable[pa.RecordBatch]
+GroupFunction = Callable[[tuple[int, ...], Batches], Batches]
 
 TEXT_BLOCK_BYTES = 2 << 20
 
@@ -34,17 +35,15 @@ def map_batches(
 
 
 def map_groups(
-    frame: DataFrame,
-    keys: Sequence[str],
-    function: Callable[[tuple[int, ...], Batches], Batches],
-    schema: str,
+    frame: DataFrame, keys: Sequence[str], function: GroupFunction, schema: str
 ) -> DataFrame:
     """Stream each group of equal integer `keys` through `function(key, batches)`."""
+    return _map_placed_groups(frame.repartition(*keys), keys, function, schema)
 
-    def run(batches: Batches) -> Batches:
-        return _joined(out for key, rows in groups(batches, keys) for out in function(key, rows))
 
-    return map_batches(frame.repartition(*keys).sortWithinPartitions(*keys), run, schema)
+def map_shards(frame: DataFrame, shards: int, function: GroupFunction, schema: str) -> DataFrame:
+    """As `map_groups` by the column `shard`, with a task of its own for each of the shards."""
+    return _map_placed_groups(frame.repartitionById(shards, "shard"), ["shard"], function, schema)
 
 
 def groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple[int, ...], Batches]]:
@@ -87,6 +86,15 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def _map_placed_groups(
+    frame: DataFrame, keys: Sequence[str], function: GroupFunction, schema: str
+) -> DataFrame:
+    def run(batches: Batches) -> Batches:
+        return _joined(out for key, rows in groups(batches, keys) for out in function(key, rows))
+
+    return map_batches(frame.sortWithinPartitions(*keys), run, schema)
+
+
 def _joined(batches: Batches, rows: int = 4096) -> Batches:
     waiting, count = [], 0
     for batch in filter(len, batches):
