@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gridshade.operators.rows import join_by_station
 from gridshade.schemas import HISTORY_INVERTER
 
 
@@ -48,7 +49,7 @@ def outage_spells(current_history: DataFrame) -> DataFrame:
         "active_days", lambda day: (day > last_up) & (next_up.isNull() | (day < next_up))
     )
     return (
-        gaps.join(active, "station_code")
+        join_by_station(gaps, active, ["station_code"])
         .withColumn("missed", missed)
         .where(F.array_size("missed") > 0)
         .select(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridshade.clock import RunClock
 from gridshade.functions.values import all_present, finite, is_positive, or_zero, total
 from gridshade.operators import hours, loss
+from gridshade.operators.rows import join_by_station
 from gridshade.operators.scope import is_approved
 from gridshade.operators.versions import Versions
 from gridshade.plans.estimate import Estimate
@@ -72,16 +73,13 @@ def worst_inverters(estimate: Estimate, count: int = 5) -> DataFrame:
         loss.benchmark_balance().loss.alias("station_loss"),
     )
     expected = or_zero(F.col("effective_capacity") * F.col("benchmark_hours"))
-    inverters = (
-        terms.where(F.col("ordinary_rows") > 0)
-        .join(stations.where(is_positive("station_loss")), CASE)
-        .select(
-            *CASE,
-            "device_full_code",
-            expected.alias("expected_energy"),
-            F.col("counted_energy").alias("actual_energy"),
-            (expected - F.col("counted_energy")).alias("inverter_loss"),
-        )
+    ordinary, losing = terms.where("ordinary_rows > 0"), stations.where(is_positive("station_loss"))
+    inverters = join_by_station(ordinary, losing, CASE).select(
+        *CASE,
+        "device_full_code",
+        expected.alias("expected_energy"),
+        F.col("counted_energy").alias("actual_energy"),
+        (expected - F.col("counted_energy")).alias("inverter_loss"),
     )
     rounded = F.round("inverter_loss", _LOSS_DECIMALS)
     ranking = Window.partitionBy(CASE).orderBy(rounded.desc(), "device_full_code")
@@ -197,10 +195,9 @@ def baseline_sensitivity(estimate: Estimate) -> DataFrame:
         .select(*CASE, "left_out", F.array_contains("dates", F.col("left_out")).alias("is_trial"))
     )
     trial = trials.columns
-    remaining = estimate.ordinary_hours.join(trials, CASE).where("report_date <> left_out")
-    terms = loss.inverter_terms(
-        estimate.output.join(trials, CASE), hours.hours_ratios(remaining, trial), trial
-    )
+    baseline_hours = join_by_station(estimate.ordinary_hours, trials, CASE)
+    ratios = hours.hours_ratios(baseline_hours.where("report_date <> left_out"), trial)
+    terms = loss.inverter_terms(join_by_station(estimate.output, trials, CASE), ratios, trial)
     trial_loss = F.when(F.col("is_trial"), F.col("limit_power"))
     whole_loss = F.when(F.col("left_out") == F.col("as_of"), F.col("limit_power"))
     return (

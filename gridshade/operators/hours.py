@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridshade.functions.values import all_present, column, total, weighted_mean
+from gridshade.operators.rows import join_by_station
 from gridshade.schemas import BENCHMARK, CASE, INVERTER, ORDINARY, STATION_DATE
 
 
@@ -67,7 +68,7 @@ def ordinary_hours_history(readings: DataFrame) -> DataFrame:
         (F.col("places") * F.col("ordinary_rows")).alias("copies"),
     )
     benchmarks = benchmark_hours_history(readings).drop("energy", "capacity")
-    return own.join(benchmarks, [*CASE, "report_date"], "left")
+    return join_by_station(own, benchmarks, [*CASE, "report_date"], "left")
 
 
 def hours_ratios(ordinary_hours: DataFrame, case: Sequence[str] = CASE) -> DataFrame:
@@ -112,10 +113,8 @@ def expected_generation(
 ) -> DataFrame:
     """What each ordinary inverter would have made unthrottled, once per registry row of it."""
     expected = F.col("hours_ratio") * F.col("benchmark_hours") * F.col("device_capacity")
-    return (
-        ratios.join(registry, INVERTER)
-        .join(benchmarks_today, CASE, "left")
-        .select(*CASE, "device_full_code", "hours_ratio", expected.alias("expected_energy"))
+    return join_by_station(ratios.join(registry, INVERTER), benchmarks_today, CASE, "left").select(
+        *CASE, "device_full_code", "hours_ratio", expected.alias("expected_energy")
     )
 
 

@@ -22,6 +22,24 @@ def with_computed(rows: DataFrame, **values: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(named)))
 
 
+def join_by_station(
+    rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a station's many rows with its few figures so that Spark can split a giant station.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle of their
+    own, and nothing after it counts on its partitioning. Figures that were just aggregated by the
+    same keys, or a grouping by them afterwards, would prevent that.
+    """
+    return _unpartitioned(rows.join(_unpartitioned(figures), list(keys), how))
+
+
+def _unpartitioned(rows: DataFrame) -> DataFrame:
+    """The same rows in the same places, but the planner no longer knows where a station's are."""
+    renamed = rows.withColumnRenamed("station_code", "placed_by")
+    return with_computed(renamed, station_code=F.col("placed_by")).select(rows.columns)
+
+
 def confined_to(rows: DataFrame, name: str, values: Iterable[object]) -> DataFrame:
     """The same rows, but computing them fails if column `name` holds none of `values`."""
     allowed = F.col(name).cast("string").isin([str(value) for value in values])
@@ -42,7 +60,7 @@ def spell_out_copies(rows: DataFrame) -> DataFrame:
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The exact median of `value` per group, for groups too large for one task to hold.
+    """The exact median of `value` per station or station-day, which no one task need hold.
 
     Spark's exact median keeps a count per distinct value. A sketch first finds a narrow band that
     contains the middle values; pulling all others in to its edges leaves the median where it is
@@ -53,4 +71,4 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
         F.percentile_approx(value, _MEDIAN_BAND, _SKETCH_ACCURACY).alias("band")
     )
     clamped = F.greatest(F.col("band")[0], F.least(F.col(value), F.col("band")[1]))
-    return known.join(bands, list(keys)).groupBy(*keys).agg(F.median(clamped).alias(name))
+    return join_by_station(known, bands, keys).groupBy(*keys).agg(F.median(clamped).alias(name))

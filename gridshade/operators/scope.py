@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridshade import schemas
 from gridshade.clock import RunClock
 from gridshade.functions.values import is_finite, tidy_columns
+from gridshade.operators.rows import join_by_station
 from gridshade.settings import DEFAULT_SETTINGS, Settings
 
 
@@ -40,7 +41,7 @@ def curtailed_stations(station_day: DataFrame, clock: RunClock) -> DataFrame:
 
 def of_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """The rows that belong to one of `stations`."""
-    return rows.join(stations, "station_code", "left_semi")
+    return join_by_station(rows, stations, ["station_code"], "left_semi")
 
 
 def approved_log(station_day: DataFrame, clock: RunClock) -> DataFrame:
