@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from gridshade.analytics.inverter_timeline import outage_spells
 from gridshade.analytics.inverter_yield import is_free, log_state, registered_roles
+from gridshade.operators.rows import exact_median, join_by_station
+from gridshade.operators.versions import HISTORY_VERSIONS, Versions, with_folded_codes
 from gridshade.schemas import HISTORY_INVERTER, STATION_DATE
 from gridshade.scratch import materialize
 from gridshade.settings import DEFAULT_SETTINGS, Settings
@@ -26,12 +28,14 @@ MAX_DAILY_HOURS = 12
 _MIN_DAYS_FOR_TREND = 10
 _DAYS_PER_MONTH = 30
 
-# The station's median counts hours to two decimals, which bounds its memory for any station size.
-_HOURS_DECIMALS = 2
+# An unregistered code with readings on fewer days than this may be no inverter at all.
+MIN_DAYS_UNREGISTERED = 5
+
+_SPELT_VERSIONS = Versions(HISTORY_VERSIONS.keys, (*HISTORY_VERSIONS.precedence, "spelling"))
 
 
 def health_scores(
-    current_history: DataFrame,
+    inverter_day: DataFrame,
     device: DataFrame,
     station_day: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
@@ -47,13 +51,24 @@ def health_scores(
     Measures without enough data are null and left out of the score. An inverter that never produced
     scores 0 and is "silent"; one that has stopped while its station goes on is "down", whatever
     its score.
+
+    Codes that differ only in case or outer spaces are one inverter, spelt as in the registry.
+    An unregistered code with too few readings to judge has no score and is "unproven".
+    `inverter_day` may hold all versions of a reading or only the current ones.
     """
-    history = materialize(current_history.drop("loaded_at"), "history")
+    current = _SPELT_VERSIONS.current(_folded(inverter_day))
+    history = materialize(current.drop("loaded_at"), "history")
     hours = F.try_divide("inverter_actual_power", "device_capacity")
     is_sound = (F.col("device_capacity") > 0) & hours.between(0, MAX_DAILY_HOURS)
 
-    registered = registered_roles(device, settings).select(HISTORY_INVERTER)
+    registered = (
+        _folded(registered_roles(device, settings))
+        .groupBy(HISTORY_INVERTER)
+        .agg(F.min("spelling").alias("registered_as"))
+    )
     readings = history.groupBy(HISTORY_INVERTER).agg(
+        F.min("spelling").alias("spelling"),
+        F.count("*").alias("reading_days"),
         F.count_if(F.col("inverter_actual_power") > 0).alias("producing_days"),
         (F.count_if(is_sound) / F.count("*")).alias("sound_readings"),
     )
@@ -66,6 +81,9 @@ def health_scores(
         history.where(is_sound & (hours > 0)).withColumn("own_hours", hours), station_day
     )
     producing = F.col("producing_days")
+    is_registered = F.col("registered_as").isNotNull()
+    is_proven = is_registered | (F.col("reading_days") >= MIN_DAYS_UNREGISTERED)
+    score = F.when(producing > 0, _score()).otherwise(0.0)
     return (
         registered.join(
             readings.join(outages, HISTORY_INVERTER, "left").join(peers, HISTORY_INVERTER, "left"),
@@ -74,28 +92,30 @@ def health_scores(
         )
         .fillna(0, ["producing_days", "outage_days"])
         .withColumn("availability", F.try_divide(producing, producing + F.col("outage_days")))
-        .withColumn("health_score", F.when(producing > 0, _score()).otherwise(0.0))
+        .withColumn("health_score", F.when(is_proven, score))
         .select(
-            *HISTORY_INVERTER,
+            "station_code",
+            F.coalesce("registered_as", "spelling").alias("device_code"),
             "producing_days",
             "outage_days",
             *MEASURES,
             "health_score",
-            _grade().alias("grade"),
+            F.when(is_proven, _grade()).otherwise("unproven").alias("grade"),
         )
     )
 
 
+def _folded(rows: DataFrame) -> DataFrame:
+    return with_folded_codes(rows.withColumn("spelling", F.col("device_code")))
+
+
 def _against_peers(produced: DataFrame, station_day: DataFrame) -> DataFrame:
-    free_days = (
-        produced.groupBy(STATION_DATE)
-        .agg(F.median(F.round("own_hours", _HOURS_DECIMALS)).alias("station_hours"))
-        .join(log_state(station_day).where(is_free()), STATION_DATE)
-    )
+    levels = exact_median(produced, STATION_DATE, "own_hours", "station_hours")
+    free_days = levels.join(log_state(station_day).where(is_free()), STATION_DATE)
     ratio = F.try_divide("own_hours", "station_hours")
     trend = F.regr_slope(ratio, F.unix_date("report_date")) * _DAYS_PER_MONTH
     return (
-        produced.join(free_days, STATION_DATE)
+        join_by_station(produced, free_days, STATION_DATE)
         .groupBy(HISTORY_INVERTER)
         .agg(
             F.median(ratio).alias("peer_performance"),

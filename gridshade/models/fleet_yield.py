@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridshade.analytics.inverter_yield import is_free
 from gridshade.functions.values import all_present, or_zero
+from gridshade.operators.rows import exact_median, join_by_station
 from gridshade.schemas import HISTORY_INVERTER
 from gridshade.scratch import materialize
 
@@ -16,10 +17,6 @@ TYPICAL_PERFORMANCE = 0.8
 # How many days of an inverter's own evidence its station's figure is worth.
 _PRIOR_DAYS = 1
 
-# Fleet and station medians count performances on a fixed grid, which bounds their memory.
-_GRID_DECIMALS = 3
-_GRID_MAX = 5.0
-
 
 @dataclass(frozen=True)
 class FleetYieldModel:
@@ -45,8 +42,9 @@ class FleetYieldModel:
             ),
             "performances",
         )
-        typical = _median_on_grid("own_performance")
-        stations = inverters.groupBy("station_code").agg(typical.alias("station_performance"))
+        own = "own_performance"
+        stations = exact_median(inverters, ["station_code"], own, "station_performance")
+        typical = F.percentile_approx(own, 0.5)
         fleet = inverters.agg(F.coalesce(typical, F.lit(TYPICAL_PERFORMANCE))).first()[0]
         return cls(inverters, stations, fleet)
 
@@ -55,12 +53,7 @@ class FleetYieldModel:
         prior = F.coalesce("station_performance", F.lit(self.fleet_performance))
         evidence = or_zero(F.col("own_performance") * F.col("own_days"))
         performance = (evidence + prior * _PRIOR_DAYS) / (or_zero("own_days") + _PRIOR_DAYS)
-        return (
-            rows.join(self.inverters, HISTORY_INVERTER, "left")
-            .join(self.stations, "station_code", "left")
-            .select(*rows.columns, (F.col("irradiation") * performance).alias("predicted_hours"))
+        with_own = rows.join(self.inverters, HISTORY_INVERTER, "left")
+        return join_by_station(with_own, self.stations, ["station_code"], "left").select(
+            *rows.columns, (F.col("irradiation") * performance).alias("predicted_hours")
         )
-
-
-def _median_on_grid(value: str) -> Column:
-    return F.median(F.round(F.least(value, F.lit(_GRID_MAX)), _GRID_DECIMALS))

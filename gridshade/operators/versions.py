@@ -64,6 +64,11 @@ LIVE_VERSIONS = Versions(
 )
 
 
+def with_folded_codes(rows: DataFrame, code: str = "device_code") -> DataFrame:
+    """Give hand-typed device codes one spelling as `device_code`: trimmed and in upper case."""
+    return rows.withColumn("device_code", F.upper(F.trim(code)))
+
+
 def split_by_arrival(rows: DataFrame, cuts: list[datetime]) -> list[DataFrame]:
     """The rows in one batch more than there are `cuts`; each cut, ascending, begins a batch."""
     arrival = F.col("loaded_at")

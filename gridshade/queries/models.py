@@ -26,7 +26,7 @@ HELD_OUT = timedelta(weeks=2)
 def equipment_health_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inverter's health score and grade, with the measures behind them."""
     return health_scores(
-        current_history_of(spark, data_dir),
+        read_table(spark, data_dir, "inverter_day"),
         read_table(spark, data_dir, "device"),
         read_table(spark, data_dir, "station_day"),
     )

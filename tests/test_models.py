@@ -248,6 +248,35 @@ def test_health_scores_single_out_each_kind_of_fault(spark):
     assert (found["never-seen"].health_score, found["never-seen"].grade) == (0, "silent")
 
 
+def test_a_misspelt_code_is_neither_another_inverter_nor_an_outage(spark, tmp_path):
+    fleet = Fleet()
+    fleet.register(1, "INV-1", 0)
+    fleet.register(1, "inv-2 ", 0)
+    for ago in range(1, 21):
+        fleet.log(1, ago)
+        fleet.history(1, {7: "inv-1", 1: " INV-1 "}.get(ago, "INV-1"), ago, 0.2)
+        fleet.history(1, "INV-2", ago, 0.2)
+    fleet.history(1, "XYZ", 15, 0.2)
+    scores = models.equipment_health_score(spark, fleet.write(tmp_path))
+    assert rows_of(scores, "device_code", "producing_days", "peer_performance", "grade") == [
+        ("INV-1", 20, 1, "healthy"),
+        ("XYZ", 1, 1, "unproven"),
+        ("inv-2 ", 20, 1, "healthy"),
+    ]
+
+
+def test_the_fleet_model_follows_hours_however_implausible(spark, tmp_path):
+    fleet = Fleet()
+    for ago in range(1, 20):
+        fleet.log(1, ago)
+        fleet.history(1, "A", ago, 320, capacity=10)
+    fleet.history(1, "new", 1, 320, capacity=10)
+    fleet.log(2, 1)
+    fleet.history(2, "new", 1, 320, capacity=10)
+    predicted = models.fleet_yield_model(spark, fleet.write(tmp_path))
+    assert set(rows_of(predicted, "predicted_hours")) == {(32,)}
+
+
 def producing_readings(data_dir):
     producing = "isfinite(inverter_actual_power) AND inverter_actual_power > 0"
     return run_sql(f"FROM inverter_day WHERE {producing}", data_dir).to_pandas()
