@@ -45,18 +45,18 @@ def fold_repeats(days: DataFrame) -> DataFrame:
 
 
 def candidate_days(days: DataFrame, station_energy: DataFrame, figures: DataFrame) -> DataFrame:
-    """Hold every uncurtailed day against each of its station's sensor figures.
+    """Uncurtailed days with their energy, held against each of their station's sensor figures."""
+    return against_sensors(with_energy(days, station_energy), figures)
 
-    Without a sensor today's irradiation is 0, and `qx_deviation` is then null.
+
+def against_sensors(days: DataFrame, figures: DataFrame) -> DataFrame:
+    """Every day once for each of its station's sensor figures, with the `qx_deviation` from it.
+
+    Without a sensor today's irradiation is 0, and the deviation is then null.
     """
     today = or_zero("today_irradiation")
-    return (
-        with_energy(days, station_energy)
-        .join(figures, CASE, "left")
-        .select(
-            *days.columns,
-            "energy",
-            today.alias("today_irradiation"),
-            deviation("resource_value", today).alias("qx_deviation"),
-        )
+    return days.join(figures, CASE, "left").select(
+        *days.columns,
+        today.alias("today_irradiation"),
+        deviation("resource_value", today).alias("qx_deviation"),
     )

@@ -76,3 +76,11 @@ def score_candidates(
         )
         .withColumn("passes_gate", verdict)
     )
+
+
+def unscored(candidates: DataFrame) -> DataFrame:
+    """Candidates of stations that need no line, in the form in which baselines are chosen."""
+    unknown = F.lit(None).cast("double")
+    return candidates.withColumns(
+        {"r_square": unknown, "power_deviation": unknown, "passes_gate": F.lit(False)}
+    )

@@ -20,8 +20,9 @@ from gridshade.operators import (
     versions,
     yield_model,
 )
+from gridshade.operators.rows import join_by_station
 from gridshade.plans.extract import Extract
-from gridshade.schemas import CASE
+from gridshade.schemas import CASE, STATION_DATE
 from gridshade.scratch import materialize
 from gridshade.settings import DEFAULT_SETTINGS, Settings
 from gridshade.sources.tables import Sources
@@ -53,9 +54,9 @@ class Estimate:
     """The steps from extracted inputs to losses, for every day that the clock spans.
 
     A step is built on first use and touches only the inputs that it needs. Steps are lazy, except
-    for three small ones that several others read. These are written down in the run's working
-    space, so that the history is scanned twice in all: for the stations' energy, and for the
-    readings of the baseline days.
+    for four small ones that several others read. These are written down in the run's working
+    space, so that the history is scanned twice in all: for the heavily curtailed stations' energy,
+    and for the readings of the baseline days.
     """
 
     def __init__(
@@ -104,25 +105,45 @@ class Estimate:
             self.uncurtailed_days, self.station_energy, self.sensor_figures
         )
 
+    @cached_property
+    def tiered_days(self) -> DataFrame:
+        """The uncurtailed log rows of stations that have a `tier`. Written down."""
+        days = join_by_station(self.uncurtailed_days, self.tiers.select(*CASE, "tier"), CASE)
+        return materialize(days, "tiered-days")
+
+    @cached_property
+    def heavy_days(self) -> DataFrame:
+        """Those of heavily curtailed stations, the only ones whose baseline depends on energy."""
+        return self.tiered_days.where(F.col("tier") == tiers.HEAVY)
+
+    @cached_property
+    def heavy_energy(self) -> DataFrame:
+        """Their stations' energy. If the days fit a broadcast, only their readings are summed."""
+        return self.station_energy.join(self.heavy_days, STATION_DATE, "left_semi")
+
     @cached_property
     def yield_lines(self) -> DataFrame:
-        """Tiered stations that have candidates, each with its line of energy on irradiation."""
-        lines = yield_model.fit_yield_lines(
-            self.uncurtailed_days, self.station_energy, self.sensor_figures
-        )
-        return lines.join(self.tiers, CASE)
+        """Heavily curtailed stations that have candidates, with lines of energy on irradiation."""
+        return yield_model.fit_yield_lines(self.heavy_days, self.heavy_energy, self.sensor_figures)
 
     @cached_property
     def scored_candidates(self) -> DataFrame:
-        """Tiered stations' candidates against line and gate, with repeats folded into `copies`."""
-        distinct_days = candidates.fold_repeats(self.uncurtailed_days)
-        folded = candidates.candidate_days(distinct_days, self.station_energy, self.sensor_figures)
+        """These stations' candidates against line and gate, with repeats folded into `copies`."""
+        distinct_days = candidates.fold_repeats(self.heavy_days)
+        folded = candidates.candidate_days(distinct_days, self.heavy_energy, self.sensor_figures)
         return yield_model.score_candidates(folded, self.yield_lines, self.settings)
 
+    @cached_property
+    def light_baseline(self) -> DataFrame:
+        """The baseline of the lightly curtailed stations alone, which needs no history."""
+        return baseline.select_baseline_days(self._by_weather(tiers.LIGHT), self.settings)
+
     @cached_property
     def baseline(self) -> DataFrame:
         """The candidates chosen as baseline days, with the rule that chose them."""
-        return baseline.select_baseline_days(self.scored_candidates, self.settings)
+        others = self._by_weather(tiers.LIGHT, tiers.MEDIUM)
+        ranked = self.scored_candidates.unionByName(others, allowMissingColumns=True)
+        return baseline.select_baseline_days(ranked, self.settings)
 
     @cached_property
     def baseline_dates(self) -> DataFrame:
@@ -180,13 +201,22 @@ class Estimate:
     @cached_property
     def capacity_loss(self) -> DataFrame:
         """Each always-curtailed station's balance by the capacity method, gains included."""
-        return loss.capacity_loss(self.output, self.tiers, self.settings)
+        cases = self.tiers.where("capacity_method")
+        stations = cases.select("station_code")
+        roles = hours.inverter_roles(scope.of_stations(self.inputs.registry, stations))
+        output = hours.inverter_output(scope.of_stations(self.inputs.readings, stations), roles)
+        return loss.capacity_loss(output, cases, self.settings)
 
     @cached_property
     def losses(self) -> DataFrame:
         """The result: lost energy above 0 per station, method and estimated day."""
         return loss.positive_losses(self.inverter_terms, self.tiers, self.settings)
 
+    def _by_weather(self, *of_tiers: str) -> DataFrame:
+        """The folded candidates of tiers that are ranked by irradiation alone."""
+        days = candidates.fold_repeats(self.tiered_days.where(F.col("tier").isin(*of_tiers)))
+        return yield_model.unscored(candidates.against_sensors(days, self.sensor_figures))
+
 
 def latest_versions(sources: Sources, clock: RunClock) -> Sources:
     """The sources with one row per key, so that repeats and superseded rows stop counting.

@@ -12,6 +12,7 @@ from gridshade import schemas
 from gridshade.clock import RunClock
 from gridshade.concurrency import side_by_side
 from gridshade.operators import scope, weather
+from gridshade.scratch import materialize
 from gridshade.settings import DEFAULT_SETTINGS, Settings
 from gridshade.sources.csv_snapshot import read_snapshot, write_snapshot
 from gridshade.sources.history_cache import CacheChanges, HistoryCache
@@ -79,6 +80,7 @@ class StagingArea:
         self.cache = cache or HistoryCache(spark, f"{self.folder}/history")
         self._storage = Storage(spark, folder)
         self._days_marker = f"{self.folder}/_extracted_days.json"
+        self._parsed: dict[str, DataFrame] = {}
 
     def mark_extracted(self, days: list[date]) -> None:
         """Note for which estimated days the five sets are complete; none while they change."""
@@ -96,6 +98,7 @@ class StagingArea:
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace one of the snapshots."""
+        self._parsed.pop(name, None)
         write_snapshot(rows.select(SNAPSHOTS[name].names), f"{self.folder}/{name}")
 
     def read(self, name: str) -> DataFrame:
@@ -104,8 +107,10 @@ class StagingArea:
 
     @property
     def log(self) -> DataFrame:
-        """The staged operating log."""
-        return self.read("log")
+        """The staged operating log without names. It is read often, so it is parsed only once."""
+        if "log" not in self._parsed:
+            self._parsed["log"] = materialize(self.read("log").drop("station_name"), "log")
+        return self._parsed["log"]
 
     @property
     def registry(self) -> DataFrame:

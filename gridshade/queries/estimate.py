@@ -7,8 +7,6 @@ from gridshade.analytics import regression
 from gridshade.clock import RunClock
 from gridshade.operators import baseline, hours
 from gridshade.operators.rows import spell_out_copies
-from gridshade.operators.tiers import HEAVY
-from gridshade.operators.yield_model import score_candidates
 from gridshade.plans.estimate import Estimate, latest_versions
 from gridshade.plans.extract import Extract
 from gridshade.queries.snapshot import SNAPSHOT_CLOCK, estimate_of
@@ -55,7 +53,7 @@ def candidate_days(
 
 def yield_model(spark: SparkSession, data_dir: str, clock: RunClock = SNAPSHOT_CLOCK) -> DataFrame:
     """The line of daily energy on irradiation of each heavily curtailed station."""
-    lines = _heavy(estimate_of(spark, data_dir, clock).yield_lines)
+    lines = estimate_of(spark, data_dir, clock).yield_lines
     return lines.select("station_code", "points", "slope", "intercept", "r_square")
 
 
@@ -63,8 +61,7 @@ def yield_model_residuals(
     spark: SparkSession, data_dir: str, clock: RunClock = SNAPSHOT_CLOCK
 ) -> DataFrame:
     """Each candidate of a heavily curtailed station, against its line and the regression gate."""
-    estimate = estimate_of(spark, data_dir, clock)
-    return score_candidates(estimate.candidates, _heavy(estimate.yield_lines)).select(
+    return spell_out_copies(estimate_of(spark, data_dir, clock).scored_candidates).select(
         *STATION_DATE,
         "energy",
         "qx_deviation",
@@ -101,7 +98,7 @@ def similar_or_latest_day(
     spark: SparkSession, data_dir: str, clock: RunClock = SNAPSHOT_CLOCK
 ) -> DataFrame:
     """The baseline day of each lightly curtailed station, and the rule that chose it."""
-    picks = _picked_by(estimate_of(spark, data_dir, clock), baseline.SIMILAR, baseline.LATEST)
+    picks = estimate_of(spark, data_dir, clock).light_baseline
     return picks.select(*STATION_DATE, "pick_rule")
 
 
@@ -195,12 +192,8 @@ def curtailment_loss_corrected(
     return Estimate.of(sources, clock, Settings(pool_benchmarks=True, single_sensor=True)).losses
 
 
-def _heavy(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("tier") == HEAVY)
-
-
-def _picked_by(estimate: Estimate, *rules: str) -> DataFrame:
-    return estimate.baseline.where(F.col("pick_rule").isin(*rules))
+def _picked_by(estimate: Estimate, rule: str) -> DataFrame:
+    return estimate.baseline.where(F.col("pick_rule") == rule)
 
 
 def _balances(losses: DataFrame) -> DataFrame:

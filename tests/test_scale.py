@@ -11,6 +11,8 @@ from gridshade.operators import hours
 from gridshade.operators.rows import spell_out_copies
 from gridshade.operators.versions import HISTORY_VERSIONS
 from gridshade.plans.estimate import Estimate
+from gridshade.plans.extract import Extract, StagingArea
+from gridshade.schemas import CASE
 from gridshade.sources.tables import Sources
 from tests.fleet import CLOCK, Fleet, rows_of
 
@@ -51,7 +53,8 @@ def test_the_estimate_stays_in_the_jvm_and_joins_only_on_keys(sources, plan_of):
 
 
 def test_dates_and_columns_are_cut_at_the_scan(sources, plan_of):
-    plan = plan_of(Estimate.of(sources, CLOCK).baseline)
+    estimate = Estimate.of(sources, CLOCK)
+    plan = plan_of(estimate.uncurtailed_days) + plan_of(estimate.baseline)
     assert "GreaterThanOrEqual(point_time,2024-01-29T16:00:00Z)" in plan
     assert f"LessThanOrEqual(report_date,{CLOCK.today - timedelta(days=1)})" in plan
     assert "EqualTo(check_status,1)" in plan
@@ -71,6 +74,33 @@ def test_choosing_the_baseline_scans_history_and_weather_once(sources, plan_of,
         assert len(re.findall(rf"FileScan parquet \[[^]]*{measure}", executed)) == 1
 
 
+def test_only_the_heavy_tier_is_fitted_and_the_light_one_needs_no_history(sources, plan_of):
+    estimate = Estimate.of(sources, CLOCK)
+    assert "inverter_day" not in plan_of(estimate.light_baseline)
+    fitted = estimate.yield_lines.join(estimate.tiers, CASE)
+    assert set(rows_of(fitted, "tier")) == {("heavy",)}
+    assert fitted.count() == estimate.yield_lines.count()
+    plan = plan_of(estimate.heavy_energy, "simple")
+    assert plan.index("partial_sum") < plan.index("LeftSemi")
+
+
+def test_the_capacity_method_restricts_its_inputs_before_folding_them(sources, plan_of):
+    plan = plan_of(Estimate.of(sources, CLOCK).capacity_loss, "simple")
+    for measure in ("daily_gen", "template_machine"):
+        above_scan = re.split(rf"FileScan parquet \[[^]]*{measure}", plan)[0]
+        assert above_scan.rindex("LeftSemi") > above_scan.rindex("partial_sum")
+
+
+def test_the_staged_log_is_parsed_once(spark, sources, plan_of, tmp_path):
+    staging = StagingArea(spark, str(tmp_path))
+    staging.write("log", Extract(sources, CLOCK).log)
+    estimate = Estimate(staging, CLOCK)
+    assert "csv" not in plan_of(estimate.tiers) + plan_of(estimate.uncurtailed_days)
+    assert estimate.tiers.inputFiles() == estimate.uncurtailed_days.inputFiles()
+    staging.write("log", Extract(sources, CLOCK).log.limit(0))
+    assert staging.log.isEmpty()
+
+
 def test_the_yield_table_scans_a_large_history_once(sources, plan_of, configure):
     configure(NOTHING_FITS_A_BROADCAST)
     history = HISTORY_VERSIONS.current(sources["inverter_day"])
