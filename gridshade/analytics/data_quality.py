@@ -164,37 +164,6 @@ def sensors_against_log(
     )
 
 
-def sensor_faults(points: DataFrame, utc_offset_hours: int = DEFAULT_UTC_OFFSET_HOURS) -> DataFrame:
-    """Sensor-days that are no rising total, so that their greatest value isn't their irradiation.
-
-    The `fault` is the first that applies: "dead" (never above 0), "stuck" (several times, one
-    value), "late_reset" (the day opens with a maximum that it doesn't end on) or "fell" (it ends
-    below a later maximum, as after a spike). `closing_qx012` is the value at the last time.
-    """
-    value, time = F.col("qx012_max"), F.col("point_utc")
-    days = (
-        weather.usable_points(points, utc_offset_hours)
-        .groupBy(*weather.SENSOR, "local_date")
-        .agg(
-            F.min(value).alias("min_qx012"),
-            F.max(value).alias("max_qx012"),
-            F.min(F.struct(time, value)).alias("opening"),
-            F.max(F.struct(time, value)).alias("closing"),
-        )
-    )
-    highest, closing = F.col("max_qx012"), F.col("closing.qx012_max")
-    has_several_times = F.col("opening.point_utc") < F.col("closing.point_utc")
-    fault = (
-        F.when(highest <= 0, "dead")
-        .when(has_several_times & (F.col("min_qx012") == highest), "stuck")
-        .when((closing < highest) & (F.col("opening.qx012_max") == highest), "late_reset")
-        .when(closing < highest, "fell")
-    )
-    return days.where(fault.isNotNull()).select(
-        *weather.SENSOR, "local_date", fault.alias("fault"), highest, closing.alias("closing_qx012")
-    )
-
-
 def cache_drift(archive: DataFrame, inverter_day: DataFrame, clock: RunClock) -> DataFrame:
     """Per kept day and station, the source rows that the daily files lack, and the reverse."""
     kept = [day for day in daily_files.days_stored(archive) if day >= clock.window_start]

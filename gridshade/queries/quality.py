@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridshade.analytics import data_quality
+from gridshade.analytics.sensor_faults import sensor_faults
 from gridshade.clock import RunClock
 from gridshade.operators.scope import is_inverter
 from gridshade.queries.snapshot import SNAPSHOT_CLOCK
@@ -40,7 +41,7 @@ def sensor_log_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_day_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a sensor was dead or stuck, reset late or spiked."""
-    return data_quality.sensor_faults(Sources.from_folder(spark, data_dir)["irradiance_points"])
+    return sensor_faults(Sources.from_folder(spark, data_dir)["irradiance_points"])
 
 
 def history_cache_drift(
