@@ -25,11 +25,12 @@ from gridshade.sources.partitioned import PartitionedTable
 from gridshade.sources.tables import Sources
 from gridshade.streaming.benchmark_performance import BenchmarkPerformanceStream
 from gridshade.streaming.daily_files import DailyFileStream
-from gridshade.streaming.feeds import Feed, catch_up
+from gridshade.streaming.feeds import Feed, catch_up, keep_running
 from gridshade.streaming.irradiation import IrradiationStream
 from gridshade.streaming.live_loss import LiveLossStream
 from gridshade.streaming.sensor_sessions import SensorSessionStream
 from gridshade.streaming.station_energy import StationEnergyStream
+from gridshade.streaming.station_view import BUCKETS
 from gridshade.streaming.tiers import TierStream
 
 STREAMS = (
@@ -41,6 +42,7 @@ STREAMS = (
     "live-loss",
     "benchmark-performance",
 )
+DAY_BOUND_STREAMS = ("tiers", "live-loss")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -108,12 +110,17 @@ def parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     stream.add_argument("--feeds", required=True, help="files arrive in FEEDS/<table name>")
     stream.add_argument("--folder", required=True, help="the job's tables and checkpoint")
     stream.add_argument("--every", type=int, help="run on, with a batch every so many seconds")
+    stream.add_argument(
+        "--buckets", type=int, default=BUCKETS, help="station buckets of a new job's tables"
+    )
 
     options = parser.parse_args(arguments)
     if "target" in options and not (options.target or RESULT_TABLE in options.config.tables):
         parser.error("give --target, or a result table in --config")
     if options.command is _Run.query and not options.sources:
         parser.error("a query needs --sources")
+    if options.command is _Run.query and (options.config.estimate or options.config.tables):
+        parser.error("a query takes only the calendar from --config, not settings or tables")
     return options
 
 
@@ -164,12 +171,10 @@ class _Run:
     def stream(self) -> None:
         """Let a streaming job process the files that have arrived."""
         if self.options.every:
-            trigger = f"{self.options.every} seconds"
-            self._stream_writer().trigger(processingTime=trigger).start().awaitTermination()
+            for_day = self.clock if self.options.name in DAY_BOUND_STREAMS else None
+            keep_running(self._stream_writer(), self.options.every, for_day)
         else:
             catch_up(self._stream_writer())
-        if self.options.name == "sensor-sessions":
-            SensorSessionStream(self.spark, self.options.folder).save_open_sessions()
 
     def _staging(self) -> StagingArea:
         cache = HistoryCache(self.spark, self.options.cache) if self.options.cache else None
@@ -185,23 +190,28 @@ class _Run:
 
     def _stream_writer(self) -> DataStreamWriter:
         spark, folder, offset = self.spark, self.options.folder, self.clock.utc_offset_hours
+        buckets = self.options.buckets
         match self.options.name:
             case "irradiation":
                 job = IrradiationStream(spark, folder, offset)
                 return job.writer(self._feed("irradiance_points"))
             case "sensor-sessions":
-                return SensorSessionStream(spark, folder).writer(self._feed("irradiance_points"))
+                job = SensorSessionStream(spark, folder, buckets)
+                return job.writer(self._feed("irradiance_points"))
             case "daily-files":
                 return DailyFileStream(spark, folder).writer(f"{self.options.feeds}/daily_files")
             case "station-energy":
-                return StationEnergyStream(spark, folder).writer(self._feed("inverter_day"))
+                job = StationEnergyStream(spark, folder, buckets)
+                return job.writer(self._feed("inverter_day"))
             case "tiers":
-                job = TierStream(spark, folder, self.clock, self.settings)
+                job = TierStream(spark, folder, self.clock, self.settings, buckets)
                 return job.writer(self._feed("station_day"))
             case "live-loss":
                 estimate = Estimate.of(self.sources, self.clock, self.settings)
-                return LiveLossStream(spark, folder, estimate).writer(self._feed("inverter_today"))
+                job = LiveLossStream(spark, folder, estimate, buckets)
+                return job.writer(self._feed("inverter_today"))
             case _:
-                device = self.sources["device"]
-                job = BenchmarkPerformanceStream(spark, folder, device, self.settings, offset)
+                job = BenchmarkPerformanceStream(
+                    spark, folder, self.sources["device"], self.settings, offset, buckets
+                )
                 return job.writer(self._feed("inverter_today"), self._feed("irradiance_points"))

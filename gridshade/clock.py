@@ -64,6 +64,11 @@ class RunClock:
         """The days of inverter history that the run needs."""
         return calendar(self.window_start, self.yesterday)
 
+    @property
+    def until_midnight(self) -> timedelta:
+        """What is left of the local day."""
+        return self.midnight(self.today + timedelta(days=1)) - self.now
+
     def midnight(self, day: date) -> datetime:
         """The UTC instant at which a local day begins."""
         return datetime.combine(day, time(), timezone.utc) - timedelta(hours=self.utc_offset_hours)

@@ -12,7 +12,6 @@ from gridshade.concurrency import side_by_side
 from gridshade.functions.values import positive_total
 from gridshade.queries.snapshot import SNAPSHOT_CLOCK, estimate_of
 from gridshade.scratch import new_folder
-from gridshade.session import for_stateful_streams
 from gridshade.sources.daily_files import unpack_archive
 from gridshade.sources.tables import read_table
 from gridshade.streaming.benchmark_performance import BenchmarkPerformanceStream
@@ -39,9 +38,8 @@ def stream_daily_irradiation(
 def stream_sensor_sessions(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Each sensor's unbroken reporting periods, closed or still open."""
     job = SensorSessionStream(spark, new_folder(spark, "sessions"))
-    _replay_table(for_stateful_streams(spark), data_dir, "irradiance_points", job.writer, batches)
-    job.save_open_sessions()
-    return job.read()
+    _replay_table(spark, data_dir, "irradiance_points", job.writer, batches)
+    return job.sessions.read()
 
 
 def stream_daily_files(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:

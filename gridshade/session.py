@@ -14,11 +14,6 @@ SESSION_DEFAULTS = {
     # Don't sort the history for a join whose other side has proved small in every partition.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Two days of a fleet's point times don't belong on the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A daily run has more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -35,16 +30,3 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_DEFAULTS, **(config or {})}).getOrCreate()
-
-
-def for_stateful_streams(spark: SparkSession) -> SparkSession:
-    """The session if its shuffle partitions were chosen, otherwise a sibling with one per core.
-
-    Adaptive execution doesn't merge the partitions of streaming state, and each batch commits all.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None):
-        return spark
-    sibling = spark.newSession()
-    sibling.conf.set(setting, spark.sparkContext.defaultParallelism)
-    return sibling

@@ -49,7 +49,7 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that `rows` fall into."""
-        values = rows.select(self.partition_by).where(F.col(self.partition_by).isNotNull())
+        values = self._placed(rows).select(self.partition_by).dropna()
         return sorted(row[0] for row in values.distinct().collect())
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
@@ -62,11 +62,11 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A retry adds them again, so readers must not mind repeats."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._writer(self._placed(rows)).mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
+        writer = self._writer(self._placed(rows)).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path)
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
@@ -78,7 +78,7 @@ class PartitionedTable:
         partitions = list(partitions)
         folders = [self.folder_of(partition) for partition in self.existing(partitions)]
         old_files = {folder: self._storage.any_data_file(folder) for folder in folders}
-        writer = self._writer(confined_to(rows, self.partition_by, partitions))
+        writer = self._writer(confined_to(self._placed(rows), self.partition_by, partitions))
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
         # A dynamic overwrite passes over partitions without new rows: their old files survive it.
         for folder, old_file in old_files.items():
@@ -102,7 +102,7 @@ class PartitionedTable:
         if not self.existing(partitions):
             self.replace(changed, partitions)
             return
-        staged = confined_to(changed, self.partition_by, partitions)
+        staged = confined_to(self._placed(changed), self.partition_by, partitions)
         staged.write.mode("overwrite").parquet(self._staged_rows)
         self._storage.write_json(self._pending_marker, partitions)
         self.recover()
@@ -114,7 +114,39 @@ class PartitionedTable:
             self.replace(self.spark.read.schema(self.schema).parquet(self._staged_rows), partitions)
             self._storage.write_json(self._pending_marker, [])
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """The rows with the column that they are partitioned by."""
+        return rows
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        stored = rows.select(*dict.fromkeys([*self.schema.names, self.partition_by]))
         # Rebalancing gives files of even size: it merges small partitions and splits large ones.
-        balanced = rows.select(self.schema.names).hint("rebalance", self.partition_by)
-        return balanced.write.partitionBy(self.partition_by)
+        return stored.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+
+
+class BucketedTable(PartitionedTable):
+    """A table in one folder per bucket of stations and, if it has a `report_date`, per day.
+
+    A change to a few stations then reads and rewrites only their buckets. The number of buckets is
+    fixed when the table is first opened.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, buckets: int) -> None:
+        super().__init__(spark, path, schema, "bucket")
+        if buckets < 1:
+            raise ValueError("buckets must be at least 1")
+        marker = f"{self.path}/_buckets.json"
+        self.buckets = self._storage.read_json(marker)
+        if self.buckets is None:
+            self.buckets = buckets
+            self._storage.write_json(marker, buckets)
+
+    def days_of(self, buckets: Iterable[Partition]) -> list[str]:
+        """The partitions of some buckets on all days."""
+        wanted = set(map(str, buckets))
+        return [name for name in self.existing() if name.partition("_")[0] in wanted]
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        day = ["report_date"] if "report_date" in self.schema.names else []
+        number = F.pmod(F.xxhash64("station_code"), F.lit(self.buckets))
+        return rows.withColumn(self.partition_by, F.concat_ws("_", number, *day))

@@ -22,7 +22,7 @@ from gridshade.schemas import (
 )
 from gridshade.scratch import write_through
 from gridshade.settings import DEFAULT_SETTINGS, Settings
-from gridshade.streaming.station_view import StationDayView
+from gridshade.streaming.station_view import BUCKETS, StationDayView
 
 _READING = "reading"
 _WEATHER = "weather"
@@ -64,8 +64,9 @@ class BenchmarkPerformanceStream(StationDayView):
         device: DataFrame,
         settings: Settings = DEFAULT_SETTINGS,
         utc_offset_hours: int = DEFAULT_UTC_OFFSET_HOURS,
+        buckets: int = BUCKETS,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, buckets)
         is_benchmark = is_inverter(settings) & (F.col("template_machine") == BENCHMARK)
         self._benchmarks = device.where(is_benchmark).select(INVERTER).distinct()
         self._last_batch = f"{folder}/last_batch"
@@ -88,11 +89,11 @@ class BenchmarkPerformanceStream(StationDayView):
         )
         return self._writer(readings.unionByName(sunshine, allowMissingColumns=True))
 
-    def apply(self, entries: DataFrame, batch_id: int) -> None:
+    def apply(self, entries: DataFrame, batch_id: int) -> DataFrame:
         """Take in one batch, after boiling its many weather points down to one per station-day."""
         others = [name for name in entries.columns if name != "amount"]
         greatest = entries.groupBy(others).agg(F.max(finite("amount")).alias("amount"))
-        super().apply(write_through(greatest, self._last_batch), batch_id)
+        return super().apply(write_through(greatest, self._last_batch), batch_id)
 
     def current(self, entries: DataFrame) -> DataFrame:
         return _ENTRY_VERSIONS.current(entries)

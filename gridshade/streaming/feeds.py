@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from gridshade.clock import RunClock
 from gridshade.operators.versions import split_by_arrival
 from gridshade.schemas import SOURCE_TABLES
 from gridshade.sources.storage import Storage
 
 
+class DayEndedError(RuntimeError):
+    """A job that serves one day has run into the next."""
+
+
 class Feed:
     """A folder in which Parquet files of one source table arrive."""
 
@@ -42,6 +47,25 @@ def catch_up(writer: DataStreamWriter) -> None:
         query.stop()
 
 
+def keep_running(writer: DataStreamWriter, every: int, for_day: RunClock | None = None) -> None:
+    """Run a job with a batch every so many seconds.
+
+    A job made for a clock's day would ignore the next day's rows, so it is stopped when that day
+    ends. Started again with a new clock, it reads its feed from the beginning.
+
+    Raises:
+        DayEndedError: the clock's local day is over.
+    """
+    query = writer.trigger(processingTime=f"{every} seconds").start()
+    try:
+        if for_day is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(for_day.until_midnight.total_seconds()):
+            raise DayEndedError(f"{for_day.today} has ended; start the job again for the new day")
+    finally:
+        query.stop()
+
+
 def arrival_batches(rows: DataFrame, count: int) -> list[DataFrame]:
     """All rows in `count` batches, in the order of arrival and of equal length in time."""
     arrival = F.unix_seconds("loaded_at")

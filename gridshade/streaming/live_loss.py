@@ -10,7 +10,7 @@ from gridshade.operators.versions import LIVE_VERSIONS, Versions
 from gridshade.plans.estimate import Estimate
 from gridshade.schemas import DATE, DOUBLE, INSTANT, INVERTER, LONG, LOSS, TEXT, table_schema
 from gridshade.scratch import materialize
-from gridshade.streaming.station_view import StationDayView
+from gridshade.streaming.station_view import BUCKETS, StationDayView
 
 _READING_VERSIONS = Versions((*INVERTER, "report_date"), LIVE_VERSIONS.precedence)
 
@@ -32,8 +32,10 @@ class LiveLossStream(StationDayView):
     )
     result_schema = LOSS
 
-    def __init__(self, spark: SparkSession, folder: str, estimate: Estimate) -> None:
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, estimate: Estimate, buckets: int = BUCKETS
+    ) -> None:
+        super().__init__(spark, folder, buckets)
         self.clock = estimate.clock
         self.settings = estimate.settings
         self._tiers, self._ratios = side_by_side(

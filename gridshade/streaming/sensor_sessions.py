@@ -2,14 +2,17 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructField, StructType
 
+from gridshade.operators.scope import of_stations
 from gridshade.operators.weather import SENSOR, usable_points
-from gridshade.schemas import INSTANT, LONG, TEXT, table_schema
-from gridshade.sources.partitioned import no_rows
-from gridshade.sources.storage import Storage
+from gridshade.schemas import DATE, INSTANT, LONG, TEXT, table_schema
+from gridshade.scratch import write_through
+from gridshade.sources.partitioned import BucketedTable
+from gridshade.streaming.station_view import BUCKETS, StationDayView
 
 SESSIONS = table_schema(
     db_name=TEXT,
@@ -24,65 +27,66 @@ MAX_GAP = timedelta(minutes=10)
 MAX_DELAY = timedelta(hours=48)
 
 
-class SensorSessionStream:
-    """Session windows over the distinct point times of each sensor.
+class SensorSessionStream(StationDayView):
+    """Keeps every session, open or not, in the table `sessions`.
 
-    Points dated after their own arrival, or more than `MAX_DELAY` before it, are ignored. If points
-    are fed in the order of arrival, the watermark therefore never drops one that counts, and state
-    is held for that delay only. A session is appended to the `closed` table once no late point can
-    extend it; until then it lives in the checkpoint.
+    A point is ignored if it is dated after its own arrival or more than `MAX_DELAY` before it.
+    Nothing else decides that, so batches may come in any order and one database may lag any other.
+
+    The journal holds the distinct point times, and `result` the sessions cut at local midnight. A
+    batch works out these pieces for the days that it touches and joins up its stations' pieces.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self._storage = Storage(spark, folder)
-        self._checkpoint = f"{folder}/checkpoint"
-        self._closed = f"{folder}/closed"
-        self._open = f"{folder}/open"
+    journal_schema = table_schema(
+        db_name=TEXT, station_code=LONG, sensor_code=TEXT, report_date=DATE, point_utc=INSTANT
+    )
+    result_schema = StructType([*SESSIONS, StructField("report_date", DATE)])
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
+        super().__init__(spark, folder, buckets)
+        self.sessions = BucketedTable(spark, f"{folder}/sessions", SESSIONS, buckets)
+        self._last_batch = f"{folder}/last_batch"
 
     def writer(self, points: DataFrame) -> DataStreamWriter:
         """The job, fed by a stream of raw weather points."""
         delay = F.unix_micros("loaded_at") - F.unix_micros("point_utc")
-        windows = (
-            usable_points(points)
-            .where(delay.between(0, MAX_DELAY // timedelta(microseconds=1)))
-            .select(*SENSOR, "point_utc")
-            # Spark also drops a point that lies exactly on the watermark.
-            .withWatermark("point_utc", _interval(MAX_DELAY + timedelta(seconds=1)))
-            .dropDuplicates()
-            .groupBy(*SENSOR, F.session_window("point_utc", _interval(MAX_GAP)))
-            .count()
+        timely = usable_points(points).where(delay.between(0, MAX_DELAY // timedelta.resolution))
+        return self._writer(timely.withColumnRenamed("local_date", "report_date"))
+
+    def apply(self, entries: DataFrame, batch_id: int) -> DataFrame:
+        """Take in one batch, and replace the sessions of the stations in it."""
+        changed = super().apply(write_through(self.current(entries), self._last_batch), batch_id)
+        stations = changed.select("station_code").distinct()
+        touched = self.sessions.partitions_of(stations)
+        pieces = of_stations(self.result.read(self.result.days_of(touched)), stations)
+        fresh = _joined_up(pieces, SENSOR)
+        self.sessions.rewrite(
+            touched,
+            lambda rows: rows.join(stations, "station_code", "left_anti").unionByName(fresh),
         )
-        return (
-            _as_sessions(windows)
-            .writeStream.format("parquet")
-            .options(path=self._closed, checkpointLocation=self._checkpoint)
+        return changed
+
+    def current(self, entries: DataFrame) -> DataFrame:
+        return entries.distinct()
+
+    def summarize(self, current: DataFrame) -> DataFrame:
+        time = F.col("point_utc")
+        moments = {"session_start": time, "session_end": time, "point_times": F.lit(1)}
+        return _joined_up(current.withColumns(moments), [*SENSOR, "report_date"])
+
+
+def _joined_up(periods: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge disjoint periods that are at most `MAX_GAP` apart."""
+    timeline = Window.partitionBy(keys).orderBy("session_start")
+    gap = F.unix_seconds("session_start") - F.unix_seconds(F.lag("session_end").over(timeline))
+    return (
+        periods.withColumn("after_gap", gap > MAX_GAP.total_seconds())
+        .withColumn("session", F.count_if("after_gap").over(timeline))
+        .groupBy(*keys, "session")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("point_times").alias("point_times"),
         )
-
-    def save_open_sessions(self) -> None:
-        """Copy the sessions that are still open from the checkpoint to the `open` table."""
-        if not self._storage.names(f"{self._checkpoint}/commits"):
-            return
-        state = self.spark.read.format("statestore").load(self._checkpoint)
-        _as_sessions(state.select("value.*")).write.mode("overwrite").parquet(self._open)
-
-    def read(self) -> DataFrame:
-        """Closed and open sessions. Stop the job and save the open ones first."""
-        sessions = no_rows(self.spark, SESSIONS)
-        for path in filter(self._storage.exists, (self._closed, self._open)):
-            sessions = sessions.unionByName(self.spark.read.schema(SESSIONS).parquet(path))
-        return sessions
-
-
-def _as_sessions(windows: DataFrame) -> DataFrame:
-    last_second = F.unix_seconds("session_window.end") - int(MAX_GAP.total_seconds())
-    return windows.select(
-        *SENSOR,
-        F.col("session_window.start").alias("session_start"),
-        F.timestamp_seconds(last_second).alias("session_end"),
-        F.col("count").alias("point_times"),
+        .drop("session")
     )
-
-
-def _interval(length: timedelta) -> str:
-    return f"{int(length.total_seconds())} seconds"

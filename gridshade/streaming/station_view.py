@@ -10,27 +10,36 @@ from pyspark.sql.types import StructType
 from gridshade.concurrency import side_by_side
 from gridshade.schemas import STATION_DATE
 from gridshade.scratch import write_through
-from gridshade.sources.partitioned import PartitionedTable
+from gridshade.sources.partitioned import BucketedTable
 
 COMPACT_EVERY = 50
+# Enough for some thousand stations. Aim at a few hundred megabytes per bucket and day.
+BUCKETS = 4
 
 
 class StationDayView(ABC):
     """A result table under `folder` whose rows each depend on one station-day's arrivals.
 
     A correction counts however late it comes, so no watermark could ever release streaming state.
-    Arrivals go to a journal partitioned by day instead, where old days cost nothing. Each batch
-    recomputes only the station-days that it mentions and upserts them; a station-day that no longer
-    gives a row loses it. Repeats don't matter to `current`, which makes a retried batch harmless.
+    Arrivals go to a journal instead, which like the result is cut by day and bucket of stations.
+    A batch opens only the buckets that it mentions, recomputes its station-days and upserts them; a
+    station-day that no longer gives a row loses it. Repeats don't matter to `current`, which makes
+    a retried batch harmless.
     """
 
     journal_schema: StructType
     result_schema: StructType
 
-    def __init__(self, spark: SparkSession, folder: str, compact_every: int = COMPACT_EVERY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        buckets: int = BUCKETS,
+        compact_every: int = COMPACT_EVERY,
+    ) -> None:
         self.spark = spark
-        self.journal = PartitionedTable(spark, f"{folder}/journal", self.journal_schema)
-        self.result = PartitionedTable(spark, f"{folder}/result", self.result_schema)
+        self.journal = BucketedTable(spark, f"{folder}/journal", self.journal_schema, buckets)
+        self.result = BucketedTable(spark, f"{folder}/result", self.result_schema, buckets)
         self._checkpoint = f"{folder}/checkpoint"
         self._last_changes = f"{folder}/last_changes"
         self._compact_every = compact_every
@@ -43,25 +52,29 @@ class StationDayView(ABC):
     def summarize(self, current: DataFrame) -> DataFrame:
         """The result rows of the station-days whose current entries are given."""
 
-    def apply(self, entries: DataFrame, batch_id: int) -> None:
-        """Take in one batch of journal entries."""
+    def apply(self, entries: DataFrame, batch_id: int) -> DataFrame:
+        """Take in one batch of journal entries, and return the station-days that it mentions."""
         self.journal.recover()
         changed, _ = side_by_side(
             self.spark,
             lambda: write_through(entries.select(STATION_DATE).distinct(), self._last_changes),
             lambda: self.journal.append(entries),
         )
-        days = self.journal.partitions_of(changed)
-        affected = self.journal.read(days).join(changed, STATION_DATE, "left_semi")
+        touched = self.journal.partitions_of(changed)
+        affected = self.journal.read(touched).join(changed, STATION_DATE, "left_semi")
         fresh = self.summarize(self.current(affected))
         self.result.rewrite(
-            days, lambda stored: stored.join(changed, STATION_DATE, "left_anti").unionByName(fresh)
+            touched, lambda rows: rows.join(changed, STATION_DATE, "left_anti").unionByName(fresh)
         )
         if (batch_id + 1) % self._compact_every == 0:
-            self.journal.rewrite(days, self.current)
+            self.journal.rewrite(touched, self.current)
+        return changed
 
     def _writer(self, entries: DataFrame, for_day: date | None = None) -> DataStreamWriter:
         """A job that filters for one day reads its input from the start on each new day."""
         checkpoint = f"{self._checkpoint}/{for_day}" if for_day else self._checkpoint
-        writer = entries.select(self.journal_schema.names).writeStream.foreachBatch(self.apply)
+        writer = entries.select(self.journal_schema.names).writeStream.foreachBatch(self._on_batch)
         return writer.option("checkpointLocation", checkpoint)
+
+    def _on_batch(self, entries: DataFrame, batch_id: int) -> None:
+        self.apply(entries, batch_id)

@@ -10,7 +10,7 @@ from gridshade.operators.tiers import tier_of
 from gridshade.operators.versions import Versions
 from gridshade.schemas import DATE, DOUBLE, INSTANT, INT, LONG, STATION_DATE, TEXT, table_schema
 from gridshade.settings import DEFAULT_SETTINGS, Settings
-from gridshade.streaming.station_view import StationDayView
+from gridshade.streaming.station_view import BUCKETS, StationDayView
 
 _ENTRY_VERSIONS = Versions(
     keys=(*STATION_DATE, "logged_date"), precedence=("loaded_at", "check_status", "limit_power")
@@ -41,8 +41,9 @@ class TierStream(StationDayView):
         folder: str,
         clock: RunClock,
         settings: Settings = DEFAULT_SETTINGS,
+        buckets: int = BUCKETS,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, buckets)
         self.clock = clock
         self.settings = settings
 

@@ -1,17 +1,25 @@
 """What the streaming jobs do from batch to batch. Every step restarts the job from its folder."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gridshade.clock import RunClock
 from gridshade.plans.estimate import Estimate
-from gridshade.session import for_stateful_streams
 from gridshade.sources.partitioned import PartitionedTable
 from gridshade.sources.tables import read_table
 from gridshade.streaming.benchmark_performance import BenchmarkPerformanceStream
 from gridshade.streaming.daily_files import DailyFileStream
-from gridshade.streaming.feeds import Feed, arrival_batches, catch_up, replay
+from gridshade.streaming.feeds import (
+    DayEndedError,
+    Feed,
+    arrival_batches,
+    catch_up,
+    keep_running,
+    replay,
+)
 from gridshade.streaming.irradiation import IrradiationStream
 from gridshade.streaming.live_loss import LiveLossStream
 from gridshade.streaming.sensor_sessions import SensorSessionStream
@@ -63,38 +71,84 @@ def test_a_point_dated_ahead_does_not_get_late_points_dropped(spark, arrivals, f
     ]
 
 
-def test_a_late_point_unites_two_sessions_which_then_close(spark, arrivals, folder):
-    def sessions_after_step():
-        job = SensorSessionStream(spark, folder)
-        arrivals.step(job, "irradiance_points")
-        job.save_open_sessions()
-        return rows_of(job.read(), "session_start", "session_end", "point_times")
+def sessions_of(job):
+    return rows_of(job.sessions.read().drop("db_name", "sensor_code"))
 
+
+def test_a_late_point_unites_two_sessions_and_open_ones_are_always_listed(spark, arrivals, folder):
+    job = SensorSessionStream(spark, folder)
     for time in (NOW, NOW, later(minutes=20)):
         arrivals.point(1, 5, time, loaded=time)
     newest = later(hours=48, minutes=10)
     arrivals.point(1, 5, newest, loaded=newest)
-    assert len(sessions_after_step()) == 3
+    arrivals.step(job, "irradiance_points")
+    assert len(sessions_of(job)) == 3
 
     arrivals.point(1, 5, later(minutes=10), loaded=newest)
     arrivals.point(1, 5, later(minutes=-10), loaded=newest)
     arrivals.point(1, 5, later(days=30), loaded=newest)
-    united = [(NOW, later(minutes=20), 3), (newest, newest, 1)]
-    assert sessions_after_step() == united
-
-    arrivals.point(1, 5, later(days=9), loaded=later(days=9))
-    assert sessions_after_step() == [*united, (later(days=9), later(days=9), 1)]
-    assert spark.read.parquet(f"{folder}/closed").count() == 2
-
-
-def test_streaming_state_gets_a_partition_per_core_unless_a_number_was_chosen(spark, configure):
-    setting = "spark.sql.shuffle.partitions"
-    configure({setting: "5"})
-    assert for_stateful_streams(spark) is spark
-    spark.conf.unset(setting)
-    partitions = int(for_stateful_streams(spark).conf.get(setting))
-    assert partitions == spark.sparkContext.defaultParallelism
-    assert spark.conf.get(setting, None) is None
+    arrivals.step(job, "irradiance_points")
+    assert sessions_of(job) == [(1, NOW, later(minutes=20), 3), (1, newest, newest, 1)]
+
+
+def test_a_delayed_export_counts_and_its_session_spans_midnight(spark, arrivals, folder):
+    job, newest = SensorSessionStream(spark, folder), later(days=30)
+    arrivals.point(1, 5, newest, loaded=newest)
+    arrivals.step(job, "irradiance_points")
+    around_midnight = [later(hours=4, minutes=-5), later(hours=4, minutes=5)]
+    for time in around_midnight:
+        arrivals.point(2, 5, time, loaded=time)
+    arrivals.step(job, "irradiance_points")
+    assert sessions_of(job) == [(1, newest, newest, 1), (2, *around_midnight, 2)]
+
+
+def test_sessions_survive_reversed_repeated_and_stopped_batches(
+    spark, messy_dir, arrivals, folder, monkeypatch
+):
+    def stop(*_arguments):
+        raise InterruptedError
+
+    job, feed = SensorSessionStream(spark, folder), arrivals.feeds["irradiance_points"]
+    early, late = arrival_batches(read_table(spark, messy_dir, "irradiance_points"), 2)
+    replay([late], feed.deliver, job.writer(feed.stream()))
+    monkeypatch.setattr(job.sessions, "replace", stop)
+    with pytest.raises(StreamingQueryException):
+        replay([early], feed.deliver, job.writer(feed.stream()))
+    job = SensorSessionStream(spark, folder)
+    replay([late], feed.deliver, job.writer(feed.stream()))
+    assert_same_rows(job.sessions.read(), stated_result("stream_sensor_sessions", messy_dir))
+
+
+def test_a_correction_neither_reads_nor_writes_other_buckets(spark, arrivals, folder):
+    job = StationEnergyStream(spark, folder, buckets=8)
+    for station in range(40):
+        arrivals.history(station, "A", 1, 100)
+    arrivals.step(job, "inverter_day")
+    arrivals.history(7, "A", 1, 55, loaded=later(days=1))
+    (touched,) = job.result.partitions_of(arrivals.sources(spark)["inverter_day"])
+    others = {
+        path: path.read_bytes()
+        for path in Path(folder).glob("*/bucket=*/*.parquet")
+        if path.parent.name != f"bucket={touched}"
+    }
+    assert len(others) == 2 * 7
+    # The damage is made up for the test: reading any of these files would fail.
+    for path in others:
+        path.write_bytes(b"unreadable")
+    arrivals.step(StationEnergyStream(spark, folder, buckets=3), "inverter_day")
+    for path, content in others.items():
+        assert path.read_bytes() == b"unreadable"
+        path.write_bytes(content)
+    expected = [(station, 55 if station == 7 else 100) for station in range(40)]
+    assert rows_of(job.result.read(), "station_code", "energy") == expected
+
+
+def test_a_job_for_one_day_stops_with_an_error_at_midnight(spark, arrivals, folder):
+    clock = RunClock(later(hours=4, seconds=-1))
+    writer = TierStream(spark, folder, clock).writer(arrivals.feeds["station_day"].stream())
+    with pytest.raises(DayEndedError, match=str(day(0))):
+        keep_running(writer, 1, clock)
+    assert not spark.streams.active
 
 
 def test_corrections_replace_readings_and_stale_ones_do_not(spark, arrivals, folder):
