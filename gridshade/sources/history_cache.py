@@ -4,7 +4,6 @@ import logging
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from functools import cached_property
 from itertools import batched
 
 import pyarrow as pa
@@ -63,6 +62,7 @@ class HistoryCache:
         self._storage = Storage(spark, folder)
         self._table = PartitionedTable(spark, f"{self.folder}/_fetched/days", HISTORY)
         self._records = f"{self.folder}/_fetched/records"
+        self._listed_csv_days: list[date] | None = None
 
     def stored_days(self) -> dict[date, int | None]:
         """The days held, each with the attempt that fetched it, or None if it came as CSV."""
@@ -74,8 +74,14 @@ class HistoryCache:
                 held[date.fromisoformat(day)] = attempt
         return dict(sorted(held.items()))
 
+    def days_in_storage(self) -> list[date]:
+        """The days held, and the expired ones whose files are still there."""
+        fetched = {*self._table.existing(), *self._read_record().empty}
+        return sorted({*self._list_csv_days(), *map(date.fromisoformat, fetched)})
+
     def sync(self, fetch: FetchDays, clock: RunClock) -> CacheChanges:
         """Expire the days before the clock's window and fetch the missing ones."""
+        self._listed_csv_days = None
         expired = self.expire(clock.window_start)
         fetched = self.fill(fetch, clock.history_days)
         logger.info("history: %d days expired, %d fetched", len(expired), len(fetched))
@@ -107,7 +113,7 @@ class HistoryCache:
         if any(str(day) < record.kept_from for day in self._csv_days):
             files = daily_files.list_folder(self.spark, self.folder)
             outdated = daily_files.day_of_file("file_path") < date.fromisoformat(record.kept_from)
-            for row in files.where(outdated).select("path").collect():
+            for row in files.where(outdated).select("path").toLocalIterator():
                 yield row.path
 
     def fill(self, fetch: FetchDays, days: list[date]) -> list[date]:
@@ -166,8 +172,13 @@ class HistoryCache:
         )
         return days.join(contents, "cache_date", "left").fillna(0, contents.columns[1:])
 
-    @cached_property
+    @property
     def _csv_days(self) -> list[date]:
+        if self._listed_csv_days is None:
+            self._listed_csv_days = self._list_csv_days()
+        return self._listed_csv_days
+
+    def _list_csv_days(self) -> list[date]:
         if all(name.startswith("_") for name in self._storage.names(self.folder)):
             return []
         return daily_files.days_stored(daily_files.list_folder(self.spark, self.folder))
@@ -201,4 +212,5 @@ class TemporaryHistoryCache(HistoryCache):
         expired = super().expire(before)
         for path in self.expired_paths():
             self._storage.filesystem.delete(self._storage.hadoop_path(path), True)
+        self._listed_csv_days = [day for day in self._csv_days if day >= before]
         return expired

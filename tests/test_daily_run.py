@@ -1,17 +1,20 @@
 """The daily job, through its function and through the command line."""
 
+from datetime import timedelta
+
 import pytest
 
 from gridshade import cli
 from gridshade.config import Config
 from gridshade.plans.daily_run import run_daily
 from gridshade.plans.extract import StagingArea
+from gridshade.queries import jobs
 from gridshade.schemas import PUBLISHED_LOSS
 from gridshade.sources.partitioned import PartitionedTable
 from gridshade.sources.tables import Sources, read_table
 from gridshade.streaming.feeds import Feed
 from tests.compare import assert_same_rows, stated_result
-from tests.fleet import CLOCK, HEADER, NOW, day, rows_of
+from tests.fleet import CLOCK, HEADER, NOW, Fleet, day, rows_of
 
 
 @pytest.fixture
@@ -84,7 +87,7 @@ def test_a_stream_runs_by_name(spark, command, messy_dir, tmp_path):
     feed = Feed(spark, str(tmp_path / "feeds" / "station_day"), "station_day")
     feed.deliver(read_table(spark, messy_dir, "station_day"))
     command("stream", "tiers", "--feeds", tmp_path / "feeds", "--folder", tmp_path / "job")
-    result = spark.read.parquet(str(tmp_path / "job" / "result")).drop("report_date")
+    result = spark.read.parquet(str(tmp_path / "job" / "result")).drop("report_date", "bucket")
     assert_same_rows(result, stated_result("stream_curtailment_tiers", messy_dir))
 
 
@@ -110,6 +113,33 @@ def test_publishing_without_a_target_is_refused_before_spark_starts():
         cli.parse(["daily-run", "--sources", "in", "--staging", "staging"])
 
 
+def test_a_query_refuses_settings_that_it_would_ignore(tmp_path):
+    path = tmp_path / "fleet.toml"
+    path.write_text("estimate = { pool_benchmarks = true }")
+    with pytest.raises(SystemExit):
+        cli.parse(["query", "capacity_loss", "--sources", "in", "--config", str(path)])
+
+
+def test_successive_runs_roll_one_cache_over(spark, tmp_path):
+    fleet, long_ago = Fleet(), NOW - timedelta(days=5)
+    fleet.file("old/inverter_d_20231128.csv", HEADER, "0,1,B,2023-11-28,100,1")
+    fleet.file("old/inverter_d_20231203.csv", HEADER, "0,1,B,2023-12-03,100,1")
+    fleet.history(1, "B", 61, 1, loaded=long_ago)
+    fleet.history(1, "B", 30, 1)
+    fleet.log(1, 20, loss=5, loaded=long_ago)
+    fleet.log(1, 9, loaded=long_ago)
+    for code, flag, today in [("B", 1, 500), ("N", 0, 300)]:
+        fleet.register(1, code, flag)
+        fleet.history(1, code, 9, 400, loaded=long_ago)
+        fleet.history(1, code, 1, 400)
+        fleet.reading(1, code, today)
+    assert rows_of(jobs.daily_run_rollover(spark, fleet.write(tmp_path))) == [
+        (day(1), 1, 59, 60, day(61), 4, 0, 0),
+        (day(0), 1, 1, 60, day(60), 5, 1, 200),
+        (day(-6), 6, 6, 60, day(54), 4, 1, 200),
+    ]
+
+
 def test_a_configuration_file_sets_thresholds_calendar_and_databases(spark, tmp_path, monkeypatch):
     # This address and password are made up for the test.
     monkeypatch.setenv("REPORTS_PASSWORD", "made-up")
