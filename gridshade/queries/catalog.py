@@ -5,14 +5,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from gridshade.queries import estimate, extracts, inverters, jobs, models, quality, reports, streams
+from gridshade.queries import (
+    estimate,
+    extracts,
+    inverters,
+    jobs,
+    maintenance,
+    models,
+    quality,
+    reports,
+    streams,
+)
+
+_MODULES = (jobs, extracts, estimate, reports, quality, inverters, maintenance, models, streams)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions that the query modules define."""
     return {
         name: function
-        for module in (jobs, extracts, estimate, reports, quality, inverters, models, streams)
+        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

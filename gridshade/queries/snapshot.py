@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridshade.clock import RunClock
 from gridshade.operators.versions import HISTORY_VERSIONS
 from gridshade.plans.estimate import Estimate
+from gridshade.plans.ingest import CorrectedHistory
 from gridshade.settings import DEFAULT_SETTINGS, Settings
 from gridshade.sources.tables import Sources, read_table
 
@@ -22,5 +23,12 @@ def estimate_of(
 
 
 def current_history_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inverter history in `data_dir`, with the current reading of each inverter and day."""
+    """The inverter history in `data_dir`, with the current reading of each inverter and day.
+
+    If the folder has a `corrected_history`, kept by `CorrectedHistory`, that is read as it is.
+    Otherwise the versions are reduced anew, which takes a sort of the whole history.
+    """
+    corrected = CorrectedHistory(spark, f"{data_dir}/corrected_history").table
+    if corrected.existing():
+        return corrected.read()
     return HISTORY_VERSIONS.current(read_table(spark, data_dir, "inverter_day"))

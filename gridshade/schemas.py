@@ -5,6 +5,7 @@ timestamps are UTC instants. The sources enforce no keys, and almost any value m
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     DoubleType,
@@ -91,6 +92,25 @@ IRRADIANCE_POINTS = table_schema(
     loaded_at=INSTANT,
 )
 HISTORY_CACHE_LINES = table_schema(file_path=TEXT, line_no=LONG, line_text=TEXT)
+EQUIPMENT_DAY = table_schema(
+    station_code=LONG,
+    device_code=TEXT,
+    report_date=DATE,
+    online_minutes=INT,
+    daily_total=DOUBLE,
+    max_temperature=DOUBLE,
+    string_currents=ArrayType(DOUBLE),
+    loaded_at=INSTANT,
+)
+WORK_ORDERS = table_schema(
+    order_id=LONG,
+    station_code=LONG,
+    device_code=TEXT,
+    fault_kind=TEXT,
+    status=TEXT,
+    opened_on=DATE,
+    closed_on=DATE,
+)
 
 SOURCE_TABLES = {
     "station_day": STATION_DAY,
@@ -99,6 +119,8 @@ SOURCE_TABLES = {
     "inverter_today": INVERTER_TODAY,
     "irradiance_points": IRRADIANCE_POINTS,
     "history_cache_lines": HISTORY_CACHE_LINES,
+    "equipment_day": EQUIPMENT_DAY,
+    "work_orders": WORK_ORDERS,
 }
 
 # What the extract stages; the staged registry has the schema of its source.

@@ -66,6 +66,10 @@ class Fleet:
         text = time if isinstance(time, str) else utc_text(time)
         self.rows["irradiance_points"].append((db, series, text, sensor, value, loaded))
 
+    def order(self, number, station, code, opened, closed, kind="outage", status="confirmed"):
+        dates = (None if ago is None else day(ago) for ago in (opened, closed))
+        self.rows["work_orders"].append((number, station, code, kind, status, *dates))
+
     def file(self, path, *lines, first_line_no=0):
         numbered = enumerate(lines, first_line_no)
         self.rows["history_cache_lines"] += [(path, number, text) for number, text in numbered]

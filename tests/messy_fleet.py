@@ -74,6 +74,7 @@ def messy_fleet(seed: int) -> Fleet:
     _add_files(rng, fleet)
     for rows in fleet.rows.values():
         rng.shuffle(rows)
+    _add_orders(rng, fleet)
     return fleet
 
 
@@ -152,6 +153,22 @@ def _odd(rng: random.Random, name: str, value):
     return None
 
 
+def _add_orders(rng: random.Random, fleet: Fleet) -> None:
+    for number in range(1500):
+        station, code = rng.choice(fleet.rows["device"])[:2]
+        opened = rng.randrange(-2, 95)
+        fleet.order(
+            2**40 - number,
+            station,
+            code and rng.choice([code, code, code.lower(), f" {code} ", "UNKNOWN"]),
+            rng.choice([opened] * 20 + [None]),
+            rng.choice([opened - rng.randrange(-1, 12)] * 9 + [None]),
+            rng.choice(["outage", "outage", "fading", None]),
+            rng.choice(["confirmed"] * 4 + ["rejected", "Confirmed", None]),
+        )
+    fleet.rows["work_orders"] += rng.sample(fleet.rows["work_orders"], 100)
+
+
 def _add_files(rng: random.Random, fleet: Fleet) -> None:
     names = HEADER.split(",")[1:]
     for ago in (62, 60, 33, 10, 9, 1, 0):
