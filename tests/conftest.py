@@ -43,6 +43,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Tables of about a hundred realistic stations."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
