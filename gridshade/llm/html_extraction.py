@@ -1,12 +1,12 @@
 """Extract a page's main text by composite text density.
 
-After Sun, Song and Liao, "DOM based content extraction via text density" (2011). Every node gets its
-characters per tag, raised where it has fewer links than the page and lowered where it has more. The
-node whose children's densities sum highest is the heart of the article. The least density on the way
-to it from the body is the threshold that further parts of the article must reach.
+After Sun, Song and Liao, "DOM based content extraction via text density" (2011). Every node gets
+its characters per tag, raised where it has fewer links than the page and lowered where it has more.
+The node whose children's densities sum highest is the heart of the article. The least density on
+the way to it from the body is the threshold that further parts of the article must reach.
 
-What the markup itself declares to be no content, such as `<nav>` or `class="comments"`, adds nothing
-to these sums and is never returned.
+What the markup itself declares to be no content, such as `<nav>` or `class="comments"`, adds
+nothing to these sums and is never returned.
 """
 
 import math
@@ -31,12 +31,12 @@ _FURNITURE_ROLES = frozenset(
     "search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs consent cookie cookies "
-    "foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination "
-    "popup promo recommended related share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
+    "consent cookie cookies copyright foot footer gdpr masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo promotion rail recommended related share "
+    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply".split())
+_COMMENT_WORDS = frozenset("comment commentlist comments replies reply responses".split())
 _HEADER_WORDS = frozenset(("head", "header"))
 
 _CONTAINERS = BLOCKS - HEADINGS - {"p", "pre", "br", "hr"}
@@ -56,8 +56,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Per row `page_id`, `url`, `text` and `n_chars` (code points), in one scan without a shuffle.
 
     Every row gives one row, also a repeated one or one with a null `page_id` or `url`, which are
-    passed on. Null or empty `html`, or a page without an article, gives the empty text. Pages of any
-    length are read whole. Other columns are ignored.
+    passed on. Null or empty `html`, or a page without an article, gives the empty text. Pages of
+    any length are read whole. Other columns are ignored.
     """
     chosen = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html")
     extracted = tasks.map_batches(chosen, _extract, "page_id long, url string, text string")
@@ -66,7 +66,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, one per line, with white space made single spaces."""
-    measured = _Page(html_tree.parse((page or "").removeprefix("﻿")))
+    measured = _Page(html_tree.parse((page or "").removeprefix("\ufeff")))
     return "\n".join(block for part in measured.article() for block in measured.blocks(part))
 
 
@@ -210,10 +210,11 @@ class _Page:
         return bool(node.tag == "form" or names & _FURNITURE_WORDS) and not wraps_article
 
     def _scopes(self) -> list[int]:
-        """Where to look: in what the page calls its article, or around its headline, or anywhere."""
+        """Where to look: in what the page calls its article, around its headline, or anywhere."""
         characters = self.content.characters
         least = _LEAST_SCOPE * characters[0]
-        declared = sorted({p for p in self.enclosing if p and not self.enclosing[self.nodes[p].parent]})
+        marked = sorted(set(self.enclosing) - {0})
+        declared = [place for place in marked if not self.enclosing[self.nodes[place].parent]]
         if declared and sum(characters[place] for place in declared) >= least:
             return declared
         for headline in reversed(self._headlines(len(self.nodes))):
@@ -230,7 +231,7 @@ class _Page:
         ]
 
     def _headlines(self, end: int) -> list[int]:
-        """The top headings before a place, except those that are only a link, as a site's name is."""
+        """The top headings before a place, except mere links such as a site's name."""
         characters, linked = self.content.characters, self.content.link_characters
         return [p for p in range(end) if self.nodes[p].tag == "h1" and characters[p] > linked[p]]
 

@@ -1,7 +1,7 @@
 """Parse HTML as it is found on the web into a flat tree, in time linear in its length.
 
-Unclosed and stray tags are mended by the few rules of the HTML standard that matter for text. Nothing
-is recursive, so no nesting is too deep.
+Unclosed and stray tags are mended by the few rules of the HTML standard that matter for text.
+Nothing is recursive, so no nesting is too deep.
 """
 
 import html
@@ -39,6 +39,9 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+_OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.I) for tag in RAW_TEXT}
 
 
@@ -54,16 +57,16 @@ class Node:
     @property
     def text(self) -> str:
         """A text node's characters, with references decoded."""
-        return html.unescape(self.source)
+        return html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", self.source))
 
     def attributes(self) -> dict[str, str]:
-        """An element's attributes, with names and values in lower case."""
-        found = _ATTRIBUTE.findall(self.source.lower())
+        """An element's attributes in lower case; "siteFooter" becomes "site-footer"."""
+        found = _ATTRIBUTE.findall(_CAMEL_HUMP.sub("-", self.source).lower())
         return {name: "".join(values) for name, *values in reversed(found)}
 
 
 def parse(page: str) -> list[Node]:
-    """The nodes in page order, starting with the body. Scripts, styles and the title are left out."""
+    """The nodes in page order, starting with the body, without scripts, styles and the title."""
     builder, position = _TreeBuilder(), 0
     while match := _MARKUP.search(page, position):
         builder.add_text(page[position : match.start()])

@@ -12,6 +12,7 @@ from tests.llm.texts import cluttered, pages, prose
 
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 HEAD = "<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><script>a='</p>'</script>"
+SCRAPS = [*"<>/=\"'& x", "<p", "</p>", "<a>", "<li>", "<h1>", "</b>", "<!--", "<main>", "<article>"]
 
 LAYOUTS = {
     "semantic": (
@@ -72,6 +73,8 @@ def test_an_article_in_several_parts_is_joined_in_page_order():
     [
         ("<p>a &amp; b &lt;p&gt; &#233;&#x1F600; &copy &am", "a & b <p> é😀 © &am"),
         ("<p> a \n\t b<i>c</i> <a href='x>y'>d</a> </p>", "a bc d"),
+        pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd", id="overlong references"),
+        ("<p>a<div id=siteFooter>no</div><p>b", "a\nb"),
         ("<p><b>open<br><p>next</b> on</p>tail", "open\nnext on\ntail"),
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul>", "a\nb\nc\nd"),
         ("<p>a<!-- <p>no --> b<SCRIPT>'<p>no'</SCRIPT> 1 < 2", "a b 1 < 2"),
@@ -89,7 +92,7 @@ def test_links_and_tags_lower_the_density():
     assert plain > composite_density(500, 50, 0, 0, 0.2)
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"'& x", "<p", "</p>", "<a>", "<li>", "<h1>", "</b>", "<!--"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(pieces):
     assert all(line and line == line.strip() for line in main_text("".join(pieces)).splitlines())
 
@@ -100,7 +103,7 @@ def test_deep_and_long_pages_are_read_whole():
 
 
 def test_every_row_gives_a_row(spark):
-    rows = [(1, "u", "<p>é😀"), (1, "u", "<p>é😀"), (None, None, None), (2, "v", f"<nav>{LINKS}</nav>")]
+    rows = [(1, "u", "<p>é😀"), (1, "u", "<p>é😀"), (None, None, None), (2, "v", f"<nav>{LINKS}")]
     given_pages = cluttered(pages(spark, rows))
     assert rows_of(extract_main_text(given_pages)) == [
         (None, None, "", 0),
