@@ -1,7 +1,7 @@
 """Connected components of a graph that no single machine need hold.
 
-Each round merges every node into the neighbour that draws the lowest lot, which shrinks the graph by
-a steady factor (Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local
+Each round merges every node into the neighbour that draws the lowest lot, which shrinks the graph
+by a steady factor (Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local
 contractions", 2018). Rounds are aggregates and joins of written tables, so Spark can split a hub's
 edges and a lost executor costs one step.
 """
@@ -49,10 +49,8 @@ def _components(edges: DataFrame, task_edges: int, depth: int) -> DataFrame:
         .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
     )
     above = _components(contracted, task_edges, depth + 1).toDF("into", "label")
-    labelled = tasks.write_down(
-        merged.join(above, "into", "left").select("node", F.coalesce("label", "into").alias("label")),
-        "labelled-nodes",
-    )
+    label = F.coalesce("label", "into").alias("label")
+    labelled = tasks.write_down(merged.join(above, "into", "left").select("node", label), "labels")
     smallest = tasks.write_down(
         labelled.groupBy("label").agg(F.min("node").alias("component")), "smallest-nodes"
     )

@@ -68,12 +68,11 @@ class DecisionList:
     @staticmethod
     def from_json(text: str) -> "DecisionList":
         """The rules that `to_json` wrote."""
-        return DecisionList(
-            tuple(
-                Rule(tuple(Condition(**c) for c in rule["conditions"]), rule["right"], rule["wrong"])
-                for rule in json.loads(text)
-            )
-        )
+        rules = []
+        for rule in json.loads(text):
+            conditions = tuple(Condition(**condition) for condition in rule["conditions"])
+            rules.append(Rule(conditions, rule["right"], rule["wrong"]))
+        return DecisionList(tuple(rules))
 
 
 @dataclass(frozen=True)

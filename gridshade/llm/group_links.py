@@ -2,8 +2,8 @@
 
 A group that fits a task is searched there. A *crowded* one is cut into chunks, and each chunk is
 searched together with the same few anchors. Members that reach the most popular anchor are settled:
-they are connected already, so a group of a million near copies costs a million comparisons. Only the
-others are then compared with every chunk, tile by tile. No pair that matters is skipped.
+they are connected already, so a group of a million near copies costs a million comparisons. Only
+the others are then compared with every chunk, tile by tile. No pair that matters is skipped.
 """
 
 from collections.abc import Callable
@@ -46,9 +46,9 @@ def spanning_links(members: DataFrame, matcher: Matcher, chunk_weight: int) -> D
         .withColumn("chunk", F.explode(F.when(is_anchor, _every("chunks")).otherwise(own_chunk)))
         .drop("anchors")
     )
+    search = partial(_search_chunk, matcher)
     links = tasks.write_down(
-        tasks.map_groups(chunked, ["group", "chunk"], partial(_search_chunk, matcher), _LINK_SCHEMA),
-        "chunk-links",
+        tasks.map_groups(chunked, ["group", "chunk"], search, _LINK_SCHEMA), "chunk-links"
     )
     found = links.select("doc_id", "root")
     if not crowded.isEmpty():

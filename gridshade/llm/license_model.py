@@ -115,12 +115,13 @@ def _made_examples(
         chosen = chance.choices(vocabulary, k=chance.choice((0, 0, 1, 3)))
         return [word for term in chosen for word in (_OTHER_WORD, term, _OTHER_WORD)]
 
+    def noisy(term: str) -> str:
+        noise = _NUMBER_NOISE if term.isdigit() else _WORD_NOISE
+        return _OTHER_WORD if chance.random() < noise else term
+
     def varied(terms: list[str]) -> list[str]:
         first = chance.choice((terms[0], terms[0], _OTHER_WORD, chance.choice(openings)))
-        rest = [
-            _OTHER_WORD if chance.random() < (_NUMBER_NOISE if term.isdigit() else _WORD_NOISE) else term
-            for term in terms[1:]
-        ]
+        rest = map(noisy, terms[1:])
         return [*stray_words(), first if len(terms) > 4 else terms[0], *rest, *stray_words()]
 
     for _ in range(_VARIANTS_PER_NOTICE):

@@ -79,7 +79,7 @@ def document_licenses(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
     """Sum up `license_paragraphs` for every document.
 
     Returns:
-        `doc_id`; `license`, the family of the likeliest confirmed paragraph (the earliest of equals)
+        `doc_id`; `license`, the family of the likeliest confirmed paragraph (the first of equals)
         or "unknown"; its `probability` and `similarity`; all confirmed `licenses`; and
         `n_unconfirmed`, paragraphs that look like a licence and deserve a reader.
     """

@@ -1,8 +1,8 @@
 """Mix sources to target weights, where a document may belong to several sources.
 
 Spark sums the words per membership pattern, a min-cost flow routes them to the sources' quotas, and
-seeded draws of whole documents realise the flow. Each pattern is drawn in strata of a bounded number
-of documents, so a source with most of the corpus is spread like any other.
+seeded draws of whole documents realise the flow. Each pattern is drawn in strata of a bounded
+number of documents, so a source with most of the corpus is spread like any other.
 """
 
 import json
@@ -169,10 +169,11 @@ def _draw_stratum(max_epochs: int, _: tuple[int, ...], batches: Batches) -> Batc
                 break
             draws[fresh, source] += 1
             wanted -= sizes[fresh].sum()
+    offsets = np.arange(len(rows) + 1) * len(shares)
     yield pa.record_batch(
         {
             **{name: rows[name] for name in ("doc_id", "sources", "size")},
-            "draws": pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(shares), draws.ravel()),
+            "draws": pa.ListArray.from_arrays(offsets, draws.ravel()),
             "copies": draws.sum(axis=1),
         }
     )

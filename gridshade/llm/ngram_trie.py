@@ -191,7 +191,7 @@ def _children(parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.n
 def _interpolate(
     counts: np.ndarray, contexts: np.ndarray, lower_order: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each n-gram's smoothed probability, and the share that each context leaves to lower orders."""
+    """Each n-gram's smoothed probability, and what each context leaves to lower orders."""
     discounts = _discounts(counts)[np.minimum(counts, 3) - 1]
     totals = np.bincount(contexts, counts)
     backoff = np.bincount(contexts, discounts) / totals

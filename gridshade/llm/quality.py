@@ -54,7 +54,7 @@ def learn_quality_rules(
 
 
 def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
-    """Per row: `doc_id`, the text's counts, `base_failed`, `rejected_by` (a learnt rule), `kept`."""
+    """Per row `doc_id`, the text's counts, `base_failed`, `kept` and `rejected_by` (a rule)."""
     return docs.select("doc_id", F.inline(F.array(_verdict(rules))))
 
 

@@ -176,7 +176,9 @@ def _distinct_links(
     return np.unique(names, return_index=True)
 
 
-def _linked_blocks(texts: DataFrame, links: DataFrame, window: int, block_windows: int) -> DataFrame:
+def _linked_blocks(
+    texts: DataFrame, links: DataFrame, window: int, block_windows: int
+) -> DataFrame:
     """The words of every block at either end of a link."""
     ends = links.select("doc_id", "block").union(links.select("ref_id", "ref_block"))
     wanted = ends.groupBy("doc_id").agg(F.collect_set("block").alias("blocks"))

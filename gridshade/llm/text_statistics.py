@@ -75,7 +75,7 @@ def _windows(words: Column) -> Column:
 
 
 def _words_in_repeats(windows: Column) -> Column:
-    placed = F.transform(windows, lambda window, i: F.struct(window.alias("hash"), i.alias("start")))
+    placed = F.transform(windows, lambda value, i: F.struct(value.alias("hash"), i.alias("start")))
     covered = let(let(F.sort_array(placed), _repeated_starts), _covered_words)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
 

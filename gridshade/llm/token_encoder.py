@@ -117,7 +117,8 @@ class WordwiseEncoder(TextEncoder):
 
         lengths = np.concatenate([np.diff(ends, prepend=0), other_lengths])
         asked_as = np.argsort(np.argsort(~is_letters, kind="stable"))
-        return np.concatenate([letter_ids, other_ids]), starts_of(lengths)[asked_as], lengths[asked_as]
+        ids = np.concatenate([letter_ids, other_ids])
+        return ids, starts_of(lengths)[asked_as], lengths[asked_as]
 
 
 @lru_cache(maxsize=1)

@@ -113,7 +113,7 @@ class TokenStore:
         return (
             self._placed(self._read(*paths), files.select("file", "start"))
             .filter(overlaps)
-            .select("doc_id", first.alias("start"), length.alias("n_tokens"), ids.alias("token_ids"))
+            .withColumns({"start": first, "n_tokens": length, "token_ids": ids})
         )
 
     def _read(self, *paths: str) -> DataFrame:

@@ -148,9 +148,8 @@ def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
 
 def _dictionary(rows: DataFrame, date: str, layout: ArchiveLayout) -> bytes:
     drawn = rows.select("page_id").orderBy(F.xxhash64("page_id")).limit(layout.sample_records)
-    sample = rows.join(F.broadcast(drawn), "page_id").select(
-        "page_id", *(F.substring(name, 1, layout.sample_record_bytes) for name in ("url", "payload"))
-    )
+    bounded = (F.substring(name, 1, layout.sample_record_bytes) for name in ("url", "payload"))
+    sample = rows.join(F.broadcast(drawn), "page_id").select("page_id", *bounded)
     records = [
         Capture(page_id, url, date).response(bytes(payload)).to_bytes()
         for page_id, url, payload in sorted(sample.collect())

@@ -101,7 +101,9 @@ class Capture:
 class ArchiveWriter:
     """Writes the dictionary, a `warcinfo` record and then the given records to a stream."""
 
-    def __init__(self, stream: BinaryIO, name: str, date: str, dictionary: bytes, level: int) -> None:
+    def __init__(
+        self, stream: BinaryIO, name: str, date: str, dictionary: bytes, level: int
+    ) -> None:
         self._stream = stream
         self._compressor = zstandard.ZstdCompressor(
             level, _loaded(dictionary), write_checksum=True, write_dict_id=True
@@ -176,5 +178,5 @@ def _record_id(name: str) -> str:
 
 
 def _http_headers(length: int) -> bytes:
-    lines = ["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", f"Content-Length: {length}"]
-    return "\r\n".join(lines).encode() + _BLANK_LINE
+    fields = f"Content-Type: text/html; charset=utf-8\r\nContent-Length: {length}"
+    return b"HTTP/1.1 200 OK\r\n" + fields.encode() + _BLANK_LINE

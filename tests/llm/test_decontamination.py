@@ -7,7 +7,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gridshade.llm.decontamination import Retrieval, drop_contaminated, find_leaks, flag_contaminated
+from gridshade.llm.decontamination import (
+    Retrieval,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+)
 from gridshade.llm.leak_checks import Item, LeakRules
 from gridshade.llm.randomized_svd import right_singular_vectors
 from tests.llm.texts import ODD_TEXTS, by_id, cluttered, documents, edited, prose, table
@@ -80,7 +85,10 @@ def test_a_reworded_question_leaks_only_with_its_answer(spark):
         "which small inland town of the northern province first built a stone bridge across the "
         "wide Velm river during winter"
     )
-    reworded = "the small inland place in that northern province which first put a stone bridge over Velm river was"
+    reworded = (
+        "the small inland place in that northern province which first put a stone bridge over "
+        "Velm river was"
+    )
     quiz = [(1, question, "Old Karsk")]
     quiz = table(spark, quiz, item_id=pa.int64(), text=pa.string(), answer=pa.string())
     docs = documents(spark, [(1, f"{reworded} “Old Karsk”."), (2, f"{reworded} never named.")])
@@ -94,7 +102,8 @@ def test_odd_rows_and_the_end_of_a_long_text(spark):
     rows = [*enumerate(ODD_TEXTS), (20, f"{prose(rng, 400_000)} {item}"), (None, item)]
     rows += [(21, item), (21, clean), (22, clean), (22, clean)]
     docs = cluttered(documents(spark, rows))
-    items = benchmark(spark, [(1, item), (1, item), (2, item), (3, None), (4, "one"), (None, clean)])
+    items = [(1, item), (1, item), (2, item), (3, None), (4, "one"), (None, clean)]
+    items = benchmark(spark, items)
     leaks = find_leaks(docs, items)
     flags = by_id(flag_contaminated(docs, leaks))
     assert len(flags) == len(ODD_TEXTS) + 3

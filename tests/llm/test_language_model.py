@@ -106,8 +106,10 @@ def kneser_ney(training: list[str], text: str) -> float:
 def test_scores_equal_kneser_ney_up_to_quantisation(spark, tmp_path, monkeypatch, common_share):
     # At 5%, the words that occur once are rare and are charged for in their own shards.
     monkeypatch.setattr("gridshade.llm.language_model.COMMON_SHARE", common_share)
-    training = ["the cat sat on a mat", "the cat ran to the dog", "a dog sat on the cat", "birds fly"]
-    asked = [*training, "the dog ran on a cat", "mat mat the fly", "birds unheard of", "fly birds", ""]
+    training = ["the cat sat on a mat", "the cat ran to the dog", "a dog sat on the cat"]
+    training += ["birds fly"]
+    asked = ["the dog ran on a cat", "mat mat the fly", "birds unheard of", "fly birds", ""]
+    asked += training
     model = LanguageModel.train(documents(spark, enumerate(training)), str(tmp_path), min_shards=3)
     for number, row in by_id(model.score(documents(spark, enumerate(asked)))).items():
         assert row["score"] == pytest.approx(kneser_ney(training, asked[number]), abs=0.02)

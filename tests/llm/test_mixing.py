@@ -20,7 +20,8 @@ NODE, SMALL = st.integers(0, 3), st.integers(0, 2)
 @given(st.lists(st.tuples(NODE, NODE, SMALL, st.integers(0, 5)), max_size=6))
 def test_the_flow_is_the_cheapest_of_the_largest(arcs):
     def outflow(flows, node):
-        return sum(f * ((a == node) - (b == node)) for f, (a, b, *_) in zip(flows, arcs, strict=True))
+        signs = ((tail == node) - (head == node) for tail, head, *_ in arcs)
+        return sum(flow * sign for flow, sign in zip(flows, signs, strict=True))
 
     def merit(flows):
         return outflow(flows, 0), -sum(f * arc[3] for f, arc in zip(flows, arcs, strict=True))

@@ -73,7 +73,8 @@ def texts():
     made += [(drifting := edited(rng, drifting, 3)) for _ in range(40)]
     made += [f"{passage} {prose(rng, rng.randrange(5, 40))}" for _ in range(60)]
     # Seven shingles each, of which six are shared: exactly the threshold. Then just below it.
-    made += ["a b c d e f g h i j k", "A B C D E F G H I J x", "l m n o p q r s t u", "l m n o p q r s t x"]
+    made += ["a b c d e f g h i j k", "A B C D E F G H I J x"]
+    made += ["l m n o p q r s t u", "l m n o p q r s t x"]
     long = prose(rng, 30_000)
     made += [long, edited(rng, long, 200), "É x", "é x", "ONE", "one one", *ODD_TEXTS, *ODD_TEXTS]
     return dict(zip(rng.sample(range(-100, 1000), len(made)), made, strict=True))

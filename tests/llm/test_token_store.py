@@ -18,7 +18,7 @@ from gridshade.llm.token_store import TokenLayout, write_tokens
 from tests.llm.texts import ODD_TEXTS, cluttered, documents, prose
 
 TRICKY_PIECES = [
-    *"aJZéÉßÿ×İΣ光😀1.,'\"!#<| \n\t\x1c\x85\xa0 ̌́",
+    *"aJZéÉßÿ×İΣ光😀1.,'\"!#<| \n\t\x1c\x85\xa0\u2003\u030c\u0301",
     *("'s", "'LL", "word", "<|endoftext|>", "<|ENDOFTEXT|>"),
 ]
 TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY_PIECES)).map("".join) | st.text() | st.none()
@@ -88,7 +88,7 @@ def test_every_row_comes_back_in_order_with_its_place_and_checksum(store, rows):
 
 
 def test_files_have_the_asked_encoding_row_groups_and_page_indexes(store):
-    encoding = "RLE_DICTIONARY" if "dictionary" in Path(store.folder).name else "DELTA_BINARY_PACKED"
+    encoding = "DELTA_BINARY_PACKED" if "delta" in Path(store.folder).name else "RLE_DICTIONARY"
     files = [pq.ParquetFile(path) for path in sorted(Path(store.folder, "tokens").iterdir())]
     assert len(files) > 5
     ids = [doc_id for file in files for doc_id in file.read(["doc_id"])["doc_id"].to_pylist()]
@@ -110,7 +110,8 @@ def test_selective_reads_touch_only_what_they_need(store, rows, capsys):
     stream = [token for _, text in rows for token in [*plain_ids(text), 2]]
     stretch = store.token_range(5003, 9000)
     assert len([path for path in stretch.inputFiles() if "/tokens/" in path]) <= 3
-    assert [n for row in stretch.orderBy("start").collect() for n in row.token_ids] == stream[5003:9000]
+    read = [token for row in stretch.orderBy("start").collect() for token in row.token_ids]
+    assert read == stream[5003:9000]
     assert store.token_range(len(stream), len(stream) + 9).isEmpty()
 
 

@@ -75,7 +75,8 @@ def test_revisits_name_the_records_of_their_originals(archive, rows):
     page_of = {fields["WARC-Record-ID"]: fields.get("Page-ID") for fields in records}
     revisits = [fields for fields in records if fields["WARC-Type"] == "revisit"]
     assert len(revisits) == 101
-    assert all(page_of[fields["WARC-Refers-To"]] == fields["Refers-To-Page-ID"] for fields in revisits)
+    for fields in revisits:
+        assert page_of[fields["WARC-Refers-To"]] == fields["Refers-To-Page-ID"]
     assert archive.fetch(993) == rows[7][2].encode()
 
 

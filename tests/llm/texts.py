@@ -19,7 +19,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c ",
     "one",
-    "Ünï çode İ ΟΔΟΣ straße 光伏 😀 é no\xa0break zero\x00byte line break unit\x1fsep",
+    "Ünï çode İ ΟΔΟΣ straße 光伏 😀 e\u0301 no\xa0break zero\x00byte line\u2028break unit\x1fsep",
     " leading and  trailing \n",
 ]
 
@@ -69,7 +69,7 @@ def cluttered(rows: DataFrame) -> DataFrame:
 
 
 def with_odd_rows(spark: SparkSession, texts: dict[int, str | None]) -> DataFrame:
-    """The documents, plus rows that must change nothing: a repeat, a lesser twin, one without id."""
+    """The documents, and rows that change nothing: a repeat, a lesser twin, one without id."""
     first = next(iter(texts))
     rows = [*texts.items(), (first, texts[first]), (first, ""), (None, texts[first])]
     return cluttered(documents(spark, rows)).repartition(3)
