@@ -129,11 +129,14 @@ def _grow_and_prune(examples: _Examples, random: np.random.Generator) -> list[Co
         conditions.append(condition)
         growing = growing.where(condition.holds(growing.features))
 
-    def worth(length: int) -> int:
+    def worth(length: int) -> float:
+        # Later rules can cover what this one misses, but can't take back its mistakes.
         rule = pruning.rule(conditions[:length])
-        return rule.right - rule.wrong
+        return (rule.right - rule.wrong) / max(rule.right + rule.wrong, 1)
 
-    return conditions[: max(range(1, len(conditions) + 1), key=worth, default=0)]
+    pruned = conditions[: max(range(1, len(conditions) + 1), key=worth, default=0)]
+    # Of two bounds on one side of a feature, the later is the tighter.
+    return list({(test.feature, test.above): test for test in pruned}.values())
 
 
 def _best_condition(examples: _Examples) -> Condition | None:

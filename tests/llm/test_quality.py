@@ -63,6 +63,20 @@ def test_sequential_covering_finds_a_conjunction_and_ignores_noise(spark):
     assert not learn_decision_list(features, rng.random(2000) < 0.1).rules
 
 
+def test_a_broad_rule_is_narrowed_to_spare_the_few_good_examples_in_it():
+    rng = np.random.default_rng(20)
+    kind = np.repeat(["plain", "short", "junk", "short junk"], [3000, 30, 600, 60])
+    is_junk, is_short = (np.char.find(kind, word) >= 0 for word in ("junk", "short"))
+    noise = rng.random((3, len(kind)))
+    features = {
+        "marks": (kind != "plain") + noise[0],
+        "length": ~is_short + noise[1],
+        "capitals": (kind == "short junk") + noise[2],
+    }
+    rules = learn_decision_list(features, is_junk).rules
+    assert sum(rule.wrong for rule in rules) <= 2 and sum(rule.right for rule in rules) >= 655
+
+
 def test_the_first_rule_that_holds_is_named(spark):
     short = Rule((Condition("n_words", False, 50),), 1, 0)
     text = prose(random.Random(7), 30)
