@@ -42,16 +42,7 @@ def outage_losses(inverter_day: DataFrame, work_orders: DataFrame) -> DataFrame:
         .groupBy(spell)
         .agg(F.median(F.try_divide("energy", "level")).alias("size"))
     )
-    deadline = F.date_add("last_date", REPORTING_DAYS)
-    answers = (
-        with_folded_codes(work_orders.where(F.col("fault_kind") == "outage"))
-        .groupBy(*DEVICE_KEY, "opened_on")
-        .agg(F.min("order_id").alias("order_id"))
-        .join(spells, DEVICE_KEY)
-        .where(F.col("opened_on").between(F.col("first_date"), deadline))
-        .groupBy(spell)
-        .agg(F.min("order_id").alias("order_id"))
-    )
+    answers = answering_orders(spells.withColumn("fault_kind", F.lit("outage")), work_orders)
     calendars = levels.groupBy("station_code").agg(
         F.sort_array(F.collect_list(F.struct("report_date", "level"))).alias("days")
     )
@@ -68,6 +59,20 @@ def outage_losses(inverter_day: DataFrame, work_orders: DataFrame) -> DataFrame:
     )
 
 
+def answering_orders(spells: DataFrame, work_orders: DataFrame) -> DataFrame:
+    """For each spell that has one, the least `order_id` that reports its `fault_kind` in time."""
+    fault, deadline = [*DEVICE_KEY, "fault_kind"], F.date_add("last_date", REPORTING_DAYS)
+    return (
+        with_folded_codes(work_orders)
+        .groupBy(*fault, "opened_on")
+        .agg(F.min("order_id").alias("order_id"))
+        .join(spells, fault)
+        .where(F.col("opened_on").between(F.col("first_date"), deadline))
+        .groupBy(*fault, "first_date")
+        .agg(F.min("order_id").alias("order_id"))
+    )
+
+
 def device_types(device: DataFrame) -> DataFrame:
     """One row per registered device; of several types given for it, the least counts."""
     return (

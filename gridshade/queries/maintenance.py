@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridshade.analytics import maintenance
+from gridshade.analytics import auxiliary_faults, maintenance
 from gridshade.clock import RunClock
 from gridshade.queries.snapshot import SNAPSHOT_CLOCK
 from gridshade.sources.tables import Sources
@@ -18,6 +18,12 @@ def outage_energy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.outage_losses(sources["inverter_day"], sources["work_orders"])
 
 
+def auxiliary_equipment_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of outage, heat or weak strings in equipment other than inverters."""
+    sources = Sources.from_folder(spark, data_dir)
+    return auxiliary_faults.fault_spells(sources["equipment_day"], sources["work_orders"])
+
+
 def equipment_reliability(
     spark: SparkSession, data_dir: str, clock: RunClock = SNAPSHOT_CLOCK, days: int = REVIEWED_DAYS
 ) -> DataFrame:

@@ -66,6 +66,10 @@ class Fleet:
         text = time if isinstance(time, str) else utc_text(time)
         self.rows["irradiance_points"].append((db, series, text, sensor, value, loaded))
 
+    def equipment(self, station, code, ago, online=1440, heat=40.0, currents=None, loaded=NOW):
+        row = (station, code, day(ago), online, None, heat, currents, loaded)
+        self.rows["equipment_day"].append(row)
+
     def order(self, number, station, code, opened, closed, kind="outage", status="confirmed"):
         dates = (None if ago is None else day(ago) for ago in (opened, closed))
         self.rows["work_orders"].append((number, station, code, kind, status, *dates))

@@ -131,3 +131,23 @@ def test_orders_that_share_a_date_are_one_incident(spark, tmp_path):
         (201, 2, 3, 1, 10 + 2 + 4, 6, approx((2 * 91 - 16) / 3)),
         (205, 1, 0, 0, 0, None, None),
     ]
+
+
+def test_faults_of_other_equipment_become_spells(spark, tmp_path, empty_dir):
+    fleet = Fleet()
+    for ago in range(1, 12):
+        heat = {9: 56, 8: 70, 7: 55, 6: 60, 2: -999}.get(ago, 40)
+        fleet.equipment(1, "t1 " if ago == 8 else "T1", ago, 0 if ago == 1 else 1440, heat)
+        currents = {5: [5, None, 2, 5], 4: [], 3: [0, 0, 0], 2: None}.get(ago, [5, 4, 5])
+        fleet.equipment(1, "BOX", ago, currents=currents)
+    fleet.equipment(1, "BOX", 10, online=0, loaded=NOW - timedelta(days=1))
+    fleet.order(7, 1, "T1", 8, None, "overheating")
+    fleet.order(8, 1, "BOX", 5, None, "overheating")
+    spells = maintenance.auxiliary_equipment_faults(spark, written_twice(fleet, tmp_path))
+    assert rows_of(spells.drop("station_code")) == [
+        ("BOX", "string_fault", day(5), day(5), None),
+        ("T1", "outage", day(1), day(1), None),
+        ("T1", "overheating", day(9), day(8), 7),
+        ("T1", "overheating", day(6), day(6), None),
+    ]
+    assert maintenance.auxiliary_equipment_faults(spark, empty_dir).isEmpty()
