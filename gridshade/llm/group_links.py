@@ -3,7 +3,8 @@
 A group that fits a task is searched there. A *crowded* one is cut into chunks, and each chunk is
 searched together with the same few anchors. Members that reach the most popular anchor are settled:
 they are connected already, so a group of a million near copies costs a million comparisons. Only
-the others are then compared with every chunk, tile by tile. No pair that matters is skipped.
+the others are then compared with every chunk, tile by tile. Where they are too many for that, the
+group was a poor one, and the caller is asked for better groups. No pair that matters is skipped.
 """
 
 from collections.abc import Callable
@@ -19,17 +20,23 @@ from gridshade.llm.tasks import Batches
 
 # Given the rows of a tile, a function from one row and some candidates to those that match it.
 Matcher = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
+# Given some `doc_id`s, new members whose groups hold every matching pair of them.
+Regroup = Callable[[DataFrame], DataFrame]
 
 _ANCHORS = 6
+_MOST_OPEN_CHUNKS = 4
 _LINK_SCHEMA = "group long, doc_id long, root long, anchor long"
 
 
-def spanning_links(members: DataFrame, matcher: Matcher, chunk_weight: int) -> DataFrame:
-    """Links (`doc_id`, `root`) that connect exactly what the matching pairs of each group connect.
+def spanning_links(
+    members: DataFrame, matcher: Matcher, chunk_weight: int, regroup: Regroup | None = None
+) -> DataFrame:
+    """Links (`doc_id`, `root`) that connect all that the matching pairs of each group connect.
 
     Args:
         members: a written table of `group`, `doc_id`, `weight` and what the matcher reads.
         chunk_weight: the weight of members that is searched at once; a tile holds two chunks.
+        regroup: takes over the members of groups with more than a few chunks of unsettled ones.
     """
     anchors = [F.min_by("doc_id", F.xxhash64(F.lit(n), "doc_id")) for n in range(_ANCHORS)]
     crowded = tasks.write_down(
@@ -50,10 +57,20 @@ def spanning_links(members: DataFrame, matcher: Matcher, chunk_weight: int) -> D
     links = tasks.write_down(
         tasks.map_groups(chunked, ["group", "chunk"], search, _LINK_SCHEMA), "chunk-links"
     )
-    found = links.select("doc_id", "root")
-    if not crowded.isEmpty():
-        found = found.union(_links_across_chunks(members, crowded, links, matcher, chunk_weight))
-    return found.filter("doc_id != root")
+    found = links.select("doc_id", "root").filter("doc_id != root")
+    if crowded.isEmpty():
+        return found
+
+    states = _states(members, crowded, links)
+    unsettled = states.filter("NOT settled").groupBy("group")
+    open_chunks = _chunks(chunk_weight).alias("open_chunks")
+    open_groups = tasks.write_down(unsettled.agg(open_chunks), "open-groups")
+    is_poor = F.col("open_chunks") > _MOST_OPEN_CHUNKS
+    if regroup and not open_groups.filter(is_poor).isEmpty():
+        docs = states.join(open_groups.filter(is_poor), "group").select("doc_id").distinct()
+        found = found.union(spanning_links(regroup(docs), matcher, chunk_weight))
+        open_groups = open_groups.filter(~is_poor)
+    return found.union(_links_across_chunks(states.join(open_groups, "group"), matcher))
 
 
 def _chunks(chunk_weight: int) -> Column:
@@ -68,14 +85,13 @@ def _every(chunks: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(chunks) - 1)
 
 
-def _links_across_chunks(
-    members: DataFrame, crowded: DataFrame, links: DataFrame, matcher: Matcher, chunk_weight: int
-) -> DataFrame:
+def _states(members: DataFrame, crowded: DataFrame, links: DataFrame) -> DataFrame:
+    """The crowded groups' members, each `settled` or not, and the `label` it is connected to."""
     most_popular = F.mode("anchor", deterministic=True).alias("main")
     mains = links.filter("anchor IS NOT NULL").groupBy("group").agg(most_popular)
     mains = tasks.write_down(mains.join(crowded.drop("anchors"), "group"), "main-anchors")
     settled = F.bool_or(F.col("anchor").eqNullSafe(F.col("main")))
-    states = tasks.write_down(
+    return tasks.write_down(
         links.join(mains, "group")
         .groupBy("group", "doc_id", "chunks", "main")
         .agg(settled.alias("settled"), F.min("root").alias("root"))
@@ -84,10 +100,9 @@ def _links_across_chunks(
         .join(members, ["group", "doc_id"]),
         "crowded-members",
     )
-    unsettled = states.filter("NOT settled").groupBy("group")
-    open_chunks = unsettled.agg(_chunks(chunk_weight).alias("open_chunks"))
-    states = states.join(tasks.write_down(open_chunks, "open-chunks"), "group")
 
+
+def _links_across_chunks(states: DataFrame, matcher: Matcher) -> DataFrame:
     seekers = (
         states.filter("NOT settled")
         .withColumns({"seeks": F.lit(True), "open_chunk": _chunk_of("open_chunks")})

@@ -1,7 +1,8 @@
 """Group near-duplicate documents by b-bit MinHash.
 
 1. One scan sketches every text. Documents with equal shingle sets fold into one representative.
-2. Representatives that share a band are compared by their packed b-bit signatures.
+2. Representatives that share a band are compared by their packed b-bit signatures. Where a common
+   passage fills a band's bucket with unlike documents, these are bucketed by rare shingles instead.
 3. Within each cluster of such likely pairs, links are confirmed on the full shingle sets.
 4. The confirmed links' connected components are the groups.
 
@@ -16,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridshade.llm import tasks
@@ -49,7 +50,10 @@ def near_duplicate_groups(
     distinct = sketches.filter("n_shingles > 0").join(copies, "doc_id", "left_anti")
 
     likely = spanning_links(
-        _bucket_members(distinct), partial(_SignatureMatcher, minhash), chunk_documents
+        _bucket_members(distinct.select("doc_id", F.explode("bands").alias("group")), sketches),
+        partial(_SignatureMatcher, minhash),
+        chunk_documents,
+        regroup=lambda some: _by_rare_shingles(some, sketches, texts, minhash),
     )
     clusters = connected_components(likely).toDF("doc_id", "group")
     confirmed = spanning_links(
@@ -63,7 +67,8 @@ def near_duplicate_groups(
         .join(copies, "doc_id", "left")
         .withColumn("original", F.coalesce("original", "doc_id"))
         .join(groups, "original", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "original").alias("component_id"))
+        .withColumn("component_id", F.coalesce("component_id", "original"))
+        .select("doc_id", "n_shingles", "component_id")
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
 
@@ -110,11 +115,10 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
     return tasks.write_down(copies.select("doc_id", "original"), "copies")
 
 
-def _bucket_members(sketches: DataFrame) -> DataFrame:
+def _bucket_members(keys: DataFrame, sketches: DataFrame) -> DataFrame:
     """The members of buckets with several. Of buckets with the same members, one is enough."""
-    banded = sketches.select("doc_id", F.explode("bands").alias("group"))
     buckets = tasks.write_down(
-        banded.groupBy("group")
+        keys.groupBy("group")
         .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
         .filter("size > 1")
         .groupBy("size", "members")
@@ -122,12 +126,34 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
         .select("group"),
         "buckets",
     )
-    members = banded.join(buckets, "group").join(
+    members = keys.join(buckets, "group").join(
         sketches.select("doc_id", "n_shingles", "signature"), "doc_id"
     )
     return tasks.write_down(members.withColumn("weight", F.lit(1)), "bucket-members")
 
 
+def _by_rare_shingles(
+    docs: DataFrame, sketches: DataFrame, texts: DataFrame, minhash: MinHash
+) -> DataFrame:
+    """Buckets by the prefix filter: linked sets must share one of their rarest shingles.
+
+    At a similarity of 0.75 these are a quarter of the set and one more, so a passage that very many
+    documents share brings together only those that are three quarters made of it.
+    """
+    alone = tasks.write_down(docs.withColumn("group", F.col("doc_id")), "regrouped")
+    shingles = _cluster_members(alone, sketches, texts, minhash).select(
+        "doc_id", "n_shingles", F.explode("shingles").alias("group")
+    )
+    counts = tasks.write_down(shingles.groupBy("group").count(), "shingle-counts")
+    rarer = F.row_number().over(Window.partitionBy("doc_id").orderBy("count", "group")) - 1
+    rarest = (
+        shingles.join(counts, "group")
+        .withColumn("rarer", rarer.cast("long"))
+        .filter(100 * F.col("rarer") <= (100 - minhash.min_percent) * F.col("n_shingles"))
+    )
+    return _bucket_members(tasks.write_down(rarest.select("doc_id", "group"), "rarest"), sketches)
+
+
 def _cluster_members(
     clusters: DataFrame, sketches: DataFrame, texts: DataFrame, minhash: MinHash
 ) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gridshade.llm import queries, sql
+from gridshade.llm import near_duplicates, queries, sql
 from gridshade.llm.components import connected_components
 from gridshade.llm.group_links import spanning_links
 from gridshade.llm.minhash import MinHash
@@ -72,6 +73,8 @@ def texts():
     made = [edited(rng, base, rng.randrange(7)) for _ in range(90)]
     made += [(drifting := edited(rng, drifting, 3)) for _ in range(40)]
     made += [f"{passage} {prose(rng, rng.randrange(5, 40))}" for _ in range(60)]
+    quoting = [f"{passage} {prose(rng, 45)}" for _ in range(400)]
+    made += [*quoting, *(edited(rng, text, 3) for text in quoting[:60])]
     # Seven shingles each, of which six are shared: exactly the threshold. Then just below it.
     made += ["a b c d e f g h i j k", "A B C D E F G H I J x"]
     made += ["l m n o p q r s t u", "l m n o p q r s t x"]
@@ -81,9 +84,21 @@ def texts():
 
 
 @pytest.mark.parametrize("chunk_documents", [12, 1000])
-def test_groups_equal_brute_force(spark, texts, chunk_documents):
+def test_groups_equal_brute_force(spark, texts, chunk_documents, monkeypatch):
+    regroup = Mock(wraps=near_duplicates._by_rare_shingles)
+    monkeypatch.setattr(near_duplicates, "_by_rare_shingles", regroup)
     found = near_duplicate_groups(with_odd_rows(spark, texts), chunk_documents=chunk_documents)
     assert_same_rows(found, run_sql(sql.statement("near_duplicates"), as_arrow(texts)))
+    assert regroup.called == (chunk_documents == 12)
+
+
+def test_links_are_whole_when_a_common_passage_fills_the_only_band(spark, texts):
+    class OneBucket(MinHash):
+        def sketches(self, sets):
+            return np.zeros((len(sets), 1), np.uint64), super().sketches(sets)[1]
+
+    found = near_duplicate_groups(documents(spark, texts.items()), OneBucket(), chunk_documents=60)
+    assert_same_rows(found, run_sql(sql.statement("near_duplicates"), as_arrow(texts)))
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
