@@ -5,12 +5,11 @@ its characters per tag, raised where it has fewer links than the page and lowere
 The node whose children's densities sum highest is the heart of the article. The least density on
 the way to it from the body is the threshold that further parts of the article must reach.
 
-What the markup itself declares to be no content, such as `<nav>` or `class="comments"`, adds
+What the markup itself shows to be no content, such as `<nav>` or a thread of signed posts, adds
 nothing to these sums and is never returned.
 """
 
 import math
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,32 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridshade.llm import html_tree, tasks
-from gridshade.llm.html_tree import BLOCKS, HEADINGS, TEXT, Node
+from gridshade.llm.html_furniture import find_furniture
+from gridshade.llm.html_tree import BLOCKS, HEADINGS, TEXT, Node, Totals
 from gridshade.llm.tasks import Batches
 
-# Elements, ARIA roles and words in a class or id that mark the furniture around an article.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas datalist dialog footer label menu nav object select svg template "
-    "video".split()
-)
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
-    "search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
-    "consent cookie cookies copyright foot footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo promotion rail recommended related share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_COMMENT_WORDS = frozenset("comment commentlist comments replies reply responses".split())
-_HEADER_WORDS = frozenset(("head", "header"))
-
 _CONTAINERS = BLOCKS - HEADINGS - {"p", "pre", "br", "hr"}
 _PARTS_OF_PROSE = frozenset("blockquote dd dl figure li ol table tbody thead tr ul".split())
-_LANDMARKS = frozenset(("article", "h1", "main"))
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_NAME_WORD = re.compile(r"[a-z]+")
 # Markup that points to the article is believed if it holds this share of the page's content.
 _LEAST_SCOPE = 0.2
 # A further part of the article has at least this share of its heart's density sum and characters.
@@ -88,44 +67,23 @@ def _extract(batches: Batches) -> Batches:
         yield block.drop_columns("html").append_column("text", texts)
 
 
-class _Totals:
-    """Characters, tags, link characters, links and landmarks below each node."""
-
-    def __init__(self, nodes: list[Node], lengths: list[int], left_out: list[bool]) -> None:
-        self.characters = [0 if out else n for n, out in zip(lengths, left_out, strict=True)]
-        self.tags, self.link_characters, self.links, self.landmarks = (
-            [0] * len(nodes) for _ in range(4)
-        )
-        for place in range(len(nodes) - 1, 0, -1):
-            if left_out[place]:
-                continue
-            tag, parent = nodes[place].tag, nodes[place].parent
-            if tag == "a":
-                self.link_characters[place] = self.characters[place]
-            self.characters[parent] += self.characters[place]
-            self.link_characters[parent] += self.link_characters[place]
-            self.tags[parent] += self.tags[place] + (tag != TEXT)
-            self.links[parent] += self.links[place] + (tag == "a")
-            self.landmarks[parent] += self.landmarks[place] + (tag in _LANDMARKS)
-
-    def density(self, place: int, page_link_share: float) -> float:
-        counts = (self.characters, self.tags, self.link_characters, self.links)
-        return composite_density(*(count[place] for count in counts), page_link_share)
+def _density(totals: Totals, place: int, page_link_share: float) -> float:
+    counts = (totals.characters, totals.tags, totals.link_characters, totals.links)
+    return composite_density(*(count[place] for count in counts), page_link_share)
 
 
 class _Page:
     def __init__(self, nodes: list[Node]) -> None:
         self.nodes = nodes
-        lengths = [len(node.source.strip()) if node.tag == TEXT else 0 for node in nodes]
-        self.whole = _Totals(nodes, lengths, [False] * len(nodes))
+        whole = Totals(nodes, [False] * len(nodes))
         self.enclosing = self._find_enclosing()
-        self.furniture = self._find_furniture()
-        self.content = _Totals(nodes, lengths, self.furniture)
+        self.furniture = find_furniture(nodes, whole, self.enclosing)
+        self.content = Totals(nodes, self.furniture)
 
-        link_share = self.whole.link_characters[0] / max(self.whole.characters[0], 1)
-        self.density = [self.content.density(place, link_share) for place in range(len(nodes))]
+        link_share = whole.link_characters[0] / max(whole.characters[0], 1)
+        self.density = [_density(self.content, place, link_share) for place in range(len(nodes))]
         # The body keeps its furniture, so that the threshold lies between that and the article.
-        self.density[0] = self.whole.density(0, link_share)
+        self.density[0] = _density(whole, 0, link_share)
         self.density_sum = [0.0] * len(nodes)
         for node, density in zip(nodes[1:], self.density[1:], strict=True):
             self.density_sum[node.parent] += density
@@ -182,33 +140,6 @@ class _Page:
             enclosing.append(place if declares else around)
         return enclosing
 
-    def _find_furniture(self) -> list[bool]:
-        furniture = [False]
-        for place, node in enumerate(self.nodes[1:], 1):
-            furniture.append(furniture[node.parent] or self._is_furniture(place))
-        return furniture
-
-    def _is_furniture(self, place: int) -> bool:
-        node = self.nodes[place]
-        if node.tag == TEXT or not (node.source or node.tag in ("form", "header")):
-            return node.tag in _FURNITURE_TAGS
-        given = node.attributes()
-        names = set(_NAME_WORD.findall(f"{given.get('class', '')} {given.get('id', '')}"))
-        hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
-        if hidden or node.tag in _FURNITURE_TAGS or given.get("role") in _FURNITURE_ROLES:
-            return True
-        if node.tag in HEADINGS or node.tag == "main" or (node.tag == "a" and not names & {"ad"}):
-            return False
-        if node.tag == "header" or names & _HEADER_WORDS:
-            return not self.enclosing[place] and not names & {"article", "entry", "post"}
-        # Layouts name their wrappers after what they hold besides the article: "with-sidebar".
-        wraps_article = (self.whole.landmarks[place] or node.tag == "article") and (
-            2 * self.whole.characters[place] > self.whole.characters[0]
-        )
-        if names & _COMMENT_WORDS:
-            return not (wraps_article and names & {"has", "open", "with"})
-        return bool(node.tag == "form" or names & _FURNITURE_WORDS) and not wraps_article
-
     def _scopes(self) -> list[int]:
         """Where to look: in what the page calls its article, around its headline, or anywhere."""
         characters = self.content.characters

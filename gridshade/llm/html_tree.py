@@ -7,6 +7,7 @@ Nothing is recursive, so no nesting is too deep.
 import html
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 TEXT = "#text"
@@ -21,6 +22,7 @@ BLOCKS = HEADINGS | frozenset(
     "summary table tbody td tfoot th thead tr ul".split()
 )
 _FORMATTING = frozenset("b big code em font i s small span strike strong tt u".split())
+_LANDMARKS = frozenset("article h1 main".split())
 _FRAME = frozenset("body head html".split())
 # A start tag closes the open elements named first, unless one named second was opened since.
 _IMPLIED_ENDS = {
@@ -65,6 +67,38 @@ class Node:
         return {name: "".join(values) for name, *values in reversed(found)}
 
 
+class Totals:
+    """Characters, tags, link characters, links and landmarks below each node, less some nodes."""
+
+    def __init__(self, nodes: list[Node], left_out: list[bool]) -> None:
+        self.characters = [
+            len(node.source.strip()) if node.tag == TEXT and not out else 0
+            for node, out in zip(nodes, left_out, strict=True)
+        ]
+        self.tags, self.link_characters, self.links, self.landmarks = (
+            [0] * len(nodes) for _ in range(4)
+        )
+        for place in range(len(nodes) - 1, 0, -1):
+            if left_out[place]:
+                continue
+            tag, parent = nodes[place].tag, nodes[place].parent
+            if tag == "a":
+                self.link_characters[place] = self.characters[place]
+            self.characters[parent] += self.characters[place]
+            self.link_characters[parent] += self.link_characters[place]
+            self.tags[parent] += self.tags[place] + (tag != TEXT)
+            self.links[parent] += self.links[place] + (tag == "a")
+            self.landmarks[parent] += self.landmarks[place] + (tag in _LANDMARKS)
+
+
+def children(nodes: list[Node], place: int) -> Iterator[int]:
+    """The places of a node's children."""
+    child = place + 1
+    while child < nodes[place].end:
+        yield child
+        child = nodes[child].end
+
+
 def parse(page: str) -> list[Node]:
     """The nodes in page order, starting with the body, without scripts, styles and the title."""
     builder, position = _TreeBuilder(), 0

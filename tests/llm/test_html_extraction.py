@@ -34,6 +34,9 @@ LAYOUTS = {
         "<div class=c1>{links}</div><div class=c2>{line}</div><div class=c3><h1>{title}</h1>{body}"
         "</div><div class=c4><h3>Replies</h3>{signed}</div><div class=c5><p>{line}</p></div>"
     ),
+    "long thread under the headline": (
+        "<div>{links}</div><div><h1>{title}</h1><div>{body}</div><div>{signed}{signed}</div></div>"
+    ),
     "table": (
         "<table><tr><td>{links}<td><h1>{title}</h1>{body}<td>{links}"
         "<tr><td colspan=3><a href=/>Home</a> {line}</table>"
@@ -60,6 +63,11 @@ def test_the_article_and_nothing_else(layout, seed):
     assert main_text(f"{HEAD}</head><body>{page}") == "\n".join([title, *paragraphs])
 
 
+def test_a_page_of_nothing_but_posts_keeps_them():
+    posts = "".join(f"<div><a href=/u>user</a><p>{'post ' * 20}</p></div>" for _ in range(3))
+    assert main_text(f"<div>{posts}</div>").count("post") == 60
+
+
 def test_an_article_in_several_parts_is_joined_in_page_order():
     rng = random.Random(1)
     texts = [prose(rng, 60) for _ in range(7)]
