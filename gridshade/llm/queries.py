@@ -120,10 +120,13 @@ def training_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, _weights_in_turn, BUDGET_SHARE, MAX_EPOCHS)
 
 
-def store_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> TokenStore:
-    """Encode into the run's working space; the vocabulary's folder defaults to `TOKENIZER_DIR`."""
+def store_tokens(
+    docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
+) -> TokenStore:
+    """Encode into `folder`, or else the run's working space, by default with `TOKENIZER_DIR`."""
     vocabulary = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
-    return write_tokens(docs, scratch.new_folder(docs.sparkSession, "tokens"), vocabulary, END_ID)
+    folder = folder or scratch.new_folder(docs.sparkSession, "tokens")
+    return write_tokens(docs, folder, vocabulary, END_ID)
 
 
 def token_checksums(store: TokenStore) -> DataFrame:
