@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gridshade.llm import tasks
 from gridshade.llm.components import connected_components
-from gridshade.llm.corpus import identified_texts, one_row_per_id, quoted
+from gridshade.llm.corpus import identified_texts, one_row_per_id, quoted, sieved
 from gridshade.llm.group_links import spanning_links
 from gridshade.llm.minhash import MinHash
 from gridshade.llm.tasks import Batches
@@ -159,7 +159,7 @@ def _cluster_members(
 ) -> DataFrame:
     members = clusters.join(sketches.select("doc_id", "n_shingles", "signature"), "doc_id")
     with_sets = tasks.map_batches(
-        members.join(texts, "doc_id"),
+        members.join(sieved(texts, clusters), "doc_id"),
         partial(_texts_to_sets, minhash),
         "doc_id long, group long, n_shingles long, signature array<long>, shingles array<long>",
     )
