@@ -5,10 +5,11 @@ file, offset and length. The index is committed last and alone says which files
 lost or repeated task left behind is never read.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain
+from itertools import batched, chain
 from uuid import uuid4
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from gridshade.llm.files import atomic_file, open_file, require_unused
 from gridshade.llm.tasks import Batches
 from gridshade.llm.warc_records import ArchiveWriter, Capture, Record
 
+_INDEX_BATCH_ROWS = 10_000
 _RECORD_SCHEMA = pa.schema(
     {
         "page_id": pa.int64(),
@@ -161,14 +163,18 @@ def _write_files(
     folder: str, date: str, dictionary: bytes, layout: ArchiveLayout, batches: Batches
 ) -> Batches:
     pages = (row for block in tasks.text_blocks(batches, "payload") for row in block.to_pylist())
-    for first_page in pages:
-        name, places = f"pages-{uuid4().hex}.warc.zst", []
-        with atomic_file(f"{folder}/{name}") as stream:
-            writer = ArchiveWriter(stream, name, date, dictionary, layout.level)
-            for page in chain([first_page], pages):
-                places.append((page["page_id"], name, *writer.write(_record_of(page, date))))
-                if stream.tell() >= layout.file_bytes:
-                    break
+
+    def written() -> Iterator[tuple]:
+        for first_page in pages:
+            name = f"pages-{uuid4().hex}.warc.zst"
+            with atomic_file(f"{folder}/{name}") as stream:
+                writer = ArchiveWriter(stream, name, date, dictionary, layout.level)
+                for page in chain([first_page], pages):
+                    yield page["page_id"], name, *writer.write(_record_of(page, date))
+                    if stream.tell() >= layout.file_bytes:
+                        break
+
+    for places in batched(written(), _INDEX_BATCH_ROWS):
         columns = list(map(list, zip(*places, strict=True)))
         yield pa.record_batch(columns, ["page_id", "file", "offset", "length"])
 
