@@ -10,15 +10,15 @@ from functools import cached_property
 import numpy as np
 
 _HEADER_WORDS = 3
-# A low part must fit one unaligned 64-bit read, whichever bit of a byte it starts at.
-_MOST_LOW_BITS = 56
+# Every so many values, a power of two, have a skip pointer.
+_SKIP = 8
 
 
 def encode(values: np.ndarray) -> np.ndarray:
     """The 64-bit words that stand for a non-decreasing sequence."""
     values = values.astype(np.uint64)
     size, largest = len(values), int(values.max(initial=0))
-    width = min(max((largest // max(size, 1)).bit_length() - 1, 0), _MOST_LOW_BITS)
+    width = max((largest // max(size, 1)).bit_length() - 1, 0)
     places = np.arange(size, dtype=np.uint64)
 
     lows = values & np.uint64((1 << width) - 1)
@@ -30,53 +30,49 @@ def encode(values: np.ndarray) -> np.ndarray:
     high_bits = np.zeros((size + (largest >> width)) // 64 * 64 + 128, bool)
     high_bits[((values >> width) + places).view(np.int64)] = True
     high_words = np.packbits(high_bits, bitorder="little").view(np.uint64)
-    return np.concatenate([np.array([size, width, len(low_words)], np.uint64), low_words, high_words])
+    header = np.array([size, width, len(low_words)], np.uint64)
+    return np.concatenate([header, low_words, high_words])
 
 
 class EliasFano:
-    """A view of encoded words. Low bits are read in place; select tables are built on first use."""
+    """A view of encoded words. Low bits are read in place; select and skip tables are lazy."""
 
     def __init__(self, words: np.ndarray) -> None:
         self._size, self._width, low_count = words[:_HEADER_WORDS].tolist()
-        self._mask = np.uint64((1 << self._width) - 1)
-        low_words = words[_HEADER_WORDS : _HEADER_WORDS + low_count]
-        self._word_at_byte = np.ndarray(low_count * 8 - 7, np.uint64, low_words, strides=1)
+        self._low_words = words[_HEADER_WORDS : _HEADER_WORDS + low_count]
         self._high_bytes = words[_HEADER_WORDS + low_count :].view(np.uint8)
 
     def __len__(self) -> int:
         return self._size
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        highs = (self._ones[places] - places).astype(np.uint64)
-        return (highs << self._width) | self._lows(places)
+        places = places.astype(np.int64, copy=False)
+        bits = places * self._width
+        word, shift = bits >> 6, (bits & 63).view(np.uint64)
+        lows = self._low_words[word] >> shift | self._low_words[word + 1] << 1 << (63 - shift)
+        highs = (self._ones[places] - places).view(np.uint64)
+        return highs << self._width | lows & np.uint64((1 << self._width) - 1)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first value that is at least each target, and whether it equals it."""
-        last_bucket = np.uint64(len(self._bucket_starts) - 2)
-        buckets = np.minimum(targets >> self._width, last_bucket).view(np.int64)
-        places, ends = self._bucket_starts[buckets], self._bucket_starts[buckets + 1]
-        wanted = targets & self._mask
-
-        searching = np.flatnonzero(places < ends)
-        low, high, sought = places[searching], ends[searching], wanted[searching]
-        while len(searching):
-            middle = (low + high) >> 1
-            below = self._lows(middle) < sought
-            low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
-            places[searching] = low
-            going = np.flatnonzero(low < high)
-            searching, low, high, sought = searching[going], low[going], high[going], sought[going]
-        return places, (places < ends) & (self._lows(places) == wanted)
-
-    def _lows(self, places: np.ndarray) -> np.ndarray:
-        bits = places * self._width
-        return (self._word_at_byte[bits >> 3] >> (bits & 7).view(np.uint64)) & self._mask
+        if not self._size:
+            return np.zeros(len(targets), np.int64), np.zeros(len(targets), bool)
+        # Ascending, and each only once, the questions walk through memory in one direction.
+        sought, asked_as = np.unique(targets, return_inverse=True)
+        last_below = (np.searchsorted(self._skips, sought) - 1) * _SKIP
+        step = _SKIP
+        while step := step // 2:
+            last_below += step * (self._nearest(last_below + step) < sought)
+        places = np.clip(last_below + 1, 0, self._size)
+        return places[asked_as], (self._nearest(places) == sought)[asked_as]
+
+    def _nearest(self, places: np.ndarray) -> np.ndarray:
+        return self[np.clip(places, 0, self._size - 1)]
 
     @cached_property
     def _ones(self) -> np.ndarray:
         return np.flatnonzero(np.unpackbits(self._high_bytes, bitorder="little").view(bool))
 
     @cached_property
-    def _bucket_starts(self) -> np.ndarray:
-        zeros = np.flatnonzero(np.unpackbits(~self._high_bytes, bitorder="little").view(bool))
-        return np.concatenate([[0], zeros - np.arange(len(zeros))])
+    def _skips(self) -> np.ndarray:
+        return self[np.arange(0, self._size, _SKIP)]

@@ -21,12 +21,12 @@ def pack(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """One row per shard, holding that shard's records in their given order."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     shards = shards[order]
-    planes = np.hstack([c[order].view(np.uint8).reshape(len(order), c.itemsize) for c in columns])
+    by_record = [column[order].view(np.uint8).reshape(-1, column.itemsize) for column in columns]
+    planes = np.array([plane for records in by_record for plane in records.T])
     starts = np.flatnonzero(run_heads(shards))
     compressor = zstandard.ZstdCompressor(level=1)
-    packets = [
-        _compress(compressor, planes[start:end]) for start, end in pairwise([*starts, len(order)])
-    ]
+    borders = pairwise([*starts, len(order)])
+    packets = [_compress(compressor, planes[:, start:end]) for start, end in borders]
     return pa.record_batch(
         {"shard": shards[starts].astype(np.int32), "packet": pa.array(packets, pa.binary())}
     )
@@ -48,13 +48,12 @@ def unpack(batch: pa.RecordBatch, types: Sequence[type]) -> list[np.ndarray]:
     ]
 
 
-def _compress(compressor: zstandard.ZstdCompressor, records: np.ndarray) -> bytes:
+def _compress(compressor: zstandard.ZstdCompressor, planes: np.ndarray) -> bytes:
     """Give each byte plane a block, and so an entropy code, of its own once that pays."""
-    if len(records) < 256:
-        return compressor.compress(records.T.tobytes())
-    stream = compressor.compressobj(size=records.size)
+    if planes.shape[1] < 256:
+        return compressor.compress(planes.tobytes())
+    stream = compressor.compressobj(size=planes.size)
     blocks = [
-        stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for plane in records.T
+        stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes
     ]
     return b"".join(blocks) + stream.flush()
