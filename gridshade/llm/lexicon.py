@@ -116,9 +116,12 @@ class Lexicon:
 
     def _keys(self, words: np.ndarray) -> np.ndarray:
         places = places_in(self.common, words)
-        numbers = starts_of(self._variants_per_word).astype(np.uint64)
         rare = (words >> 32 << 32) | (words % ((1 << 32) - self._numbers) + self._numbers)
-        return np.where(places >= 0, numbers[places], rare)
+        return np.where(places >= 0, self._first_numbers[places], rare)
+
+    def _by_number(self, per_word: np.ndarray, rare: int) -> np.ndarray:
+        variants = self._variants_per_word[self._by_rank]
+        return np.append(np.repeat(per_word[self._by_rank], variants), rare)
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         """Places in the tables by number, whose last entry serves all rare words."""
@@ -128,6 +131,17 @@ class Lexicon:
     def _variants_per_word(self) -> np.ndarray:
         return self.common_counts // self.variant_tokens + 1
 
+    @cached_property
+    def _by_rank(self) -> np.ndarray:
+        """Words are numbered from the most frequent on, since small numbers compress best."""
+        return np.argsort(-self.common_counts, kind="stable")
+
+    @cached_property
+    def _first_numbers(self) -> np.ndarray:
+        numbers = np.empty(len(self.common), np.uint64)
+        numbers[self._by_rank] = starts_of(self._variants_per_word[self._by_rank])
+        return numbers
+
     @cached_property
     def _numbers(self) -> int:
         return int(self._variants_per_word.sum())
@@ -136,8 +150,8 @@ class Lexicon:
     def _variants(self) -> np.ndarray:
         # The end has no followers to spread: a text's first word is scored without a context.
         per_word = np.where(self.common == END[0], 1, self._variants_per_word)
-        return np.append(np.repeat(per_word, self._variants_per_word), 1).astype(np.uint64)
+        return self._by_number(per_word, rare=1).astype(np.uint64)
 
     @cached_property
     def _counts(self) -> np.ndarray:
-        return np.append(np.repeat(self.common_counts, self._variants_per_word), 0)
+        return self._by_number(self.common_counts, rare=0)
