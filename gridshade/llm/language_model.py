@@ -82,9 +82,9 @@ class LanguageModel:
 
         every_shard = spark.range(lexicon.shards).select(F.col("id").cast("int").alias("shard"))
         counted = tasks.map_batches(texts, model._count_trigrams, packets.PACKET_SCHEMA)
-        tries = tasks.map_groups(
+        tries = tasks.map_shards(
             counted.unionByName(every_shard, allowMissingColumns=True),
-            ["shard"],
+            lexicon.shards,
             partial(model._build_trie, shard_tokens),
             "shard long, trigrams long, bytes long",
         )
@@ -118,7 +118,8 @@ class LanguageModel:
                 merge_at = max(merge_at, 2 * len(records[0]))
         *trigrams, counts = _summed(records)
         del records
-        size = write_trie(self._trie_path(*key), Trigrams(*trigrams), counts, self.lexicon().unigram)
+        unigram = self.lexicon().unigram
+        size = write_trie(self._trie_path(*key), Trigrams(*trigrams), counts, unigram)
         yield pa.record_batch({"shard": key, "trigrams": [len(counts)], "bytes": [size]})
 
     def _questions(self, batches: Batches) -> Batches:
@@ -179,7 +180,7 @@ def _summed(records: list[np.ndarray]) -> list[np.ndarray]:
 
 def _to_shards(lexicon: Lexicon, records: list[np.ndarray]) -> pa.RecordBatch:
     """Packets of trigram records. Those alike in which words are rare compress best together."""
-    kind = sum(lexicon.is_common(column).view(np.uint8) << i for i, column in enumerate(records[:3]))
+    kind = sum(lexicon.is_common(words).view(np.uint8) << i for i, words in enumerate(records[:3]))
     order = np.argsort(kind, kind="stable")
     records = [column[order] for column in records]
     return packets.pack(lexicon.shard_of(records[0]), *records)
