@@ -31,13 +31,15 @@ def join_by_station(
     own, and nothing after it counts on its partitioning. Figures that were just aggregated by the
     same keys, or a grouping by them afterwards, would prevent that.
     """
-    return _unpartitioned(rows.join(_unpartitioned(figures), list(keys), how))
+    # Any one key would do; filters on the others, such as dates, still reach the scans.
+    key = "station_code" if "station_code" in keys else keys[0]
+    return _unpartitioned(rows.join(_unpartitioned(figures, key), list(keys), how), key)
 
 
-def _unpartitioned(rows: DataFrame) -> DataFrame:
-    """The same rows in the same places, but the planner no longer knows where a station's are."""
-    renamed = rows.withColumnRenamed("station_code", "placed_by")
-    return with_computed(renamed, station_code=F.col("placed_by")).select(rows.columns)
+def _unpartitioned(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows in the same places, but the planner no longer knows that `key` placed them."""
+    renamed = rows.withColumnRenamed(key, "placed_by")
+    return with_computed(renamed, **{key: F.col("placed_by")}).select(rows.columns)
 
 
 def confined_to(rows: DataFrame, name: str, values: Iterable[object]) -> DataFrame:
@@ -60,7 +62,7 @@ def spell_out_copies(rows: DataFrame) -> DataFrame:
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The exact median of `value` per station or station-day, which no one task need hold.
+    """The exact median of `value` per group, for groups too large for one task to hold.
 
     Spark's exact median keeps a count per distinct value. A sketch first finds a narrow band that
     contains the middle values; pulling all others in to its edges leaves the median where it is
