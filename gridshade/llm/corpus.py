@@ -48,14 +48,14 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")))
 
 
-def sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """`rows` without most of those whose `doc_id` isn't in `wanted`, to spare a join their shuffle.
+def sieved(rows: DataFrame, wanted: DataFrame, key: str = "doc_id") -> DataFrame:
+    """`rows` without most of those whose `key` isn't in `wanted`, to spare a join their shuffle.
 
-    The ids are hashed into a bitmap, which is broadcast as at most a million words however many ids
-    there are. The fuller it is, the more unwanted rows pass; no wanted row is ever held back.
+    The keys are hashed into a bitmap, which is broadcast as at most a million words however many
+    they are. The fuller it is, the more unwanted rows pass; no wanted row is ever held back.
     """
-    word = F.pmod(F.shiftright(F.xxhash64("doc_id"), 6), F.lit(_SIEVE_WORDS)).alias("sieve_word")
-    bit = F.expr("shiftleft(1L, int(xxhash64(doc_id) & 63))")
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_SIEVE_WORDS)).alias("sieve_word")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63))")
     bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("sieve_bits"))
     matched = rows.select("*", word).join(F.broadcast(bitmap), "sieve_word")
     return matched.filter(F.col("sieve_bits").bitwiseAND(bit) != 0).select(rows.columns)

@@ -126,8 +126,10 @@ def _bucket_members(keys: DataFrame, sketches: DataFrame) -> DataFrame:
         .select("group"),
         "buckets",
     )
-    members = keys.join(buckets, "group").join(
-        sketches.select("doc_id", "n_shingles", "signature"), "doc_id"
+    members = (
+        sieved(keys, buckets, "group")
+        .join(buckets, "group")
+        .join(sketches.select("doc_id", "n_shingles", "signature"), "doc_id")
     )
     return tasks.write_down(members.withColumn("weight", F.lit(1)), "bucket-members")
 
