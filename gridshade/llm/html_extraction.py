@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridshade.llm import html_tree, tasks
 from gridshade.llm.html_furniture import find_furniture
-from gridshade.llm.html_tree import BLOCKS, HEADINGS, TEXT, Node, Totals
+from gridshade.llm.html_tree import BLOCKS, HEADINGS, TEXT, Node, Totals, ancestry, parts_of
 from gridshade.llm.tasks import Batches
 
 _CONTAINERS = BLOCKS - HEADINGS - {"p", "pre", "br", "hr"}
@@ -90,21 +90,24 @@ class _Page:
 
     def article(self) -> list[int]:
         """The roots of the disjoint subtrees that make up the article, in page order."""
-        containers = [place for scope in self._scopes() for place in self._containers(scope)]
+        scopes = self._scopes()
+        containers = [place for scope in scopes for place in self._containers(scope)]
         if not containers:
             return []
         heart = max(containers, key=self.density_sum.__getitem__)
         if self.nodes[self.enclosing[heart]].tag == "article":
             return self._with_headline([self.enclosing[heart]])
 
-        path = set(self._path(heart))
+        path = set(ancestry(self.nodes, heart))
         threshold = min(self.density[place] for place in path)
         reached = [True] * len(self.nodes)
         for place, node in enumerate(self.nodes[1:], 1):
             reached[place] = reached[node.parent] and self.density[place] >= threshold
         parts = {p for p in containers if reached[p] and p not in path and self._rivals(p, heart)}
         main = self._prose_around(heart)
-        parts |= {main, *(place for place in self._containers(0) if self._continues(place, main))}
+        if scopes == [0] and (sections := self._titled_sections(main, parts)):
+            main, parts = sections[0], set(sections)
+        parts |= {main, *self._companions(main)}
 
         roots = []
         for place in sorted(parts):
@@ -149,9 +152,10 @@ class _Page:
         if declared and sum(characters[place] for place in declared) >= least:
             return declared
         for headline in reversed(self._headlines(len(self.nodes))):
-            for place in self._path(headline):
-                if characters[place] - characters[headline] >= least:
-                    return [next(p for p in self._path(place) if self.nodes[p].tag in _CONTAINERS)]
+            for place in ancestry(self.nodes, headline):
+                enough = characters[place] - characters[headline] >= least
+                if enough and self.nodes[place].tag in _CONTAINERS:
+                    return [place]
         return [0]
 
     def _containers(self, scope: int) -> list[int]:
@@ -170,32 +174,74 @@ class _Page:
         measures = (self.density_sum, self.content.characters)
         return all(measure[place] >= _LEAST_PART * measure[heart] for measure in measures)
 
-    def _path(self, place: int) -> Iterator[int]:
-        while place >= 0:
-            yield place
-            place = self.nodes[place].parent
+    def _titled_sections(self, main: int, rivals: set[int]) -> list[int]:
+        """The longest part, if it has a title, and then the others with a title of that rank.
+
+        They bound the article where the page doesn't. A body of boxes alone stands for its boxes.
+        """
+        boxes = self._parts(0)
+        is_frame = not main and all(self.nodes[box].tag in _CONTAINERS for box in boxes)
+        found = boxes if is_frame else sorted({main, *rivals})
+        found.sort(key=self.content.characters.__getitem__, reverse=True)
+        rank = self._opening(found[0])
+        return [place for place in found if self._opening(place) == rank and rank in HEADINGS]
+
+    def _parts(self, place: int) -> list[int]:
+        return parts_of(self.nodes, self.content, place)
+
+    def _opening(self, place: int) -> str:
+        """The tag of a container's first child with text."""
+        return self.nodes[self._parts(place)[0]].tag
 
     def _prose_around(self, place: int) -> int:
         """A list, quotation or data table stands for the text that it is set in."""
-        return next(p for p in self._path(place) if self.nodes[p].tag not in _PARTS_OF_PROSE)
-
-    def _continues(self, place: int, main: int) -> bool:
-        """Whether a container is the main one's sibling of the same declared kind."""
-        one, other = self.nodes[place], self.nodes[main]
-        if (one.parent, one.tag) != (other.parent, other.tag):
-            return False
-        kinds = {node.attributes().get("class") for node in (one, other)}
-        return len(kinds) == 1 and (one.tag == "section" or kinds != {None})
+        around = ancestry(self.nodes, place)
+        return next(p for p in around if self.nodes[p].tag not in _PARTS_OF_PROSE)
+
+    def _companions(self, main: int) -> Iterator[int]:
+        """The main container's siblings of its own kind, and a lead between its title and it."""
+        parent = self.nodes[main].parent
+        siblings = self._parts(parent) if main else []
+        title = next((p for p in siblings if parent and self.nodes[p].tag in HEADINGS), main)
+        tag, name = kind = self._kind(main)
+        is_declared = tag == "section" or name is not None
+        is_paragraph = title < main and self._is_paragraph(main)
+        for place in siblings:
+            if self._kind(place) == kind:
+                if is_declared or (is_paragraph and title < place and self._is_paragraph(place)):
+                    yield place
+            if title < place < main and self._is_lead(place):
+                yield place
+
+    def _kind(self, place: int) -> tuple[str, str | None]:
+        node = self.nodes[place]
+        return node.tag, None if node.tag == TEXT else node.attributes().get("class")
+
+    def _is_paragraph(self, place: int) -> bool:
+        return all(self.nodes[part].tag not in BLOCKS for part in self._parts(place))
+
+    def _is_lead(self, place: int) -> bool:
+        inner = {self.nodes[part].tag for part in self._parts(place)}
+        return self.nodes[place].tag == "p" or inner == {"p"}
 
     def _with_headline(self, roots: list[int]) -> list[int]:
         """Put the last headline before the article in front of it, unless it has its own."""
-        headlines = self._headlines(self.nodes[roots[0]].end)
-        if headlines and self.nodes[headlines[-1]].end <= roots[0]:
-            return [headlines[-1], *roots]
-        return roots
+        first = roots[0]
+        is_titled = self._opening(first) in HEADINGS
+        if headlines := self._headlines(self.nodes[first].end):
+            headline = self.nodes[headlines[-1]]
+            stands_apart = self.nodes[headline.parent].end <= first
+            names_site = is_titled and stands_apart and self._is_menu(headline.parent)
+            return [headlines[-1], *roots] if headline.end <= first and not names_site else roots
+        siblings = self._parts(self.nodes[first].parent) if first and not is_titled else []
+        before = [place for place in siblings if place < first][-1:]
+        return [*(place for place in before if self.nodes[place].tag in HEADINGS), *roots]
 
     def _is_menu(self, place: int) -> bool:
+        """Whether a container is mostly links, or a box that is nothing but one."""
         node, totals = self.nodes[place], self.content
+        if node.tag == "div" and 0 < totals.link_characters[place] == totals.characters[place]:
+            return True
         return (
             totals.links[place] > 1
             and node.tag in _CONTAINERS

@@ -2,7 +2,7 @@
 
 import re
 
-from gridshade.llm.html_tree import BLOCKS, HEADINGS, TEXT, Node, Totals, children
+from gridshade.llm.html_tree import BLOCKS, HEADINGS, TEXT, Node, Totals, ancestry, parts_of
 
 # Elements, ARIA roles and words in a class or id that mark the furniture around an article.
 _FURNITURE_TAGS = frozenset(
@@ -24,10 +24,16 @@ _HEADER_WORDS = frozenset(("head", "header"))
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_WORD = re.compile(r"[a-z]+")
+# A name such as "has-sidebar" says what an element holds or lacks, not what it is.
+_QUALIFIER = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
 _POST_TAGS = frozenset(("article", "div", "li"))
 _BESIDE_POSTS = HEADINGS | {"form"}
 # An author's name, a date or a link to reply has at most so many characters.
 _SIGNATURE_CHARACTERS = 50
+# Fewer paragraphs than this may begin with the same kind of markup by chance.
+_LEAST_INLINE_POSTS = 3
+# A form with links and this share of all text is one that a framework put around the whole page.
+_PAGE_FORM_SHARE = 0.9
 
 
 def find_furniture(nodes: list[Node], totals: Totals, enclosing: list[int]) -> list[bool]:
@@ -37,28 +43,50 @@ def find_furniture(nodes: list[Node], totals: Totals, enclosing: list[int]) -> l
         enclosing: the article or main element that each node lies in; 0 for none.
     """
     furniture, prose_so_far = [False], 0
+    wrappers = _wrappers(nodes, enclosing)
     for place, node in enumerate(nodes[1:], 1):
         if furniture[node.parent] or node.tag == TEXT:
             furniture.append(furniture[node.parent])
-            is_prose = not furniture[place] and nodes[node.parent].tag == "p"
-            prose_so_far += totals.characters[place] * is_prose
+            if not furniture[place] and _is_prose(nodes, totals, place):
+                prose_so_far += totals.characters[place]
             continue
-        # Layouts name their wrappers after what they hold besides the article: "with-sidebar".
-        wraps_article = bool(totals.landmarks[place] or node.tag == "article") and (
-            2 * totals.characters[place] > totals.characters[0]
-        )
+        # Layouts name their wrappers after what they hold besides the article: "content-sidebar".
+        wraps_article = place in wrappers or _holds_most_of_page(node, totals, place)
         furniture.append(
             _is_declared(node, bool(enclosing[place]), wraps_article)
+            or _is_teaser_list(nodes, totals, place)
             or (prose_so_far > _SIGNATURE_CHARACTERS and _is_thread(nodes, totals, place))
         )
     return furniture
 
 
+def _wrappers(nodes: list[Node], enclosing: list[int]) -> set[int]:
+    """The elements around the page's only `<main>`, or its only top heading within an article."""
+    mains = [place for place, node in enumerate(nodes) if node.tag == "main"]
+    headlines = [place for place, node in enumerate(nodes) if node.tag == "h1" and enclosing[place]]
+    unique = [found[0] for found in (mains, headlines) if len(found) == 1]
+    return {place for inner in unique for place in ancestry(nodes, inner)}
+
+
+def _holds_most_of_page(node: Node, totals: Totals, place: int) -> bool:
+    share = totals.characters[place] / max(totals.characters[0], 1)
+    if totals.landmarks[place] or node.tag == "article":
+        return share > 0.5
+    return node.tag == "form" and totals.links[place] > 1 and share >= _PAGE_FORM_SHARE
+
+
+def _is_prose(nodes: list[Node], totals: Totals, text: int) -> bool:
+    around = nodes[nodes[text].parent].tag
+    is_long = totals.characters[text] > _SIGNATURE_CHARACTERS
+    return around == "p" or (is_long and around != "a" and around not in HEADINGS)
+
+
 def _is_declared(node: Node, in_article: bool, wraps_article: bool) -> bool:
     if not node.source and node.tag not in ("form", "header"):
         return node.tag in _FURNITURE_TAGS
     given = node.attributes()
-    names = set(_NAME_WORD.findall(f"{given.get('class', '')} {given.get('id', '')}"))
+    called = f"{given.get('class', '')} {given.get('id', '')}"
+    names = set(_NAME_WORD.findall(_QUALIFIER.sub("", called)))
     hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
     if hidden or node.tag in _FURNITURE_TAGS or given.get("role") in _FURNITURE_ROLES:
         return True
@@ -67,27 +95,50 @@ def _is_declared(node: Node, in_article: bool, wraps_article: bool) -> bool:
     if node.tag == "header" or names & _HEADER_WORDS:
         return not (in_article or wraps_article or names & {"article", "entry", "post"})
     if names & _COMMENT_WORDS:
-        return not (wraps_article and names & {"has", "open", "with"})
+        return not (wraps_article and "open" in names)
     return bool(node.tag == "form" or names & _FURNITURE_WORDS) and not wraps_article
 
 
+def _is_teaser_list(nodes: list[Node], totals: Totals, place: int) -> bool:
+    """Whether an element is, but for a heading, nothing but articles under linked titles."""
+    if totals.landmarks[place] < 2:
+        return False
+    entries = [part for part in parts_of(nodes, totals, place) if nodes[part].tag not in HEADINGS]
+    if len(entries) < 2 or any(nodes[entry].tag != "article" for entry in entries):
+        return False
+    titles = (parts_of(nodes, totals, entry)[0] for entry in entries)
+    return all(
+        nodes[title].tag in HEADINGS - {"h1"}
+        and totals.link_characters[title] == totals.characters[title]
+        for title in titles
+    )
+
+
 def _is_thread(nodes: list[Node], totals: Totals, place: int) -> bool:
     """Whether an element is, but for a heading, nothing but signed posts of one kind."""
-    parts = _parts(nodes, totals, place)
+    parts = parts_of(nodes, totals, place)
     posts = [part for part in parts if nodes[part].tag not in _BESIDE_POSTS]
-    return (
-        len(posts) > 1
-        and all(nodes[part].tag != "h1" for part in parts)
-        and all(_is_signed_post(nodes, totals, post) for post in posts)
-        and len({nodes[post].attributes().get("class", "").split(" ")[0] for post in posts}) == 1
-    )
+    if (
+        any(nodes[part].tag == "h1" for part in parts)
+        or any(nodes[post].tag not in _POST_TAGS or totals.landmarks[post] for post in posts)
+        or len({nodes[post].attributes().get("class", "").split(" ")[0] for post in posts}) != 1
+    ):
+        return False
+    contents = [parts_of(nodes, totals, post) for post in posts]
+    if not all(_is_signed(nodes, totals, content) for content in contents):
+        return False
+    if _announces_comments(nodes, totals, parts[0]):
+        return True
+    if all(any(nodes[part].tag in BLOCKS for part in content) for content in contents):
+        return len(posts) > 1
+    # The items of a list in an article often begin alike too, with a term in bold.
+    openings = {(nodes[nodes[first].parent].tag, nodes[first].tag) for first, *_ in contents}
+    alike = len(openings) == 1 and {"li", TEXT}.isdisjoint(*openings)
+    return alike and len(posts) >= _LEAST_INLINE_POSTS
 
 
-def _is_signed_post(nodes: list[Node], totals: Totals, place: int) -> bool:
-    parts = _parts(nodes, totals, place) if nodes[place].tag in _POST_TAGS else []
-    if len(parts) < 2 or totals.landmarks[place] or not any(nodes[p].tag in BLOCKS for p in parts):
-        return False
-    return any(
+def _is_signed(nodes: list[Node], totals: Totals, parts: list[int]) -> bool:
+    return len(parts) > 1 and any(
         totals.characters[part] <= _SIGNATURE_CHARACTERS
         and nodes[part].tag not in ("h2", "h3")
         and (nodes[part].tag != "p" or nodes[part].source or totals.tags[part])
@@ -95,5 +146,8 @@ def _is_signed_post(nodes: list[Node], totals: Totals, place: int) -> bool:
     )
 
 
-def _parts(nodes: list[Node], totals: Totals, place: int) -> list[int]:
-    return [child for child in children(nodes, place) if totals.characters[child]]
+def _announces_comments(nodes: list[Node], totals: Totals, place: int) -> bool:
+    if nodes[place].tag not in HEADINGS or totals.characters[place] > _SIGNATURE_CHARACTERS:
+        return False
+    title = " ".join(node.source for node in nodes[place : nodes[place].end] if node.tag == TEXT)
+    return not _COMMENT_WORDS.isdisjoint(_NAME_WORD.findall(title.lower()))

@@ -99,6 +99,18 @@ def children(nodes: list[Node], place: int) -> Iterator[int]:
         child = nodes[child].end
 
 
+def parts_of(nodes: list[Node], totals: Totals, place: int) -> list[int]:
+    """The places of a node's children that hold text."""
+    return [child for child in children(nodes, place) if totals.characters[child]]
+
+
+def ancestry(nodes: list[Node], place: int) -> Iterator[int]:
+    """The places from a node up to the body."""
+    while place >= 0:
+        yield place
+        place = nodes[place].parent
+
+
 def parse(page: str) -> list[Node]:
     """The nodes in page order, starting with the body, without scripts, styles and the title."""
     builder, position = _TreeBuilder(), 0

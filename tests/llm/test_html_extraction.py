@@ -13,6 +13,7 @@ from tests.llm.texts import cluttered, pages, prose
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 HEAD = "<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><script>a='</p>'</script>"
 SCRAPS = [*"<>/=\"'& x", "<p", "</p>", "<a>", "<li>", "<h1>", "</b>", "<!--", "<main>", "<article>"]
+SCRAPS += ["<div>", "</div>", "<h2>", "</h2>", "</a>", "</article>", "<form>", "replies", "x" * 60]
 
 LAYOUTS = {
     "semantic": (
@@ -42,9 +43,49 @@ LAYOUTS = {
         "<tr><td colspan=3><a href=/>Home</a> {line}</table>"
     ),
     "form around the page": "<form><nav>{links}</nav><div><h1>{title}</h1>{body}</div></form>",
+    "form around a page without landmarks": (
+        "<form><div>{links}</div><div><h2>{title}</h2>{body}</div><div>{links}</div></form>"
+    ),
+    "topics as class names": (
+        '<nav>{links}</nav><article class="post category-social tag-cookies"><h1>{title}</h1>{body}'
+        "</article><div id=comments>{chatter}{chatter}</div>"
+    ),
+    "wrapper that has a sidebar": (
+        '<div class="layout has-sidebar"><div class=story><h2>{title}</h2>{body}</div>'
+        "<div class=sidebar>{chatter}</div></div><div class=footer>{line}</div>"
+    ),
+    "wrapper smaller than the comments": (
+        "<div class=content-sidebar-wrap><main><h1>{title}</h1>{body}</main><aside>{links}</aside>"
+        "</div><div id=comments>{chatter}{chatter}</div>"
+    ),
+    "boxes as paragraphs": "<div>{links}</div><div><h1>{title}</h1>{marked_boxes}</div>",
+    "marked-up article and plain footer": (
+        "<div>{links}</div><div><h2>{title}</h2>{marked}</div><div><p>{line} {line}</p></div>"
+    ),
+    "lesser title beside the body": "<div>{links}</div><div><h2>{title}</h2><div>{body}</div>",
+    "site name as top heading": (
+        "<div><h1>Site</h1>{links}</div><div><h2>{title}</h2>{body}</div><div>{line}</div>"
+    ),
+    "lead outside the body": "<div>{links}</div><div><h1>{title}</h1>{lead}<div>{rest}</div></div>",
+    "lead in a box": "<div><h1>{title}</h1><div>{lead}</div><div>{rest}</div></div>{links}",
+    "advert as one link": "<div><h1>{title}</h1>{lead}<div><a href=/x>{line}</a></div>{rest}</div>",
+    "unnamed notice": (
+        "<div><p>{line} {line} {line}</p></div><div>{links}</div><div><h2>{title}</h2>{body}</div>"
+    ),
+    "teasers as articles": "<div>{teasers}</div><div><h1>{title}</h1>{body}</div>",
+    "remarks without blocks": "<div>{links}</div><div><h1>{title}</h1>{body}<div>{remarks}</div>",
+    "one announced comment": (
+        "<main><h1>{title}</h1>{body}<div><h3>1 comment</h3><div><b>user</b> {line}</div></div>"
+    ),
+    "thread after line breaks": "<div><h1>{title}</h1>{broken}<div>{signed}</div></div>",
 }
 
 
+def marked_up(rng, text):
+    forms = ["<b>{}</b>", "<em>{}</em>", "<a href=/x>{}</a>", *["{}"] * 22]
+    return " ".join(rng.choice(forms).format(word) for word in text.split(" "))
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 @pytest.mark.parametrize("seed", range(8))
 def test_the_article_and_nothing_else(layout, seed):
@@ -59,6 +100,13 @@ def test_the_article_and_nothing_else(layout, seed):
         line=prose(rng, 12),
         chatter="".join(f"<p>{prose(rng, 90)}</p>" for _ in range(4)),
         signed="".join(f"<div><a href=/u>user</a><p>{prose(rng, 45)}</p></div>" for _ in range(4)),
+        remarks="".join(f"<div><a href=/u>user</a> {prose(rng, 45)}</div>" for _ in range(4)),
+        teasers=f"<article><h3><a href=/t>Next story</a></h3><p>{prose(rng, 40)}</article>" * 4,
+        lead=f"<p>{paragraphs[0]}</p>",
+        rest="".join(f"<p>{text}</p>" for text in paragraphs[1:]),
+        marked="".join(f"<p>{marked_up(rng, text)}</p>" for text in paragraphs),
+        marked_boxes="".join(f"<div>{marked_up(rng, text)}</div>" for text in paragraphs),
+        broken="<br><br>".join(paragraphs),
     )
     assert main_text(f"{HEAD}</head><body>{page}") == "\n".join([title, *paragraphs])
 
@@ -68,6 +116,14 @@ def test_a_page_of_nothing_but_posts_keeps_them():
     assert main_text(f"<div>{posts}</div>").count("post") == 60
 
 
+def test_a_list_of_terms_in_bold_is_no_thread():
+    rng = random.Random(2)
+    intro, *items = (prose(rng, 40) for _ in range(5))
+    listed = "".join(f"<li><b>Term</b> {item}" for item in items)
+    found = main_text(f"<div><h1>Title</h1><p>{intro}<ul>{listed}</ul></div>")
+    assert found.split("\n") == ["Title", intro, *(f"Term {item}" for item in items)]
+
+
 def test_an_article_in_several_parts_is_joined_in_page_order():
     rng = random.Random(1)
     texts = [prose(rng, 60) for _ in range(7)]
