@@ -19,7 +19,10 @@ MAX_REPEAT_PERCENT = 20
 def learn_quality_rules(
     docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, min_precision: float = 0.8
 ) -> DecisionList:
-    """Learn which documents `labels` gives `quality` 0.
+    """Learn which of the documents that pass the fixed rules `labels` gives `quality` 0.
+
+    The fixed rules head the list, so the examples that they cover are left out. Learning those
+    again would only add rough stand-ins for the fixed rules, which reject good texts too.
 
     Labels with a null, or without a document, are ignored; of several for one id the lowest counts.
     Without examples of both kinds the list is empty, which leaves only the fixed rules.
@@ -44,6 +47,7 @@ def learn_quality_rules(
         .select("doc_id", "bad", text_statistics.counts("text").alias("counts"))
         .groupBy("doc_id", "bad")
         .agg(F.max("counts").alias("counts"))
+        .filter(~_fails_fixed_rules(F.col("counts")))
         .select("doc_id", "bad", *features.values())
         .collect()
     )
@@ -63,10 +67,14 @@ def keep_good_documents(docs: DataFrame, rules: DecisionList) -> DataFrame:
     return docs.filter(_verdict(rules)["kept"])
 
 
+def _fails_fixed_rules(counts: Column) -> Column:
+    words = counts["n_words"]
+    return (words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words)
+
+
 def _verdict(rules: DecisionList) -> Column:
     def judge(counts: Column) -> Column:
-        words = counts["n_words"]
-        failed = (words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words)
+        failed = _fails_fixed_rules(counts)
         rule = rules.first_match(text_statistics.features(counts))
         return (
             counts.withField("base_failed", failed)

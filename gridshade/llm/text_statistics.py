@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridshade.llm.corpus import WORD, let, or_empty, words_of
 
 REPEAT_WINDOW = 5
+STRETCH_WORDS = 200
 _SYMBOLS = "[#*$%&|<>]"
 
 # Each ratio's name, with the counts that are its numerator and denominator.
@@ -15,7 +16,7 @@ _RATIOS = {
     "non_letter_share": ("n_non_letters", "word_chars"),
     "digit_share": ("n_digits", "word_chars"),
     "repeat_share": ("n_repeat_words", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
+    "fresh_word_share": ("n_fresh_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
     "mean_word_length": ("word_chars", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
@@ -27,7 +28,7 @@ def counts(text: Column | str) -> Column:
 
     Among them: `n_symbols`, characters of ``#*$%&|<>``; `n_lines`, lines with a word;
     `n_dup_lines`, those equal to an earlier one; `n_repeat_words`, words inside a five-word window
-    that occurs more than once.
+    that occurs more than once; `n_fresh_words`, words new to their stretch of 200 words.
     """
     lines = F.filter(F.split(or_empty(text), "\n"), lambda line: line.rlike(WORD))
     # Most characters are small letters or spaces; the character classes are counted in the rest.
@@ -58,7 +59,7 @@ def _counts_of_parts(parts: Column) -> Column:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": let(_windows(words), _words_in_repeats),
         "n_lines": F.size(lines),
-        "n_distinct_words": F.size(F.array_distinct(words)),
+        "n_fresh_words": _fresh_words(words),
         "n_upper": characters(r"\p{Lu}"),
         "n_digits": characters(r"\p{Nd}"),
         "n_non_letters": characters(r"[^\p{L}\p{M}]"),
@@ -66,6 +67,16 @@ def _counts_of_parts(parts: Column) -> Column:
     return F.struct(*(value.cast("long").alias(name) for name, value in named.items()))
 
 
+def _fresh_words(words: Column) -> Column:
+    """Distinct words, stretch by stretch: their share of a whole text falls with its length."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(STRETCH_WORDS))
+    return F.aggregate(
+        starts,
+        F.lit(0),
+        lambda total, start: total + F.size(F.array_distinct(F.slice(words, start, STRETCH_WORDS))),
+    )
+
+
 def _windows(words: Column) -> Column:
     """A 64-bit hash of each run of consecutive words."""
     firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))

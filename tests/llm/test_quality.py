@@ -26,6 +26,7 @@ def counted(text):
         "n_symbols": len(re.findall("[#*$%&|<>]", text or "")),
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": len(repeated),
+        "n_fresh_words": sum(len(set(own[n : n + 200])) for n in range(0, len(own), 200)),
         "base_failed": len(own) < 10 or 100 * len(repeated) > 20 * len(own),
     }
 
@@ -96,6 +97,31 @@ def test_rules_learnt_from_half_the_labels_judge_the_other_half(spark, sample_di
     assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)
 
 
+def rules_from(spark, good, bad):
+    marks = enumerate([1] * len(good) + [0] * len(bad))
+    labels = table(spark, marks, doc_id=pa.int64(), quality=pa.int32())
+    return quality.learn_quality_rules(documents(spark, enumerate([*good, *bad])), labels)
+
+
+def test_junk_that_the_fixed_rules_reject_adds_no_rule(spark):
+    rng = random.Random(21)
+    looping = [f"{prose(rng, 30)} " * 2 for _ in range(20)]
+    stubs = [prose(rng, 6) for _ in range(20)]
+    assert not rules_from(spark, [prose(rng, 60) for _ in range(60)], looping + stubs).rules
+
+
+def test_a_rule_against_keyword_stuffing_spares_long_texts(spark):
+    rng = random.Random(22)
+
+    def stuffed():
+        return " ".join(rng.choices(prose(rng, 30).split(), k=200))
+
+    rules = rules_from(spark, [prose(rng, 200) for _ in range(60)], [stuffed() for _ in range(20)])
+    unseen = documents(spark, [(0, prose(rng, 100_000)), (1, stuffed())])
+    judged = by_id(quality.judge_quality(unseen, rules))
+    assert judged[0]["kept"] and judged[1]["rejected_by"] and not judged[1]["base_failed"]
+
+
 def test_odd_rows_are_judged_one_by_one_and_keep_their_columns(spark):
     good = prose(random.Random(8), 40)
     rows = [(1, good), (1, good), (None, good), (2, good.upper()), (3, None)]
