@@ -2,8 +2,9 @@
 
 One scan counts document frequencies over the whole corpus. A distributed randomised SVD then finds
 the latent space of the TF-IDF passages, and a second scan projects every passage of every document,
-searches the benchmark's passages by cosine, and checks the candidates by longest common subsequence
-and by their answers. No text is shuffled. A large benchmark is searched block by block.
+searches the benchmark's passages by cosine, and checks the candidates by longest common
+subsequence, shared phrases and answers. No text is shuffled. A large benchmark is searched block by
+block.
 
 Odd rows: a null or empty text leaks nothing; a document or item without an id is ignored; rows that
 share a `doc_id` are one document, contaminated if any of them is; so are rows that share an
@@ -41,6 +42,7 @@ _LEAK_SCHEMA = pa.schema(
         "item_terms": pa.int64(),
         "subsequence": pa.int64(),
         "longest_run": pa.int64(),
+        "in_phrases": pa.int64(),
         "answer_found": pa.bool_(),
     }
 )
@@ -78,7 +80,7 @@ def find_leaks(
 
     Returns:
         `doc_id`, `item_id`, `cosine` (of the closest passages), `item_terms`, and for the best
-        stretch `subsequence`, `longest_run` and `answer_found`.
+        stretch `subsequence`, `longest_run`, `in_phrases` and `answer_found`.
     """
     spark = docs.sparkSession
     schema = from_arrow_schema(_LEAK_SCHEMA)
@@ -117,7 +119,7 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Per `doc_id`: `contaminated`, the leaked `item_ids`, and the largest share of an item."""
     per_document = leaks.groupBy("doc_id").agg(
         F.array_sort(F.collect_set("item_id")).alias("item_ids"),
-        F.max(F.col("subsequence") / F.col("item_terms")).alias("overlap"),
+        F.max(F.greatest("subsequence", "in_phrases") / F.col("item_terms")).alias("overlap"),
     )
     ids = docs.select("doc_id").dropna().distinct()
     return ids.join(per_document, "doc_id", "left").select(

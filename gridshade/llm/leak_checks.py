@@ -4,6 +4,8 @@ from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+PHRASE_TERMS = 3
+
 
 class Overlap(NamedTuple):
     """What a stretch of text shares with an item, in terms.
@@ -11,11 +13,14 @@ class Overlap(NamedTuple):
     Attributes:
         subsequence: the length of their longest common subsequence.
         longest_run: the most consecutive terms that they share.
+        in_phrases: the terms inside shared runs of three, in any order, counted in whichever of
+            the two has fewer, so that one phrase can't stand for all its repeats.
         answer_found: the item's answer stands in the stretch word for word.
     """
 
     subsequence: int
     longest_run: int
+    in_phrases: int
     answer_found: bool
 
 
@@ -36,16 +41,28 @@ class Item:
             advanced = unmatched & places
             unmatched = ((unmatched + advanced) | (unmatched - advanced)) & everywhere
 
-        run, answer_found = 0, False
+        run, in_phrases, answer_found = 0, 0, False
         run_ends = [(place, ends) for place, ends in enumerate(matches) if ends]
         matches.append(0)
         while run_ends:
             run += 1
+            if run == PHRASE_TERMS:
+                in_phrases = _terms_in_phrases(run_ends)
             if run == self.answer_length:
                 answer_found = any(ends >> (self.length - 1) for _, ends in run_ends)
             longer = ((place + 1, ends << 1 & matches[place + 1]) for place, ends in run_ends)
             run_ends = [(place, ends) for place, ends in longer if ends]
-        return Overlap(self.length - unmatched.bit_count(), run, answer_found)
+        return Overlap(self.length - unmatched.bit_count(), run, in_phrases, answer_found)
+
+
+def _terms_in_phrases(phrase_ends: Sequence[tuple[int, int]]) -> int:
+    """Takes where each shared phrase ends in the text and, as bits, where it ends in the item."""
+    in_text = in_item = 0
+    for place, ends in phrase_ends:
+        in_text, in_item = in_text | 1 << place, in_item | ends
+    for _ in range(1, PHRASE_TERMS):
+        in_text, in_item = in_text | in_text >> 1, in_item | in_item >> 1
+    return min(in_text.bit_count(), in_item.bit_count())
 
 
 @dataclass(frozen=True)
@@ -55,7 +72,8 @@ class LeakRules:
     Attributes:
         min_terms: fewer shared terms prove nothing, so shorter items are never reported.
         run_terms: so many consecutive terms are a quotation, however long the item is.
-        copy_share: this share of an item's terms, in order, is a copy with small edits.
+        copy_share: this share of an item's terms, in order or in phrases that changed places, is a
+            copy with small edits.
         paraphrase_share: this share is a paraphrase, if it comes to at least `run_terms` terms.
         question_share: with the answer word for word, this share of the question is enough.
     """
@@ -68,14 +86,15 @@ class LeakRules:
 
     def is_leak(self, item: Item, overlap: Overlap) -> bool:
         """Whether any of the rules holds."""
-        shared = overlap.subsequence
+        in_order = overlap.subsequence
+        shared = max(in_order, overlap.in_phrases)
         question = item.length - item.answer_length
         enough_question = max(self.min_terms, self.question_share * question)
         return (
             overlap.longest_run >= self.run_terms
             or shared >= max(self.min_terms, self.copy_share * item.length)
             or shared >= max(self.run_terms, self.paraphrase_share * item.length)
-            or (overlap.answer_found and shared - item.answer_length >= enough_question)
+            or (overlap.answer_found and in_order - item.answer_length >= enough_question)
         )
 
     def leaks_in(self, item: Item, text: Sequence[Hashable]) -> list[Overlap]:

@@ -28,6 +28,11 @@ def pairs(leaks):
     return {(row.doc_id, row.item_id) for row in leaks.collect()}
 
 
+def in_phrases(text, other):
+    starts = [start for start in range(len(text) - 2) if text[start : start + 3] in other]
+    return len({start + step for start in starts for step in range(3)})
+
+
 @given(LETTERS, LETTERS, LETTERS)
 def test_overlap_equals_the_textbook_tables(question, answer, text):
     item, row = question + answer, [0] * (len(text) + 1)
@@ -36,7 +41,8 @@ def test_overlap_equals_the_textbook_tables(question, answer, text):
         for place, other in enumerate(text):
             row.append(above[place] + 1 if letter == other else max(above[place + 1], row[place]))
     run = SequenceMatcher(None, item, text).find_longest_match().size
-    assert Item(item, len(answer)).overlap(text) == (row[-1], run, answer in text)
+    phrases = min(in_phrases(item, text), in_phrases(text, item))
+    assert Item(item, len(answer)).overlap(text) == (row[-1], run, phrases, answer in text)
 
 
 def test_the_randomised_svd_agrees_with_the_exact_one(spark):
@@ -79,6 +85,23 @@ def test_retrieval_finds_what_brute_force_finds(spark, retrieval):
     assert {(n, n) for n in texts if n % 7 < 2} <= found
 
 
+def test_clauses_that_changed_places_leak_but_jumbled_words_do_not(spark):
+    rng = random.Random(23)
+    items = [prose(rng, 24).split() for _ in range(20)]
+    moved = [[*item[16:], *item[8:16], *item[:8]] for item in items]
+    jumbled = [rng.sample(item, len(item)) for item in items]
+    texts = [f"{prose(rng, 70)} {' '.join(own)} {prose(rng, 70)}" for own in moved + jumbled]
+    leaks = find_leaks(
+        documents(spark, enumerate(texts)), benchmark(spark, enumerate(map(" ".join, items)))
+    )
+    assert pairs(leaks) == {(number, number) for number in range(len(items))}
+
+
+def test_one_phrase_does_not_give_away_an_item_that_repeats_it():
+    item = Item("row your boat".split() * 10, 30)
+    assert not LeakRules().leaks_in(item, "we sang row your boat all day".split())
+
+
 def test_a_reworded_question_leaks_only_with_its_answer(spark):
     # The quiz is made up for the test.
     question = (
