@@ -54,14 +54,15 @@ class Retrieval:
 
     Attributes:
         rank: dimensions of the latent space.
-        min_cosine: the least similarity of a candidate. A 13-term quotation has about 0.4.
+        min_cosine: the least similarity of a candidate. A 13-term quotation has about 0.4, but only
+            half of that if its terms are common.
         sample_terms: the space is fitted on the benchmark and on whole documents, drawn by their
             id's hash, with about so many terms in all. Every document is searched.
         block_words: about so many words of the benchmark are indexed and broadcast at once.
     """
 
     rank: int = 192
-    min_cosine: float = 0.25
+    min_cosine: float = 0.18
     sample_terms: int = 300_000
     block_words: int = 30_000
 
