@@ -14,7 +14,7 @@ share a `doc_id` are one document, contaminated if any of them is; so are rows t
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -174,17 +174,24 @@ class _BenchmarkBlock:
 
         for (text, number), found in hits.items():
             item, (starts, cosines) = self.items[number], zip(*found, strict=True)
-            slack = item.length // 2 + 2 * STRIDE
-            surroundings = (
-                terms.of_text(text)[max(start - slack, 0) : start + item.length + slack].tolist()
-                for start in set(starts)
-            )
-            overlaps = [overlap for own in surroundings for overlap in rules.leaks_in(item, own)]
+            parts = (terms.of_text(text)[span] for span in _surroundings(starts, item.length))
+            overlaps = [leak for part in parts for leak in rules.leaks_in(item, part.tolist())]
             if overlaps:
                 cosine = min(max(cosines), 1.0)
                 yield doc_ids[text], self.ids[number], cosine, item.length, *max(overlaps)
 
 
+def _surroundings(starts: Iterable[int], length: int) -> list[slice]:
+    """Disjoint parts of a text around the places where an item of this length may start."""
+    slack, spans = length // 2 + 2 * STRIDE, []
+    for start in sorted(starts):
+        first = max(start - slack, 0)
+        if spans and first <= spans[-1].stop:
+            first = spans.pop().start
+        spans.append(slice(first, start + length + slack))
+    return spans
+
+
 def _search(block: Broadcast, rules: LeakRules, min_cosine: float, batches: Batches) -> Batches:
     for docs in tasks.text_blocks(batches):
         if rows := list(block.value.leaks(docs, rules, min_cosine)):

@@ -57,12 +57,13 @@ class Item:
 
 def _terms_in_phrases(phrase_ends: Sequence[tuple[int, int]]) -> int:
     """Takes where each shared phrase ends in the text and, as bits, where it ends in the item."""
-    in_text = in_item = 0
+    in_text, in_item, previous = 0, 0, -1
     for place, ends in phrase_ends:
-        in_text, in_item = in_text | 1 << place, in_item | ends
+        in_text += min(place - previous, PHRASE_TERMS)
+        in_item, previous = in_item | ends, place
     for _ in range(1, PHRASE_TERMS):
-        in_text, in_item = in_text | in_text >> 1, in_item | in_item >> 1
-    return min(in_text.bit_count(), in_item.bit_count())
+        in_item |= in_item >> 1
+    return min(in_text, in_item.bit_count())
 
 
 @dataclass(frozen=True)
