@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridshade.llm import packets, tasks
+from gridshade import scratch
+from gridshade.llm import packets, shared_counts, tasks
 from gridshade.llm.corpus import identified_texts
-from gridshade.llm.files import require_unused
+from gridshade.llm.files import atomic_file, open_file, require_unused
 from gridshade.llm.lexicon import COMMON_SHARE, END, Lexicon, tokenize
-from gridshade.llm.ngram_trie import Trie, Trigrams, write_trie
-from gridshade.llm.tasks import Batches
+from gridshade.llm.ngram_trie import Nodes, Trie, Trigrams, write_trie
+from gridshade.llm.tasks import Batches, GroupFunction
 from gridshade.llm.word_arrays import combine, run_heads
 
 _RECORD_TYPES = (np.uint64, np.uint32, np.uint32, np.int64)
@@ -81,15 +82,23 @@ class LanguageModel:
         lexicon.save(model._lexicon_path)
 
         every_shard = spark.range(lexicon.shards).select(F.col("id").cast("int").alias("shard"))
+
+        def write_by_shard(rows: DataFrame, step: GroupFunction, schema: str, path: str) -> None:
+            rows = rows.unionByName(every_shard, allowMissingColumns=True)
+            with tasks.shuffles_freed(spark):
+                tasks.map_shards(rows, lexicon.shards, step, schema).write.parquet(path)
+
         counted = tasks.map_batches(texts, model._count_trigrams, packets.PACKET_SCHEMA)
-        tries = tasks.map_shards(
-            counted.unionByName(every_shard, allowMissingColumns=True),
-            lexicon.shards,
-            partial(model._build_trie, shard_tokens),
-            "shard long, trigrams long, bytes long",
-        )
-        with tasks.shuffles_freed(spark):
-            tries.write.parquet(f"{folder}/manifest")
+        with scratch.temporary_folder(spark, "trigram-counts") as work:
+            sum_shard = partial(model._sum_shard, work, shard_tokens)
+            write_by_shard(counted, sum_shard, shared_counts.SCHEMA, f"{work}/offered")
+            offered = spark.read.schema(shared_counts.SCHEMA).parquet(f"{work}/offered")
+            write_by_shard(
+                shared_counts.add_up(offered, model._lexicon_path),
+                partial(model._build_trie, work),
+                "shard long, trigrams long, bytes long",
+                f"{folder}/manifest",
+            )
         return model
 
     @property
@@ -103,11 +112,12 @@ class LanguageModel:
         lexicon = self.lexicon()
         for block in tasks.text_blocks(batches):
             trigrams, _ = lexicon.trigrams(block["text"])
-            inside = np.flatnonzero(trigrams.middle != lexicon.end)
-            records = _summed([*(column[inside] for column in trigrams), np.ones_like(inside)])
+            records = _summed([*trigrams, np.ones(len(trigrams.middle), np.int64)])
             yield _to_shards(lexicon, records)
 
-    def _build_trie(self, shard_tokens: int, key: tuple[int], batches: Batches) -> Batches:
+    def _sum_shard(
+        self, work: str, shard_tokens: int, key: tuple[int], batches: Batches
+    ) -> Batches:
         records = [np.empty(0, kind) for kind in _RECORD_TYPES]
         merge_at = shard_tokens
         for block in tasks.text_blocks((batch.drop_null() for batch in batches), "packet"):
@@ -116,10 +126,26 @@ class LanguageModel:
             if len(records[0]) > merge_at:
                 records = _summed(records)
                 merge_at = max(merge_at, 2 * len(records[0]))
-        *trigrams, counts = _summed(records)
-        del records
-        unigram = self.lexicon().unigram
-        size = write_trie(self._trie_path(*key), Trigrams(*trigrams), counts, unigram)
+        records = _summed(records)
+        lexicon, trigrams = self.lexicon(), Trigrams(*records[:3])
+        nodes = Nodes(trigrams, records[3], lexicon.is_start(trigrams.middle))
+        # In the trie's order the records compress far better.
+        order = np.argsort(nodes.bigram)
+        _save_records(_records_path(work, *key), [column[order] for column in records])
+        yield from shared_counts.offer(lexicon, *key, nodes)
+
+    def _build_trie(self, work: str, key: tuple[int], batches: Batches) -> Batches:
+        *columns, counts = _load_records(_records_path(work, *key))
+        lexicon, trigrams = self.lexicon(), Trigrams(*columns)
+        size = write_trie(
+            self._trie_path(*key),
+            trigrams,
+            counts,
+            lexicon.unigram,
+            lexicon.is_start(trigrams.middle),
+            lexicon.word_of,
+            shared_counts.receive(batches),
+        )
         yield pa.record_batch({"shard": key, "trigrams": [len(counts)], "bytes": [size]})
 
     def _questions(self, batches: Batches) -> Batches:
@@ -178,6 +204,23 @@ def _summed(records: list[np.ndarray]) -> list[np.ndarray]:
     return [*(column[heads] for column in trigrams), np.add.reduceat(counts[order], heads)]
 
 
+def _records_path(work: str, shard: int) -> str:
+    return f"{work}/records/{shard:08d}.arrow"
+
+
+def _save_records(path: str, records: list[np.ndarray]) -> None:
+    batch = pa.record_batch(records, names=[*Trigrams._fields, "count"])
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with atomic_file(path) as stream, pa.ipc.new_file(stream, batch.schema, options=options) as out:
+        out.write(batch)
+
+
+def _load_records(path: str) -> list[np.ndarray]:
+    with open_file(path) as source:
+        reader = pa.ipc.open_file(source, options=pa.ipc.IpcReadOptions(use_threads=False))
+        return [column.to_numpy() for column in reader.get_batch(0).columns]
+
+
 def _to_shards(lexicon: Lexicon, records: list[np.ndarray]) -> pa.RecordBatch:
     """Packets of trigram records. Those alike in which words are rare compress best together."""
     kind = sum(lexicon.is_common(words).view(np.uint8) << i for i, words in enumerate(records[:3]))
@@ -196,11 +239,12 @@ def _partial_scores(
     """
     found = trie.look_up(trigrams)
     base = np.log10(lexicon.unigram(trigrams.middle, found.middle_count))
-    common_is_new = found.backed_off & lexicon.is_common(trigrams.after)
+    opens = lexicon.is_start(trigrams.middle)
+    common_is_new = (found.backed_off | opens) & lexicon.is_common(trigrams.after)
     rare_is_new = ~lexicon.is_common(trigrams.middle) & (
         ~found.pair_seen | (trigrams.before == lexicon.end)
     )
-    score = found.log_probability + rare_is_new * base
+    score = ~opens * found.log_probability + found.next_backoff + rare_is_new * base
     score[common_is_new] += np.log10(lexicon.unigram(trigrams.after[common_is_new], 0))
     known = lexicon.counts(trigrams.middle, found.middle_count) > 0
     ids, doc = np.unique(doc_ids, return_inverse=True)

@@ -2,8 +2,9 @@
 
 A word with at least a millionth of the training tokens is *common*, so there are at most a million
 of them, and has a small number. Every other word goes by its fingerprint and has its count in its
-own shard. A very common word has several *variants*, chosen by the words before it, which are
-separate contexts in separate shards; so no shard gets all that follows "the" or "of the".
+own shard. A very common word is *split* into parts, chosen by the word after it, which lie in
+different shards. So no shard gets all that follows "the" or "of the", yet all occurrences of an
+n-gram meet in one.
 """
 
 import json
@@ -45,7 +46,7 @@ class Lexicon:
         common_counts: their counts in training.
         tokens, distinct_tokens: all and distinct training tokens.
         shards: the number of tries.
-        variant_tokens: a common word has one variant for every so many occurrences.
+        variant_tokens: a common word has one part for every so many occurrences.
     """
 
     common: np.ndarray
@@ -85,17 +86,28 @@ class Lexicon:
 
         after = self._keys(distinct)[codes]
         middle = previous(after)
-        before = previous(middle)
-        variants = self._variants[self._slots(middle)]
-        by_one_word = middle + combine(before) % variants
-        by_two_words = middle + combine(previous(by_one_word)) % variants
-        # A rare word records the variant before it, and so knows whether that context has seen it.
-        before = np.where(self.is_common(middle), before, previous(by_two_words))
-        return Trigrams(by_two_words, before.astype(np.uint32), after.astype(np.uint32)), lengths
+        before = previous(middle).astype(np.uint32)
+        return Trigrams(self.part_of(middle, after), before, after.astype(np.uint32)), lengths
+
+    def parts(self, keys: np.ndarray) -> np.ndarray:
+        """Into how many parts each word is split."""
+        return self._variants[self._slots(keys)]
+
+    def part_of(self, words: np.ndarray, followers: np.ndarray) -> np.ndarray:
+        """The key of that part of each word which holds the follower."""
+        return words + combine(followers.astype(np.uint32)) % self.parts(words)
+
+    def word_of(self, keys: np.ndarray) -> np.ndarray:
+        """The word that each part belongs to."""
+        return np.where(self.is_common(keys), self._words[self._slots(keys)], keys)
+
+    def is_start(self, keys: np.ndarray) -> np.ndarray:
+        """Whether middle keys stand before a text's first token."""
+        return self.word_of(keys) == self.end
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
-        """The trie in which each middle key is a root."""
-        return combine(keys) % np.uint64(self.shards)
+        """The trie in which each middle key is a root; its label is enough to tell."""
+        return combine(keys.astype(np.uint32)) % np.uint64(self.shards)
 
     def is_common(self, keys: np.ndarray) -> np.ndarray:
         """Whether keys, or labels, which are their lower 32 bits, stand for common words."""
@@ -148,9 +160,11 @@ class Lexicon:
 
     @cached_property
     def _variants(self) -> np.ndarray:
-        # The end has no followers to spread: a text's first word is scored without a context.
-        per_word = np.where(self.common == END[0], 1, self._variants_per_word)
-        return self._by_number(per_word, rare=1).astype(np.uint64)
+        return self._by_number(self._variants_per_word, rare=1).astype(np.uint64)
+
+    @cached_property
+    def _words(self) -> np.ndarray:
+        return self._by_number(self._first_numbers, rare=0).astype(np.uint64)
 
     @cached_property
     def _counts(self) -> np.ndarray:

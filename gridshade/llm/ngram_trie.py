@@ -9,6 +9,10 @@ shorter n-gram and back-off weight that its probability can need:
 
 On the last level a word is named by its rank among the middle word's followers, a far smaller
 number than its label. Probabilities are interpolated modified Kneser-Ney, one byte each.
+
+The followers of a split word lie in several tries, and only some of them have seen a given word
+before it. So the back-off weight of such a pair is stored with its bigram and charged one token
+ahead, and the probabilities of the pair's trigrams are stored divided by it.
 """
 
 from collections.abc import Callable
@@ -20,7 +24,7 @@ import pyarrow as pa
 from gridshade.llm import elias_fano
 from gridshade.llm.elias_fano import EliasFano
 from gridshade.llm.files import atomic_file, open_file
-from gridshade.llm.word_arrays import run_heads
+from gridshade.llm.word_arrays import places_in, starts_of
 
 ABSENT = -1
 _QUANTISATION_STEPS = 256
@@ -46,12 +50,79 @@ class Lookup(NamedTuple):
         backed_off: the last word was never seen after the middle one.
         pair_seen: the middle word was seen after the first one.
         middle_count: how often the middle key occurred in training.
+        next_backoff: log10 of the back-off weight of the last two words if the last is split,
+            else 0. The next token's `log_probability` lacks it.
     """
 
     log_probability: np.ndarray
     backed_off: np.ndarray
     pair_seen: np.ndarray
     middle_count: np.ndarray
+    next_backoff: np.ndarray
+
+
+class Keyed(NamedTuple):
+    """Ascending keys, and a column of values for each."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of `keys` are present, as places among them, and their values."""
+        places = places_in(self.keys, keys)
+        present = np.flatnonzero(places >= 0)
+        return present, self.values[:, places[present]]
+
+
+class SharedCounts(NamedTuple):
+    """What a trie needs to know of the others; by default, nothing.
+
+    Attributes:
+        roots: for each part of a split word, the `tallies` of the whole word.
+        pairs: by `pair_keys`, the whole `tallies` of pairs that end in a split word.
+        rare_words: by `pair_keys`, the count of the rare word in which a bigram ends.
+    """
+
+    roots: Keyed = Keyed(np.empty(0, np.uint64), np.empty((4, 0)))
+    pairs: Keyed = Keyed(np.empty(0, np.uint64), np.empty((4, 0)))
+    rare_words: Keyed = Keyed(np.empty(0, np.uint64), np.empty((1, 0)))
+
+
+class Nodes:
+    """Distinct trigrams arranged in the levels of a trie, with the counts that are smoothed.
+
+    A bigram counts the distinct words before it. One that `opens` a text has none, so it counts
+    its occurrences and has no trigram.
+    """
+
+    def __init__(
+        self,
+        trigrams: Trigrams,
+        counts: np.ndarray,
+        opens: np.ndarray | bool = False,
+        more_roots: np.ndarray | None = None,
+    ) -> None:
+        middles = trigrams.middle if more_roots is None else np.append(trigrams.middle, more_roots)
+        self.roots, root = np.unique(middles, return_inverse=True)
+        root, inside = root[: len(counts)], ~np.broadcast_to(opens, counts.shape)
+        self.root_counts = np.bincount(root, counts, len(self.roots)).astype(np.int64)
+        self.bigram_root, self.bigram_label, self.bigram = _children(root, trigrams.after)
+        self.bigram_counts = np.bincount(self.bigram, np.where(inside, 1, counts)).astype(np.int64)
+        self.pair_root, self.pair_label, self.trigram_pair = _children(
+            root[inside], trigrams.before[inside]
+        )
+        self.trigram_bigram, self.trigram_counts = self.bigram[inside], counts[inside]
+
+
+def pair_keys(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """The labels of two words in one number."""
+    return firsts.astype(np.uint64) << 32 | seconds.astype(np.uint32)
+
+
+def tallies(counts: np.ndarray, contexts: np.ndarray, size: int) -> np.ndarray:
+    """A column per context: how many followers have a count of 1, 2 and more, and their total."""
+    followers = np.bincount((np.minimum(counts, 3) - 1) * size + contexts, minlength=3 * size)
+    return np.vstack([followers.reshape(3, size), np.bincount(contexts, counts, size)])
 
 
 def write_trie(
@@ -59,32 +130,66 @@ def write_trie(
     trigrams: Trigrams,
     counts: np.ndarray,
     unigram: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    opens: np.ndarray | bool = False,
+    word_of: Callable[[np.ndarray], np.ndarray] = np.asarray,
+    shared: SharedCounts | None = None,
 ) -> int:
     """Smooth distinct trigrams, store them and return the file's size.
 
-    `unigram(labels, counts)` gives the probability of words known to occur at least so often.
+    Args:
+        unigram: the probabilities of words, from their labels and, if they are rare, their counts.
+        opens: which trigrams end in a text's first token.
+        word_of: the words of which middle keys are parts.
+        shared: counts from the model's other tries, if it has any.
     """
-    roots, root = np.unique(trigrams.middle, return_inverse=True)
-    bigram_root, bigram_label, bigram = _children(root, trigrams.after)
-    pair_root, pair_label, pair = _children(root, trigrams.before)
+    shared = shared or SharedCounts()
+    nodes = Nodes(trigrams, counts, opens, shared.roots.keys)
+    roots, bigram_root, pair = nodes.roots, nodes.bigram_root, nodes.trigram_pair
+    bigram_discounts = _discounts(nodes.bigram_counts)
+    trigram_discounts = _discounts(nodes.trigram_counts)
+    words = word_of(roots)
+    bigrams = pair_keys(words[bigram_root], nodes.bigram_label)
+    pairs = pair_keys(nodes.pair_label, words[nodes.pair_root])
+
+    word_counts = np.bincount(nodes.bigram, counts)
+    rare, whole = shared.rare_words.find(bigrams)
+    word_counts[rare] = whole[0]
+    lowest = unigram(nodes.bigram_label, word_counts)
+
+    by_root = tallies(nodes.bigram_counts, bigram_root, len(roots))
+    split, whole = shared.roots.find(roots)
+    by_root[:, split] = whole
+    bigram_probability, root_backoff = _interpolate(
+        nodes.bigram_counts, bigram_root, by_root, bigram_discounts, lowest
+    )
+
+    by_pair = tallies(nodes.trigram_counts, pair, len(pairs))
+    split, whole = shared.pairs.find(pairs)
+    by_pair[:, split] = whole
+    shorter = bigram_probability[nodes.trigram_bigram]
+    trigram_probability, pair_backoff = _interpolate(
+        nodes.trigram_counts, pair, by_pair, trigram_discounts, shorter
+    )
 
-    lowest = unigram(bigram_label, np.bincount(bigram, counts))
-    bigram_probability, root_backoff = _interpolate(np.bincount(bigram), bigram_root, lowest)
-    trigram_probability, pair_backoff = _interpolate(counts, pair, bigram_probability[bigram])
+    charged, next_backoff = np.ones(len(pairs)), np.ones(len(bigrams))
+    charged[split] = pair_backoff[split]
+    ahead, whole = shared.pairs.find(bigrams)
+    next_backoff[ahead] = _backoff(whole, trigram_discounts)
 
-    rank = bigram - np.flatnonzero(run_heads(bigram_root))[root]
+    first_bigrams = starts_of(np.bincount(bigram_root))
+    rank = (np.arange(len(bigrams)) - first_bigrams[bigram_root])[nodes.trigram_bigram]
     order = np.argsort(pair << 32 | rank)
-    totals = np.cumsum(np.bincount(root, counts).astype(np.int64))
     sections = {
         "roots": elias_fano.encode(roots),
-        "root_totals": elias_fano.encode(np.concatenate([[0], totals])),
-        **_Level.encode("bigrams", bigram_root, bigram_label),
-        **_Level.encode("pairs", pair_root, pair_label),
-        **_Level.encode("trigrams", pair[order], rank[order]),
+        "root_totals": elias_fano.encode(np.concatenate([[0], np.cumsum(nodes.root_counts)])),
+        **_Level.encode("bigrams", bigram_root, nodes.bigram_label, len(roots)),
+        **_Level.encode("pairs", nodes.pair_root, nodes.pair_label, len(roots)),
+        **_Level.encode("trigrams", pair[order], rank[order], len(pairs)),
         **_Quantised.encode("root_backoff", root_backoff),
-        **_Quantised.encode("pair_backoff", pair_backoff),
+        **_Quantised.encode("pair_backoff", pair_backoff / charged),
+        **_Quantised.encode("next_backoff", next_backoff),
         **_Quantised.encode("bigram_probability", bigram_probability),
-        **_Quantised.encode("trigram_probability", trigram_probability[order]),
+        **_Quantised.encode("trigram_probability", (trigram_probability / charged[pair])[order]),
     }
     row = pa.record_batch(
         {name: pa.ListArray.from_arrays([0, len(data)], data) for name, data in sections.items()}
@@ -109,6 +214,7 @@ class Trie:
         self._trigrams = _Level(sections, "trigrams")
         self._root_backoff = _Quantised(sections, "root_backoff")
         self._pair_backoff = _Quantised(sections, "pair_backoff")
+        self._next_backoff = _Quantised(sections, "next_backoff")
         self._bigram_probability = _Quantised(sections, "bigram_probability")
         self._trigram_probability = _Quantised(sections, "trigram_probability")
 
@@ -128,6 +234,7 @@ class Trie:
             bigram == ABSENT,
             pair != ABSENT,
             (self._root_totals[places + found] - self._root_totals[places]).view(np.int64),
+            self._next_backoff[bigram],
         )
 
 
@@ -142,9 +249,12 @@ class _Level:
         self._labels = EliasFano(sections[f"{name}_labels"])
 
     @staticmethod
-    def encode(name: str, parents: np.ndarray, labels: np.ndarray) -> Sections:
-        pointers = np.append(np.flatnonzero(run_heads(parents)), len(parents))
-        bases = np.concatenate([[0], np.cumsum(labels[pointers[1:] - 1] + 1)])
+    def encode(name: str, parents: np.ndarray, labels: np.ndarray, size: int) -> Sections:
+        children = np.bincount(parents, minlength=size)
+        pointers = np.concatenate([[0], np.cumsum(children)])
+        spans = np.zeros(size, np.int64)
+        spans[children > 0] = labels[pointers[1:][children > 0] - 1] + 1
+        bases = starts_of(spans)
         return {
             f"{name}_pointers": elias_fano.encode(pointers),
             f"{name}_labels": elias_fano.encode(np.concatenate([[0], bases[parents] + labels + 1])),
@@ -171,7 +281,8 @@ class _Quantised:
     @staticmethod
     def encode(name: str, probabilities: np.ndarray) -> Sections:
         logs = np.log10(probabilities)
-        codes = (logs / logs.min(initial=-1) * (_QUANTISATION_STEPS - 1)).astype(np.uint8)
+        least, most = logs.min(initial=-1), logs.max(initial=0)
+        codes = ((most - logs) / (most - least) * (_QUANTISATION_STEPS - 1)).astype(np.uint8)
         means = np.bincount(codes, logs) / np.maximum(np.bincount(codes), 1)
         return {f"{name}_codes": codes, f"{name}_means": means}
 
@@ -189,13 +300,19 @@ def _children(parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _interpolate(
-    counts: np.ndarray, contexts: np.ndarray, lower_order: np.ndarray
+    counts: np.ndarray,
+    contexts: np.ndarray,
+    tally: np.ndarray,
+    discounts: np.ndarray,
+    lower_order: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each n-gram's smoothed probability, and what each context leaves to lower orders."""
-    discounts = _discounts(counts)[np.minimum(counts, 3) - 1]
-    totals = np.bincount(contexts, counts)
-    backoff = np.bincount(contexts, discounts) / totals
-    return (counts - discounts) / totals[contexts] + backoff[contexts] * lower_order, backoff
+    kept, backoff = counts - discounts[np.minimum(counts, 3) - 1], _backoff(tally, discounts)
+    return kept / tally[-1][contexts] + backoff[contexts] * lower_order, backoff
+
+
+def _backoff(tally: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    return (discounts[:, None] * tally[:-1]).sum(axis=0) / tally[-1]
 
 
 def _discounts(counts: np.ndarray) -> np.ndarray:

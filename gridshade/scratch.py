@@ -7,6 +7,8 @@ import atexit
 import shutil
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the run's working space, which is removed when the block ends."""
+    folder = new_folder(spark, purpose)
+    storage = Storage(spark, folder)
+    storage.filesystem.mkdirs(storage.hadoop_path(folder))
+    try:
+        yield folder
+    finally:
+        storage.filesystem.delete(storage.hadoop_path(folder), True)
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute `frame` once into a written table, and read that from here on.
 

@@ -115,6 +115,24 @@ def test_scores_equal_kneser_ney_up_to_quantisation(spark, tmp_path, monkeypatch
         assert row["score"] == pytest.approx(kneser_ney(training, asked[number]), abs=0.02)
 
 
+def worst_error(spark, model, training, asked):
+    scored = by_id(model.score(documents(spark, enumerate(asked))))
+    return max(abs(scored[n]["score"] - kneser_ney(training, text)) for n, text in enumerate(asked))
+
+
+@pytest.mark.parametrize("common_share", [1e-6, 0.1])
+def test_split_contexts_keep_their_whole_counts(spark, tmp_path, monkeypatch, common_share):
+    # At 10%, "of" and "the" are split, and the other words are rare although some recur.
+    monkeypatch.setattr("gridshade.llm.language_model.COMMON_SHARE", common_share)
+    training = [f"w{n} of the x{n % 5}" for n in range(12)]
+    training += ["in the x4", "on the x2 of x3", "x1 of w2", "the x1 x2 x3", "w1 x3 the w2"]
+    asked = [f"new {pair} x{n}" for pair in ("of the", "in the", "w3 of") for n in range(7)]
+    asked += ["the of the of", *training]
+    docs = documents(spark, enumerate(training))
+    model = LanguageModel.train(docs, str(tmp_path), shard_tokens=16, min_shards=1)
+    assert worst_error(spark, model, training, asked) < 0.02
+
+
 def test_a_hot_pair_is_spread_and_held_out_order_is_still_recognised(spark, tmp_path):
     rng = random.Random(3)
     phrases = [prose(rng, 4) for _ in range(150)]
