@@ -6,7 +6,8 @@ The node whose children's densities sum highest is the heart of the article. The
 the way to it from the body is the threshold that further parts of the article must reach.
 
 What the markup itself shows to be no content, such as `<nav>` or a thread of signed posts, adds
-nothing to these sums and is never returned.
+nothing to these sums and is never returned. All other containers compete on every page. A headline,
+`<article>` or `<main>` is a hint that can add parts to the article, but rules none out.
 """
 
 import math
@@ -23,8 +24,9 @@ from gridshade.llm.tasks import Batches
 
 _CONTAINERS = BLOCKS - HEADINGS - {"p", "pre", "br", "hr"}
 _PARTS_OF_PROSE = frozenset("blockquote dd dl figure li ol table tbody thead tr ul".split())
-# Markup that points to the article is believed if it holds this share of the page's content.
-_LEAST_SCOPE = 0.2
+_PROSE = _PARTS_OF_PROSE | HEADINGS | {"p", "pre"}
+# Markup that points to the article is a hint if it holds this share of the page's content.
+_LEAST_HINT = 0.2
 # A further part of the article has at least this share of its heart's density sum and characters.
 _LEAST_PART = 0.3
 # Inside the article, a container with several links that make up this share of it is a menu.
@@ -90,14 +92,10 @@ class _Page:
 
     def article(self) -> list[int]:
         """The roots of the disjoint subtrees that make up the article, in page order."""
-        scopes = self._scopes()
-        containers = [place for scope in scopes for place in self._containers(scope)]
+        containers = self._containers(0)
         if not containers:
             return []
-        heart = max(containers, key=self.density_sum.__getitem__)
-        if self.nodes[self.enclosing[heart]].tag == "article":
-            return self._with_headline([self.enclosing[heart]])
-
+        heart = self._densest(containers)
         path = set(ancestry(self.nodes, heart))
         threshold = min(self.density[place] for place in path)
         reached = [True] * len(self.nodes)
@@ -105,15 +103,20 @@ class _Page:
             reached[place] = reached[node.parent] and self.density[place] >= threshold
         parts = {p for p in containers if reached[p] and p not in path and self._rivals(p, heart)}
         main = self._prose_around(heart)
-        if scopes == [0] and (sections := self._titled_sections(main, parts)):
+        hints = self._hints()
+        if not hints and (sections := self._titled_sections(main, parts)):
             main, parts = sections[0], set(sections)
-        parts |= {main, *self._companions(main)}
+        # Markup can thin an article out, so the best of what the page points to is kept too.
+        hinted = [place for hint in hints for place in self._containers(hint)]
+        mains = {main, self._prose_around(self._densest(hinted))} if hinted else {main}
+        parts |= {part for place in mains for part in (place, *self._companions(place))}
+        parts.update(self._rest_of_articles(sorted(parts), reached))
 
         roots = []
         for place in sorted(parts):
             if not roots or place >= self.nodes[roots[-1]].end:
                 roots.append(place)
-        return self._with_headline(roots)
+        return self._with_headline(roots, reached)
 
     def blocks(self, root: int) -> Iterator[str]:
         """The non-empty blocks of text in a subtree."""
@@ -143,20 +146,47 @@ class _Page:
             enclosing.append(place if declares else around)
         return enclosing
 
-    def _scopes(self) -> list[int]:
-        """Where to look: in what the page calls its article, around its headline, or anywhere."""
+    def _hints(self) -> list[int]:
+        """Where the page says that its article is: in elements so named, or around its headline."""
         characters = self.content.characters
-        least = _LEAST_SCOPE * characters[0]
+        least = _LEAST_HINT * characters[0]
         marked = sorted(set(self.enclosing) - {0})
         declared = [place for place in marked if not self.enclosing[self.nodes[place].parent]]
-        if declared and sum(characters[place] for place in declared) >= least:
-            return declared
+        if sum(characters[place] for place in declared) < least:
+            declared = []
         for headline in reversed(self._headlines(len(self.nodes))):
             for place in ancestry(self.nodes, headline):
                 enough = characters[place] - characters[headline] >= least
                 if enough and self.nodes[place].tag in _CONTAINERS:
-                    return [place]
-        return [0]
+                    # An article that stands apart from the headline's text is a teaser.
+                    return [p for p in declared if self._overlap(p, place)] or [place]
+        return declared
+
+    def _overlap(self, one: int, other: int) -> bool:
+        return one < self.nodes[other].end and other < self.nodes[one].end
+
+    def _densest(self, containers: list[int]) -> int:
+        return max(containers, key=self.density_sum.__getitem__)
+
+    def _rest_of_articles(self, parts: list[int], reached: list[bool]) -> Iterator[int]:
+        """What shares an `<article>` with the parts, less boxes that are neither dense nor prose.
+
+        One with text outside any block is given whole, which keeps its lines in one piece.
+        """
+        visited = set()
+        for part in parts:
+            article = self.enclosing[part]
+            if self.nodes[article].tag != "article" or article in visited:
+                continue
+            visited.add(article)
+            own = self._parts(article)
+            kept = [place for place in own if reached[place] or self._holds_prose(place)]
+            is_inline = any(self.nodes[place].tag not in BLOCKS for place in own)
+            yield from [article] if kept == own or is_inline else kept
+
+    def _holds_prose(self, place: int) -> bool:
+        inner = range(place, self.nodes[place].end)
+        return any(self.nodes[p].tag in _PROSE and self.content.characters[p] for p in inner)
 
     def _containers(self, scope: int) -> list[int]:
         return [
@@ -224,13 +254,19 @@ class _Page:
         inner = {self.nodes[part].tag for part in self._parts(place)}
         return self.nodes[place].tag == "p" or inner == {"p"}
 
-    def _with_headline(self, roots: list[int]) -> list[int]:
-        """Put the last headline before the article in front of it, unless it has its own."""
+    def _with_headline(self, roots: list[int], reached: list[bool]) -> list[int]:
+        """Put the last headline before the article in front of it, unless it has its own.
+
+        A headline in a box apart from an untitled article brings along its lead, if that is dense.
+        """
         first = roots[0]
         is_titled = self._opening(first) in HEADINGS
         if headlines := self._headlines(self.nodes[first].end):
             headline = self.nodes[headlines[-1]]
             stands_apart = self.nodes[headline.parent].end <= first
+            if stands_apart and not is_titled:
+                rest = [p for p in self._parts(headline.parent) if p >= headline.end and reached[p]]
+                roots = [*filter(self._is_lead, rest), *roots]
             names_site = is_titled and stands_apart and self._is_menu(headline.parent)
             return [headlines[-1], *roots] if headline.end <= first and not names_site else roots
         siblings = self._parts(self.nodes[first].parent) if first and not is_titled else []

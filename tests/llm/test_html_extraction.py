@@ -111,6 +111,48 @@ def test_the_article_and_nothing_else(layout, seed):
     assert main_text(f"{HEAD}</head><body>{page}") == "\n".join([title, *paragraphs])
 
 
+def as_paragraphs(texts):
+    return "".join(f"<p>{text}</p>" for text in texts)
+
+
+@pytest.mark.parametrize("tag", ["article", "main"])
+@pytest.mark.parametrize("layout", ["{story}{teaser}", "{teaser}{story}"])
+def test_a_dense_story_wins_over_a_declared_teaser(tag, layout):
+    rng = random.Random(3)
+    story = [prose(rng, 80) for _ in range(6)]
+    page = layout.format(
+        story=f"<div><h1>Title</h1>{as_paragraphs(story)}</div>",
+        teaser=f"<{tag}>{as_paragraphs(prose(rng, 65) for _ in range(2))}</{tag}>",
+    )
+    assert main_text(LINKS + page).split("\n") == ["Title", *story]
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_a_story_goes_on_outside_the_element_with_its_headline(tag):
+    rng = random.Random(4)
+    lead, story = [prose(rng, 65) for _ in range(2)], [prose(rng, 80) for _ in range(6)]
+    page = f"<{tag}><h1>Title</h1>{as_paragraphs(lead)}</{tag}><div>{as_paragraphs(story)}</div>"
+    assert main_text(LINKS + page).split("\n") == ["Title", *lead, *story]
+
+
+def test_the_threshold_holds_inside_and_outside_an_article():
+    rng = random.Random(5)
+    texts = [prose(rng, 80) for _ in range(7)]
+    counters = f"<div>{'<span>12</span>' * 6}</div>"
+    first, second = as_paragraphs(texts[:4]), as_paragraphs(texts[4:])
+    page = f"<article><div>{first}</div>{counters}</article><div>{second}</div>"
+    assert main_text(LINKS + page).split("\n") == texts
+
+
+def test_an_article_full_of_markup_is_not_lost_to_a_plain_notice():
+    rng = random.Random(6)
+    texts = [prose(rng, 80) for _ in range(4)]
+    spans = (" ".join(f"<span>{word}</span>" for word in text.split()) for text in texts)
+    notice = as_paragraphs(prose(rng, 20) for _ in range(2))
+    page = f"<article>{as_paragraphs(spans)}</article><div>{notice}</div>"
+    assert main_text(page).split("\n")[:4] == texts
+
+
 def test_a_page_of_nothing_but_posts_keeps_them():
     posts = "".join(f"<div><a href=/u>user</a><p>{'post ' * 20}</p></div>" for _ in range(3))
     assert main_text(f"<div>{posts}</div>").count("post") == 60
