@@ -239,12 +239,9 @@ def _partial_scores(
     """
     found = trie.look_up(trigrams)
     base = np.log10(lexicon.unigram(trigrams.middle, found.middle_count))
-    opens = lexicon.is_start(trigrams.middle)
-    common_is_new = (found.backed_off | opens) & lexicon.is_common(trigrams.after)
-    rare_is_new = ~lexicon.is_common(trigrams.middle) & (
-        ~found.pair_seen | (trigrams.before == lexicon.end)
-    )
-    score = ~opens * found.log_probability + found.next_backoff + rare_is_new * base
+    common_is_new = found.backed_off & lexicon.is_common(trigrams.after)
+    rare_is_new = ~lexicon.is_common(trigrams.middle) & ~found.pair_seen
+    score = found.log_probability + found.next_backoff + rare_is_new * base
     score[common_is_new] += np.log10(lexicon.unigram(trigrams.after[common_is_new], 0))
     known = lexicon.counts(trigrams.middle, found.middle_count) > 0
     ids, doc = np.unique(doc_ids, return_inverse=True)

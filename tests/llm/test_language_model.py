@@ -85,6 +85,7 @@ def kneser_ney(training: list[str], text: str) -> float:
     unigrams = Counter(token for own in training for token in tokens(own))
     after_two, after_one = defaultdict(Counter), defaultdict(Counter)
     for own in map(tokens, training):
+        after_one[""][own[0]] += 1
         for first, second, third in zip(["", *own], own, own[1:], strict=False):
             after_one[second][third] += not after_two[first, second][third]
             after_two[first, second][third] += 1
@@ -133,6 +134,14 @@ def test_split_contexts_keep_their_whole_counts(spark, tmp_path, monkeypatch, co
     assert worst_error(spark, model, training, asked) < 0.02
 
 
+@pytest.mark.parametrize("shard_tokens", [16, 1_200_000])
+def test_a_first_token_is_scored_by_how_texts_begin(spark, tmp_path, shard_tokens):
+    training = [*(f"dear w{n} bye" for n in range(9)), "hello", ""]
+    docs = documents(spark, enumerate(training))
+    model = LanguageModel.train(docs, str(tmp_path), shard_tokens, min_shards=2)
+    assert worst_error(spark, model, training, ["dear", "bye", "hello", "unseen", ""]) < 0.02
+
+
 def test_a_hot_pair_is_spread_and_held_out_order_is_still_recognised(spark, tmp_path):
     rng = random.Random(3)
     phrases = [prose(rng, 4) for _ in range(150)]
