@@ -95,7 +95,7 @@ class LanguageModel:
             offered = spark.read.schema(shared_counts.SCHEMA).parquet(f"{work}/offered")
             write_by_shard(
                 shared_counts.add_up(offered, model._lexicon_path),
-                partial(model._build_trie, work),
+                partial(model._build_trie, work, shared_counts.counts_of_counts(offered)),
                 "shard long, trigrams long, bytes long",
                 f"{folder}/manifest",
             )
@@ -134,7 +134,9 @@ class LanguageModel:
         _save_records(_records_path(work, *key), [column[order] for column in records])
         yield from shared_counts.offer(lexicon, *key, nodes)
 
-    def _build_trie(self, work: str, key: tuple[int], batches: Batches) -> Batches:
+    def _build_trie(
+        self, work: str, counts_of_counts: np.ndarray, key: tuple[int], batches: Batches
+    ) -> Batches:
         *columns, counts = _load_records(_records_path(work, *key))
         lexicon, trigrams = self.lexicon(), Trigrams(*columns)
         size = write_trie(
@@ -145,6 +147,7 @@ class LanguageModel:
             lexicon.is_start(trigrams.middle),
             lexicon.word_of,
             shared_counts.receive(batches),
+            counts_of_counts,
         )
         yield pa.record_batch({"shard": key, "trigrams": [len(counts)], "bytes": [size]})
 

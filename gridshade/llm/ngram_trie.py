@@ -113,6 +113,11 @@ class Nodes:
         )
         self.trigram_bigram, self.trigram_counts = self.bigram[inside], counts[inside]
 
+    def counts_of_counts(self) -> np.ndarray:
+        """How many bigrams, and how many trigrams, have each count from 1 to 4."""
+        levels = (self.bigram_counts, self.trigram_counts)
+        return np.array([np.bincount(np.minimum(level, 5), minlength=5)[1:5] for level in levels])
+
 
 def pair_keys(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
     """The labels of two words in one number."""
@@ -133,6 +138,7 @@ def write_trie(
     opens: np.ndarray | bool = False,
     word_of: Callable[[np.ndarray], np.ndarray] = np.asarray,
     shared: SharedCounts | None = None,
+    counts_of_counts: np.ndarray | None = None,
 ) -> int:
     """Smooth distinct trigrams, store them and return the file's size.
 
@@ -141,12 +147,14 @@ def write_trie(
         opens: which trigrams end in a text's first token.
         word_of: the words of which middle keys are parts.
         shared: counts from the model's other tries, if it has any.
+        counts_of_counts: those of all the model's tries together, if it has others.
     """
     shared = shared or SharedCounts()
     nodes = Nodes(trigrams, counts, opens, shared.roots.keys)
     roots, bigram_root, pair = nodes.roots, nodes.bigram_root, nodes.trigram_pair
-    bigram_discounts = _discounts(nodes.bigram_counts)
-    trigram_discounts = _discounts(nodes.trigram_counts)
+    if counts_of_counts is None:
+        counts_of_counts = nodes.counts_of_counts()
+    bigram_discounts, trigram_discounts = map(_discounts, counts_of_counts)
     words = word_of(roots)
     bigrams = pair_keys(words[bigram_root], nodes.bigram_label)
     pairs = pair_keys(nodes.pair_label, words[nodes.pair_root])
@@ -315,9 +323,8 @@ def _backoff(tally: np.ndarray, discounts: np.ndarray) -> np.ndarray:
     return (discounts[:, None] * tally[:-1]).sum(axis=0) / tally[-1]
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
+def _discounts(seen: np.ndarray) -> np.ndarray:
     """Chen and Goodman's discounts for counts of 1, 2 and more; fixed ones on too little data."""
-    seen = np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
     if not seen.all():
         return np.array(_DEFAULT_DISCOUNTS)
     count = np.arange(1, 4)

@@ -2,7 +2,8 @@
 
 A shard has the whole count of each of its n-grams. It lacks the tallies of contexts that end in a
 split word, and the counts of the rare words that end its bigrams. Each is sent only to the shards
-that use it, so nothing that grows with the corpus is broadcast.
+that use it, so nothing that grows with the corpus is broadcast. The counts of counts, from which
+all shards take the same discounts, are eight numbers.
 """
 
 from functools import partial
@@ -19,15 +20,23 @@ from gridshade.llm.ngram_trie import Keyed, Nodes, SharedCounts, pair_keys, tall
 from gridshade.llm.tasks import Batches
 from gridshade.llm.word_arrays import ranges
 
-SCHEMA = f"{packets.PACKET_SCHEMA}, kind int"
+SCHEMA = f"{packets.PACKET_SCHEMA}, kind int, counts_of_counts array<long>"
 
+_ARROW_SCHEMA = pa.schema(
+    {
+        "shard": pa.int32(),
+        "packet": pa.binary(),
+        "kind": pa.int32(),
+        "counts_of_counts": pa.list_(pa.int64()),
+    }
+)
 _ROOTS, _PAIRS, _RARE_WORDS = _KINDS = range(3)
 _TALLY_TYPES = (np.uint32, np.uint32, np.uint32, np.int64)
 _VALUE_TYPES = (_TALLY_TYPES, _TALLY_TYPES, (np.int64,))
 
 
 def offer(lexicon: Lexicon, shard: int, nodes: Nodes) -> Batches:
-    """One shard's share of the tallies of split contexts, and the counts of its rare words."""
+    """One shard's tallies of split contexts, counts of rare words, and counts of counts."""
     words, is_split = lexicon.word_of(nodes.roots), lexicon.parts(nodes.roots) > 1
     by_root = tallies(nodes.bigram_counts, nodes.bigram_root, len(words))
     by_pair = tallies(nodes.trigram_counts, nodes.trigram_pair, len(nodes.pair_root))
@@ -46,6 +55,15 @@ def offer(lexicon: Lexicon, shard: int, nodes: Nodes) -> Batches:
     chosen = ~lexicon.is_common(seconds) & (counts > by_pair[-1])
     yield _pack(_RARE_WORDS, homes[chosen], pairs[chosen], counts[None, chosen])
 
+    seen = {"counts_of_counts": nodes.counts_of_counts().ravel().tolist()}
+    yield pa.RecordBatch.from_pylist([seen], _ARROW_SCHEMA)
+
+
+def counts_of_counts(offered: DataFrame) -> np.ndarray:
+    """The sum of all shards' `Nodes.counts_of_counts`."""
+    sums = offered.agg(*(F.sum(F.col("counts_of_counts")[place]) for place in range(8)))
+    return np.array(sums.first()).reshape(2, 4)
+
 
 def add_up(offered: DataFrame, lexicon_path: str) -> DataFrame:
     """The whole corpus's counts, addressed to the shards that need them."""
@@ -87,7 +105,9 @@ def _pack(
     kind: int, shards: np.ndarray, keys: np.ndarray, values: np.ndarray, *more: np.ndarray
 ) -> pa.RecordBatch:
     packed = packets.pack(shards, keys, *map(np.ndarray.astype, values, _VALUE_TYPES[kind]), *more)
-    return packed.append_column("kind", pa.array(np.full(len(packed), kind, np.int32)))
+    kinds = pa.array(np.full(len(packed), kind, np.int32))
+    no_counts = pa.nulls(len(packed), pa.list_(pa.int64()))
+    return pa.record_batch([*packed.columns, kinds, no_counts], schema=_ARROW_SCHEMA)
 
 
 def _unpack(batches: Batches, types: tuple[type, ...]) -> list[np.ndarray]:

@@ -80,8 +80,16 @@ def test_counts_and_base_scores_equal_brute_force(spark, tmp_path):
         assert -math.inf < row["score"] < 0
 
 
+def discounts(contexts) -> list[float]:
+    """For counts of 0, 1, 2 and more; fixed ones if no n-gram has one of the counts 1 to 4."""
+    seen = Counter(count for followers in contexts.values() for count in followers.values())
+    if not all(seen[count] for count in range(1, 5)):
+        return [0, 0.5, 1, 1.5]
+    ratio = seen[1] / (seen[1] + 2 * seen[2])
+    return [0, *(n - (n + 1) * ratio * seen[n + 1] / seen[n] for n in range(1, 4))]
+
+
 def kneser_ney(training: list[str], text: str) -> float:
-    """With the fixed discounts of a corpus in which no n-gram has a count of 4."""
     unigrams = Counter(token for own in training for token in tokens(own))
     after_two, after_one = defaultdict(Counter), defaultdict(Counter)
     for own in map(tokens, training):
@@ -90,15 +98,16 @@ def kneser_ney(training: list[str], text: str) -> float:
             after_one[second][third] += not after_two[first, second][third]
             after_two[first, second][third] += 1
 
-    def discount(count):
-        return min(count, 3) / 2
-
+    orders = discounts(after_one), discounts(after_two)
     total, own = 0.0, tokens(text)
     for first, second, third in zip(["", "", *own], ["", *own], own, strict=False):
         probability = (unigrams[third] + 1) / (unigrams.total() + len(unigrams) + 1)
-        for followers in filter(None, (after_one[second], after_two[first, second])):
-            left = sum(map(discount, followers.values())) * probability
-            probability = (followers[third] - discount(followers[third]) + left) / followers.total()
+        contexts = after_one[second], after_two[first, second]
+        for followers, discount in zip(contexts, orders, strict=True):
+            if followers:
+                left = sum(discount[min(count, 3)] for count in followers.values()) * probability
+                kept = followers[third] - discount[min(followers[third], 3)]
+                probability = (kept + left) / followers.total()
         total += math.log10(probability)
     return total
 
@@ -142,6 +151,16 @@ def test_a_first_token_is_scored_by_how_texts_begin(spark, tmp_path, shard_token
     assert worst_error(spark, model, training, ["dear", "bye", "hello", "unseen", ""]) < 0.02
 
 
+@pytest.mark.parametrize("shard_tokens", [400, 1_200_000])
+def test_discounts_come_from_the_whole_corpus(spark, tmp_path, shard_tokens):
+    rng = random.Random(4)
+    training = [prose(rng, 5) for _ in range(500)]
+    asked = [*training[:10], *(prose(rng, 5) for _ in range(10))]
+    docs = documents(spark, enumerate(training))
+    model = LanguageModel.train(docs, str(tmp_path), shard_tokens, min_shards=6)
+    assert worst_error(spark, model, training, asked) < 0.02
+
+
 def test_a_hot_pair_is_spread_and_held_out_order_is_still_recognised(spark, tmp_path):
     rng = random.Random(3)
     phrases = [prose(rng, 4) for _ in range(150)]
