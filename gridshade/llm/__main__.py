@@ -19,7 +19,9 @@ REPORTS = {
         queries.language_model_scores,
         queries.near_duplicates,
         queries.repeated_passages,
+        queries.repeated_lines,
         queries.benchmark_contamination,
+        queries.source_divergence,
         queries.source_mix,
     )
 }

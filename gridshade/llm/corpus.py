@@ -1,5 +1,6 @@
 """The corpus tables, and the column expressions that every text operator shares."""
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,12 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case and every other character as it is."""
+    by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_letter)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, even if `body` uses it inside a lambda."""
     return F.transform(F.array(value), body)[0]

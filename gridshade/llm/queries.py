@@ -16,9 +16,11 @@ from gridshade.llm.corpus import read_table, words_of
 from gridshade.llm.html_extraction import extract_main_text
 from gridshade.llm.language_model import LanguageModel
 from gridshade.llm.license_model import default_license_model
+from gridshade.llm.line_dedup import drop_repeated_lines
 from gridshade.llm.mix_plan import Source
 from gridshade.llm.mixing import Mix, mix_sources
 from gridshade.llm.near_duplicates import near_duplicate_groups
+from gridshade.llm.source_divergence import divergence_audit
 from gridshade.llm.substring_dedup import remove_repeated_passages
 from gridshade.llm.tasks import Batches
 from gridshade.llm.token_store import TokenStore, write_tokens
@@ -115,6 +117,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.records(payloads=False)
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document loses to earlier ones, and a digest of the rest."""
+    cleaned = drop_repeated_lines(read_table(spark, data_dir, "documents"))
+    digest = F.sha2("text", 256)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every source is from the others of its language, and its ten marker terms."""
+    return divergence_audit(read_table(spark, data_dir, "documents"))
+
+
 def training_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, with sources weighed 5, 2, 1 in turn, nothing over twice."""
     return mix_sources(docs, _weights_in_turn, BUDGET_SHARE, MAX_EPOCHS)
