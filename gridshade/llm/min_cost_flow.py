@@ -1,24 +1,29 @@
-"""The cheapest of the largest flows through a small network, by successive shortest paths."""
+"""The cheapest of the largest flows through a network, by the primal-dual method.
+
+One shortest-path search finds the cost of the next unit of flow, and blocking flows then send all
+that can go at that cost. The work grows with the arcs times the number of distinct costs, not with
+the number of paths.
+"""
 
 import heapq
 import math
 from collections import defaultdict
 from collections.abc import Hashable
-from itertools import count
 
 
 class FlowNetwork:
     """Arcs with whole capacities and costs of at least 0. Arc `n ^ 1` is the reverse of arc `n`."""
 
     def __init__(self) -> None:
-        self._arcs_from: dict[Hashable, list[int]] = defaultdict(list)
-        self._head: list[Hashable] = []
+        self._nodes: dict[Hashable, int] = {}
+        self._arcs_from: dict[int, list[int]] = defaultdict(list)
+        self._head: list[int] = []
         self._room: list[int] = []
         self._cost: list[int] = []
 
     def add_arc(self, tail: Hashable, head: Hashable, capacity: int, cost: int = 0) -> int:
         """Add an arc and return its number. Parallel arcs of rising cost make a convex cost."""
-        number = len(self._head)
+        number, tail, head = len(self._head), self._node(tail), self._node(head)
         self._arcs_from[tail].append(number)
         self._arcs_from[head].append(number + 1)
         self._head += [head, tail]
@@ -32,33 +37,61 @@ class FlowNetwork:
 
     def solve(self, start: Hashable, end: Hashable) -> None:
         """Send as much as possible from `start` to `end`, at the least cost."""
-        potential: dict[Hashable, int] = defaultdict(int)
-        while path := self._cheapest_path(start, end, potential):
-            amount = min(self._room[arc] for arc in path)
-            for arc in path:
-                self._room[arc] -= amount
-                self._room[arc ^ 1] += amount
+        start, end = self._node(start), self._node(end)
+        potential = [0] * len(self._nodes)
+        while end in (distances := self._distances(start, potential)):
+            for node, distance in distances.items():
+                potential[node] += distance
+            while end in (onward := self._layers(start, potential)):
+                self._push_blocking_flow(start, end, onward)
+
+    def _node(self, name: Hashable) -> int:
+        return self._nodes.setdefault(name, len(self._nodes))
 
-    def _cheapest_path(
-        self, start: Hashable, end: Hashable, potential: dict[Hashable, int]
-    ) -> list[int]:
-        """Dijkstra's search; the potentials, which it updates, keep reverse arcs non-negative."""
-        distance, reached_by, turn = {start: 0}, {}, count(1)
-        queue = [(0, 0, start)]
+    def _distances(self, start: int, potential: list[int]) -> dict[int, int]:
+        """Dijkstra's search; the potentials keep the costs of reverse arcs from being negative."""
+        distances, queue = {start: 0}, [(0, start)]
         while queue:
-            so_far, _, node = heapq.heappop(queue)
-            if so_far > distance[node]:
+            so_far, node = heapq.heappop(queue)
+            if so_far > distances[node]:
                 continue
             for arc in self._arcs_from[node]:
                 head = self._head[arc]
                 further = so_far + self._cost[arc] + potential[node] - potential[head]
-                if self._room[arc] and further < distance.get(head, math.inf):
-                    distance[head], reached_by[head] = further, arc
-                    heapq.heappush(queue, (further, next(turn), head))
-        for node, length in distance.items():
-            potential[node] += length
-        path, node = [], end
-        while node in reached_by:
-            path.append(reached_by[node])
-            node = self._head[path[-1] ^ 1]
-        return path
+                if self._room[arc] and further < distances.get(head, math.inf):
+                    distances[head] = further
+                    heapq.heappush(queue, (further, head))
+        return distances
+
+    def _layers(self, start: int, potential: list[int]) -> dict[int, list[int]]:
+        """For each node on a cheapest path, those of its arcs that lead one step further on one."""
+        depth, onward, queue = {start: 0}, {}, [start]
+        for node in queue:
+            onward[node] = []
+            for arc in self._arcs_from[node]:
+                head = self._head[arc]
+                if self._room[arc] and self._cost[arc] + potential[node] == potential[head]:
+                    if head not in depth:
+                        depth[head] = depth[node] + 1
+                        queue.append(head)
+                    if depth[head] > depth[node]:
+                        onward[node].append(arc)
+        return onward
+
+    def _push_blocking_flow(self, start: int, end: int, onward: dict[int, list[int]]) -> None:
+        """Fill paths until none is left. An arc that is full or leads nowhere isn't tried again."""
+        path = []
+        while onward[start]:
+            node = self._head[path[-1]] if path else start
+            if node == end:
+                amount = min(self._room[arc] for arc in path)
+                for arc in path:
+                    self._room[arc] -= amount
+                    self._room[arc ^ 1] += amount
+                path.clear()
+            elif not onward[node]:
+                onward[self._head[path.pop() ^ 1]].pop()
+            elif self._room[onward[node][-1]]:
+                path.append(onward[node][-1])
+            else:
+                onward[node].pop()

@@ -76,9 +76,10 @@ def mix_sources(
     """Choose whole documents so that each source's words come near its share of the budget.
 
     Null is a source like any other, and that of a document with no membership. A null or empty text
-    has size 0 and is never taken. A row without `doc_id` is left out; of rows that share one, that
-    with the greatest text counts. Other columns are ignored. The same rows and seed give the same
-    mix, however they are partitioned; no rows give an empty one.
+    has size 0 and is never taken, and one of any length is taken whole or not at all. A row without
+    `doc_id` is left out; of rows that share one, that with the greatest text counts. Other columns
+    are ignored. The same rows and seed give the same mix, however they are partitioned; no rows
+    give an empty one.
 
     Args:
         weights: by source, or a function of the sources in code-point order, null last. A source

@@ -49,6 +49,22 @@ def test_shared_documents_go_to_the_source_that_would_otherwise_repeat():
     }
 
 
+def test_thousands_of_overlapping_patterns_take_one_search_per_cost(monkeypatch):
+    rng, names = random.Random(5), [f"s{number:02}" for number in range(20)]
+    drawn = (tuple(sorted(rng.sample(names, rng.randrange(1, 8)))) for _ in range(4000))
+    sizes = {pattern: rng.randrange(1, 10_000) for pattern in drawn}
+    quotas = {name: sum(sizes.values()) * rng.randrange(4, 13) // 100 for name in names}
+    searches, search = [], FlowNetwork._distances
+    monkeypatch.setattr(FlowNetwork, "_distances", lambda *a: searches.append(a) or search(*a))
+
+    served = Counter()
+    for pattern, words in mix_plan.route_words(sizes, quotas, 2).items():
+        assert sum(words) <= 2 * sizes[pattern]
+        served.update(dict(zip(pattern, words, strict=True)))
+    assert served == quotas
+    assert len(searches) <= 9
+
+
 def sourced(spark, rows):
     return table(spark, rows, doc_id=pa.int64(), text=pa.string(), source=pa.string())
 
