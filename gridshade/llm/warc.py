@@ -102,8 +102,8 @@ def write_archive(
     Of pages with equal payloads, that with the smallest `page_id` is the response and the others
     revisit it. Null `html` is an empty payload, and a null `url` becomes `urn:page:<id>`. A row
     without `page_id` is left out; of rows that share one, that with the greatest `url` and `html`
-    counts. Other columns are ignored. Too few pages to train on give files without a dictionary,
-    and no pages an empty archive.
+    counts. Pages of any length are stored whole, and other columns are ignored. Even one page gets
+    a dictionary, and no pages give an empty archive.
     """
     require_unused(folder)
     spark, date = pages.sparkSession, captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

@@ -7,6 +7,7 @@ of its own, compressed with that dictionary, so any record can be read from its
 import base64
 import hashlib
 import io
+import math
 import struct
 import uuid
 from collections.abc import Iterator
@@ -24,6 +25,9 @@ _DICTIONARY_MAGIC = 0x184D2A5D
 _FRAME_HEADER = struct.Struct("<II")
 _URI_MARKS = "!#$%&'()*+,/:;=?@[]"
 
+# Zstandard's trainer refuses fewer than seven samples, so a few are given to it several times.
+_LEAST_SAMPLES = 8
+
 
 @dataclass(frozen=True)
 class Record:
@@ -157,11 +161,11 @@ def read_records(stream: BinaryIO, offset: int | None = None) -> Iterator[Record
 
 
 def train_dictionary(samples: list[bytes], size: int) -> bytes:
-    """A dictionary of at most `size` bytes; empty if the samples are too few to learn from."""
-    try:
-        return zstandard.train_dictionary(size, samples, k=1024, d=8).as_bytes()
-    except zstandard.ZstdError:
+    """A dictionary of at most `size` bytes, learnt from however few samples; empty for none."""
+    if not samples:
         return b""
+    repeats = math.ceil(_LEAST_SAMPLES / len(samples))
+    return zstandard.train_dictionary(size, samples * repeats, k=1024, d=8).as_bytes()
 
 
 def sha1_base32(content: bytes) -> str:
