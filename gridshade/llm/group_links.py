@@ -3,8 +3,9 @@
 A group that fits a task is searched there. A *crowded* one is cut into chunks, and each chunk is
 searched together with the same few anchors. Members that reach the most popular anchor are settled:
 they are connected already, so a group of a million near copies costs a million comparisons. Only
-the others are then compared with every chunk, tile by tile. Where they are too many for that, the
-group was a poor one, and the caller is asked for better groups. No pair that matters is skipped.
+the others are then compared with every chunk, tile by tile, or only the group's leaders if these
+are fewer. Where both are too many for that, the group was a poor one, and the caller is asked for
+better groups. No pair that matters is skipped.
 """
 
 from collections.abc import Callable
@@ -20,7 +21,8 @@ from gridshade.llm.tasks import Batches
 
 # Given the rows of a tile, a function from one row and some candidates to those that match it.
 Matcher = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
-# Given some `doc_id`s, new members whose groups hold every matching pair of them.
+# Given some `doc_id`s, each connected to its `label` already, new members whose groups hold every
+# matching pair of them with different labels.
 Regroup = Callable[[DataFrame], DataFrame]
 
 _ANCHORS = 6
@@ -34,14 +36,18 @@ def spanning_links(
     """Links (`doc_id`, `root`) that connect all that the matching pairs of each group connect.
 
     Args:
-        members: a written table of `group`, `doc_id`, `weight` and what the matcher reads.
+        members: a written table of `group`, `doc_id`, `weight`, `lead` and what the matcher reads.
+            Members with a `lead` of 0 or more are leaders, and a pair without a leader needn't be
+            compared. The member with the greatest lead is the likeliest to match others.
         chunk_weight: the weight of members that is searched at once; a tile holds two chunks.
-        regroup: takes over the members of groups with more than a few chunks of unsettled ones.
+        regroup: takes over the members of groups with more than a few chunks to compare.
     """
     anchors = [F.min_by("doc_id", F.xxhash64(F.lit(n), "doc_id")) for n in range(_ANCHORS)]
+    anchors.append(F.max_by("doc_id", "lead"))
+    chunks = F.ceil(F.sum("weight") / chunk_weight)
     crowded = tasks.write_down(
         members.groupBy("group")
-        .agg(_chunks(chunk_weight).alias("chunks"), F.array(*anchors).alias("anchors"))
+        .agg(chunks.alias("chunks"), F.array(*anchors).alias("anchors"))
         .filter("chunks > 1"),
         "crowded-groups",
     )
@@ -62,21 +68,16 @@ def spanning_links(
         return found
 
     states = _states(members, crowded, links)
-    unsettled = states.filter("NOT settled").groupBy("group")
-    open_chunks = _chunks(chunk_weight).alias("open_chunks")
-    open_groups = tasks.write_down(unsettled.agg(open_chunks), "open-groups")
+    open_groups = tasks.write_down(_open_groups(states, chunk_weight), "open-groups")
     is_poor = F.col("open_chunks") > _MOST_OPEN_CHUNKS
     if regroup and not open_groups.filter(is_poor).isEmpty():
-        docs = states.join(open_groups.filter(is_poor), "group").select("doc_id").distinct()
+        poor = states.join(open_groups.filter(is_poor), "group")
+        docs = poor.groupBy("doc_id").agg(F.min("label").alias("label"))
         found = found.union(spanning_links(regroup(docs), matcher, chunk_weight))
         open_groups = open_groups.filter(~is_poor)
     return found.union(_links_across_chunks(states.join(open_groups, "group"), matcher))
 
 
-def _chunks(chunk_weight: int) -> Column:
-    return F.ceil(F.sum("weight") / chunk_weight)
-
-
 def _chunk_of(chunks: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.col(chunks))
 
@@ -102,9 +103,25 @@ def _states(members: DataFrame, crowded: DataFrame, links: DataFrame) -> DataFra
     )
 
 
+def _open_groups(states: DataFrame, chunk_weight: int) -> DataFrame:
+    """Each pair still to be compared has an unsettled member and a leader; take the fewer kind."""
+    unsettled, leaders = (
+        F.sum(F.when(kind, F.col("weight")).otherwise(0))
+        for kind in (~F.col("settled"), F.col("lead") >= 0)
+    )
+    open_chunks = F.ceil(F.least(unsettled, leaders) / chunk_weight)
+    return (
+        states.groupBy("group")
+        .agg(open_chunks.alias("open_chunks"), (leaders < unsettled).alias("by_leaders"))
+        .filter("open_chunks > 0")
+    )
+
+
 def _links_across_chunks(states: DataFrame, matcher: Matcher) -> DataFrame:
+    is_open = F.when(F.col("by_leaders"), F.col("lead") >= 0).otherwise(~F.col("settled"))
+    states = states.withColumn("is_open", is_open)
     seekers = (
-        states.filter("NOT settled")
+        states.filter("is_open")
         .withColumns({"seeks": F.lit(True), "open_chunk": _chunk_of("open_chunks")})
         .withColumn("chunk", F.explode(_every("chunks")))
     )
@@ -147,13 +164,13 @@ def _search_chunk(matcher: Matcher, key: tuple[int, ...], batches: Batches) -> B
 
 
 def _search_tile(matcher: Matcher, _: tuple[int, ...], batches: Batches) -> Batches:
-    """Compare unsettled members with one chunk; two unsettled ones meet in one direction only."""
+    """Compare open members with one chunk; two open ones meet in one direction only."""
     rows = pa.concat_batches(list(batches))
     ids, given, matches = rows["doc_id"].to_numpy(), rows["label"].to_numpy(), matcher(rows)
-    seeks, settled = (rows[name].to_numpy(zero_copy_only=False) for name in ("seeks", "settled"))
+    seeks, is_open = (rows[name].to_numpy(zero_copy_only=False) for name in ("seeks", "is_open"))
     labels = given.copy()
     for row in np.flatnonzero(seeks):
-        apart = ~seeks & (labels != labels[row]) & (settled | (ids > ids[row]))
+        apart = ~seeks & (labels != labels[row]) & (~is_open | (ids > ids[row]))
         joining = matches(row, np.flatnonzero(apart))
         if len(joining):
             labels[np.isin(labels, labels[joining])] = labels[row]

@@ -3,13 +3,15 @@
 1. One scan sketches every text. Documents with equal shingle sets fold into one representative.
 2. Representatives that share a band are compared by their packed b-bit signatures. Where a common
    passage fills a band's bucket with unlike documents, these are bucketed by rare shingles instead.
-3. Within each cluster of such likely pairs, links are confirmed on the full shingle sets.
+3. Within each cluster of such likely pairs, links are confirmed on the full shingle sets. A
+   cluster of documents that only look alike, such as pages of one template, is bucketed likewise.
 4. The confirmed links' connected components are the groups.
 
 Only sketches are shuffled for most documents, and no step lists the pairs of a group.
 
-Odd rows: a null text or one without words has no shingles and is a group of its own; a row without
-`doc_id` is left out; of rows that share one, the greatest text counts; no rows give no rows.
+Odd rows: a null text or one without words has no shingles and is a group of its own; texts of any
+length are read whole; a row without `doc_id` is left out; of rows that share one, the greatest text
+counts; other columns are ignored; no rows give no rows.
 """
 
 from functools import partial
@@ -19,6 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from gridshade.llm import tasks
 from gridshade.llm.components import connected_components
@@ -48,18 +51,24 @@ def near_duplicate_groups(
     )
     copies = _equal_sets(sketches)
     distinct = sketches.filter("n_shingles > 0").join(copies, "doc_id", "left_anti")
+    with_sets = partial(_with_sets, sketches=sketches, texts=texts, minhash=minhash)
 
+    def by_rare_shingles(some: DataFrame) -> DataFrame:
+        return _by_rare_shingles(with_sets(tasks.write_down(some, "regrouped")), minhash)
+
+    bands = distinct.selectExpr("doc_id", "explode(bands) AS group", "doc_id AS label", "0 AS lead")
     likely = spanning_links(
-        _bucket_members(distinct.select("doc_id", F.explode("bands").alias("group")), sketches),
+        _with_signatures(_shared_buckets(bands), sketches),
         partial(_SignatureMatcher, minhash),
         chunk_documents,
-        regroup=lambda some: _by_rare_shingles(some, sketches, texts, minhash),
+        regroup=lambda some: _with_signatures(by_rare_shingles(some), sketches),
     )
     clusters = connected_components(likely).toDF("doc_id", "group")
     confirmed = spanning_links(
-        _cluster_members(clusters, sketches, texts, minhash),
+        with_sets(clusters.withColumn("lead", F.lit(0))),
         partial(_SetMatcher, minhash),
         chunk_documents,
+        regroup=lambda some: with_sets(by_rare_shingles(some)),
     )
     groups = connected_components(confirmed).toDF("original", "component_id")
     return (
@@ -115,55 +124,70 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
     return tasks.write_down(copies.select("doc_id", "original"), "copies")
 
 
-def _bucket_members(keys: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The members of buckets with several. Of buckets with the same members, one is enough."""
+def _shared_buckets(keys: DataFrame) -> DataFrame:
+    """The members of buckets with several labels. Of buckets with equal members, one is enough."""
     buckets = tasks.write_down(
         keys.groupBy("group")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
-        .filter("size > 1")
-        .groupBy("size", "members")
+        .agg(
+            F.min("label").alias("first"),
+            F.max("label").alias("last"),
+            F.bit_xor(F.xxhash64("doc_id", F.col("lead") >= 0)).alias("members"),
+        )
+        .filter("first != last")
+        .groupBy("first", "members")
         .agg(F.min("group").alias("group"))
         .select("group"),
         "buckets",
     )
-    members = (
-        sieved(keys, buckets, "group")
-        .join(buckets, "group")
-        .join(sketches.select("doc_id", "n_shingles", "signature"), "doc_id")
-    )
-    return tasks.write_down(members.withColumn("weight", F.lit(1)), "bucket-members")
+    return sieved(keys, buckets, "group").join(buckets, "group").drop("label")
 
 
-def _by_rare_shingles(
-    docs: DataFrame, sketches: DataFrame, texts: DataFrame, minhash: MinHash
-) -> DataFrame:
-    """Buckets by the prefix filter: linked sets must share one of their rarest shingles.
+def _by_rare_shingles(docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """Buckets by the prefix and position filters (Xiao, Wang, Lin and Yu, 2008), losing no link.
 
-    At a similarity of 0.75 these are a quarter of the set and one more, so a passage that very many
-    documents share brings together only those that are three quarters made of it.
+    With every set ordered from its rarest shingle on, two sets share at most what is left of each
+    at the first shingle that they have in common. So every shingle gives its set a `reach`, the
+    size of the largest set that it could still link with from there, and of two linked sets the
+    smaller reaches its own size: it is a leader. A bucket keeps only what might link with a leader.
+    At a similarity of 0.75, pages that are less than six sevenths template make no bucket at all.
     """
-    alone = tasks.write_down(docs.withColumn("group", F.col("doc_id")), "regrouped")
-    shingles = _cluster_members(alone, sketches, texts, minhash).select(
-        "doc_id", "n_shingles", F.explode("shingles").alias("group")
-    )
+    percent, size, reach = minhash.min_percent, F.col("n_shingles"), F.col("reach")
+    shingles = docs.select("doc_id", "label", size, F.explode("shingles").alias("group"))
     counts = tasks.write_down(shingles.groupBy("group").count(), "shingle-counts")
     rarer = F.row_number().over(Window.partitionBy("doc_id").orderBy("count", "group")) - 1
-    rarest = (
+    rarest = tasks.write_down(
         shingles.join(counts, "group")
-        .withColumn("rarer", rarer.cast("long"))
-        .filter(100 * F.col("rarer") <= (100 - minhash.min_percent) * F.col("n_shingles"))
+        .withColumn("reach", F.floor((100 + percent) * (size - rarer) / percent) - size)
+        .filter((100 * reach >= percent * size) & (F.col("count") > 1)),
+        "rarest",
     )
-    return _bucket_members(tasks.write_down(rarest.select("doc_id", "group"), "rarest"), sketches)
+    leaders = tasks.write_down(
+        rarest.filter(reach >= size)
+        .groupBy("group")
+        .agg(F.min(size).alias("least_size"), F.max(reach).alias("most_reach")),
+        "bucket-leaders",
+    )
+    keys = (
+        rarest.join(leaders, "group")
+        .filter((reach >= F.col("least_size")) & (size <= F.col("most_reach")))
+        .select("doc_id", "group", "label", (reach - size).alias("lead"))
+    )
+    return tasks.write_down(_shared_buckets(keys), "rare-buckets")
+
+
+def _with_signatures(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    signed = members.join(sketches.select("doc_id", "n_shingles", "signature"), "doc_id")
+    return tasks.write_down(signed.withColumn("weight", F.lit(1)), "bucket-members")
 
 
-def _cluster_members(
-    clusters: DataFrame, sketches: DataFrame, texts: DataFrame, minhash: MinHash
+def _with_sets(
+    members: DataFrame, sketches: DataFrame, texts: DataFrame, minhash: MinHash
 ) -> DataFrame:
-    members = clusters.join(sketches.select("doc_id", "n_shingles", "signature"), "doc_id")
+    signed = members.join(sketches.select("doc_id", "n_shingles", "signature"), "doc_id")
     with_sets = tasks.map_batches(
-        members.join(sieved(texts, clusters), "doc_id"),
+        signed.join(sieved(texts, members), "doc_id"),
         partial(_texts_to_sets, minhash),
-        "doc_id long, group long, n_shingles long, signature array<long>, shingles array<long>",
+        StructType([*signed.schema, StructField("shingles", ArrayType(LongType()))]),
     )
     weight = 1 + F.col("n_shingles") / _SHINGLES_PER_DOCUMENT
     return tasks.write_down(with_sets.withColumn("weight", weight), "cluster-members")

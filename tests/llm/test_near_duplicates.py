@@ -5,9 +5,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from gridshade.llm import near_duplicates, queries, sql
+from gridshade.llm import near_duplicates, queries, sql, tasks
 from gridshade.llm.components import connected_components
 from gridshade.llm.group_links import spanning_links
 from gridshade.llm.minhash import MinHash
@@ -60,12 +59,51 @@ def test_a_huge_group_of_matching_members_costs_about_a_comparison_each(spark):
         return matches
 
     members = spark.range(size).toDF("doc_id")
-    members = members.withColumns({"group": F.lit(1).cast("long"), "weight": F.lit(1)})
+    members = members.selectExpr("*", "1L AS group", "1 AS weight", "0 AS lead")
     found = connected_components(spanning_links(members, matcher, chunk_weight=500))
     assert found.groupBy("component").count().collect() == [(0, size)]
     assert comparisons.value < 1.1 * size
 
 
+def test_members_that_match_nobody_are_compared_only_with_the_few_leaders(spark):
+    size, comparisons = 4000, spark.sparkContext.accumulator(0)
+
+    def matcher(rows):
+        ids = rows["doc_id"].to_numpy()
+
+        def matches(row, others):
+            comparisons.add(len(others))
+            has_leader = np.minimum(ids[others], ids[row]) < 5
+            return others[has_leader & (ids[others] + ids[row] == size - 1)]
+
+        return matches
+
+    members = spark.range(size).toDF("doc_id")
+    members = members.selectExpr("*", "1L AS group", "1 AS weight", "4 - doc_id AS lead")
+    found = connected_components(spanning_links(members, matcher, chunk_weight=50))
+    assert dict(found.filter("node > 4").collect()) == {size - 1 - n: n for n in range(5)}
+    assert comparisons.value < 50 * size
+
+
+def test_pages_of_one_template_cost_linear_work_and_keep_their_links(spark, monkeypatch):
+    def page(number, own_words):
+        return " ".join([*map(str, range(160)), *(f"w{number}x{n}" for n in range(own_words))])
+
+    def counted(frame, *arguments):
+        searched_sets.append(frame.count() if "shingles" in frame.columns else 0)
+        return map_groups(frame, *arguments)
+
+    # Two pages link if they have at most 52 words of their own between them.
+    own_words = {0: 20, 1: 32, 2: 30, 3: 33} | dict.fromkeys(range(4, 1500), 40)
+    pages = [(number, page(number, count)) for number, count in own_words.items()]
+    searched_sets, map_groups = [], tasks.map_groups
+    monkeypatch.setattr(tasks, "map_groups", counted)
+    docs = documents(spark, [*pages, (2000, page(700, 39))])
+    dropped = near_duplicate_groups(docs, chunk_documents=100).filter("NOT kept")
+    assert dict(dropped.select("doc_id", "component_id").collect()) == {1: 0, 2: 0, 2000: 700}
+    assert sum(searched_sets) < 1.2 * len(pages)
+
+
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(16)
