@@ -3,12 +3,13 @@
 One scan counts document frequencies over the whole corpus. A distributed randomised SVD then finds
 the latent space of the TF-IDF passages, and a second scan projects every passage of every document,
 searches the benchmark's passages by cosine, and checks the candidates by longest common
-subsequence, shared phrases and answers. No text is shuffled. A large benchmark is searched block by
-block.
+subsequence, shared phrases and answers. Items shorter than a quotation are also looked up whole. No
+text is shuffled. A large benchmark gets a space for each of its blocks, and one scan serves many.
 
-Odd rows: a null or empty text leaks nothing; a document or item without an id is ignored; rows that
-share a `doc_id` are one document, contaminated if any of them is; so are rows that share an
-`item_id`; other columns are ignored; with no items or no documents nothing is found.
+Odd rows: a null or empty text leaks nothing; texts of any length are searched whole; a document or
+item without an id is ignored; rows that share a `doc_id` are one document, contaminated if any of
+them is; so are rows that share an `item_id`; other columns are ignored; with no items or no
+documents nothing is found.
 """
 
 import math
@@ -17,6 +18,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridshade.llm import tasks
-from gridshade.llm.corpus import quoted, words_of
+from gridshade.llm.corpus import quoted
 from gridshade.llm.latent_index import LatentIndex
 from gridshade.llm.leak_checks import Item, LeakRules
 from gridshade.llm.passages import STRIDE, CorpusFrequencies, Terms, TermSpace
+from gridshade.llm.short_items import ShortItems
 from gridshade.llm.tasks import Batches
 
-_SENTENCE_BREAK = re.compile(r"(?<=[.?!:])\s+|\n")
+_SENTENCE_BREAK = re.compile(r"(?<=[.?!:])\s+|(?<=[。？！：])(?=.)|\n")
 _LOTS = 1 << 40
 _LEAK_SCHEMA = pa.schema(
     {
@@ -58,13 +61,15 @@ class Retrieval:
             half of that if its terms are common.
         sample_terms: the space is fitted on the benchmark and on whole documents, drawn by their
             id's hash, with about so many terms in all. Every document is searched.
-        block_words: about so many words of the benchmark are indexed and broadcast at once.
+        block_words: about so many words of the benchmark share a space, which takes some 6 MB.
+        blocks_per_scan: so many blocks are broadcast at once, and searched in one scan.
     """
 
     rank: int = 192
     min_cosine: float = 0.18
     sample_terms: int = 300_000
     block_words: int = 30_000
+    blocks_per_scan: int = 24
 
 
 def find_leaks(
@@ -80,8 +85,9 @@ def find_leaks(
             sentence taken as the answer.
 
     Returns:
-        `doc_id`, `item_id`, `cosine` (of the closest passages), `item_terms`, and for the best
-        stretch `subsequence`, `longest_run`, `in_phrases` and `answer_found`.
+        `doc_id`, `item_id`, `cosine` (of the closest passages; null for a short item that only its
+        lookup found), `item_terms`, and for the best stretch `subsequence`, `longest_run`,
+        `in_phrases` and `answer_found`.
     """
     spark = docs.sparkSession
     schema = from_arrow_schema(_LEAK_SCHEMA)
@@ -92,7 +98,8 @@ def find_leaks(
         F.concat_ws(" ", "text", answer).alias("text"),
         answer.cast("string").alias("answer"),
     )
-    words = items.distinct().agg(F.sum(F.size(words_of("text")))).first()[0] or 0
+    counts = tasks.map_batches(items.distinct(), _count_terms, "terms long")
+    words = counts.agg(F.sum("terms")).first()[0]
     if not words:
         return spark.createDataFrame(_LEAK_SCHEMA.empty_table(), schema)
 
@@ -105,14 +112,17 @@ def find_leaks(
     # The sample as a whole weighs no more than a block, so that it can't crowd the items out.
     weight = min(math.sqrt(words / blocks / max(share * frequencies.terms, 1)), 1.0)
     sample = sample.withColumn("weight", F.lit(weight))
-    found = [spark.createDataFrame(_LEAK_SCHEMA.empty_table(), schema)]
-    for number in range(blocks):
+
+    def indexed(number: int) -> _BenchmarkBlock | None:
         own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        if block := _BenchmarkBlock.index(own.distinct(), sample, frequencies, retrieval.rank):
-            shared = spark.sparkContext.broadcast(block)
-            search = partial(_search, shared, rules, retrieval.min_cosine)
-            found.append(tasks.write_down(tasks.map_batches(texts, search, schema), "leaks"))
-            shared.destroy()
+        return _BenchmarkBlock.index(own, sample, frequencies, retrieval.rank, rules.run_terms)
+
+    found = []
+    for some in batched(filter(None, map(indexed, range(blocks))), retrieval.blocks_per_scan):
+        shared = spark.sparkContext.broadcast(some)
+        search = partial(_search, shared, rules, retrieval.min_cosine)
+        found.append(tasks.write_down(tasks.map_batches(texts, search, schema), "leaks"))
+        shared.destroy()
     return reduce(DataFrame.union, found)
 
 
@@ -145,12 +155,13 @@ class _BenchmarkBlock:
     items: list[Item]
     passages: tuple[np.ndarray, np.ndarray]
     latent: LatentIndex
+    short: ShortItems
 
     @staticmethod
     def index(
-        items: DataFrame, sample: DataFrame, frequencies: CorpusFrequencies, rank: int
+        items: DataFrame, sample: DataFrame, frequencies: CorpusFrequencies, rank: int, short: int
     ) -> "_BenchmarkBlock | None":
-        rows = sorted(items.collect(), key=lambda row: (row.item_id, row.text))
+        rows = sorted(items.distinct().collect(), key=lambda row: (row.item_id, row.text))
         terms = Terms.of(pa.array([row.text for row in rows] or [""]))
         if not len(terms.values):
             return None
@@ -162,23 +173,25 @@ class _BenchmarkBlock:
             [Item(terms.of_text(n).tolist(), length) for n, length in enumerate(lengths)],
             terms.passages(),
             LatentIndex.fit(terms, TermSpace(terms.values, frequencies), fitted_on, rank),
+            ShortItems(terms, below=short),
         )
 
-    def leaks(self, docs: pa.RecordBatch, rules: LeakRules, min_cosine: float) -> Iterator[tuple]:
-        terms, doc_ids = Terms.of(docs["text"]), docs["doc_id"].to_pylist()
+    def leaks(self, terms: Terms, rules: LeakRules, min_cosine: float) -> Iterator[tuple]:
         (text_of, offset), (item_of, item_offset) = terms.passages(), self.passages
-        hits = defaultdict(list)
+        hits, cosines = defaultdict(list), {}
         for passage, indexed, cosine in self.latent.search(terms, min_cosine):
-            item_start = offset[passage] - item_offset[indexed]
-            hits[text_of[passage], item_of[indexed]].append((item_start, cosine))
-
-        for (text, number), found in hits.items():
-            item, (starts, cosines) = self.items[number], zip(*found, strict=True)
+            pair = text_of[passage], item_of[indexed]
+            hits[pair].append(offset[passage] - item_offset[indexed])
+            cosines[pair] = max(cosines.get(pair, min_cosine), min(cosine, 1.0))
+        for text, number, start in self.short.search(terms, rules.whole_terms):
+            hits[text, number].append(start)
+
+        for (text, number), starts in hits.items():
+            item, cosine = self.items[number], cosines.get((text, number))
             parts = (terms.of_text(text)[span] for span in _surroundings(starts, item.length))
             overlaps = [leak for part in parts for leak in rules.leaks_in(item, part.tolist())]
             if overlaps:
-                cosine = min(max(cosines), 1.0)
-                yield doc_ids[text], self.ids[number], cosine, item.length, *max(overlaps)
+                yield text, self.ids[number], cosine, item.length, *max(overlaps)
 
 
 def _surroundings(starts: Iterable[int], length: int) -> list[slice]:
@@ -192,7 +205,14 @@ def _surroundings(starts: Iterable[int], length: int) -> list[slice]:
     return spans
 
 
-def _search(block: Broadcast, rules: LeakRules, min_cosine: float, batches: Batches) -> Batches:
+def _count_terms(batches: Batches) -> Batches:
+    for items in tasks.text_blocks(batches):
+        yield pa.record_batch({"terms": Terms.of(items["text"]).counts})
+
+
+def _search(blocks: Broadcast, rules: LeakRules, min_cosine: float, batches: Batches) -> Batches:
     for docs in tasks.text_blocks(batches):
-        if rows := list(block.value.leaks(docs, rules, min_cosine)):
+        terms, doc_ids = Terms.of(docs["text"]), docs["doc_id"].to_pylist()
+        leaks = (leak for block in blocks.value for leak in block.leaks(terms, rules, min_cosine))
+        if rows := [(doc_ids[text], *findings) for text, *findings in leaks]:
             yield pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=_LEAK_SCHEMA)

@@ -71,7 +71,9 @@ class LeakRules:
     """How much overlap is a leak.
 
     Attributes:
-        min_terms: fewer shared terms prove nothing, so shorter items are never reported.
+        whole_terms: an item of so many terms leaks wherever it stands word for word. A shorter one
+            turns up by chance, so it leaks only in a text that holds nothing else.
+        min_terms: anything short of the whole item needs so many shared terms.
         run_terms: so many consecutive terms are a quotation, however long the item is.
         copy_share: this share of an item's terms, in order or in phrases that changed places, is a
             copy with small edits.
@@ -79,6 +81,7 @@ class LeakRules:
         question_share: with the answer word for word, this share of the question is enough.
     """
 
+    whole_terms: int = 4
     min_terms: int = 8
     run_terms: int = 13
     copy_share: float = 0.8
@@ -92,7 +95,7 @@ class LeakRules:
         question = item.length - item.answer_length
         enough_question = max(self.min_terms, self.question_share * question)
         return (
-            overlap.longest_run >= self.run_terms
+            overlap.longest_run >= min(self.run_terms, max(item.length, self.whole_terms))
             or shared >= max(self.min_terms, self.copy_share * item.length)
             or shared >= max(self.run_terms, self.paraphrase_share * item.length)
             or (overlap.answer_found and in_order - item.answer_length >= enough_question)
@@ -103,7 +106,10 @@ class LeakRules:
 
         A stretch is twice as long as the item; in a longer one, common words line up by chance.
         """
-        if not self.is_leak(item, item.overlap(text)):
+        overall = item.overlap(text)
+        if 0 < overall.longest_run == item.length == len(text):
+            return [overall]
+        if not self.is_leak(item, overall):
             return []
         starts = range(0, len(text), item.length // 2 + 1)
         overlaps = (item.overlap(text[start : start + 2 * item.length]) for start in starts)

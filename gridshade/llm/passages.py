@@ -1,5 +1,6 @@
 """Texts as overlapping passages of terms, and the passages as TF-IDF vectors."""
 
+import re
 import string
 from dataclasses import dataclass
 from functools import cached_property
@@ -24,16 +25,27 @@ _ALL_DOCUMENTS, _ALL_TERMS = _BUCKETS, _BUCKETS + 1
 
 _PUNCTUATION = string.punctuation.encode()
 _PUNCTUATION_TO_SPACE = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
-# Latin-1 marks and the General Punctuation block: typographic spaces, dashes and quotes.
-_WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}]"
-_WIDE_PUNCTUATION_LEADS = (b"\xc2", b"\xe2")
+# Latin-1 marks, the General Punctuation and CJK Symbols blocks, and full-width punctuation.
+_WIDE_PUNCTUATION = r"\xA0-\xBF\u2000-\u206F\u3000-\u303F\uFF01-\uFF0F\uFF1A-\uFF20\uFF5B-\uFF65"
+# The Unicode blocks of Han ideographs.
+_IDEOGRAPHS = r"\u3400-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF"
+# Other scripts without spaces: Thai, Lao, Tibetan and Burmese; Khmer; Japanese kana.
+_UNSPACED_LETTERS = (range(0x0E00, 0x10A0), range(0x1780, 0x1800), range(0x3040, 0x3100))
+_OPENING_LETTERS = "".join(chr(letter) for block in _UNSPACED_LETTERS for letter in block[::3])
+_WIDE_BREAK = re.compile(
+    f"[{_WIDE_PUNCTUATION}]|(?=[{_IDEOGRAPHS}{_OPENING_LETTERS}])|(?<=[{_IDEOGRAPHS}])"
+)
+# In UTF-8, each of those characters has a byte that is not among these.
+_PLAIN_BYTES = bytes([*range(0xC2), *range(0xC3, 0xE0)])
 
 
 @dataclass(frozen=True)
 class Terms:
     """The fingerprints of all terms of some texts in order, and how many each text has.
 
-    Terms are what white space and punctuation separate, whatever their case.
+    Terms are what white space and punctuation separate, whatever their case. Scripts without spaces
+    are cut into runs of about a word's worth: an ideograph is a term, and a fixed third of the
+    letters of the other scripts begin one, so a quotation is cut alike wherever it stands.
     """
 
     values: np.ndarray
@@ -43,9 +55,7 @@ class Terms:
     def of(texts: pa.Array) -> "Terms":
         """Split at least one text; null has no terms."""
         raw = texts.fill_null("").cast(pa.binary()).to_pylist()
-        spaced = pa.array([text.translate(_PUNCTUATION_TO_SPACE) for text in raw]).view(pa.string())
-        if any(lead in text for text in raw for lead in _WIDE_PUNCTUATION_LEADS):
-            spaced = pc.replace_substring_regex(spaced, _WIDE_PUNCTUATION, " ")
+        spaced = pa.array(list(map(_spaced, raw))).view(pa.string())
         words = Words.of(pc.ascii_lower(spaced))
         folded = pc.replace_substring(pc.utf8_lower(words.vocabulary), "ß", "ss")
         return Terms(fingerprints(folded)[words.codes], words.counts)
@@ -130,6 +140,12 @@ class TermSpace:
         return np.bincount(_bucket(self.vocabulary), minlength=_BUCKETS) > 0
 
 
+def _spaced(text: bytes) -> bytes:
+    if text.translate(None, _PLAIN_BYTES):
+        text = _WIDE_BREAK.sub(" ", text.decode(errors="replace")).encode()
+    return text.translate(_PUNCTUATION_TO_SPACE)
+
+
 def _bucket(terms: np.ndarray) -> np.ndarray:
     return (terms & np.uint64(_BUCKETS - 1)).astype(np.int32)
 

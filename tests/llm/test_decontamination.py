@@ -1,5 +1,6 @@
 import random
 from difflib import SequenceMatcher
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from gridshade.llm import tasks
 from gridshade.llm.decontamination import (
     Retrieval,
     drop_contaminated,
@@ -14,6 +16,7 @@ from gridshade.llm.decontamination import (
     flag_contaminated,
 )
 from gridshade.llm.leak_checks import Item, LeakRules
+from gridshade.llm.passages import Terms
 from gridshade.llm.randomized_svd import right_singular_vectors
 from tests.llm.texts import ODD_TEXTS, by_id, cluttered, documents, edited, prose, table
 
@@ -56,7 +59,9 @@ def test_the_randomised_svd_agrees_with_the_exact_one(spark):
     assert np.abs(exact.Vh[:5] @ vectors) == pytest.approx(np.eye(5), abs=1e-4)
 
 
-@pytest.mark.parametrize("retrieval", [Retrieval(), Retrieval(rank=64, block_words=6000)])
+@pytest.mark.parametrize(
+    "retrieval", [Retrieval(), Retrieval(rank=64, block_words=6000, blocks_per_scan=2)]
+)
 def test_retrieval_finds_what_brute_force_finds(spark, retrieval):
     rng = random.Random(13)
     items = [prose(rng, rng.randrange(15, 70)) for _ in range(400)]
@@ -85,6 +90,54 @@ def test_retrieval_finds_what_brute_force_finds(spark, retrieval):
     assert {(n, n) for n in texts if n % 7 < 2} <= found
 
 
+def test_one_scan_finds_what_comparing_every_document_with_every_item_finds(spark, monkeypatch):
+    rng = random.Random(29)
+    items = [prose(rng, rng.choice([1, 3, 4, 5, 7, 9, 12, 20, 40, 60])) for _ in range(150)]
+    planted = [edited(rng, item, len(item.split()) // rng.choice([4, 9, 99])) for item in items]
+    texts = [f"{prose(rng, 90)} {text} {prose(rng, 50)}" for text in planted] + items[:30]
+    terms = [text.split() for text in texts]
+    indexed = [Item(item.split(), len(item.split())) for item in items]
+    expected = {
+        (number, item_id)
+        for number, own in enumerate(terms)
+        for item_id, item in enumerate(indexed)
+        if LeakRules().leaks_in(item, own)
+    }
+    verbatim = {(n, n) for n in range(150) if planted[n] == items[n] and indexed[n].length >= 4}
+
+    monkeypatch.setattr(tasks, "write_down", Mock(wraps=tasks.write_down))
+    docs, quiz = documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    found = pairs(find_leaks(docs, quiz, retrieval=Retrieval(block_words=1000)))
+    assert verbatim <= found <= expected and len(found) >= 0.97 * len(expected)
+    assert [call.args[1] for call in tasks.write_down.mock_calls].count("leaks") == 1
+
+
+def test_short_and_unspaced_items_leak_alone_and_inside_long_texts(spark):
+    # The quiz is made up for the test.
+    items = [
+        "What is the capital of Australia? Canberra",
+        "下列哪一座城市最早在冬季修建了横跨维尔姆河的石桥，并因此成为北方省份的贸易中心？旧卡尔斯克",
+        "维尔姆河有多长？九里",
+        "เมืองใดเป็นเมืองแรกที่สร้างสะพานหินข้ามแม่น้ำเวล์มในฤดูหนาวของจังหวัดทางเหนือ",
+    ]
+    rng = random.Random(31)
+
+    def filler():
+        return "".join(rng.choices("".join(items[1:]), k=600)) + f" {prose(rng, 300)} 的"
+
+    texts = [*items, *(filler() + item + "的" + filler() for item in items)]
+    texts += ["What is the capital of Austria? Vienna, not Canberra", "维尔姆河有九里长。"]
+    texts += [filler() for _ in range(20)]
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert pairs(leaks) == {(number, number % 4) for number in range(8)}
+
+
+def test_ideographs_are_terms_whatever_stands_between_them():
+    terms = Terms.of(pa.array(["光伏，Panel电站。", "光 伏 panel 电 站"]))
+    assert terms.counts.tolist() == [5, 5]
+    assert terms.of_text(0).tolist() == terms.of_text(1).tolist()
+
+
 def test_clauses_that_changed_places_leak_but_jumbled_words_do_not(spark):
     rng = random.Random(23)
     items = [prose(rng, 24).split() for _ in range(20)]
@@ -121,7 +174,7 @@ def test_a_reworded_question_leaks_only_with_its_answer(spark):
 
 def test_odd_rows_and_the_end_of_a_long_text(spark):
     rng = random.Random(14)
-    item, clean = prose(rng, 30), prose(rng, 100)
+    item, clean = prose(rng, 30), f"{prose(rng, 100)} one"
     rows = [*enumerate(ODD_TEXTS), (20, f"{prose(rng, 400_000)} {item}"), (None, item)]
     rows += [(21, item), (21, clean), (22, clean), (22, clean)]
     docs = cluttered(documents(spark, rows))
@@ -131,12 +184,13 @@ def test_odd_rows_and_the_end_of_a_long_text(spark):
     flags = by_id(flag_contaminated(docs, leaks))
     assert len(flags) == len(ODD_TEXTS) + 3
     assert {n: row["item_ids"] for n, row in flags.items() if row["contaminated"]} == {
+        3: [4],
         20: [1, 2],
         21: [1, 2],
     }
     kept = drop_contaminated(docs, leaks)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.collect()) == [*range(len(ODD_TEXTS)), 22, 22]
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 4, 5, 22, 22]
 
     assert find_leaks(docs.limit(0), items).isEmpty()
     assert find_leaks(docs, items.limit(0)).isEmpty()
