@@ -1,6 +1,6 @@
 """A plain partitioned Parquet table that jobs change a partition at a time, and can rerun on."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -19,6 +19,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(nulls).limit(0)
 
 
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of the Parquet files in some folders, which may be none."""
+    return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
+
+
 class PartitionedTable:
     """Parquet files under `path`, in one folder per value of a date or integer column.
 

@@ -21,6 +21,10 @@ class Storage:
         """How many steps lead from the file system's root to the path."""
         return self.filesystem.makeQualified(self.hadoop_path(path)).depth()
 
+    def qualified(self, path: str) -> str:
+        """The path from the root, with the file system's scheme."""
+        return self.filesystem.makeQualified(self.hadoop_path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         return self.filesystem.exists(self.hadoop_path(path))
@@ -45,6 +49,10 @@ class Storage:
         """Create a folder and its parents, unless they exist."""
         self.filesystem.mkdirs(self.hadoop_path(path))
 
+    def rename(self, source: str, target: str) -> None:
+        """Give a folder another name. If a folder has that name, it is never replaced."""
+        self.filesystem.rename(self.hadoop_path(source), self.hadoop_path(target))
+
     def write_json(self, path: str, content: Any) -> None:
         """Write a small marker file."""
         stream = self.filesystem.create(self.hadoop_path(path), True)
