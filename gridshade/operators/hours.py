@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridshade.functions.values import all_present, column, total, weighted_mean
+from gridshade.operators.bloom import BloomFilter
 from gridshade.operators.rows import join_by_station
 from gridshade.schemas import BENCHMARK, CASE, INVERTER, ORDINARY, STATION_DATE
+from gridshade.sizes import fits_broadcast
 
 
 def inverter_roles(registry: DataFrame) -> DataFrame:
@@ -30,20 +32,27 @@ def inverter_roles(registry: DataFrame) -> DataFrame:
 
 
 def baseline_readings(history: DataFrame, dates: DataFrame, roles: DataFrame) -> DataFrame:
-    """Registered inverters' clean readings on baseline days, with the `places` of their day."""
-    return (
-        history.join(dates.where(F.col("report_date") < F.col("as_of")), STATION_DATE)
-        .join(roles, INVERTER)
-        .select(
-            *CASE,
-            "device_full_code",
-            "report_date",
-            F.col("inverter_actual_power").alias("energy"),
-            F.col("device_capacity").alias("capacity"),
-            "places",
-            "benchmark_rows",
-            "ordinary_rows",
-        )
+    """Registered inverters' clean readings on baseline days, with the `places` of their day.
+
+    A few of a station's sixty days are wanted, so the history is cut down before it is shuffled: by
+    the written `dates` themselves if they fit a broadcast, and otherwise by a Bloom filter of them.
+    What is left is shuffled once, by inverter, or not at all if it is bucketed that way.
+    """
+    past = dates.where(F.col("report_date") < F.col("as_of"))
+    if fits_broadcast(past):
+        readings = history.join(past, STATION_DATE).join(roles, INVERTER)
+    else:
+        likely = BloomFilter.of(past, STATION_DATE).sieve(history)
+        readings = _join_through_inverters(likely, past, roles)
+    return readings.select(
+        *CASE,
+        "device_full_code",
+        "report_date",
+        F.col("inverter_actual_power").alias("energy"),
+        F.col("device_capacity").alias("capacity"),
+        "places",
+        "benchmark_rows",
+        "ordinary_rows",
     )
 
 
@@ -118,6 +127,17 @@ def expected_generation(
     )
 
 
+def _join_through_inverters(history: DataFrame, dates: DataFrame, roles: DataFrame) -> DataFrame:
+    """Give each inverter its station's few baseline days, so that one join brings in both."""
+    days = F.collect_list(F.struct("as_of", F.col("report_date").alias("baseline_date"), "places"))
+    baselines = dates.groupBy("station_code").agg(days.alias("baseline"))
+    return (
+        history.join(join_by_station(roles, baselines, ["station_code"]), INVERTER)
+        .select("*", F.inline("baseline"))
+        .where(F.col("report_date") == F.col("baseline_date"))
+    )
+
+
 def _pooled_benchmarks(rows: DataFrame, keys: list[str], weight: Column | str) -> DataFrame:
     return (
         rows.where(F.col("benchmark_rows") > 0)

@@ -11,6 +11,7 @@ from gridshade.plans.estimate import Estimate
 from gridshade.queries.catalog import all_queries
 from gridshade.sources.tables import Sources
 from tests.fleet import CLOCK, Fleet
+from tests.plans import executed, metric, nodes
 
 INVERTERS = 4000
 
@@ -43,17 +44,12 @@ def giant_dir(spark, tmp_path_factory):
 
 def station_joins(rows):
     """Run `rows`; for each join that brings many inverters together, whether Spark has split it."""
-    rows.toArrow()
-    waiting = [rows._jdf.queryExecution().executedPlan().executedPlan()]
-    while waiting:
-        node = waiting.pop()
-        if node.nodeName().endswith("QueryStage"):
-            waiting.append(node.plan())
-        waiting += [node.children().apply(n) for n in range(node.children().size())]
-        if "Join" in node.nodeName():
-            keys = re.sub(r"#\d+L?", "", node.leftKeys().mkString(", "))
-            if "device" not in keys and node.metrics().apply("numOutputRows").value() >= INVERTERS:
-                yield keys, node.isSkewJoin()
+    for join in nodes(executed(rows), "Join"):
+        keys = re.sub(r"#\d+L?", "", join.leftKeys().mkString(", "))
+        # The Bloom filter is broadcast, so probing it moves no row.
+        by_station = "device" not in keys and keys != "bloom_block"
+        if by_station and metric(join, "numOutputRows") >= INVERTERS:
+            yield keys, join.isSkewJoin()
 
 
 @pytest.mark.parametrize(
