@@ -21,7 +21,7 @@ from gridshade.schemas import PUBLISHED_LOSS
 from gridshade.session import build_session
 from gridshade.settings import Settings
 from gridshade.sources.history_cache import HistoryCache
-from gridshade.sources.partitioned import PartitionedTable
+from gridshade.sources.snapshots import SnapshotTable, open_daily_table
 from gridshade.sources.tables import Sources
 from gridshade.streaming.benchmark_performance import BenchmarkPerformanceStream
 from gridshade.streaming.daily_files import DailyFileStream
@@ -91,9 +91,13 @@ def parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     staged = argparse.ArgumentParser(add_help=False)
     staged.add_argument("--staging", required=True, help="folder of the staged sets")
     staged.add_argument("--cache", help="folder of the history cache (default: STAGING/history)")
+    staged.add_argument("--cache-buckets", type=int, help="inverter buckets of newly cached days")
 
     published = argparse.ArgumentParser(add_help=False)
     published.add_argument("--target", help="folder of the result table, unless in a database")
+    published.add_argument(
+        "--plain", action="store_true", help="give a new table a folder per day and no snapshots"
+    )
 
     add_command("daily-run", _Run.daily_run, staged, published)
     add_command("extract", _Run.extract, staged)
@@ -101,6 +105,12 @@ def parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     add_command("replay", _Run.replay, published)
     add_command("expired", _Run.expired, staged)
 
+    folders = add_command("folders", _Run.folders)
+    folders.add_argument("--target", required=True, help="folder of a result table with snapshots")
+    which = folders.add_mutually_exclusive_group()
+    which.add_argument("--version", type=int, help="as of so many commits (default: the latest)")
+    which.add_argument("--superseded", action="store_true", help="those of earlier versions only")
+
     query = add_command("query", _Run.query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--output", help="new folder for the result as Parquet (default: show it)")
@@ -158,6 +168,13 @@ class _Run:
         for path in self._staging().cache.expired_paths():
             print(path)
 
+    def folders(self) -> None:
+        """List the Parquet folders that make up the result table."""
+        table = SnapshotTable(self.spark, self.options.target, PUBLISHED_LOSS)
+        superseded, version = self.options.superseded, self.options.version
+        for path in table.superseded_folders() if superseded else table.folders(version=version):
+            print(path)
+
     def query(self) -> None:
         """Run a ready-made query, with default settings, on a folder of source tables."""
         query = all_queries()[self.options.name]
@@ -177,12 +194,13 @@ class _Run:
             catch_up(self._stream_writer())
 
     def _staging(self) -> StagingArea:
-        cache = HistoryCache(self.spark, self.options.cache) if self.options.cache else None
+        folder = self.options.cache or f"{self.options.staging}/history"
+        cache = HistoryCache(self.spark, folder, self.options.cache_buckets)
         return StagingArea(self.spark, self.options.staging, cache)
 
     def _target(self) -> ResultTable:
-        if self.options.target:
-            return PartitionedTable(self.spark, self.options.target, PUBLISHED_LOSS)
+        if path := self.options.target:
+            return open_daily_table(self.spark, path, PUBLISHED_LOSS, self.options.plain)
         return self.options.config.table(self.spark, RESULT_TABLE)
 
     def _feed(self, table: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """Uncurtailed days that could stand in for today, and how close their weather is to today's."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridshade.clock import RunClock
 from gridshade.functions.values import deviation, or_zero
-from gridshade.operators.scope import is_curtailed
+from gridshade.operators.neighbours import join_neighbours
+from gridshade.operators.rows import join_by_station
+from gridshade.operators.scope import is_approved, is_curtailed
 from gridshade.operators.tiers import log_by_estimated_day
 from gridshade.operators.weather import WH_PER_KWH
 from gridshade.schemas import CASE, STATION_DATE
@@ -13,8 +17,8 @@ from gridshade.settings import DEFAULT_SETTINGS, Settings
 
 
 def uncurtailed_days(log: DataFrame, clock: RunClock) -> DataFrame:
-    """The approved log's rows that report no curtailment; missing irradiation counts as 0."""
-    return log_by_estimated_day(log.where(~is_curtailed()), clock).select(
+    """The approved log rows that report no curtailment; missing irradiation counts as 0."""
+    return log_by_estimated_day(log.where(is_approved() & ~is_curtailed()), clock).select(
         *CASE, "report_date", or_zero("resource_value").alias("resource_value")
     )
 
@@ -39,11 +43,6 @@ def sensor_figures(irradiation: DataFrame, settings: Settings = DEFAULT_SETTINGS
     return figures
 
 
-def fold_repeats(days: DataFrame) -> DataFrame:
-    """The distinct rows of `days`, each standing for its `copies`."""
-    return days.groupBy(days.columns).agg(F.count("*").alias("copies"))
-
-
 def candidate_days(days: DataFrame, station_energy: DataFrame, figures: DataFrame) -> DataFrame:
     """Uncurtailed days with their energy, held against each of their station's sensor figures."""
     return against_sensors(with_energy(days, station_energy), figures)
@@ -54,8 +53,41 @@ def against_sensors(days: DataFrame, figures: DataFrame) -> DataFrame:
 
     Without a sensor today's irradiation is 0, and the deviation is then null.
     """
+    return _with_deviation(days.join(figures, CASE, "left"), days)
+
+
+def crowded_stations(figures: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The stations that have more sensors than `against_nearest_sensors` would pick for a day."""
+    sensors = figures.groupBy(CASE).agg(F.count("*").alias("sensors"))
+    return sensors.where(F.col("sensors") > 2 * settings.nearest_days).select(CASE)
+
+
+def against_nearest_sensors(
+    days: DataFrame, figures: DataFrame, crowded: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """As `against_sensors`, less pairs of the `crowded` stations that no baseline can pick.
+
+    A day fills at most `nearest_days` places, and with its closest sensors. Its deviation from a
+    sensor is `|day / sensor - 1|`, so in the order of `1 / sensor` these lie next to `1 / day`.
+    """
+
+    def of_crowded(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return join_by_station(rows, crowded, CASE, how)
+
+    def reciprocal(name: str, of_zero: float) -> Column:
+        return F.coalesce(F.try_divide(F.lit(1.0), name), F.lit(of_zero))
+
+    # A dark sensor is the farthest from any day, and a dark day is equally far from all others.
+    places = reciprocal("resource_value", -math.inf), reciprocal("today_irradiation", math.inf)
+    reach = settings.nearest_days
+    merged = join_neighbours(of_crowded(days), of_crowded(figures), CASE, places, reach)
+    paired = against_sensors(of_crowded(days, "left_anti"), of_crowded(figures, "left_anti"))
+    return paired.unionByName(_with_deviation(merged, days))
+
+
+def _with_deviation(pairs: DataFrame, days: DataFrame) -> DataFrame:
     today = or_zero("today_irradiation")
-    return days.join(figures, CASE, "left").select(
+    return pairs.select(
         *days.columns,
         today.alias("today_irradiation"),
         deviation("resource_value", today).alias("qx_deviation"),

@@ -1,26 +1,51 @@
 """The inverter history as the estimate uses it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridshade.clock import RunClock
-from gridshade.functions.values import is_positive, tidy_columns
+from gridshade.functions.values import finite, is_positive
 from gridshade.schemas import HISTORY, STATION_DATE
 
 
-def clean_history(inverter_day: DataFrame, clock: RunClock) -> DataFrame:
-    """The window's readings through yesterday, without missing, zero and negative energy."""
-    in_window = F.col("report_date").between(clock.window_start, clock.yesterday)
-    produced = F.col("station_code").isNotNull() & is_positive("inverter_actual_power")
+def in_window(rows: DataFrame, clock: RunClock) -> DataFrame:
+    """The rows dated from the start of the lookback window through yesterday."""
+    return rows.where(F.col("report_date").between(clock.window_start, clock.yesterday))
+
+
+def produced(inverter_day: DataFrame) -> DataFrame:
+    """Known stations' readings without missing, zero and negative energy.
+
+    Keys are only renamed, so the planner still knows how the rows are partitioned.
+    """
+    shows_output = F.col("station_code").isNotNull() & is_positive("inverter_actual_power")
     return (
-        inverter_day.where(in_window & produced)
-        .select(tidy_columns(HISTORY))
+        inverter_day.where(shows_output)
+        .withColumn("device_capacity", finite("device_capacity"))
         .withColumnRenamed("device_code", "device_full_code")
     )
 
 
-def station_energy(history: DataFrame) -> DataFrame:
-    """Energy per station and day over all clean readings, of registered inverters or not."""
-    return history.groupBy(STATION_DATE).agg(
+def clean_history(inverter_day: DataFrame, clock: RunClock) -> DataFrame:
+    """The window's readings that show production, with an empty device code as null."""
+    readings = produced(in_window(inverter_day.select(HISTORY.names), clock))
+    return readings.withColumn("device_full_code", F.nullif("device_full_code", F.lit("")))
+
+
+def station_energy(history: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Energy per station and day over all clean readings, of registered inverters or not.
+
+    Further columns `per` cut it into partial sums, which `added_up` puts together again.
+    """
+    return history.groupBy(*per, *STATION_DATE).agg(
         F.sum("inverter_actual_power").alias("energy"), F.count("*").alias("readings")
     )
+
+
+def added_up(partial_sums: DataFrame) -> DataFrame:
+    """Energy per station and day, from that of any split of the readings."""
+    return partial_sums.groupBy(STATION_DATE).agg(
+        F.sum("energy").alias("energy"), F.sum("readings").alias("readings")
+    )

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridshade.clock import RunClock
-from gridshade.functions.values import column
-from gridshade.operators.scope import is_curtailed, log_window
+from gridshade.functions.values import column, finite, or_zero
+from gridshade.operators.rows import join_by_station
+from gridshade.operators.scope import is_approved, is_curtailed, log_window
 from gridshade.schemas import CASE
 from gridshade.settings import DEFAULT_SETTINGS, Settings
 
@@ -50,6 +51,33 @@ def curtailment_tiers(
         .groupBy(CASE)
         .agg(F.count("*").alias("curtailed_days"))
     )
+    return _with_tier(counts, clock, settings)
+
+
+def fold_log(log: DataFrame, clock: RunClock, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """All that an estimate needs of the operating log, approved or not, from one scan of it.
+
+    A station that reported curtailment gets one row without a `report_date`, and one for each of
+    its distinct approved, uncurtailed days and their irradiation, standing for so many `copies`.
+    All carry the columns of `curtailment_tiers`; the tier is null if no report is approved.
+    """
+    free = ~is_curtailed()
+    folded = (
+        log_by_estimated_day(log.where(is_curtailed() | is_approved()), clock)
+        .groupBy(
+            *CASE,
+            F.when(free, F.col("report_date")).alias("report_date"),
+            F.when(free, or_zero(finite("resource_value"))).alias("resource_value"),
+        )
+        .agg(F.count_if(is_approved()).alias("copies"))
+    )
+    # A filter here would sink to the scan; an aggregate lets both sides share the first shuffle.
+    reports = F.max(F.when(F.col("report_date").isNull(), F.col("copies")))
+    counts = folded.groupBy(CASE).agg(reports.alias("curtailed_days")).where("curtailed_days >= 0")
+    return join_by_station(folded, _with_tier(counts, clock, settings), CASE)
+
+
+def _with_tier(counts: DataFrame, clock: RunClock, settings: Settings) -> DataFrame:
     return counts.withColumns(
         {
             "tier": tier_of("curtailed_days", settings),

@@ -1,9 +1,9 @@
 """A straight line of daily energy on irradiation per station, and the gate that days must pass."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridshade.functions.values import deviation
+from gridshade.functions.values import deviation, weighted_mean
 from gridshade.operators.candidates import with_energy
 from gridshade.schemas import CASE
 from gridshade.settings import DEFAULT_SETTINGS, Settings
@@ -13,25 +13,11 @@ def fit_yield_lines(days: DataFrame, station_energy: DataFrame, figures: DataFra
     """Fit each station's least-squares line over its candidates: `points`, the line and its fit.
 
     Every sensor repeats all of a station's days alike, which moves no line, so the fit runs on the
-    uncurtailed `days` alone and the sensors only multiply `points`. If irradiation or energy never
-    varies the line is flat; its fit is then perfect for constant energy and otherwise nil, and a
-    single point has no fit.
+    uncurtailed `days` alone, each weighed by its `copies`, and the sensors only multiply `points`.
+    If irradiation or energy never varies the line is flat; its fit is then perfect for constant
+    energy and otherwise nil, and a single point has no fit.
     """
-    x, y = "resource_value", "energy"
-    moments = (
-        with_energy(days, station_energy)
-        .groupBy(CASE)
-        .agg(
-            F.count("*").alias("log_rows"),
-            F.avg(x).alias("mean_x"),
-            F.avg(y).alias("mean_y"),
-            F.var_pop(x).alias("variance_x"),
-            F.var_pop(y).alias("variance_y"),
-            F.covar_pop(x, y).alias("covariance"),
-            (F.min(x) == F.max(x)).alias("constant_x"),
-            (F.min(y) == F.max(y)).alias("constant_y"),
-        )
-    )
+    moments = _moments(with_energy(days, station_energy), x="resource_value", y="energy")
     sensors = figures.groupBy(CASE).agg(F.count("today_irradiation").alias("sensors"))
 
     constant_x, constant_y = F.col("constant_x"), F.col("constant_y")
@@ -84,3 +70,43 @@ def unscored(candidates: DataFrame) -> DataFrame:
     return candidates.withColumns(
         {"r_square": unknown, "power_deviation": unknown, "passes_gate": F.lit(False)}
     )
+
+
+def _moments(points: DataFrame, x: str, y: str) -> DataFrame:
+    """Each station's weighted means, variances and covariance.
+
+    Spark's numerically stable moments take no weights. So they are taken over the points of each
+    weight, and these few parts are pooled around their common mean.
+    """
+    parts = points.groupBy(*CASE, "copies").agg(
+        F.sum("copies").alias("rows"),
+        F.avg(x).alias("x"),
+        F.avg(y).alias("y"),
+        F.var_pop(x).alias("xx"),
+        F.var_pop(y).alias("yy"),
+        F.covar_pop(x, y).alias("xy"),
+        F.struct(F.min(x).alias("x"), F.min(y).alias("y")).alias("least"),
+        F.struct(F.max(x).alias("x"), F.max(y).alias("y")).alias("most"),
+    )
+    station, rows = Window.partitionBy(CASE), F.col("rows")
+
+    def offset(axis: str) -> Column:
+        return F.col(axis) - F.sum(F.col(axis) * rows).over(station) / F.sum(rows).over(station)
+
+    def pooled(first: str, second: str) -> Column:
+        return weighted_mean(F.col(first + second) + F.col(f"d{first}") * F.col(f"d{second}"), rows)
+
+    return (
+        parts.withColumns({"dx": offset("x"), "dy": offset("y")})
+        .groupBy(CASE)
+        .agg(
+            F.sum(rows).alias("log_rows"),
+            weighted_mean("x", rows).alias("mean_x"),
+            weighted_mean("y", rows).alias("mean_y"),
+            pooled("x", "x").alias("variance_x"),
+            pooled("y", "y").alias("variance_y"),
+            pooled("x", "y").alias("covariance"),
+            (F.min("least.x") == F.max("most.x")).alias("constant_x"),
+            (F.min("least.y") == F.max("most.y")).alias("constant_y"),
+        )
+    )

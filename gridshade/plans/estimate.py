@@ -4,11 +4,12 @@ from datetime import datetime
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridshade.clock import RunClock
 from gridshade.concurrency import side_by_side
+from gridshade.functions.values import all_present
 from gridshade.operators import (
     baseline,
     candidates,
@@ -20,7 +21,6 @@ from gridshade.operators import (
     versions,
     yield_model,
 )
-from gridshade.operators.rows import join_by_station
 from gridshade.plans.extract import Extract
 from gridshade.schemas import CASE, STATION_DATE
 from gridshade.scratch import materialize
@@ -29,34 +29,35 @@ from gridshade.sources.tables import Sources
 
 
 class EstimateInputs(Protocol):
-    """The five sets that an estimate reads, straight from the sources or from a staging area."""
+    """What an estimate reads, straight from the sources or from a staging area."""
 
     log: DataFrame
     registry: DataFrame
     readings: DataFrame
     irradiation: DataFrame
     history: DataFrame
+    station_energy: DataFrame
 
 
-class _DirectInputs(Extract):
-    """An extract that is not staged.
-
-    Only curtailed stations get a tier, and only tiered stations a baseline, so the log need not be
-    joined to the list of curtailed stations first.
-    """
+class _UnscopedInputs(Extract):
+    """Log and registry as they are in the sources, of all stations and approved or not."""
 
     @cached_property
     def log(self) -> DataFrame:
-        return scope.approved_log(self.sources["station_day"], self.clock)
+        return self.sources["station_day"]
+
+    @cached_property
+    def registry(self) -> DataFrame:
+        return scope.registered_inverters(self.sources["device"], self.settings)
 
 
 class Estimate:
     """The steps from extracted inputs to losses, for every day that the clock spans.
 
     A step is built on first use and touches only the inputs that it needs. Steps are lazy, except
-    for four small ones that several others read. These are written down in the run's working
-    space, so that the history is scanned twice in all: for the heavily curtailed stations' energy,
-    and for the readings of the baseline days.
+    for five small ones that several others read. These are written down in the run's working
+    space, so that log and weather are scanned once. So is the history, for the readings of the
+    baseline days, and a second time only if the inputs don't have its sums per station at hand.
     """
 
     def __init__(
@@ -66,27 +67,36 @@ class Estimate:
         self.clock = clock
         self.settings = settings
 
-    @classmethod
-    def of(
-        cls, sources: Sources, clock: RunClock, settings: Settings = DEFAULT_SETTINGS
-    ) -> "Estimate":
+    @staticmethod
+    def of(sources: Sources, clock: RunClock, settings: Settings = DEFAULT_SETTINGS) -> "Estimate":
         """An estimate that reads the source tables directly, with no staging."""
-        return cls(_DirectInputs(sources, clock, settings), clock, settings)
+        return _DirectEstimate(_UnscopedInputs(sources, clock, settings), clock, settings)
+
+    @cached_property
+    def folded_log(self) -> DataFrame:
+        """The curtailed stations, their tiers and their uncurtailed days. Written down."""
+        return materialize(tiers.fold_log(self.inputs.log, self.clock, self.settings), "folded-log")
 
     @cached_property
     def tiers(self) -> DataFrame:
         """How often each station was curtailed."""
-        return tiers.curtailment_tiers(self.inputs.log, self.clock, self.settings)
+        tiered = self.folded_log.where(F.col("report_date").isNull() & all_present("tier"))
+        return tiered.select(*CASE, "curtailed_days", "tier", "capacity_method")
+
+    @cached_property
+    def registry(self) -> DataFrame:
+        """The curtailed stations' registered inverters."""
+        return self.inputs.registry
 
     @cached_property
     def history(self) -> DataFrame:
-        """The clean inverter history of the window."""
-        return history.clean_history(self.inputs.history, self.clock)
+        """The window's readings that show production."""
+        return history.produced(history.in_window(self.inputs.history, self.clock))
 
     @cached_property
     def station_energy(self) -> DataFrame:
         """Energy per station and past day."""
-        return history.station_energy(self.history)
+        return history.in_window(self.inputs.station_energy, self.clock)
 
     @cached_property
     def uncurtailed_days(self) -> DataFrame:
@@ -95,8 +105,9 @@ class Estimate:
 
     @cached_property
     def sensor_figures(self) -> DataFrame:
-        """What each station's sensors say about the estimated day."""
-        return candidates.sensor_figures(self.inputs.irradiation, self.settings)
+        """What each station's sensors say about the estimated day. Written down."""
+        figures = candidates.sensor_figures(self.inputs.irradiation, self.settings)
+        return materialize(figures, "sensor-figures")
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -107,9 +118,9 @@ class Estimate:
 
     @cached_property
     def tiered_days(self) -> DataFrame:
-        """The uncurtailed log rows of stations that have a `tier`. Written down."""
-        days = join_by_station(self.uncurtailed_days, self.tiers.select(*CASE, "tier"), CASE)
-        return materialize(days, "tiered-days")
+        """The distinct uncurtailed log rows of stations that have a `tier`, with their `copies`."""
+        days = self.folded_log.where(all_present("report_date", "tier"))
+        return days.drop("curtailed_days", "capacity_method")
 
     @cached_property
     def heavy_days(self) -> DataFrame:
@@ -129,20 +140,28 @@ class Estimate:
     @cached_property
     def scored_candidates(self) -> DataFrame:
         """These stations' candidates against line and gate, with repeats folded into `copies`."""
-        distinct_days = candidates.fold_repeats(self.heavy_days)
-        folded = candidates.candidate_days(distinct_days, self.heavy_energy, self.sensor_figures)
+        folded = candidates.candidate_days(self.heavy_days, self.heavy_energy, self.sensor_figures)
         return yield_model.score_candidates(folded, self.yield_lines, self.settings)
 
+    @cached_property
+    def scored_contenders(self) -> DataFrame:
+        """Those of them that have a chance of becoming a baseline day."""
+        days = candidates.with_energy(self.heavy_days, self.heavy_energy)
+        near = self._against_near_sensors(days)
+        return yield_model.score_candidates(near, self.yield_lines, self.settings)
+
     @cached_property
     def light_baseline(self) -> DataFrame:
         """The baseline of the lightly curtailed stations alone, which needs no history."""
+        self._read_log_and_weather()
         return baseline.select_baseline_days(self._by_weather(tiers.LIGHT), self.settings)
 
     @cached_property
     def baseline(self) -> DataFrame:
         """The candidates chosen as baseline days, with the rule that chose them."""
+        self._read_log_and_weather()
         others = self._by_weather(tiers.LIGHT, tiers.MEDIUM)
-        ranked = self.scored_candidates.unionByName(others, allowMissingColumns=True)
+        ranked = self.scored_contenders.unionByName(others, allowMissingColumns=True)
         return baseline.select_baseline_days(ranked, self.settings)
 
     @cached_property
@@ -153,14 +172,13 @@ class Estimate:
     @cached_property
     def roles(self) -> DataFrame:
         """The registry, folded to one row per inverter. Written down."""
-        return materialize(hours.inverter_roles(self.inputs.registry), "roles")
+        return materialize(hours.inverter_roles(self.registry), "roles")
 
     @cached_property
     def baseline_readings(self) -> DataFrame:
         """What registered inverters made on the baseline days. Written down."""
-        dates, roles = side_by_side(
-            self.history.sparkSession, lambda: self.baseline_dates, lambda: self.roles
-        )
+        self._read_log_and_weather()
+        dates, roles = side_by_side(self._spark, lambda: self.baseline_dates, lambda: self.roles)
         return materialize(hours.baseline_readings(self.history, dates, roles), "readings")
 
     @cached_property
@@ -186,7 +204,7 @@ class Estimate:
     @cached_property
     def expected_generation(self) -> DataFrame:
         """What each ordinary inverter would have made without curtailment."""
-        return hours.expected_generation(self.ratios, self.benchmarks_today, self.inputs.registry)
+        return hours.expected_generation(self.ratios, self.benchmarks_today, self.registry)
 
     @cached_property
     def inverter_terms(self) -> DataFrame:
@@ -214,8 +232,35 @@ class Estimate:
 
     def _by_weather(self, *of_tiers: str) -> DataFrame:
         """The folded candidates of tiers that are ranked by irradiation alone."""
-        days = candidates.fold_repeats(self.tiered_days.where(F.col("tier").isin(*of_tiers)))
-        return yield_model.unscored(candidates.against_sensors(days, self.sensor_figures))
+        days = self.tiered_days.where(F.col("tier").isin(*of_tiers))
+        return yield_model.unscored(self._against_near_sensors(days))
+
+    def _against_near_sensors(self, days: DataFrame) -> DataFrame:
+        figures, crowded = self.sensor_figures, self._crowded_stations
+        if crowded is None:
+            return candidates.against_sensors(days, figures)
+        return candidates.against_nearest_sensors(days, figures, crowded, self.settings)
+
+    @cached_property
+    def _crowded_stations(self) -> DataFrame | None:
+        crowded = candidates.crowded_stations(self.sensor_figures, self.settings)
+        return None if crowded.isEmpty() else materialize(crowded, "crowded-stations")
+
+    def _read_log_and_weather(self) -> None:
+        side_by_side(self._spark, lambda: self.folded_log, lambda: self._crowded_stations)
+
+    @cached_property
+    def _spark(self) -> SparkSession:
+        return self.inputs.log.sparkSession
+
+
+class _DirectEstimate(Estimate):
+    """Without an extract, the one scan of the log also has to say which stations are curtailed."""
+
+    @cached_property
+    def registry(self) -> DataFrame:
+        stations = self.folded_log.where(F.col("report_date").isNull()).select("station_code")
+        return scope.of_stations(self.inputs.registry, stations)
 
 
 def latest_versions(sources: Sources, clock: RunClock) -> Sources:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from gridshade import schemas
 from gridshade.clock import RunClock
 from gridshade.concurrency import side_by_side
-from gridshade.operators import scope, weather
-from gridshade.scratch import materialize
+from gridshade.operators import history, scope, weather
+from gridshade.scratch import materialize_counted
 from gridshade.settings import DEFAULT_SETTINGS, Settings
 from gridshade.sources.csv_snapshot import read_snapshot, write_snapshot
 from gridshade.sources.history_cache import CacheChanges, HistoryCache
@@ -30,25 +30,39 @@ SNAPSHOTS = {
 
 
 class Extract:
-    """The five sets that an estimate reads, as lazy frames over the sources."""
+    """The five sets that an estimate reads, as lazy frames over the sources.
+
+    `stations` are the clock's curtailed stations, if the caller has them written down already.
+    """
 
     def __init__(
-        self, sources: Sources, clock: RunClock, settings: Settings = DEFAULT_SETTINGS
+        self,
+        sources: Sources,
+        clock: RunClock,
+        settings: Settings = DEFAULT_SETTINGS,
+        stations: DataFrame | None = None,
     ) -> None:
         self.sources = sources
         self.clock = clock
         self.settings = settings
+        if stations is not None:
+            self.stations = stations
+
+    @cached_property
+    def stations(self) -> DataFrame:
+        """The stations that reported curtailment in the window."""
+        return self.sources.curtailed_stations(self.clock)
 
     @cached_property
     def log(self) -> DataFrame:
         """The curtailed stations' approved log of the window."""
-        rows = self.sources.of_curtailed_stations("station_day", self.clock)
+        rows = self.sources.of_curtailed_stations("station_day", self.clock, self.stations)
         return scope.approved_log(rows, self.clock)
 
     @cached_property
     def registry(self) -> DataFrame:
         """The curtailed stations' registered inverters."""
-        rows = self.sources.of_curtailed_stations("device", self.clock)
+        rows = self.sources.of_curtailed_stations("device", self.clock, self.stations)
         return scope.registered_inverters(rows, self.settings)
 
     @cached_property
@@ -66,6 +80,11 @@ class Extract:
         """The raw inverter history, which the estimate cuts to its window."""
         return self.sources["inverter_day"]
 
+    @property
+    def station_energy(self) -> DataFrame:
+        """The history's energy per station and day."""
+        return history.station_energy(history.produced(self.history))
+
 
 class StagingArea:
     """Four CSV snapshots under `folder` and a history cache: the same five sets, at rest.
@@ -80,7 +99,6 @@ class StagingArea:
         self.cache = cache or HistoryCache(spark, f"{self.folder}/history")
         self._storage = Storage(spark, folder)
         self._days_marker = f"{self.folder}/_extracted_days.json"
-        self._parsed: dict[str, DataFrame] = {}
 
     def mark_extracted(self, days: list[date]) -> None:
         """Note for which estimated days the five sets are complete; none while they change."""
@@ -98,7 +116,6 @@ class StagingArea:
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace one of the snapshots."""
-        self._parsed.pop(name, None)
         write_snapshot(rows.select(SNAPSHOTS[name].names), f"{self.folder}/{name}")
 
     def read(self, name: str) -> DataFrame:
@@ -107,10 +124,8 @@ class StagingArea:
 
     @property
     def log(self) -> DataFrame:
-        """The staged operating log without names. It is read often, so it is parsed only once."""
-        if "log" not in self._parsed:
-            self._parsed["log"] = materialize(self.read("log").drop("station_name"), "log")
-        return self._parsed["log"]
+        """The staged operating log."""
+        return self.read("log")
 
     @property
     def registry(self) -> DataFrame:
@@ -132,6 +147,11 @@ class StagingArea:
         """The cached inverter history."""
         return self.cache.read().drop("cache_date")
 
+    @property
+    def station_energy(self) -> DataFrame:
+        """The cached history's energy per station and day, which was summed as each day came in."""
+        return self.cache.station_energy()
+
     def summary(self) -> DataFrame:
         """Rows and distinct stations of each staged set, as read back."""
         staged = {name: self.read(name) for name in SNAPSHOTS} | {"history": self.history}
@@ -163,20 +183,29 @@ def extract_and_stage(
 
     Every step can be repeated, so after a stop the job is simply run again.
     """
-    extract = Extract(sources, clock, settings)
+
+    def stage_curtailed_stations() -> int:
+        stations, count = materialize_counted(sources.curtailed_stations(clock), "stations")
+        scoped = Extract(sources, clock, settings, stations)
+        side_by_side(
+            staging.spark,
+            partial(staging.write, "log", scoped.log),
+            partial(staging.write, "registry", scoped.registry),
+        )
+        return count
+
+    fleet = Extract(sources, clock, settings)
     staging.mark_extracted([])
-    history, stations, *_ = side_by_side(
+    changes, stations, *_ = side_by_side(
         staging.spark,
         partial(staging.cache.sync, sources.history_of_days, clock),
-        sources.curtailed_stations(clock).count,
-        partial(staging.write, "log", extract.log),
-        partial(staging.write, "registry", extract.registry),
-        partial(staging.write, "today", extract.readings),
-        partial(staging.write, "irradiation", extract.irradiation),
+        stage_curtailed_stations,
+        lambda: staging.write("today", fleet.readings),
+        lambda: staging.write("irradiation", fleet.irradiation),
     )
     staging.mark_extracted(clock.estimated_days)
     logger.info("%s to %s: %d curtailed stations", clock.window_start, clock.today, stations)
-    return ExtractReport(clock.window_start, clock.today, stations, history)
+    return ExtractReport(clock.window_start, clock.today, stations, changes)
 
 
 def extract_totals(stations: DataFrame, log: DataFrame, registry: DataFrame) -> DataFrame:

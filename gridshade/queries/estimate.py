@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from gridshade.analytics import regression
 from gridshade.clock import RunClock
-from gridshade.operators import baseline, hours
+from gridshade.operators import baseline, history, hours, scope, tiers
 from gridshade.operators.rows import spell_out_copies
 from gridshade.plans.estimate import Estimate, latest_versions
 from gridshade.plans.extract import Extract
 from gridshade.queries.snapshot import SNAPSHOT_CLOCK, estimate_of
 from gridshade.schemas import STATION_DATE
 from gridshade.settings import Settings
-from gridshade.sources.tables import Sources
+from gridshade.sources.tables import Sources, read_table
 
 
 def curtailed_stations(
@@ -26,14 +26,15 @@ def clean_history(
     spark: SparkSession, data_dir: str, clock: RunClock = SNAPSHOT_CLOCK
 ) -> DataFrame:
     """The window's inverter readings that show production."""
-    return estimate_of(spark, data_dir, clock).history
+    return history.clean_history(read_table(spark, data_dir, "inverter_day"), clock)
 
 
 def curtailment_tiers(
     spark: SparkSession, data_dir: str, clock: RunClock = SNAPSHOT_CLOCK
 ) -> DataFrame:
     """Each station's count of curtailed days, and the tier that it falls into."""
-    return estimate_of(spark, data_dir, clock).tiers.drop("as_of")
+    log = scope.approved_log(read_table(spark, data_dir, "station_day"), clock)
+    return tiers.curtailment_tiers(log, clock).drop("as_of")
 
 
 def station_energy(
@@ -83,7 +84,7 @@ def regression_fallback(
 ) -> DataFrame:
     """The heavily curtailed stations that don't get through the regression gate, and why."""
     estimate = estimate_of(spark, data_dir, clock)
-    return regression.fallback_stations(estimate.scored_candidates, estimate.tiers).drop("as_of")
+    return regression.fallback_stations(estimate.scored_contenders, estimate.tiers).drop("as_of")
 
 
 def nearest_days(spark: SparkSession, data_dir: str, clock: RunClock = SNAPSHOT_CLOCK) -> DataFrame:

@@ -11,7 +11,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from gridshade.sources.storage import Storage
 
@@ -47,6 +48,13 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return write_through(frame, new_folder(frame.sparkSession, purpose))
 
 
+def materialize_counted(frame: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """As `materialize`, and the number of rows, which the write observes as they pass."""
+    passing = Observation()
+    written = materialize(frame.observe(passing, F.count(F.lit(1)).alias("rows")), purpose)
+    return written, passing.get["rows"]
+
+
 def write_through(frame: DataFrame, path: str) -> DataFrame:
     """As `materialize`, in a place that a streaming job reuses from batch to batch."""
     frame.write.mode("overwrite").parquet(path)

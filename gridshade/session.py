@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Don't sort the history for a join whose other side has proved small in every partition.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Listing the folders of a window's days is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A daily run has more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "4000",

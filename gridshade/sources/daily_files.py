@@ -52,6 +52,17 @@ def days_stored(files: DataFrame) -> list[date]:
     return sorted(row.cache_date for row in files_per_day(files).collect() if row.cache_date)
 
 
+def day_stamps(listing: DataFrame) -> dict[date, str]:
+    """The days that a listed folder has files for, each with a stamp of its files.
+
+    The stamp changes if a file comes, goes or gets another size or time. No file is opened.
+    """
+    file_hash = F.xxhash64("file_path", "length", "modified_at")
+    stamp = F.concat_ws("-", F.count("*"), F.sum("length"), F.hex(F.bit_xor(file_hash)))
+    stamps = listing.groupBy(day_of_file("file_path").alias("day")).agg(stamp).dropna()
+    return dict(sorted(map(tuple, stamps.collect())))
+
+
 def cache_plan(files: DataFrame, clock: RunClock) -> DataFrame:
     """For every day that is stored in `files` or wanted, whether to expire, keep or fetch it."""
     wanted = files.sparkSession.range(len(clock.history_days), numPartitions=1).select(
@@ -131,10 +142,11 @@ def bad_lines(checked: DataFrame) -> DataFrame:
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files below `folder`: `file_path` within it, and `path` in full."""
+    """The non-empty files below `folder`: `file_path` in it, `path`, `length`, `modified_at`."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    file_path = _path_within(spark, folder, "_metadata.file_path")
-    return listing.select(file_path.alias("file_path"), "path")
+    file_path = _path_within(spark, folder, "_metadata.file_path").alias("file_path")
+    modified_at = F.col("modificationTime").alias("modified_at")
+    return listing.select(file_path, "path", "length", modified_at)
 
 
 def unpack_archive(archive: DataFrame, folder: str, lines_per_part: int = _LINES_PER_PART) -> None:

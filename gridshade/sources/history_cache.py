@@ -1,10 +1,12 @@
-"""A rolling copy of the inverter history, so that a run fetches only the days it lacks."""
+"""A rolling copy of the inverter history, so that a run fetches, parses and sums only new days."""
 
 import logging
 from collections.abc import Callable, Iterator
-from dataclasses import asdict, dataclass, field, replace
+from copy import copy
+from dataclasses import dataclass
 from datetime import date
 from itertools import batched
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +14,11 @@ from pyspark.sql import functions as F
 
 from gridshade.clock import RunClock
 from gridshade.functions.values import finite, total
-from gridshade.schemas import HISTORY
-from gridshade.scratch import materialize, new_folder
+from gridshade.operators import history
+from gridshade.operators.rows import confined_to
+from gridshade.scratch import new_folder
 from gridshade.sources import daily_files
-from gridshade.sources.partitioned import PartitionedTable
+from gridshade.sources.history_days import DayStore, StoredDay
 from gridshade.sources.storage import Storage
 
 logger = logging.getLogger(__name__)
@@ -31,88 +34,68 @@ class CacheChanges:
 
     expired: list[date]
     fetched: list[date]
-
-
-@dataclass(frozen=True)
-class _Record:
-    """What the cache knows about itself, with days as ISO text.
-
-    Attributes:
-        fetched: the days fetched in full, each with the attempt that stored it.
-        empty: those of them for which the source had no rows.
-        kept_from: earlier days have expired, unless they were fetched again.
-    """
-
-    fetched: dict[str, int] = field(default_factory=dict)
-    empty: list[str] = field(default_factory=list)
-    kept_from: str = ""
+    parsed: list[date]
 
 
 class HistoryCache:
     """Inverter history by day under `folder`.
 
-    A day is stored either as daily CSV files, in any subfolder, or as a Parquet partition that the
-    cache fetched. A fetched day counts only once a record written after its rows names it, so a
-    half-written day is fetched again and an empty one is not. A stored day is never refreshed.
+    A day is held either as daily CSV files, in any subfolder, or because the cache fetched it. A
+    fetched day counts only once it is committed, so a half-written day is fetched again and an
+    empty one is not. A held day is never fetched again.
+
+    CSV files are never changed. They are parsed once, into a copy that serves for as long as the
+    day's files keep their paths, sizes and times. For `buckets`, see `DayStore`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._storage = Storage(spark, folder)
-        self._table = PartitionedTable(spark, f"{self.folder}/_fetched/days", HISTORY)
-        self._records = f"{self.folder}/_fetched/records"
-        self._listed_csv_days: list[date] | None = None
+        self._store = DayStore(spark, f"{self.folder}/_store", buckets)
+        self._listed_stamps: dict[date, str] | None = None
+
+    def reopened(self) -> Self:
+        """The cache as a later run finds it, remembering nothing of what is in its folder."""
+        later = copy(self)
+        later._listed_stamps = None
+        return later
 
     def stored_days(self) -> dict[date, int | None]:
         """The days held, each with the attempt that fetched it, or None if it came as CSV."""
-        record = self._read_record()
-        held = dict.fromkeys(day for day in self._csv_days if str(day) >= record.kept_from)
-        intact = {*self._table.existing(), *record.empty}
-        for day, attempt in record.fetched.items():
-            if day in intact:
-                held[date.fromisoformat(day)] = attempt
-        return dict(sorted(held.items()))
+        return {day: stored and stored.attempt for day, stored in self._held().items()}
 
     def days_in_storage(self) -> list[date]:
         """The days held, and the expired ones whose files are still there."""
-        fetched = {*self._table.existing(), *self._read_record().empty}
-        return sorted({*self._list_csv_days(), *map(date.fromisoformat, fetched)})
+        return sorted({*self._held(), *self._list_stamps(), *self._store.days_with_files()})
 
     def sync(self, fetch: FetchDays, clock: RunClock) -> CacheChanges:
-        """Expire the days before the clock's window and fetch the missing ones."""
-        self._listed_csv_days = None
+        """Expire the days before the clock's window, fetch the missing ones and parse new files."""
+        self._listed_stamps = None
         expired = self.expire(clock.window_start)
         fetched = self.fill(fetch, clock.history_days)
-        logger.info("history: %d days expired, %d fetched", len(expired), len(fetched))
-        return CacheChanges(expired, fetched)
+        parsed = self.parse_new_files()
+        counts = map(len, (expired, fetched, parsed))
+        logger.info("history: %d days expired, %d fetched, %d parsed", *counts)
+        return CacheChanges(expired, fetched, parsed)
 
     def expire(self, before: date) -> list[date]:
         """Take the days before `before` out of the cache, and return them.
 
         Their files were written by other runs, so they stay; `expired_paths` lists them.
         """
-        expired = [day for day in self.stored_days() if day < before]
+        expired = [day for day in self._held() if day < before]
         if expired:
-            record, first = self._read_record(), str(before)
-            self._write_record(
-                _Record(
-                    fetched={day: no for day, no in record.fetched.items() if day >= first},
-                    empty=[day for day in record.empty if day >= first],
-                    kept_from=max(first, record.kept_from),
-                )
-            )
+            self._store.expire(before)
         return expired
 
     def expired_paths(self) -> Iterator[str]:
         """The files and folders of expired days that still take up space."""
-        record = self._read_record()
-        for day in self._table.existing():
-            if day < record.kept_from and day not in record.fetched:
-                yield self._table.folder_of(day)
-        if any(str(day) < record.kept_from for day in self._csv_days):
+        yield from self._store.expired_folders()
+        kept_from = self._store.record().kept_from
+        if any(day < kept_from for day in self._stamps):
             files = daily_files.list_folder(self.spark, self.folder)
-            outdated = daily_files.day_of_file("file_path") < date.fromisoformat(record.kept_from)
+            outdated = daily_files.day_of_file("file_path") < kept_from
             for row in files.where(outdated).select("path").toLocalIterator():
                 yield row.path
 
@@ -124,31 +107,30 @@ class HistoryCache:
         self, fetch: FetchDays, days: list[date], days_per_commit: int = DAYS_PER_COMMIT
     ) -> Iterator[list[date]]:
         """One attempt at filling, which yields each group of days once it is safely stored."""
-        missing = sorted(set(days) - set(self.stored_days()))
-        record = self._read_record()
-        attempt = max(record.fetched.values(), default=0) + 1
-        for group in map(list, batched(missing, days_per_commit)):
-            self._table.replace(fetch(group), group)
-            names = [str(day) for day in group]
-            record = replace(
-                record,
-                fetched=record.fetched | dict.fromkeys(names, attempt),
-                empty=sorted({*record.empty, *names} - set(self._table.existing())),
-            )
-            self._write_record(record)
+        held = self.stored_days()
+        origin = StoredDay(attempt=max(filter(None, held.values()), default=0) + 1)
+        for group in map(list, batched(sorted(set(days) - set(held)), days_per_commit)):
+            rows = confined_to(fetch(group), "report_date", group)
+            dated = rows.withColumn("cache_date", F.col("report_date"))
+            self._store.add(dated, dict.fromkeys(group, origin))
             yield group
 
+    def parse_new_files(self) -> list[date]:
+        """Make a parsed copy of each CSV day that has none or an old one; return these days."""
+        days = [day for day, stored in self._held().items() if not stored]
+        if days:
+            checked = daily_files.check_folder(self.spark, self.folder, days)
+            origins = {day: StoredDay(files=self._stamps[day]) for day in days}
+            self._store.add(daily_files.good_lines(checked), origins)
+        return days
+
     def read(self) -> DataFrame:
         """The rows of all days held, each with the `cache_date` that it is stored under."""
-        held = self.stored_days()
-        rows = self._table.read(day for day, attempt in held.items() if attempt)
-        rows = rows.withColumn("cache_date", F.col("report_date"))
-        csv_days = [day for day, attempt in held.items() if attempt is None]
-        if not csv_days:
-            return rows
-        checked = daily_files.check_folder(self.spark, self.folder, csv_days)
-        parsed = materialize(daily_files.good_lines(checked).drop("file_path"), "csv-days")
-        return rows.unionByName(parsed)
+        return self._store.readings(self._readable())
+
+    def station_energy(self) -> DataFrame:
+        """Energy per station and day, from the sums that were stored with each day held."""
+        return history.added_up(self._store.energy(self._readable()))
 
     def inventory(self) -> DataFrame:
         """Rows, stations and energy of every day held, empty ones included, and its `attempt`."""
@@ -172,29 +154,33 @@ class HistoryCache:
         )
         return days.join(contents, "cache_date", "left").fillna(0, contents.columns[1:])
 
-    @property
-    def _csv_days(self) -> list[date]:
-        if self._listed_csv_days is None:
-            self._listed_csv_days = self._list_csv_days()
-        return self._listed_csv_days
+    def _held(self) -> dict[date, StoredDay | None]:
+        """The days held in order, with None for a CSV day that has no current parsed copy."""
+        record, held = self._store.record(), {}
+        for day, stamp in self._stamps.items():
+            if day >= record.kept_from:
+                parsed = record.days.get(day)
+                held[day] = parsed if parsed and parsed.files == stamp else None
+        held |= {day: stored for day, stored in record.days.items() if stored.attempt}
+        return dict(sorted(held.items()))
 
-    def _list_csv_days(self) -> list[date]:
-        if all(name.startswith("_") for name in self._storage.names(self.folder)):
-            return []
-        return daily_files.days_stored(daily_files.list_folder(self.spark, self.folder))
+    def _readable(self) -> list[StoredDay]:
+        while None in (days := list(self._held().values())):
+            # The files may have changed since they were listed, and another run have parsed them.
+            self._listed_stamps = None
+            self.parse_new_files()
+        return days
 
-    def _read_record(self) -> _Record:
-        for name in reversed(self._storage.names(self._records)):
-            content = self._storage.read_json(f"{self._records}/{name}")
-            if content:
-                return _Record(**content)
-        return _Record()
+    @property
+    def _stamps(self) -> dict[date, str]:
+        if self._listed_stamps is None:
+            self._listed_stamps = self._list_stamps()
+        return self._listed_stamps
 
-    def _write_record(self, record: _Record) -> None:
-        # Earlier records stay as they are, so a stop in the middle of this write loses nothing.
-        numbers = [int(name.removesuffix(".json")) for name in self._storage.names(self._records)]
-        path = f"{self._records}/{max(numbers, default=0) + 1:08d}.json"
-        self._storage.write_json(path, asdict(record))
+    def _list_stamps(self) -> dict[date, str]:
+        if all(name.startswith("_") for name in self._storage.names(self.folder)):
+            return {}
+        return daily_files.day_stamps(daily_files.list_folder(self.spark, self.folder))
 
 
 class TemporaryHistoryCache(HistoryCache):
@@ -212,5 +198,5 @@ class TemporaryHistoryCache(HistoryCache):
         expired = super().expire(before)
         for path in self.expired_paths():
             self._storage.filesystem.delete(self._storage.hadoop_path(path), True)
-        self._listed_csv_days = [day for day in self._csv_days if day >= before]
+        self._listed_stamps = {day: stamp for day, stamp in self._stamps.items() if day >= before}
         return expired

@@ -52,9 +52,9 @@ class Sources:
         """The stations that reported curtailment in the clock's window."""
         return scope.curtailed_stations(self["station_day"], clock)
 
-    def of_curtailed_stations(self, name: str, clock: RunClock) -> DataFrame:
-        """A table's rows of those stations. Rows dated outside the window may be left out."""
-        return scope.of_stations(self[name], self.curtailed_stations(clock))
+    def of_curtailed_stations(self, name: str, clock: RunClock, stations: DataFrame) -> DataFrame:
+        """A table's rows of those `stations`. Rows dated outside the window may be left out."""
+        return scope.of_stations(self[name], stations)
 
     def history_of_days(self, days: list[date]) -> DataFrame:
         """The inverter history of some days."""

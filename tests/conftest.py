@@ -6,6 +6,7 @@ from gridshade import scratch
 from gridshade.session import build_session
 from tests.fleet import Fleet
 from tests.messy_fleet import messy_fleet
+from tests.plans import executed
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +41,20 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The executed plans of all frames that are written down during the test."""
+    plans, write_through = [], scratch.write_through
+
+    def watched(rows, path):
+        written = write_through(rows, path)
+        plans.append(executed(rows))
+        return written
+
+    monkeypatch.setattr(scratch, "write_through", watched)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Tables of about a hundred realistic stations."""

@@ -1,20 +1,25 @@
 """The daily job, through its function and through the command line."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from gridshade import cli
 from gridshade.config import Config
 from gridshade.plans.daily_run import run_daily
-from gridshade.plans.extract import StagingArea
+from gridshade.plans.estimate import as_known_at
+from gridshade.plans.extract import StagingArea, extract_and_stage
 from gridshade.queries import jobs
 from gridshade.schemas import PUBLISHED_LOSS
-from gridshade.sources.partitioned import PartitionedTable
+from gridshade.sources.history_cache import CacheChanges, TemporaryHistoryCache
+from gridshade.sources.snapshots import SnapshotTable
 from gridshade.sources.tables import Sources, read_table
 from gridshade.streaming.feeds import Feed
 from tests.compare import assert_same_rows, stated_result
 from tests.fleet import CLOCK, HEADER, NOW, Fleet, day, rows_of
+from tests.plans import executed, scans_of
 
 
 @pytest.fixture
@@ -28,7 +33,7 @@ def command(spark, messy_dir):
 
 @pytest.fixture
 def target(spark, tmp_path):
-    return PartitionedTable(spark, str(tmp_path / "result"), PUBLISHED_LOSS)
+    return SnapshotTable(spark, str(tmp_path / "result"), PUBLISHED_LOSS)
 
 
 def test_a_stopped_run_is_repaired_by_running_again(spark, messy_dir, tmp_path, target):
@@ -77,6 +82,46 @@ def test_replay_publishes_a_range_of_days(command, messy_dir, target):
     assert_same_rows(target.read().drop("updatetime"), expected)
 
 
+def test_other_readers_get_a_plain_table_or_the_folders_of_a_snapshot(
+    spark, command, messy_dir, target, tmp_path, capsys
+):
+    command("replay", "--target", target.path)
+    command("replay", "--target", tmp_path / "plain", "--plain")
+    command("folders", "--target", target.path)
+    for paths in (capsys.readouterr().out.splitlines(), [str(tmp_path / "plain")]):
+        published = spark.read.parquet(*paths).select(PUBLISHED_LOSS.names)
+        assert_same_rows(published, stated_result("daily_curtailment_run", messy_dir))
+
+
+def test_the_station_list_is_worked_out_once_and_counted_in_passing(
+    spark, messy_dir, tmp_path, written_plans, monkeypatch
+):
+    class Watched(StagingArea):
+        def write(self, name, rows):
+            log_scans[name] = len(scans_of(executed(rows), "limit_power"))
+
+    log_scans, sources = {}, Sources.from_folder(spark, messy_dir)
+    monkeypatch.setattr(DataFrame, "count", None)
+    report = extract_and_stage(CLOCK, sources, Watched(spark, str(tmp_path)))
+    assert report.curtailed_stations == stated_result("curtailed_stations", messy_dir).num_rows
+    assert [len(scans_of(plan, "limit_power")) for plan in written_plans] == [1]
+    assert log_scans == {"log": 1, "registry": 0, "today": 0, "irradiation": 0}
+
+
+def test_repeating_a_run_changes_neither_cache_nor_table(spark, messy_dir, tmp_path, target):
+    sources, states = Sources.from_folder(spark, messy_dir), []
+    cache = TemporaryHistoryCache(sources["history_cache_lines"])
+    for clock in (CLOCK.earlier(days=1), CLOCK, CLOCK):
+        staging = StagingArea(spark, str(tmp_path / "staging"), cache.reopened())
+        changes = run_daily(clock, as_known_at(sources, clock.now), staging, target).history
+        files = {path: path.stat().st_mtime_ns for path in Path(cache.folder).rglob("*")}
+        states.append((changes, files, target.read()))
+    _, (changed, files, losses), (repeated, same_files, same_losses) = states
+    assert (changed.expired, repeated) == ([day(61)], CacheChanges([], [], []))
+    assert same_files == files
+    assert_same_rows(same_losses, losses)
+
+
 def test_a_query_runs_by_name_at_the_given_clock(spark, command, tmp_path):
     output = str(tmp_path / "out")
     command("query", "extract_today_readings", "--clock", "2024-01-28T12:00", "--output", output)

@@ -12,11 +12,11 @@ from gridshade.operators.rows import spell_out_copies
 from gridshade.operators.versions import HISTORY_VERSIONS
 from gridshade.plans.estimate import Estimate
 from gridshade.plans.extract import Extract, StagingArea
-from gridshade.schemas import CASE
+from gridshade.schemas import CASE, STATION_DATE
 from gridshade.sources.tables import Sources
+from tests.compare import assert_same_rows
 from tests.fleet import CLOCK, Fleet, rows_of
-
-NOTHING_FITS_A_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.plans import NOTHING_FITS_A_BROADCAST, executed, scans_of, shuffled_rows
 
 
 @pytest.fixture
@@ -46,32 +46,49 @@ def one_station():
     return fleet
 
 
-def test_the_estimate_stays_in_the_jvm_and_joins_only_on_keys(sources, plan_of):
-    estimate = Estimate.of(sources, CLOCK)
-    for plan in (plan_of(estimate.baseline), plan_of(estimate.losses)):
+def test_the_estimate_stays_in_the_jvm_and_joins_only_on_keys(sources, plan_of, written_plans):
+    losses = Estimate.of(sources, CLOCK).losses
+    for plan in (plan_of(losses), *map(str, written_plans)):
         assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_dates_and_columns_are_cut_at_the_scan(sources, plan_of):
-    estimate = Estimate.of(sources, CLOCK)
-    plan = plan_of(estimate.uncurtailed_days) + plan_of(estimate.baseline)
-    assert "GreaterThanOrEqual(point_time,2024-01-29T16:00:00Z)" in plan
-    assert f"LessThanOrEqual(report_date,{CLOCK.today - timedelta(days=1)})" in plan
-    assert "EqualTo(check_status,1)" in plan
-    assert not re.search("station_name|loaded_at|device_code", plan)
+def test_dates_and_columns_are_cut_at_the_scan(sources, written_plans):
+    plans = [executed(Estimate.of(sources, CLOCK).baseline), *written_plans]
+    measures = ("limit_power", "qx012_max", "inverter_actual_power")
+    scans = [scan for name in measures for plan in plans for scan in scans_of(plan, name)]
+    log, weather, history = (scan.metadata().toString() for scan in scans)
+    assert f"GreaterThanOrEqual(report_date,{CLOCK.window_start})" in log
+    assert re.search(r"check_status#\d+ = 1", log)
+    assert "GreaterThanOrEqual(point_time,2024-01-29T16:00:00Z)" in weather
+    assert f"LessThanOrEqual(report_date,{CLOCK.today - timedelta(days=1)})" in history
+    assert not re.search("station_name|loaded_at|device_code", log + weather + history)
 
 
 def test_baseline_candidates_are_cut_to_a_top_k_before_their_window(sources, plan_of):
     assert "row_number(), 7, Partial" in plan_of(Estimate.of(sources, CLOCK).baseline)
 
 
-def test_choosing_the_baseline_scans_history_and_weather_once(sources, plan_of, configure):
+@pytest.mark.parametrize("settings", [{}, NOTHING_FITS_A_BROADCAST])
+def test_the_estimate_scans_history_twice_and_all_else_once(
+    sources, configure, written_plans, settings
+):
+    configure(settings)
+    plans = [executed(Estimate.of(sources, CLOCK.spanning(3)).losses), *written_plans]
+    measures = "limit_power qx012_max template_machine daily_gen inverter_actual_power".split()
+    scans = [sum(len(scans_of(plan, name)) for plan in plans) for name in measures]
+    assert scans == [1, 1, 1, 1, 2]
+
+
+def test_without_broadcasts_about_the_baseline_days_are_shuffled(sources, configure):
+    estimate = Estimate.of(sources, CLOCK)
+    history, dates = estimate.history, estimate.baseline_dates
+    with_broadcasts = estimate.baseline_readings
     configure(NOTHING_FITS_A_BROADCAST)
-    baseline = Estimate.of(sources, CLOCK).baseline
-    baseline.collect()
-    executed = plan_of(baseline, "simple").split("== Initial Plan ==")[0]
-    for measure in ("inverter_actual_power", "qx012_max"):
-        assert len(re.findall(rf"FileScan parquet \[[^]]*{measure}", executed)) == 1
+    readings = hours.baseline_readings(history, dates, estimate.roles)
+    (shuffled,) = shuffled_rows(executed(readings), "inverter_actual_power")
+    wanted = history.join(dates, STATION_DATE, "left_semi").count()
+    assert shuffled < 1.3 * wanted < history.count() / 5
+    assert_same_rows(readings, with_broadcasts)
 
 
 def test_only_the_heavy_tier_is_fitted_and_the_light_one_needs_no_history(sources, plan_of):
@@ -91,12 +108,12 @@ def test_the_capacity_method_restricts_its_inputs_before_folding_them(sources, p
         assert above_scan.rindex("LeftSemi") > above_scan.rindex("partial_sum")
 
 
-def test_the_staged_log_is_parsed_once(spark, sources, plan_of, tmp_path):
+def test_the_staged_log_is_parsed_once(spark, sources, plan_of, tmp_path, written_plans):
     staging = StagingArea(spark, str(tmp_path))
     staging.write("log", Extract(sources, CLOCK).log)
     estimate = Estimate(staging, CLOCK)
-    assert "csv" not in plan_of(estimate.tiers) + plan_of(estimate.uncurtailed_days)
-    assert estimate.tiers.inputFiles() == estimate.uncurtailed_days.inputFiles()
+    assert "csv" not in plan_of(estimate.tiers) + plan_of(estimate.tiered_days)
+    assert [len(scans_of(plan, "limit_power")) for plan in written_plans] == [1]
     staging.write("log", Extract(sources, CLOCK).log.limit(0))
     assert staging.log.isEmpty()
 
@@ -149,6 +166,7 @@ def test_a_giant_stations_history_is_split_among_tasks(spark, plan_of, configure
             **NOTHING_FITS_A_BROADCAST,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         }
     )
     estimate = Estimate.of(giant, CLOCK)
