@@ -20,7 +20,7 @@ from gridshade.llm import tasks
 from gridshade.llm.corpus import ascii_lower, identified_texts, let
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
-_SALTS = 4096
+_SALTS = 1024
 # Two 64-bit halves: among a trillion lines, one half alone would collide thousands of times.
 _HASH = ["hash_high", "hash_low"]
 
@@ -51,7 +51,9 @@ def drop_repeated_lines(
     if keep_first:
         surplus = surplus.filter(F.col("doc_id") != F.col("first_id"))
     dropped = surplus.groupBy("doc_id").agg(F.sort_array(F.collect_list("position")).alias("at"))
-    return _reassembled(texts.join(tasks.write_down(dropped, "dropped-lines"), "doc_id", "left"))
+    # The positions grow with the corpus, so the texts come to them: shuffled once, never sorted.
+    dropped = tasks.write_down(dropped, "dropped-lines").hint("shuffle_hash")
+    return _reassembled(texts.join(dropped, "doc_id", "left"))
 
 
 def _hashed_lines(texts: DataFrame, min_chars: int) -> DataFrame:
