@@ -5,12 +5,12 @@ its characters per tag, raised where it has fewer links than the page and lowere
 The node whose children's densities sum highest is the heart of the article. The least density on
 the way to it from the body is the threshold that further parts of the article must reach.
 
-What the markup itself shows to be no content, such as `<nav>` or a thread of signed posts, adds
-nothing to these sums and is never returned. All other containers compete on every page. A headline,
-`<article>` or `<main>` is a hint that can add parts to the article, but rules none out.
+What the markup declares to be no content, such as `<nav>`, adds nothing to these sums and is never
+returned. A block that is only named or shaped like furniture competes with its density lowered. It
+stays if it holds the heart all the same, or if the doubt is slight and it is a dense part of the
+heart's own story. A headline, `<article>` or `<main>` is a hint that can add parts to the article.
 """
 
-import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridshade.llm import html_tree, tasks
-from gridshade.llm.html_furniture import find_furniture
+from gridshade.llm.html_density import Densities
+from gridshade.llm.html_furniture import Furniture
 from gridshade.llm.html_tree import BLOCKS, HEADINGS, TEXT, Node, Totals, ancestry, parts_of
 from gridshade.llm.tasks import Batches
 
@@ -29,6 +30,10 @@ _PROSE = _PARTS_OF_PROSE | HEADINGS | {"p", "pre"}
 _LEAST_HINT = 0.2
 # A further part of the article has at least this share of its heart's density sum and characters.
 _LEAST_PART = 0.3
+# Outside a story with a headline it needs more, and outside a declared one as much as the heart.
+_LEAST_PART_BESIDE_HEADLINE, _LEAST_PART_BESIDE_ARTICLE = 0.6, 1.0
+# A slightly doubtful block stays if its density sum is this share of the heart's own density.
+_LEAST_DOUBTFUL = 0.25
 # Inside the article, a container with several links that make up this share of it is a menu.
 _MENU_LINK_SHARE = 0.7
 
@@ -38,7 +43,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Every row gives one row, also a repeated one or one with a null `page_id` or `url`, which are
     passed on. Null or empty `html`, or a page without an article, gives the empty text. Pages of
-    any length are read whole. Other columns are ignored.
+    any length are read whole. Of containers with equal density sums, the first is the heart. Other
+    columns are ignored.
     """
     chosen = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html")
     extracted = tasks.map_batches(chosen, _extract, "page_id long, url string, text string")
@@ -51,64 +57,36 @@ def main_text(page: str | None) -> str:
     return "\n".join(block for part in measured.article() for block in measured.blocks(part))
 
 
-def composite_density(
-    characters: int, tags: int, link_characters: int, links: int, page_link_share: float
-) -> float:
-    """Characters per tag, times a logarithm that grows as links get scarcer."""
-    if not characters:
-        return 0.0
-    tags, plain = max(tags, 1), max(characters - link_characters, 1)
-    linked = characters / plain * link_characters + page_link_share * characters
-    scarcity = characters / max(link_characters, 1) * tags / max(links, 1)
-    return characters / tags * math.log(max(scarcity, 1), math.log(linked + 1 + math.e))
-
-
 def _extract(batches: Batches) -> Batches:
     for block in tasks.text_blocks(batches, "html"):
         texts = pa.array(map(main_text, block["html"].to_pylist()), pa.string())
         yield block.drop_columns("html").append_column("text", texts)
 
 
-def _density(totals: Totals, place: int, page_link_share: float) -> float:
-    counts = (totals.characters, totals.tags, totals.link_characters, totals.links)
-    return composite_density(*(count[place] for count in counts), page_link_share)
-
-
 class _Page:
     def __init__(self, nodes: list[Node]) -> None:
         self.nodes = nodes
         whole = Totals(nodes, [False] * len(nodes))
         self.enclosing = self._find_enclosing()
-        self.furniture = find_furniture(nodes, whole, self.enclosing)
+        self.furniture = self._settle(Furniture(nodes, whole, self.enclosing), whole)
         self.content = Totals(nodes, self.furniture)
-
-        link_share = whole.link_characters[0] / max(whole.characters[0], 1)
-        self.density = [_density(self.content, place, link_share) for place in range(len(nodes))]
-        # The body keeps its furniture, so that the threshold lies between that and the article.
-        self.density[0] = _density(whole, 0, link_share)
-        self.density_sum = [0.0] * len(nodes)
-        for node, density in zip(nodes[1:], self.density[1:], strict=True):
-            self.density_sum[node.parent] += density
+        self.densities = Densities(nodes, whole, self.content)
 
     def article(self) -> list[int]:
         """The roots of the disjoint subtrees that make up the article, in page order."""
-        containers = self._containers(0)
+        containers = self._containers(0, self.content)
         if not containers:
             return []
-        heart = self._densest(containers)
-        path = set(ancestry(self.nodes, heart))
-        threshold = min(self.density[place] for place in path)
-        reached = [True] * len(self.nodes)
-        for place, node in enumerate(self.nodes[1:], 1):
-            reached[place] = reached[node.parent] and self.density[place] >= threshold
-        parts = {p for p in containers if reached[p] and p not in path and self._rivals(p, heart)}
+        heart = self.densities.densest(containers)
+        reached = self.densities.reached(self.densities.threshold(heart))
+        parts = self._rivals([place for place in containers if reached[place]], heart)
         main = self._prose_around(heart)
         hints = self._hints()
         if not hints and (sections := self._titled_sections(main, parts)):
             main, parts = sections[0], set(sections)
         # Markup can thin an article out, so the best of what the page points to is kept too.
-        hinted = [place for hint in hints for place in self._containers(hint)]
-        mains = {main, self._prose_around(self._densest(hinted))} if hinted else {main}
+        hinted = [place for hint in hints for place in self._containers(hint, self.content)]
+        mains = {main, self._prose_around(self.densities.densest(hinted))} if hinted else {main}
         parts |= {part for place in mains for part in (place, *self._companions(place))}
         parts.update(self._rest_of_articles(sorted(parts), reached))
 
@@ -146,6 +124,32 @@ class _Page:
             enclosing.append(place if declares else around)
         return enclosing
 
+    def _settle(self, furniture: Furniture, whole: Totals) -> list[bool]:
+        """Whether each node is furniture, once density has decided about the doubtful blocks."""
+        nodes, doubts, trust = self.nodes, furniture.doubts, [1.0]
+        for place, node in enumerate(nodes[1:], 1):
+            trust.append(min(trust[node.parent], doubts[place].trust if place in doubts else 1))
+        possible = Totals(nodes, furniture.certain)
+        lowered, plain = Densities(nodes, whole, possible, trust), Densities(nodes, whole, possible)
+        heart = lowered.densest([0, *self._containers(0, possible)])
+        story, least = self._story_around(heart), _LEAST_DOUBTFUL * plain.own[heart]
+        cleared = set(ancestry(nodes, heart))
+        for place, doubt in doubts.items():
+            if doubt.is_slight and self._overlap(place, story) and plain.sums[place] >= least:
+                cleared.add(place)
+        left_out = [False]
+        for place, node in enumerate(nodes[1:], 1):
+            is_furniture = furniture.certain[place] or (place in doubts and place not in cleared)
+            left_out.append(left_out[node.parent] or is_furniture)
+        return left_out
+
+    def _story_around(self, heart: int) -> int:
+        """The heart's `<article>`, or else the container that it is a section or the prose of."""
+        if self.nodes[self.enclosing[heart]].tag == "article":
+            return self.enclosing[heart]
+        around = ancestry(self.nodes, self._prose_around(heart))
+        return next(place for place in around if self.nodes[place].tag != "section")
+
     def _hints(self) -> list[int]:
         """Where the page says that its article is: in elements so named, or around its headline."""
         characters = self.content.characters
@@ -165,9 +169,6 @@ class _Page:
     def _overlap(self, one: int, other: int) -> bool:
         return one < self.nodes[other].end and other < self.nodes[one].end
 
-    def _densest(self, containers: list[int]) -> int:
-        return max(containers, key=self.density_sum.__getitem__)
-
     def _rest_of_articles(self, parts: list[int], reached: list[bool]) -> Iterator[int]:
         """What shares an `<article>` with the parts, less boxes that are neither dense nor prose.
 
@@ -188,11 +189,11 @@ class _Page:
         inner = range(place, self.nodes[place].end)
         return any(self.nodes[p].tag in _PROSE and self.content.characters[p] for p in inner)
 
-    def _containers(self, scope: int) -> list[int]:
+    def _containers(self, scope: int, content: Totals) -> list[int]:
         return [
             place
             for place in range(scope, self.nodes[scope].end)
-            if self.nodes[place].tag in _CONTAINERS and self.content.characters[place]
+            if self.nodes[place].tag in _CONTAINERS and content.characters[place]
         ]
 
     def _headlines(self, end: int) -> list[int]:
@@ -200,9 +201,20 @@ class _Page:
         characters, linked = self.content.characters, self.content.link_characters
         return [p for p in range(end) if self.nodes[p].tag == "h1" and characters[p] > linked[p]]
 
-    def _rivals(self, place: int, heart: int) -> bool:
-        measures = (self.density_sum, self.content.characters)
-        return all(measure[place] >= _LEAST_PART * measure[heart] for measure in measures)
+    def _rivals(self, containers: list[int], heart: int) -> set[int]:
+        """Those that come close enough to the heart in both density sum and characters."""
+        story = self.enclosing[heart] or self._story_around(heart)
+        tags = {node.tag for node in self.nodes[story : self.nodes[story].end]}
+        outside = _LEAST_PART_BESIDE_HEADLINE if "h1" in tags else _LEAST_PART
+        if self.enclosing[heart] and tags & HEADINGS:
+            outside = _LEAST_PART_BESIDE_ARTICLE
+
+        def is_rival(place: int) -> bool:
+            share = _LEAST_PART if self._overlap(place, story) else outside
+            measures = (self.densities.sums, self.content.characters)
+            return all(measure[place] > share * measure[heart] for measure in measures)
+
+        return set(filter(is_rival, containers)) - set(ancestry(self.nodes, heart))
 
     def _titled_sections(self, main: int, rivals: set[int]) -> list[int]:
         """The longest part, if it has a title, and then the others with a title of that rank.
@@ -229,19 +241,22 @@ class _Page:
         return next(p for p in around if self.nodes[p].tag not in _PARTS_OF_PROSE)
 
     def _companions(self, main: int) -> Iterator[int]:
-        """The main container's siblings of its own kind, and a lead between its title and it."""
+        """The main container's siblings of its own kind, its lead, and prose that it is set in."""
         parent = self.nodes[main].parent
         siblings = self._parts(parent) if main else []
         title = next((p for p in siblings if parent and self.nodes[p].tag in HEADINGS), main)
         tag, name = kind = self._kind(main)
         is_declared = tag == "section" or name is not None
         is_paragraph = title < main and self._is_paragraph(main)
+        is_in_prose = any(title < p < main and self.nodes[p].tag == "p" for p in siblings)
         for place in siblings:
             if self._kind(place) == kind:
                 if is_declared or (is_paragraph and title < place and self._is_paragraph(place)):
                     yield place
             if title < place < main and self._is_lead(place):
                 yield place
+            if title < min(place, main) and self.nodes[place].tag in _PROSE and is_in_prose:
+                yield place
 
     def _kind(self, place: int) -> tuple[str, str | None]:
         node = self.nodes[place]

@@ -1,10 +1,16 @@
-"""Recognise what surrounds an article by what the markup calls it, or by its shape."""
+"""Recognise what surrounds an article.
+
+Only what the HTML standard makes a menu, sidebar, form or hidden is furniture for certain. What a
+block is called, or a shape like that of a comment thread, is merely a doubt: it lowers the block's
+density, and density decides.
+"""
 
 import re
+from typing import NamedTuple
 
 from gridshade.llm.html_tree import BLOCKS, HEADINGS, TEXT, Node, Totals, ancestry, parts_of
 
-# Elements, ARIA roles and words in a class or id that mark the furniture around an article.
+# Elements and ARIA roles that mark the furniture around an article.
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas datalist dialog footer label menu nav object select svg template "
     "video".split()
@@ -13,141 +19,223 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
     "search".split()
 )
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
-    "consent cookie cookies copyright foot footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo promotion rail recommended related share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+# Words in a class or id: those that hardly name anything but furniture, those that an article may
+# also be about, and those that only say what form a thing has.
+_TELLING_WORDS = frozenset(
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment commentlist comments "
+    "disqus footer header masthead nav navbar newsletter pager pagination popup promo sidebar "
+    "signup sponsored subscribe toolbar topbar widget".split()
+)
+_AMBIGUOUS_WORDS = frozenset(
+    "advertising alert aside banner consent cookie cookies copyright disclaimer foot gdpr head "
+    "legal menu modal navigation notice promotion rail recommended related replies reply responses "
+    "share sharing side social sponsor".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box buttons container left links list main page panel posts "
+    "right site stories top wrap wrapper".split()
 )
-_COMMENT_WORDS = frozenset("comment commentlist comments replies reply responses".split())
 _HEADER_WORDS = frozenset(("head", "header"))
+_STORY_WORDS = frozenset(("article", "entry", "post"))
+_COMMENT_WORDS = frozenset("comment comments replies reply responses".split())
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_WORD = re.compile(r"[a-z]+")
-# A name such as "has-sidebar" says what an element holds or lacks, not what it is.
-_QUALIFIER = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
+# A name such as "has-sidebar" or "tag-cookies" says what an element holds, not what it is.
+_QUALIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
 _POST_TAGS = frozenset(("article", "div", "li"))
 _BESIDE_POSTS = HEADINGS | {"form"}
+_BYLINE_TAGS = frozenset(("a", "address", "cite", "time"))
 # An author's name, a date or a link to reply has at most so many characters.
 _SIGNATURE_CHARACTERS = 50
+# Less text than this, without a headline, is no story.
+_STORY_CHARACTERS = 300
 # Fewer paragraphs than this may begin with the same kind of markup by chance.
 _LEAST_INLINE_POSTS = 3
 # A form with links and this share of all text is one that a framework put around the whole page.
 _PAGE_FORM_SHARE = 0.9
+_SOME_TRUST, _LITTLE_TRUST = 0.5, 0.1
 
 
-def find_furniture(nodes: list[Node], totals: Totals, enclosing: list[int]) -> list[bool]:
-    """Whether each node is, or lies in, a menu, notice, advert, form, comment thread or the like.
+class Doubt(NamedTuple):
+    """How much a block looks like furniture.
 
-    Args:
-        enclosing: the article or main element that each node lies in; 0 for none.
+    Attributes:
+        trust: the share of its density with which it competes for being the article.
+        is_slight: it may as well be a part of an article that lies around it.
     """
-    furniture, prose_so_far = [False], 0
-    wrappers = _wrappers(nodes, enclosing)
-    for place, node in enumerate(nodes[1:], 1):
-        if furniture[node.parent] or node.tag == TEXT:
-            furniture.append(furniture[node.parent])
-            if not furniture[place] and _is_prose(nodes, totals, place):
-                prose_so_far += totals.characters[place]
-            continue
-        # Layouts name their wrappers after what they hold besides the article: "content-sidebar".
-        wraps_article = place in wrappers or _holds_most_of_page(node, totals, place)
-        furniture.append(
-            _is_declared(node, bool(enclosing[place]), wraps_article)
-            or _is_teaser_list(nodes, totals, place)
-            or (prose_so_far > _SIGNATURE_CHARACTERS and _is_thread(nodes, totals, place))
-        )
-    return furniture
-
 
-def _wrappers(nodes: list[Node], enclosing: list[int]) -> set[int]:
-    """The elements around the page's only `<main>`, or its only top heading within an article."""
-    mains = [place for place, node in enumerate(nodes) if node.tag == "main"]
-    headlines = [place for place, node in enumerate(nodes) if node.tag == "h1" and enclosing[place]]
-    unique = [found[0] for found in (mains, headlines) if len(found) == 1]
-    return {place for inner in unique for place in ancestry(nodes, inner)}
+    trust: float
+    is_slight: bool
 
 
-def _holds_most_of_page(node: Node, totals: Totals, place: int) -> bool:
-    share = totals.characters[place] / max(totals.characters[0], 1)
-    if totals.landmarks[place] or node.tag == "article":
-        return share > 0.5
-    return node.tag == "form" and totals.links[place] > 1 and share >= _PAGE_FORM_SHARE
+class Furniture:
+    """Whether each node is or lies in `certain` furniture, and the `doubts` about other blocks.
 
+    Args:
+        enclosing: the article or main element that each node lies in; 0 for none.
+    """
 
-def _is_prose(nodes: list[Node], totals: Totals, text: int) -> bool:
-    around = nodes[nodes[text].parent].tag
-    is_long = totals.characters[text] > _SIGNATURE_CHARACTERS
-    return around == "p" or (is_long and around != "a" and around not in HEADINGS)
+    def __init__(self, nodes: list[Node], totals: Totals, enclosing: list[int]) -> None:
+        self._nodes, self._totals, self._enclosing = nodes, totals, enclosing
+        self._wrappers = self._find_wrappers()
+        self.certain = [False]
+        for place, node in enumerate(nodes[1:], 1):
+            self.certain.append(self.certain[node.parent] or self._is_declared(place))
+        self.doubts = self._find_doubts()
+
+    def _find_wrappers(self) -> set[int]:
+        """The elements around the page's only `<main>`, or its only top heading in an article."""
+        mains = [place for place, node in enumerate(self._nodes) if node.tag == "main"]
+        headlines = [place for place, node in enumerate(self._nodes) if node.tag == "h1"]
+        headlines = [place for place in headlines if self._enclosing[place]]
+        unique = [found[0] for found in (mains, headlines) if len(found) == 1]
+        return {place for inner in unique for place in ancestry(self._nodes, inner)}
+
+    def _is_declared(self, place: int) -> bool:
+        node = self._nodes[place]
+        if node.tag != TEXT and node.source:
+            given = node.attributes()
+            hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
+            if hidden or given.get("role") in _FURNITURE_ROLES:
+                return True
+        if node.tag == "form" or (node.tag == "header" and not self._enclosing[place]):
+            return not (place in self._wrappers or self._belongs_to_story(place))
+        return node.tag in _FURNITURE_TAGS
 
+    def _belongs_to_story(self, place: int) -> bool:
+        node, totals = self._nodes[place], self._totals
+        if node.tag == "header" and any(words & _STORY_WORDS for words in _names(node)):
+            return True
+        share = totals.characters[place] / max(totals.characters[0], 1)
+        if totals.landmarks[place]:
+            return share > 0.5
+        return node.tag == "form" and totals.links[place] > 1 and share >= _PAGE_FORM_SHARE
+
+    def _find_doubts(self) -> dict[int, Doubt]:
+        doubts, doubted_until, prose_so_far = {}, 0, 0
+        around_headline = set(ancestry(self._nodes, self._headline()))
+        for place, node in enumerate(self._nodes):
+            if self.certain[place] or place in self._wrappers:
+                continue
+            if node.tag == TEXT and place >= doubted_until and self._is_prose(place):
+                prose_so_far += self._totals.characters[place]
+            if not place or node.tag not in BLOCKS or node.tag in HEADINGS:
+                continue
+            follows_prose = prose_so_far > _SIGNATURE_CHARACTERS
+            reasons = filter(None, (self._by_name(place), self._by_shape(place, follows_prose)))
+            if not (doubt := min(reasons, default=None)):
+                continue
+            if not doubt.is_slight:
+                # Where the story is known to be elsewhere, no amount of comments takes its place.
+                is_elsewhere = self._wrappers or prose_so_far > _STORY_CHARACTERS
+                if is_elsewhere or self._totals.characters[place] < _STORY_CHARACTERS:
+                    doubt = doubt._replace(trust=0)
+            if place in around_headline:
+                doubt = doubt._replace(trust=_SOME_TRUST)
+            elif not doubt.is_slight:
+                doubted_until = max(doubted_until, node.end)
+            doubts[place] = doubt
+        return doubts
+
+    def _headline(self) -> int:
+        """The first `<h1>`, or else `<h2>`, unless a story precedes all headings; else the body."""
+        found, prose_so_far = {}, 0
+        for place, node in enumerate(self._nodes):
+            if prose_so_far > _STORY_CHARACTERS:
+                break
+            if self._totals.characters[place] and not self.certain[place]:
+                found.setdefault(node.tag, place)
+                if node.tag == TEXT and not found.keys() & HEADINGS and self._is_prose(place):
+                    prose_so_far += self._totals.characters[place]
+        return found.get("h1") or found.get("h2", 0)
+
+    def _is_prose(self, text: int) -> bool:
+        around = self._nodes[self._nodes[text].parent].tag
+        is_long = self._totals.characters[text] > _SIGNATURE_CHARACTERS
+        return around == "p" or (is_long and around != "a" and around not in HEADINGS)
+
+    def _by_name(self, place: int) -> Doubt | None:
+        names = _names(self._nodes[place])
+        if self._enclosing[place] or any(words & _STORY_WORDS for words in names):
+            names = [words - _HEADER_WORDS for words in names]
+        ambiguous = [words for words in names if words & _AMBIGUOUS_WORDS]
+        means_nothing_else = any(words - _LAYOUT_WORDS <= _AMBIGUOUS_WORDS for words in ambiguous)
+        if means_nothing_else or any(words & _TELLING_WORDS for words in names):
+            return Doubt(_LITTLE_TRUST, is_slight=False)
+        return Doubt(_SOME_TRUST, is_slight=True) if ambiguous else None
+
+    def _by_shape(self, place: int, follows_prose: bool) -> Doubt | None:
+        parts = self._parts(place)
+        if self._is_teaser_list(parts):
+            return Doubt(_LITTLE_TRUST, is_slight=False)
+        if not (follows_prose and (signatures := self._signatures(parts))):
+            return None
+        # Steps and questions have short titles too, but no links to authors and no dates.
+        is_thread = self._announces_comments(parts[0]) or all(map(self._is_byline, signatures))
+        return Doubt(_LITTLE_TRUST, is_slight=not is_thread)
+
+    def _is_teaser_list(self, parts: list[int]) -> bool:
+        """Whether these are, but for a heading, nothing but articles under linked titles."""
+        nodes, totals = self._nodes, self._totals
+        entries = [part for part in parts if nodes[part].tag not in HEADINGS]
+        if len(entries) < 2 or any(nodes[entry].tag != "article" for entry in entries):
+            return False
+        return all(
+            nodes[title].tag in HEADINGS - {"h1"}
+            and totals.link_characters[title] == totals.characters[title]
+            for title in (self._parts(entry)[0] for entry in entries)
+        )
 
-def _is_declared(node: Node, in_article: bool, wraps_article: bool) -> bool:
-    if not node.source and node.tag not in ("form", "header"):
-        return node.tag in _FURNITURE_TAGS
-    given = node.attributes()
-    called = f"{given.get('class', '')} {given.get('id', '')}"
-    names = set(_NAME_WORD.findall(_QUALIFIER.sub("", called)))
-    hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
-    if hidden or node.tag in _FURNITURE_TAGS or given.get("role") in _FURNITURE_ROLES:
-        return True
-    if node.tag in HEADINGS or node.tag == "main" or (node.tag == "a" and "ad" not in names):
-        return False
-    if node.tag == "header" or names & _HEADER_WORDS:
-        return not (in_article or wraps_article or names & {"article", "entry", "post"})
-    if names & _COMMENT_WORDS:
-        return not (wraps_article and "open" in names)
-    return bool(node.tag == "form" or names & _FURNITURE_WORDS) and not wraps_article
-
-
-def _is_teaser_list(nodes: list[Node], totals: Totals, place: int) -> bool:
-    """Whether an element is, but for a heading, nothing but articles under linked titles."""
-    if totals.landmarks[place] < 2:
-        return False
-    entries = [part for part in parts_of(nodes, totals, place) if nodes[part].tag not in HEADINGS]
-    if len(entries) < 2 or any(nodes[entry].tag != "article" for entry in entries):
-        return False
-    titles = (parts_of(nodes, totals, entry)[0] for entry in entries)
-    return all(
-        nodes[title].tag in HEADINGS - {"h1"}
-        and totals.link_characters[title] == totals.characters[title]
-        for title in titles
-    )
-
-
-def _is_thread(nodes: list[Node], totals: Totals, place: int) -> bool:
-    """Whether an element is, but for a heading, nothing but signed posts of one kind."""
-    parts = parts_of(nodes, totals, place)
-    posts = [part for part in parts if nodes[part].tag not in _BESIDE_POSTS]
-    if (
-        any(nodes[part].tag == "h1" for part in parts)
-        or any(nodes[post].tag not in _POST_TAGS or totals.landmarks[post] for post in posts)
-        or len({nodes[post].attributes().get("class", "").split(" ")[0] for post in posts}) != 1
-    ):
-        return False
-    contents = [parts_of(nodes, totals, post) for post in posts]
-    if not all(_is_signed(nodes, totals, content) for content in contents):
-        return False
-    if _announces_comments(nodes, totals, parts[0]):
-        return True
-    if all(any(nodes[part].tag in BLOCKS for part in content) for content in contents):
-        return len(posts) > 1
-    # The items of a list in an article often begin alike too, with a term in bold.
-    openings = {(nodes[nodes[first].parent].tag, nodes[first].tag) for first, *_ in contents}
-    alike = len(openings) == 1 and {"li", TEXT}.isdisjoint(*openings)
-    return alike and len(posts) >= _LEAST_INLINE_POSTS
-
-
-def _is_signed(nodes: list[Node], totals: Totals, parts: list[int]) -> bool:
-    return len(parts) > 1 and any(
-        totals.characters[part] <= _SIGNATURE_CHARACTERS
-        and nodes[part].tag not in ("h2", "h3")
-        and (nodes[part].tag != "p" or nodes[part].source or totals.tags[part])
-        for part in (parts[0], parts[-1])
-    )
-
-
-def _announces_comments(nodes: list[Node], totals: Totals, place: int) -> bool:
-    if nodes[place].tag not in HEADINGS or totals.characters[place] > _SIGNATURE_CHARACTERS:
-        return False
-    title = " ".join(node.source for node in nodes[place : nodes[place].end] if node.tag == TEXT)
-    return not _COMMENT_WORDS.isdisjoint(_NAME_WORD.findall(title.lower()))
+    def _signatures(self, parts: list[int]) -> list[int]:
+        """If these are, but for a heading, posts of one kind: the short start or end of each."""
+        nodes = self._nodes
+        posts = [part for part in parts if nodes[part].tag not in _BESIDE_POSTS]
+        if (
+            any(nodes[part].tag == "h1" for part in parts)
+            or any(nodes[p].tag not in _POST_TAGS or self._totals.landmarks[p] for p in posts)
+            or len({nodes[post].attributes().get("class", "").split(" ")[0] for post in posts}) != 1
+        ):
+            return []
+        contents = list(map(self._parts, posts))
+        signatures = list(map(self._signature, contents))
+        if all(any(nodes[part].tag in BLOCKS for part in content) for content in contents):
+            are_enough = len(posts) > 1
+        else:
+            # The items of a list in an article often begin alike too, with a term in bold.
+            openings = {(nodes[nodes[own[0]].parent].tag, nodes[own[0]].tag) for own in contents}
+            alike = len(openings) == 1 and {"li", TEXT}.isdisjoint(*openings)
+            are_enough = alike and len(posts) >= _LEAST_INLINE_POSTS
+        is_series = are_enough or self._announces_comments(parts[0])
+        return signatures if is_series and all(signatures) else []
+
+    def _signature(self, parts: list[int]) -> int | None:
+        for part in (parts[0], parts[-1]) if len(parts) > 1 else ():
+            node = self._nodes[part]
+            is_plain = node.tag == "p" and not (node.source or self._totals.tags[part])
+            is_short = self._totals.characters[part] <= _SIGNATURE_CHARACTERS
+            if is_short and not is_plain and node.tag not in ("h2", "h3"):
+                return part
+        return None
+
+    def _is_byline(self, place: int) -> bool:
+        inner = self._nodes[place : self._nodes[place].end]
+        marks = (node for node in inner if node.tag in _BYLINE_TAGS)
+        return any(not node.attributes().get("href", "").startswith("#") for node in marks)
+
+    def _announces_comments(self, place: int) -> bool:
+        node = self._nodes[place]
+        if node.tag not in HEADINGS or self._totals.characters[place] > _SIGNATURE_CHARACTERS:
+            return False
+        title = " ".join(text.source for text in self._nodes[place : node.end] if text.tag == TEXT)
+        return not _COMMENT_WORDS.isdisjoint(_NAME_WORD.findall(title.lower()))
+
+    def _parts(self, place: int) -> list[int]:
+        return parts_of(self._nodes, self._totals, place)
+
+
+def _names(node: Node) -> list[set[str]]:
+    """The words of each class of an element, and of its id."""
+    given = node.attributes() if node.source else {}
+    called = _QUALIFIER.sub("", f"{given.get('class', '')} {given.get('id', '')}")
+    return [set(_NAME_WORD.findall(name)) for name in called.split()]

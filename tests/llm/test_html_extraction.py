@@ -1,12 +1,15 @@
 """All pages are made up for the tests."""
 
+import math
 import random
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gridshade.llm.html_extraction import composite_density, extract_main_text, main_text
+from gridshade.llm.html_density import Densities, composite_density
+from gridshade.llm.html_extraction import extract_main_text, main_text
+from gridshade.llm.html_tree import Totals, parse
 from tests.fleet import rows_of
 from tests.llm.texts import cluttered, pages, prose
 
@@ -78,6 +81,31 @@ LAYOUTS = {
         "<main><h1>{title}</h1>{body}<div><h3>1 comment</h3><div><b>user</b> {line}</div></div>"
     ),
     "thread after line breaks": "<div><h1>{title}</h1>{broken}<div>{signed}</div></div>",
+    "topic as the name of a box": (
+        '<div>{links}</div><div class="post category-social"><h2>{title}</h2>{body}</div>'
+    ),
+    "story in a box that is named like furniture": (
+        "<div>{links}</div><div class=content-sidebar-wrap><h2>{title}</h2>{body}</div>"
+        "<div><p>{line}</p></div><div id=comments>{chatter}{chatter}</div>"
+    ),
+    "story in a widget under the site's name": (
+        "<div><h1>Site</h1>{links}</div><div class=widget><h2>{title}</h2>{body}</div>"
+    ),
+    "sections that are named like furniture": (
+        "<nav>{links}</nav><article><h1>{title}</h1><section id=side-effects>{lead}</section>"
+        "<section id=related-work>{rest}</section><div class=share-this>Share</div></article>"
+    ),
+    "such sections without an article element": (
+        "<div>{links}</div><div><h1>{title}</h1><section id=related-work>{lead}</section>"
+        "<section>{rest}</section></div>"
+    ),
+    "small print and comments after a complete article": (
+        "{links}<article><h1>{title}</h1>{body}</article><div class=legal><p>{line}<p>{line}</div>"
+        "<div id=disqus_thread>{chatter}</div>"
+    ),
+    "unnamed text after a complete article": (
+        "{links}<article><h1>{title}</h1>{body}</article><div class=x1>{rest}</div>"
+    ),
 }
 
 
@@ -166,6 +194,81 @@ def test_a_list_of_terms_in_bold_is_no_thread():
     assert found.split("\n") == ["Title", intro, *(f"Term {item}" for item in items)]
 
 
+@pytest.mark.parametrize("story", ["article", "div"])
+@pytest.mark.parametrize("intro_words", [20, 400])
+@pytest.mark.parametrize("ending", [[], ["That is all."]])
+@pytest.mark.parametrize(
+    ("box", "entry"),
+    [("ol", "<li><strong>{}</strong><p>{}</p></li>"), ("div", "<div><h4>{}</h4><p>{}</p></div>")],
+)
+def test_steps_and_questions_are_no_thread(story, intro_words, ending, box, entry):
+    rng = random.Random(7)
+    intro, steps = prose(rng, intro_words), [(f"Step {n}", prose(rng, 50)) for n in range(5)]
+    listed = "".join(entry.format(*step) for step in steps)
+    page = f"<{story}><h1>Title</h1><p>{intro}</p><{box}>{listed}</{box}>{as_paragraphs(ending)}"
+    assert main_text(LINKS + page).split("\n") == ["Title", intro, *sum(steps, ()), *ending]
+
+
+def test_of_equally_dense_articles_the_first_is_taken():
+    first, second = (f"<article><h2>{c}</h2>{f'<p>{c * 90}' * 3}</article>" for c in "ab")
+    assert main_text(first + second).split() == ["a", *["a" * 90] * 3]
+    assert main_text(second + first).split() == ["b", *["b" * 90] * 3]
+
+
+def random_tree(rng, depth=0, in_link=False):
+    """A number of characters, or a tag with its children."""
+    if depth > 3 or rng.random() < 0.1 * depth:
+        return "span", [rng.choice([1, 20, 20, 300])]
+    tag = rng.choice(["div", "section", "span"] + ["a"] * (not in_link)) if depth else "body"
+    inner = range(rng.randrange(not depth, 4))
+    return tag, [random_tree(rng, depth + 1, in_link or tag == "a") for _ in inner]
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_densities_sums_and_threshold_equal_a_plain_recursion(seed):
+    def children(tree):
+        return [] if isinstance(tree, int) else tree[1]
+
+    def below(tree):
+        return [inner for child in children(tree) for inner in (child, *below(child))]
+
+    def markup(tree):
+        inner = "".join(map(markup, children(tree)))
+        return "x" * tree if isinstance(tree, int) else f"<{tree[0]}>{inner}</{tree[0]}>"
+
+    def characters(tree):
+        return markup(tree).count("x")
+
+    def links(trees):
+        return [tree for tree in trees if not isinstance(tree, int) and tree[0] == "a"]
+
+    def density(tree):
+        size, linked = characters(tree), sum(map(characters, links([tree, *below(tree)])))
+        tags = sum(not isinstance(inner, int) for inner in below(tree)) or 1
+        if not size:
+            return 0
+        page_share = sum(map(characters, links(below(body)))) / characters(body)
+        base = math.log(size / (size - linked or 1) * linked + page_share * size + 1 + math.e)
+        scarcity = size / (linked or 1) * tags / (len(links(below(tree))) or 1)
+        return size / tags * math.log(scarcity, base)
+
+    def visit(tree, least):
+        least = min(least, density(tree))
+        yield density(tree), sum(map(density, children(tree))), least
+        for child in children(tree):
+            yield from visit(child, least)
+
+    body = random_tree(random.Random(seed))
+    own, sums, thresholds = zip(*visit(body, math.inf), strict=True)
+    nodes = parse(markup(body))
+    totals = Totals(nodes, [False] * len(nodes))
+    found = Densities(nodes, totals, totals)
+    heart = found.densest(range(len(nodes)))
+    assert (found.own, found.sums) == (pytest.approx(own), pytest.approx(sums))
+    assert (sums[heart], found.threshold(heart)) == pytest.approx((max(sums), thresholds[heart]))
+    assert found.reached(0) == [True] * len(nodes) and found.reached(found.threshold(heart))[heart]
+
+
 def test_an_article_in_several_parts_is_joined_in_page_order():
     rng = random.Random(1)
     texts = [prose(rng, 60) for _ in range(7)]
@@ -181,6 +284,8 @@ def test_an_article_in_several_parts_is_joined_in_page_order():
         ("<p> a \n\t b<i>c</i> <a href='x>y'>d</a> </p>", "a bc d"),
         pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd", id="overlong references"),
         ("<p>a<div id=siteFooter>no</div><p>b", "a\nb"),
+        ("<p>up <span class=share-price>12</span>%", "up 12%"),
+        ("<pre>x <span class=hljs-comment># why</span></pre>", "x # why"),
         ("<p><b>open<br><p>next</b> on</p>tail", "open\nnext on\ntail"),
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul>", "a\nb\nc\nd"),
         ("<p>a<!-- <p>no --> b<SCRIPT>'<p>no'</SCRIPT> 1 < 2", "a b 1 < 2"),
