@@ -1,24 +1,31 @@
-"""A logistic regression that tells a paragraph's licence family from its word n-grams."""
+"""Logistic regressions that tell from a paragraph's word n-grams which licences it states."""
 
 import random
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import islice
+from itertools import islice, product
 
 import numpy as np
 
-from gridshade.llm.license_templates import FUNCTION_WORDS, LOOK_ALIKES, NOTICES, UNKNOWN
+from gridshade.llm import license_templates as wording
+from gridshade.llm.license_templates import UNKNOWN
+
+Wordings = Mapping[str, Sequence[str]]
+# A paragraph's terms, and the families that it states.
+Example = tuple[list[str], set[str]]
 
 LONGEST_GRAM = 3
+ARTICLES = ("a", "an", "the")
+# Every number, such as "version 2.0" or the end of "GPLv3", is read as this one term.
+NUMBER_PATTERN, NUMBER = r"(?:version |v\.? ?)?[0-9][0-9.]*", "0"
 
 _TERM = re.compile(r"[^\W_]+")
 _OTHER_WORD = "_"
-_VARIANTS_PER_NOTICE = 40
-# How often a variant changes a word, and a number, which mostly gives a version.
-_WORD_NOISE, _NUMBER_NOISE = 0.03, 0.5
-_STEPS, _STEP_SIZE, _PENALTY = 120, 0.5, 5e-5
+_VARIANTS_PER_SENTENCE = 16
+_HELD_OUT_EVERY = 4
+_STEPS, _STEP_SIZE, _PENALTY = 120, 0.5, 1e-5
 
 
 @dataclass(frozen=True)
@@ -26,10 +33,12 @@ class LicenseModel:
     """A calibrated classifier, and the templates that confirm its answers.
 
     Attributes:
-        classes: the families, then `UNKNOWN`: no licence, or none of these.
-        weights: for each n-gram, what its presence adds to each class's score.
-        intercepts: each class's score for a paragraph without any of them.
-        templates: for each family, the n-grams of each of its notices.
+        classes: the families, then `UNKNOWN`: no licence, or none of these. Each has odds of its
+            own, so a paragraph can state several families. A family's probability is that of its
+            own odds, times that of the paragraph not being unknown.
+        weights: for each n-gram, what its presence adds to each class's log odds.
+        intercepts: each class's log odds for a paragraph without any of them.
+        templates: for each family, the terms of each of its names and notices.
     """
 
     classes: tuple[str, ...]
@@ -39,125 +48,142 @@ class LicenseModel:
 
 
 def terms_of(paragraph: str) -> list[str]:
-    """Runs of letters and digits in lower case, with one spelling of "license"."""
-    return _TERM.findall(paragraph.lower().replace("licence", "license"))
+    """Words in lower case without articles, with one spelling of "license" and of all numbers."""
+    spelt = re.sub(NUMBER_PATTERN, f" {NUMBER} ", paragraph.lower().replace("licence", "license"))
+    return [term for term in _TERM.findall(spelt) if term not in ARTICLES]
 
 
-def grams_of(terms: Sequence[str], longest: int = LONGEST_GRAM) -> set[str]:
+def grams_of(terms: Sequence[str]) -> set[str]:
     """The n-grams that hold a word of some weight."""
     runs = (
         terms[start : start + length]
-        for length in range(1, longest + 1)
+        for length in range(1, LONGEST_GRAM + 1)
         for start in range(len(terms) - length + 1)
     )
-    return {
-        " ".join(run)
-        for run in runs
-        if not all(term in FUNCTION_WORDS or term.isdigit() for term in run)
-    }
+    return {" ".join(run) for run in runs if set(run) - {NUMBER} - wording.FUNCTION_WORDS}
 
 
 @cache
 def default_license_model() -> LicenseModel:
-    """The model of the built-in notices."""
-    return train_license_model(NOTICES)
+    """The model of the built-in names and notices."""
+    return train_license_model(wording.NOTICES, wording.NAMES)
 
 
 def train_license_model(
-    notices: Mapping[str, Sequence[str]],
+    notices: Wordings,
+    names: Wordings | None = None,
     labelled: Iterable[tuple[str, str]] = (),
     max_labelled: int = 20_000,
     seed: int = 0,
 ) -> LicenseModel:
-    """Fit on noisy variants of the notices, on look-alikes and on the caller's own examples.
+    """Fit on notices, on names in customary frames, on look-alikes and on the caller's examples.
 
-    A quarter of the examples is held out to calibrate the probabilities: a temperature for all
-    classes and a shift for the unknown one.
+    A first fit goes without every fourth frame, look-alike and labelled example. How it does on
+    these unseen wordings calibrates the final fit, for the families and the unknown class apart.
 
     Args:
-        notices: each family's wording. Their n-grams are the model's features.
+        notices, names: by family. Their n-grams are the model's features.
         labelled: paragraphs with their family or `UNKNOWN`; the first `max_labelled` are used.
     """
-    chance = random.Random(seed)
-    wordings = {family: list(map(terms_of, texts)) for family, texts in notices.items()}
-    classes = (*wordings, UNKNOWN)
-    grams = sorted({g for own in wordings.values() for terms in own for g in grams_of(terms)})
-    examples = [*_made_examples(wordings, chance)]
-    examples += [(terms_of(text), family) for text, family in islice(labelled, max_labelled)]
-    chance.shuffle(examples)
+    names = names or {}
+    templates = {
+        family: [*_templates(notices.get(family, ()), names.get(family, ()))]
+        for family in dict.fromkeys([*names, *notices])
+    }
+    classes = (*templates, UNKNOWN)
+    grams = sorted({g for own in templates.values() for terms in own for g in grams_of(terms)})
+    own = [(terms_of(text), {label} - {UNKNOWN}) for text, label in islice(labelled, max_labelled)]
+    maker = _ExampleMaker(names, [gram for gram in grams if " " not in gram], random.Random(seed))
 
-    column = {gram: place for place, gram in enumerate(grams)}
-    present = np.zeros((len(examples), len(grams) + 1), np.float32)
-    for row, (terms, _) in zip(present, examples, strict=True):
-        row[[-1, *(column[gram] for gram in grams_of(terms) if gram in column)]] = 1
-    truth = np.array([classes.index(family) for _, family in examples])
-
-    held_out = len(examples) // 4
-    weights = _fit(present[held_out:], truth[held_out:], len(classes))
-    scale, shift = _calibrate(present[:held_out] @ weights, truth[:held_out])
-    weights = weights.astype(float) * scale
-    weights[-1, -1] += shift
-    return LicenseModel(
-        classes,
-        dict(zip(grams, weights[:-1].round(4).tolist(), strict=True)),
-        weights[-1].round(4).tolist(),
-        {name: [sorted(grams_of(terms, 2)) for terms in own] for name, own in wordings.items()},
-    )
+    seen, unseen = zip(*map(_split, (wording.FRAMES, wording.LOOK_ALIKES, own)), strict=True)
+    training, held_out = maker.examples(notices, *seen), maker.examples({}, *unseen)
+    present, truth = _matrices([*training, *held_out], grams, classes)
+    cut = len(training)
+    trial = present[cut:] @ _fit(present[:cut], truth[:cut])
+    weights = _fit(present, truth).astype(float)
+    for some in (slice(0, -1), slice(-1, None)):
+        scale, shift = _calibrate(trial[:, some], truth[cut:, some])
+        weights[:, some] *= scale
+        weights[-1, some] += shift
+    *by_gram, intercepts = weights.round(4).tolist()
+    return LicenseModel(classes, dict(zip(grams, by_gram, strict=True)), intercepts, templates)
 
 
-def _made_examples(
-    wordings: Mapping[str, list[list[str]]], chance: random.Random
-) -> Iterator[tuple[list[str], str]]:
-    vocabulary = sorted({term for own in wordings.values() for terms in own for term in terms})
-    openings = sorted({terms[0] for own in wordings.values() for terms in own})
+def _templates(notices: Sequence[str], names: Sequence[str]) -> Iterator[list[str]]:
+    yield from map(terms_of, notices)
+    for name in names:
+        settings = wording.SETTINGS if len(set(terms_of(name)) - {NUMBER}) == 1 else ["{}"]
+        yield from (terms_of(setting.format(name)) for setting in settings)
 
-    def stray_words() -> list[str]:
-        chosen = chance.choices(vocabulary, k=chance.choice((0, 0, 1, 3)))
-        return [word for term in chosen for word in (_OTHER_WORD, term, _OTHER_WORD)]
 
-    def noisy(term: str) -> str:
-        noise = _NUMBER_NOISE if term.isdigit() else _WORD_NOISE
-        return _OTHER_WORD if chance.random() < noise else term
+def _split(items: Sequence) -> tuple[list, list]:
+    kept = [item for place, item in enumerate(items, 1) if place % _HELD_OUT_EVERY]
+    return kept, list(items[_HELD_OUT_EVERY - 1 :: _HELD_OUT_EVERY])
 
-    def varied(terms: list[str]) -> list[str]:
-        first = chance.choice((terms[0], terms[0], _OTHER_WORD, chance.choice(openings)))
-        rest = map(noisy, terms[1:])
-        return [*stray_words(), first if len(terms) > 4 else terms[0], *rest, *stray_words()]
 
-    for _ in range(_VARIANTS_PER_NOTICE):
-        for family, own in wordings.items():
-            yield from ((varied(terms), family) for terms in own)
-            terms = chance.choice(own)
-            yield [*stray_words(), *terms[chance.randrange(len(terms)) :][:2]], UNKNOWN
-            yield stray_words() + stray_words(), UNKNOWN
-        yield from ((varied(terms_of(text)), UNKNOWN) for text in LOOK_ALIKES)
+@dataclass(frozen=True)
+class _ExampleMaker:
+    names: Wordings
+    vocabulary: Sequence[str]
+    chance: random.Random
+
+    def examples(
+        self, notices: Wordings, frames: list[str], look_alikes: list[str], own: list[Example]
+    ) -> list[Example]:
+        """Each wording among stray words, pairs of wordings, and stray words alone."""
+        named = [(name, {family}) for family, names in self.names.items() for name in names]
+        named += [(name, set()) for name in wording.OTHER_NAMES]
+        texts = [(frame.format(name), stated) for frame, (name, stated) in product(frames, named)]
+        for frame, (second, other) in product(frames, named):
+            first, one = self.chance.choice(named)
+            texts.append((frame.format(f"{first} or {second}"), one | other))
+        sentences = [(text, {family}) for family, some in notices.items() for text in some]
+        texts += (sentences + [(text, set()) for text in look_alikes]) * _VARIANTS_PER_SENTENCE
+        pairs = [self.chance.sample(texts, 2) for _ in range(len(texts) // 2)]
+        singles = [(terms_of(text), stated) for text, stated in texts]
+        singles += [([*terms_of(a), _OTHER_WORD, *terms_of(b)], x | y) for (a, x), (b, y) in pairs]
+        singles += [([], set())] * (len(texts) // 2) + [([word], set()) for word in self.vocabulary]
+        made = [(self._strays() + terms + self._strays(), stated) for terms, stated in singles]
+        return made + own
+
+    def _strays(self) -> list[str]:
+        chosen = self.chance.choices(self.vocabulary, k=self.chance.choice((0, 0, 1, 3)))
+        return [word for term in chosen for word in (_OTHER_WORD, term, _OTHER_WORD)]
 
 
-def _probabilities(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+def _matrices(
+    examples: Sequence[Example], grams: Sequence[str], classes: Sequence[str]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which n-grams each example holds, with a last column of ones, and which classes it is of."""
+    column = {gram: place for place, gram in enumerate(grams)}
+    present = np.zeros((len(examples), len(grams) + 1), np.float32)
+    truth = np.zeros((len(examples), len(classes)), np.float32)
+    for row, (terms, stated) in enumerate(examples):
+        present[row, [-1, *(column[gram] for gram in grams_of(terms) if gram in column)]] = 1
+        truth[row, list(map(classes.index, stated or {UNKNOWN}))] = 1
+    return present, truth
 
 
-def _fit(present: np.ndarray, truth: np.ndarray, classes: int) -> np.ndarray:
-    """Minimise the penalised cross-entropy by AdaGrad."""
-    weights = np.zeros((present.shape[1], classes), np.float32)
+def _fit(present: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """Minimise each class's penalised cross-entropy by AdaGrad."""
+    weights = np.zeros((present.shape[1], truth.shape[1]), np.float32)
+    weights[-1] = np.log((truth.sum(axis=0) + 1) / ((1 - truth).sum(axis=0) + 1))
     squares = np.full_like(weights, 1e-6)
     for _ in range(_STEPS):
-        errors = _probabilities(present @ weights)
-        errors[np.arange(len(truth)), truth] -= 1
+        errors = (1 + np.tanh(present @ weights / 2)) / 2 - truth
         gradient = present.T @ errors / len(truth) + _PENALTY * weights
         squares += gradient**2
         weights -= _STEP_SIZE * gradient / np.sqrt(squares)
     return weights
 
 
-def _calibrate(scores: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
-    """The factor for all scores and the shift of the last that make the truth most likely."""
-    is_unknown = np.arange(scores.shape[1]) == scores.shape[1] - 1
+def _calibrate(log_odds: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
+    """The factor and shift that make the truth most likely; neither, if it is all of one kind."""
+    if truth.min() == truth.max():
+        return 1.0, 0.0
 
-    def likelihood(choice: tuple[float, float]) -> float:
-        probabilities = _probabilities(scores * choice[0] + is_unknown * choice[1])
-        return np.log(probabilities[np.arange(len(truth)), truth] + 1e-12).sum()
+    def loss(choice: tuple[float, float]) -> float:
+        return np.logaddexp(0, (log_odds * choice[0] + choice[1]) * (1 - 2 * truth)).sum()
 
     scales, shifts = np.geomspace(0.5, 3, 13).tolist(), np.linspace(-3, 3, 13).tolist()
-    return max(((scale, shift) for scale in scales for shift in shifts), key=likelihood)
+    return min(product(scales, shifts), key=loss)

@@ -1,88 +1,125 @@
-"""The wording by which texts state their licences."""
+"""The wording by which texts state their licences. Any version number stands for all of them."""
 
 UNKNOWN = "unknown"
 
-# Each family's customary notices, and the sentences of its licence text that set it apart.
-NOTICES = {
-    "AGPL": (
-        "licensed under the GNU Affero General Public License",
-        "under the terms of the GNU Affero General Public License",
-        "SPDX-License-Identifier: AGPL",
-    ),
-    "Apache": (
-        "licensed under the Apache License, Version 2.0",
-        "released under the Apache 2.0 license",
-        "you may obtain a copy of the License at www.apache.org/licenses",
-        "SPDX-License-Identifier: Apache",
-    ),
-    "BSD": (
-        "released under the BSD license",
-        "licensed under the BSD 3-Clause License",
-        "redistribution and use in source and binary forms, with or without modification",
-        "SPDX-License-Identifier: BSD",
-    ),
+# What each family's licences are commonly called.
+NAMES = {
+    "AGPL": ("GNU Affero General Public License", "Affero GPL", "GNU AGPL", "AGPL"),
+    "Apache": ("Apache License 2.0", "Apache 2.0 License", "Apache Software License", "Apache"),
+    "BSD": ("BSD 3-Clause", "3-Clause BSD", "BSD-style license", "New BSD License", "BSD"),
     "CC-BY": (
-        "licensed under CC BY 4.0",
-        "licensed under a Creative Commons Attribution 4.0 International License",
+        "CC BY 4.0",
+        "CC BY license",
+        "Creative Commons Attribution 4.0",
+        "Creative Commons Attribution License",
     ),
     "CC-BY-NC": (
-        "licensed under CC BY-NC 4.0",
-        "licensed under CC BY-NC-SA 4.0",
-        "licensed under CC BY-NC-ND 4.0",
-        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-        "under a Creative Commons Attribution-NonCommercial-ShareAlike License",
-        "under a Creative Commons Attribution-NonCommercial-NoDerivatives License",
+        "CC BY-NC",
+        "CC BY-NC-ND",
+        "CC BY-NC-SA",
+        "Creative Commons Attribution-NonCommercial",
+        "Creative Commons Attribution-Non-Commercial",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives",
+        "Creative Commons Attribution-NonCommercial-NoDerivs",
+        "Creative Commons Attribution-Noncommercial-No Derivative Works",
+        "Creative Commons Attribution-NonCommercial-ShareAlike",
+        "Creative Commons Attribution-Noncommercial-Share Alike",
     ),
     "CC-BY-ND": (
-        "licensed under CC BY-ND 4.0",
-        "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+        "CC BY-ND",
+        "Creative Commons Attribution-NoDerivatives",
+        "Creative Commons Attribution-NoDerivs",
+        "Creative Commons Attribution-No Derivative Works",
     ),
     "CC-BY-SA": (
-        "licensed under CC BY-SA 4.0",
-        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
-        "available under the Creative Commons Attribution-ShareAlike License",
+        "CC BY-SA",
+        "Creative Commons Attribution-ShareAlike",
+        "Creative Commons Attribution-Share Alike",
     ),
-    "GPL": (
-        "licensed under the GNU General Public License",
-        "under the terms of the GNU General Public License",
-        "released under the GNU GPL",
-        "SPDX-License-Identifier: GPL",
+    "EPL": ("Eclipse Public License", "EPL"),
+    "GFDL": ("GNU Free Documentation License", "GNU FDL", "GFDL"),
+    "GPL": ("GNU General Public License", "GNU GPL", "GPL"),
+    "ISC": ("ISC",),
+    "LGPL": (
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        "Lesser GPL",
+        "GNU LGPL",
+        "LGPL",
     ),
+    "MIT": ("MIT", "Expat"),
+    "MPL": ("Mozilla Public License", "MPL"),
+    "proprietary": ("proprietary license",),
+    "public-domain": ("CC0", "Creative Commons Zero", "Unlicense"),
+}
+
+# Sentences that state a family without naming it, mostly from its licence text.
+NOTICES = {
+    "Apache": ("you may obtain a copy of the License at http://www.apache.org/licenses",),
+    "BSD": ("redistribution and use in source and binary forms, with or without modification",),
     "ISC": (
-        "released under the ISC license",
         "permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted",
-        "SPDX-License-Identifier: ISC",
-    ),
-    "LGPL": (
-        "licensed under the GNU Lesser General Public License",
-        "under the terms of the GNU Lesser General Public License",
-        "SPDX-License-Identifier: LGPL",
-    ),
-    "MIT": (
-        "released under the MIT License",
-        "licensed under the terms of the MIT license",
-        "permission is hereby granted, free of charge, to any person obtaining a copy",
-        "SPDX-License-Identifier: MIT",
-    ),
-    "MPL": (
-        "licensed under the Mozilla Public License",
-        "this Source Code Form is subject to the terms of the Mozilla Public License",
-        "SPDX-License-Identifier: MPL",
     ),
+    "MIT": ("permission is hereby granted, free of charge, to any person obtaining a copy",),
     "proprietary": (
         "all rights reserved",
-        "no part of this publication may be reproduced without prior written permission",
+        "no part of this publication may be reproduced",
         "unauthorized copying of this file is strictly prohibited",
+        "commercial use is prohibited without prior written permission",
     ),
     "public-domain": (
-        "dedicated to the public domain under CC0",
-        "CC0 1.0 Universal Public Domain Dedication",
-        "this is free and unencumbered software released into the public domain",
+        "dedicated to the public domain",
+        "Universal Public Domain Dedication",
+        "released into the public domain",
     ),
 }
 
-# Made-up sentences that use the same words but state none of these licences.
+# Customary ways to apply a named licence.
+FRAMES = (
+    "licensed under the {}",
+    "this work is licensed under a {} 4.0 International License",
+    "released under the {} license",
+    "made available under {} 3.0",
+    "you can redistribute it under the terms of the {}",
+    "License: {}",
+    "SPDX-License-Identifier: {}-2.0",
+    "published under the conditions of the {} license",
+    "this source code is governed by a {}",
+    "this file is subject to the terms of the {}, version 2",
+    "{} License",
+    "all content is covered by the {} 1.0 license",
+    "distributed under {} 3.0",
+)
+
+# A name of one word states a licence only in one of these settings.
+SETTINGS = ("{} license", "license {}", "identifier {}", "under {}", "terms of {}", "or {}")
+
+# Words that make a licence stricter, or another one, when they stand next to its name.
+RESTRICTIONS = (
+    "Affero",
+    "Lesser",
+    "commercial",
+    "noncommercial",
+    "NC",
+    "ND",
+    "no derivative",
+    "no derivatives",
+    "NoDerivatives",
+    "NoDerivs",
+    "SA",
+    "share alike",
+    "ShareAlike",
+    "Commons Clause",
+)
+
+# Words that deny a licence when they stand just before it.
+DENIALS = ("not", "never", "no longer", "formerly")
+
+# Made-up names of licences of no known family.
+OTHER_NAMES = ("Example", "Example Public License", "Example Source License", "GNU Example License")
+
+# Made-up sentences that use the same words but state no licence.
 LOOK_ALIKES = (
     "the driver had no license and was released under supervision",
     "the park is open to the general public",
@@ -96,14 +133,11 @@ LOOK_ALIKES = (
     "the GNU compiler and the Mozilla browser are free software",
     "version 2.0 was released in binary form",
     "the domain is public and its name is reserved",
-    "licensed under the Example Community License, Version 2.0",
-    "released under the Example Public License",
-    "licensed under the terms of the Example license",
-    "SPDX-License-Identifier: Example",
+    "the public library shows the eclipse and its documentation",
+    "we moved from Apache 2.2 to BSD 4.4",
 )
 
 # Words too common to be evidence; an n-gram of these and of numbers alone is no feature.
 FUNCTION_WORDS = frozenset(
-    "a an and any are as at be by for had in into is it its may no of or she the this to was with "
-    "you".split()
+    "and any are as at be by for had in into is it its may no of or this to was with you".split()
 )

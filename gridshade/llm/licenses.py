@@ -2,76 +2,76 @@
 
 Every paragraph is reduced to the model's n-grams that it holds. Most hold none and are unknown
 without more work; the others are scored by a join with the weights, whose number the model fixes.
-A predicted family is confirmed by comparing the paragraph with that family's templates.
+A predicted family is confirmed by aligning the paragraph with that family's templates.
 
-Odd rows: a null or empty text states no licence; a row without `doc_id` is left out; of rows that
-share one, the greatest text counts; other columns are ignored; no rows give no rows.
+Odd rows: a null or empty text states no licence; texts of any length are read whole; a row without
+`doc_id` is left out; of rows that share one, the greatest text counts; other columns are ignored;
+no rows give no rows.
 """
 
 import json
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridshade.llm.corpus import identified_texts, let
-from gridshade.llm.license_model import LONGEST_GRAM, LicenseModel
+from gridshade.llm.license_alignment import PATTERNS_TYPE, Aligner
+from gridshade.llm.license_model import ARTICLES, LONGEST_GRAM, NUMBER, NUMBER_PATTERN, LicenseModel
 from gridshade.llm.license_templates import UNKNOWN
+from gridshade.operators.rows import with_computed
 
 # A line break ends a paragraph unless the next line goes on in lower case, maybe inside a comment.
 _PARAGRAPH_BREAK = r"\n(?![ \t#*/]*\p{Ll})"
+# A family less likely than this isn't worth a reader's time.
+_LEAST_REPORTED = 0.25
 
 
 def license_paragraphs(
-    docs: DataFrame, model: LicenseModel, min_probability: float = 0.5, min_similarity: float = 0.6
+    docs: DataFrame, model: LicenseModel, min_probability: float = 0.5, min_similarity: float = 0.85
 ) -> DataFrame:
-    """The paragraphs for which a licence family is the likeliest class.
+    """One row for each paragraph and each family that it may state.
 
     Returns:
-        `doc_id`, `paragraph` (from 0), `family`, `probability`, `unknown_probability`,
-        `similarity` (the largest share of one template's words and word pairs that the paragraph
-        holds) and `confirmed` (both figures reach their minimum). A paragraph gets one family; of
-        equally likely ones, the first in the model.
+        `doc_id`, `paragraph` (from 0), `family`, its `probability`, the paragraph's
+        `unknown_probability`, `similarity` (see `Aligner.similarity`) and `confirmed`: probability
+        and similarity reach their minimum. By default a name must then stand word for word.
     """
-    spark = docs.sparkSession
+    spark, aligner = docs.sparkSession, Aligner(model.templates)
     paragraphs = identified_texts(docs).select(
         "doc_id", F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text")
     )
-    # Coming out of a generator, the n-grams aren't computed again for the filters that follow.
-    featured = paragraphs.select(
-        "doc_id", "paragraph", F.explode(F.array(_features(F.col("text"), model))).alias("grams")
-    )
+    featured = with_computed(paragraphs, grams=_features(F.col("text"), model))
+    symbols = aligner.symbols(_terms(F.col("text")))
     weights = _small_table(spark, model.weights, "array<double>").toDF("gram", "weights")
-    scores = [F.sum(F.col("weights")[n]) + bias for n, bias in enumerate(model.intercepts)]
+    log_odds = [F.sum(F.col("weights")[n]) + bias for n, bias in enumerate(model.intercepts)]
+    *families, unknown = (1 / (1 + F.exp(-odds)) for odds in log_odds)
     scored = (
-        featured.withColumn("gram", F.explode("grams"))
+        with_computed(featured.filter(F.size("grams") > 0), symbols=symbols)
+        .withColumn("gram", F.explode("grams"))
         .join(F.broadcast(weights), "gram")
-        .groupBy("doc_id", "paragraph", "grams")
-        .agg(F.array(*scores).alias("scores"))
+        .groupBy("doc_id", "paragraph", "symbols")
+        .agg(F.array(*families).alias("families"), unknown.alias("unknown_probability"))
     )
 
-    best, unknown = F.array_max("scores"), F.element_at("scores", -1)
-    total = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - best))
-    family = F.element_at(F.lit(list(model.classes)), F.array_position("scores", best).cast("int"))
-    templates = _small_table(spark, model.templates, "array<array<string>>")
-    shares = F.transform(
-        "templates", lambda grams: F.size(F.array_intersect(grams, "grams")) / F.size(grams)
+    by_family = F.map_from_arrays(F.lit(list(model.classes[:-1])), "families")
+    patterns = _small_table(spark, aligner.patterns(), PATTERNS_TYPE).toDF("family", "patterns")
+    likely = (
+        scored.select("*", F.explode(by_family).alias("family", "probability"))
+        .withColumn("probability", F.col("probability") * (1 - F.col("unknown_probability")))
+        .filter(F.col("probability") >= min(_LEAST_REPORTED, min_probability))
+        .join(F.broadcast(patterns), "family")
     )
-    return (
-        scored.filter(best > unknown)
-        .withColumn("family", family)
-        .join(F.broadcast(templates.toDF("family", "templates")), "family")
-        .select(
-            "doc_id",
-            "paragraph",
-            "family",
-            (1 / total).alias("probability"),
-            (F.exp(unknown - best) / total).alias("unknown_probability"),
-            F.array_max(shares).alias("similarity"),
-        )
-        .withColumn(
-            "confirmed",
-            (F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity),
-        )
+    similarity = aligner.similarity(F.col("symbols"), F.col("patterns"))
+    confirmed = (F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity)
+    return with_computed(likely, similarity=similarity).select(
+        "doc_id",
+        "paragraph",
+        "family",
+        "probability",
+        "unknown_probability",
+        "similarity",
+        confirmed.alias("confirmed"),
     )
 
 
@@ -79,16 +79,16 @@ def document_licenses(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
     """Sum up `license_paragraphs` for every document.
 
     Returns:
-        `doc_id`; `license`, the family of the likeliest confirmed paragraph (the first of equals)
-        or "unknown"; its `probability` and `similarity`; all confirmed `licenses`; and
-        `n_unconfirmed`, paragraphs that look like a licence and deserve a reader.
+        `doc_id`; `license`, the likeliest confirmed family (of equals, that in the first paragraph,
+        then the last by name) or "unknown"; its `probability` and `similarity`; all confirmed
+        `licenses`; and `n_unconfirmed`, the paragraphs with other findings, which deserve a reader.
     """
     confirmed = F.col("confirmed")
     ranked = F.struct("probability", -F.col("paragraph"), "family", "similarity")
     found = paragraphs.groupBy("doc_id").agg(
         F.max(F.when(confirmed, ranked)).alias("best"),
         F.array_sort(F.collect_set(F.when(confirmed, F.col("family")))).alias("licenses"),
-        F.count_if(~confirmed).alias("n_unconfirmed"),
+        F.size(F.collect_set(F.when(~confirmed, F.col("paragraph")))).alias("n_unconfirmed"),
     )
     ids = docs.select("doc_id").dropna().distinct()
     return ids.join(found, "doc_id", "left").select(
@@ -97,13 +97,20 @@ def document_licenses(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
         "best.probability",
         "best.similarity",
         F.coalesce("licenses", F.array()).alias("licenses"),
-        F.coalesce("n_unconfirmed", F.lit(0)).alias("n_unconfirmed"),
+        F.coalesce("n_unconfirmed", F.lit(0)).cast("long").alias("n_unconfirmed"),
     )
 
 
+def _terms(paragraph: Column) -> Column:
+    """As `license_model.terms_of`."""
+    spelt = F.replace(F.lower(paragraph), F.lit("licence"), F.lit("license"))
+    numbered = F.regexp_replace(spelt, NUMBER_PATTERN, f" {NUMBER} ")
+    terms = F.regexp_extract_all(numbered, F.lit(r"[\p{L}\p{N}]+"), 0)
+    return reduce(F.array_remove, ARTICLES, terms)
+
+
 def _features(paragraph: Column, model: LicenseModel) -> Column:
     """The model's distinct n-grams in a paragraph. Each holds a word that is a feature itself."""
-    spelt = F.replace(F.lower(paragraph), F.lit("licence"), F.lit("license"))
     single_words = [gram for gram in model.weights if " " not in gram]
     # Where the n-grams around a word start, counted back from it, and how long they are.
     shapes = [(back, length) for length in range(1, LONGEST_GRAM + 1) for back in range(length)]
@@ -116,7 +123,7 @@ def _features(paragraph: Column, model: LicenseModel) -> Column:
         grams = F.array_distinct(F.flatten(F.array_compact(F.transform(terms, around))))
         return F.filter(grams, lambda gram: gram.isin(list(model.weights)))
 
-    return let(F.regexp_extract_all(spelt, F.lit(r"[\p{L}\p{N}]+"), 0), of_terms)
+    return let(_terms(paragraph), of_terms)
 
 
 def _small_table(spark: SparkSession, mapping: dict, value_type: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from gridshade.llm.license_model import (
     terms_of,
     train_license_model,
 )
+from gridshade.scratch import materialize
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, with_odd_rows
 
 # Made-up paragraphs, worded unlike the notices that the model is trained on.
@@ -37,6 +39,24 @@ HELD_OUT = [
     ("An Apache helicopter was released from service.", "unknown"),
 ]
 
+_BY = "This work is licensed under a Creative Commons Attribution"
+# Made-up notices with the families to confirm; one without any must be left to a reader.
+STRICT = {
+    f"{_BY}-NoDerivs 3.0 Unported License.": ["CC-BY-ND"],
+    f"{_BY}-Non-Commercial 4.0 International License.": ["CC-BY-NC"],
+    f"{_BY} Share Alike 4.0 International License.": ["CC-BY-SA"],
+    f"{_BY}-NoTraining 4.0 International License.": [],
+    f"{_BY} 4.0 License, for non-commercial use only.": [],
+    "Copy it under the terms of the GNU Free Documentation License.": ["GFDL"],
+    "Shipped under the Affero GPL license.": ["AGPL"],
+    "Released under the MIT License with the Commons Clause.": [],
+    "This part is not licensed under the Apache License 2.0.": [],
+    "All rights reserved. Use is governed by a BSD-style license.": ["BSD", "proprietary"],
+    "SPDX-License-Identifier: MIT OR GPL-2.0": ["GPL", "MIT"],
+    "License: MIT": ["MIT"],
+    "Licensed under GPLv3.": ["GPL"],
+}
+
 
 def scan(docs, model=None):
     found = licenses.license_paragraphs(docs, model or default_license_model())
@@ -53,24 +73,54 @@ def test_held_out_wordings_get_their_family_without_python(spark, capsys):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
-def test_spark_gives_the_models_own_probabilities(spark):
-    model = default_license_model()
-    docs = documents(spark, enumerate(text for text, _ in HELD_OUT))
-    found = by_id(licenses.license_paragraphs(docs, model))
-    for number, (text, _) in enumerate(HELD_OUT):
-        grams = grams_of(terms_of(text)) & model.weights.keys()
-        odds = np.exp(np.sum([model.intercepts, *(model.weights[gram] for gram in grams)], axis=0))
-        family = model.classes[odds.argmax()]
-        assert (number in found) == (family != "unknown")
-        if number in found:
-            assert found[number]["family"] == family
-            assert found[number]["probability"] == pytest.approx(odds.max() / odds.sum())
+def test_no_restricted_notice_is_confirmed_as_a_freer_one(spark):
+    found = by_id(scan(documents(spark, enumerate(STRICT))))
+    assert {text: found[n]["licenses"] for n, text in enumerate(STRICT)} == STRICT
+    assert all(found[n]["n_unconfirmed"] for n, text in enumerate(STRICT) if not STRICT[text])
+
+
+def edits(first, second):
+    row = list(range(len(second) + 1))
+    for term in first:
+        above, row = row, [row[0] + 1]
+        for place, other in enumerate(second):
+            row.append(min(above[place] + (term != other), above[place + 1] + 1, row[place] + 1))
+    return row[-1]
+
+
+def test_probabilities_similarities_and_the_choice_equal_brute_force(spark):
+    model, expected = default_license_model(), {}
+    texts = [[text for text, _ in HELD_OUT[start::7]] * 2 for start in range(7)]
+    for number, paragraphs in enumerate(texts):
+        for place, terms in enumerate(map(terms_of, paragraphs)):
+            grams = grams_of(terms) & model.weights.keys()
+            log_odds = np.sum([model.intercepts, *(model.weights[gram] for gram in grams)], axis=0)
+            *own_odds, unknown = 1 / (1 + np.exp(-log_odds))
+            probabilities = np.multiply(own_odds, 1 - unknown)
+            for family, probability in zip(model.templates, probabilities, strict=True):
+                spans = product(model.templates[family], range(len(terms)))
+                fits = (1 - edits(terms[n : n + len(own)], own) / len(own) for own, n in spans)
+                if probability >= 0.25:
+                    expected[number, place, family] = (probability, unknown, max(fits))
+
+    docs = documents(spark, enumerate(map("\n. ".join, texts)))
+    findings = materialize(licenses.license_paragraphs(docs, model), "findings")
+    assert {row[:3]: pytest.approx(row[3:6]) for row in findings.collect()} == expected
+    for number, row in by_id(licenses.document_licenses(docs, findings)).items():
+        own = [(*value, key[2]) for key, value in expected.items() if key[0] == number]
+        confirmed = [(p, family) for p, _, fit, family in own if p >= 0.5 and fit >= 0.85]
+        assert row["license"] == max(confirmed)[1]
+
+
+def test_of_equally_likely_families_the_first_paragraphs_counts(spark):
+    rows = [(1, 2, "MPL"), (1, 1, "BSD"), (1, 1, "MIT")]
+    findings = spark.createDataFrame(rows, "doc_id long, paragraph int, family string")
+    findings = findings.selectExpr("*", ".9 AS probability", "1 AS similarity", "true AS confirmed")
+    assert licenses.document_licenses(findings, findings).first().license == "MIT"
 
 
 def test_a_prediction_without_its_template_is_left_to_a_reader(spark):
-    docs = documents(spark, [(1, "Widgets is distributed under the MIT licence.")])
-    strict = licenses.license_paragraphs(docs, default_license_model(), min_similarity=1)
-    row = licenses.document_licenses(docs, strict).first()
+    row = scan(documents(spark, [(1, "Under the GNU Frobnitz General Public License.")])).first()
     assert (row.license, row.licenses, row.n_unconfirmed) == ("unknown", [], 1)
 
 
