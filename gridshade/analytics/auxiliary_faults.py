@@ -1,15 +1,18 @@
 """Faults of combiner boxes, weather masts, meters and transformers, from their daily readings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridshade.analytics.maintenance import DEVICE_KEY, answering_orders
 from gridshade.functions.values import is_finite
+from gridshade.operators.rows import join_by_station
 from gridshade.operators.versions import Versions, with_folded_codes
 from gridshade.scratch import materialize
 
 # A device that answers for fewer minutes of a day is out.
 MIN_ONLINE_MINUTES = 720
+# A device that says nothing for so many days is out; one such day is more often a lost row.
+MIN_SILENT_DAYS = 2
 # Degrees above a device's own median day that weather and load don't explain.
 MAX_EXCESS_HEAT = 15
 # A panel string with less than this share of its box's median current is faulty.
@@ -17,39 +20,89 @@ MIN_STRING_SHARE = 0.6
 # Lower temperatures mark a failed reading.
 _LEAST_TEMPERATURE = -90
 
+_FAULT = [*DEVICE_KEY, "fault_kind"]
 _VERSIONS = Versions(
     keys=(*DEVICE_KEY, "report_date"),
-    precedence=("loaded_at", "online_minutes", "max_temperature", "string_currents"),
+    precedence=("loaded_at", "online_minutes", "max_temperature", "string_currents", "daily_total"),
 )
 
 
-def fault_spells(equipment_day: DataFrame, work_orders: DataFrame) -> DataFrame:
-    """Each device's runs of consecutive days with an "outage", "overheating" or a "string_fault".
+def equipment_readings(equipment_day: DataFrame) -> DataFrame:
+    """Each device's latest reading of a day, with failed figures as null.
 
-    A day is judged by its latest reading, and one without a reading ends a run. `order_id` is the
-    first work order that reported the same fault in time; null shows what the crews have missed.
+    Gives `is_up`, `daily_total`, `temperature` and `string_share`, the weakest string's current
+    over the median one's.
     """
-    temperature = F.when(F.col("max_temperature") >= _LEAST_TEMPERATURE, F.col("max_temperature"))
-    usual_temperature = F.median(temperature).over(Window.partitionBy(DEVICE_KEY))
     currents = F.sort_array(F.filter("string_currents", is_finite))
     median_current = F.get(currents, (F.array_size(currents) / 2).cast("int"))
+    heat, total = F.col("max_temperature"), F.col("daily_total")
+    return _VERSIONS.current(with_folded_codes(equipment_day)).select(
+        *_VERSIONS.keys,
+        (F.col("online_minutes") >= MIN_ONLINE_MINUTES).alias("is_up"),
+        F.when(total > 0, total).alias("daily_total"),
+        F.when(heat >= _LEAST_TEMPERATURE, heat).alias("temperature"),
+        F.when(median_current > 0, F.get(currents, 0) / median_current).alias("string_share"),
+    )
+
+
+def fault_spells(equipment_day: DataFrame, work_orders: DataFrame) -> DataFrame:
+    """Each device's runs of days with an "outage", "overheating" or a "string_fault".
+
+    `order_id` is the first work order that reported the same fault in time; null shows what the
+    crews have missed.
+    """
+    readings = materialize(equipment_readings(equipment_day), "equipment")
+    spells = materialize(_symptom_spells(readings).unionByName(_outages(readings)), "fault-spells")
+    return spells.join(answering_orders(spells, work_orders), [*_FAULT, "first_date"], "left")
+
+
+def _symptom_spells(readings: DataFrame) -> DataFrame:
+    """Consecutive days with heat or a weak string. One without a reading ends a run."""
+    usual_temperature = F.median("temperature").over(Window.partitionBy(DEVICE_KEY))
     signs = {
-        "outage": F.col("online_minutes") < MIN_ONLINE_MINUTES,
-        "overheating": temperature - usual_temperature > MAX_EXCESS_HEAT,
-        "string_fault": F.get(currents, 0) < MIN_STRING_SHARE * median_current,
+        "overheating": F.col("temperature") - usual_temperature > MAX_EXCESS_HEAT,
+        "string_fault": F.col("string_share") < MIN_STRING_SHARE,
     }
-
-    fault = [*DEVICE_KEY, "fault_kind"]
-    faulty_days_so_far = F.row_number().over(Window.partitionBy(fault).orderBy("report_date"))
-    spells = materialize(
-        _VERSIONS.current(with_folded_codes(equipment_day))
-        .withColumns(signs)
+    faulty_days_so_far = F.row_number().over(Window.partitionBy(_FAULT).orderBy("report_date"))
+    return (
+        readings.withColumns(signs)
         .unpivot(list(_VERSIONS.keys), list(signs), "fault_kind", "shows")
         .where("shows")
         .withColumn("run", F.date_sub("report_date", faulty_days_so_far))
-        .groupBy(*fault, "run")
+        .groupBy(*_FAULT, "run")
         .agg(F.min("report_date").alias("first_date"), F.max("report_date").alias("last_date"))
-        .drop("run"),
-        "fault-spells",
+        .drop("run")
+    )
+
+
+def _outages(readings: DataFrame) -> DataFrame:
+    """Runs of a station's reporting days on which a known device was offline, null or absent."""
+    day, is_up = F.col("report_date"), F.col("is_up")
+    timeline = Window.partitionBy(DEVICE_KEY).orderBy(day)
+
+    def is_inside(date: Column) -> Column:
+        return (date >= F.col("since")) & (F.col("until").isNull() | (date < F.col("until")))
+
+    gaps = (
+        readings.withColumn("ups", F.count_if(is_up).over(timeline))
+        .withColumn("next_day", F.lead(day).over(timeline))
+        .groupBy(*DEVICE_KEY, "ups")
+        .agg(
+            F.min(F.when(is_up, day + 1).otherwise(day)).alias("since"),
+            F.max_by("next_day", day).alias("until"),
+            F.bool_or(~is_up).alias("was_offline"),
+        )
+        .where(is_inside(F.col("since")))
+    )
+    stations = readings.groupBy("station_code").agg(F.collect_set(day).alias("reporting_days"))
+    return (
+        join_by_station(gaps, stations, ["station_code"])
+        .withColumn("missed", F.filter("reporting_days", is_inside))
+        .where(F.col("was_offline") | (F.array_size("missed") >= MIN_SILENT_DAYS))
+        .select(
+            *DEVICE_KEY,
+            F.lit("outage").alias("fault_kind"),
+            F.array_min("missed").alias("first_date"),
+            F.array_max("missed").alias("last_date"),
+        )
     )
-    return spells.join(answering_orders(spells, work_orders), [*fault, "first_date"], "left")

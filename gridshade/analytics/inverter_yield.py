@@ -35,11 +35,7 @@ def daily_yield(
     """
     roles = registered_roles(device, settings)
     produced = producing_days(current_history)
-    benchmarks = (
-        of_benchmarks(produced, device, settings)
-        .groupBy(STATION_DATE)
-        .agg((F.sum("energy") / F.sum("capacity")).alias("benchmark_hours"))
-    )
+    benchmarks = pooled_daily_hours(of_benchmarks(produced, device, settings))
     station_days = benchmarks.join(log_state(station_day), STATION_DATE, "full")
     return (
         produced.join(roles, HISTORY_INVERTER, "left")
@@ -96,10 +92,20 @@ def of_benchmarks(
     return history.join(keys, HISTORY_INVERTER, "left_semi")
 
 
+def pooled_daily_hours(benchmark_days: DataFrame) -> DataFrame:
+    """The `benchmark_hours` of each station and day, from its benchmarks' producing days."""
+    hours = F.sum("energy") / F.sum("capacity")
+    return benchmark_days.groupBy(STATION_DATE).agg(hours.alias("benchmark_hours"))
+
+
+def plausible_irradiation(figure: Column) -> Column:
+    """A day's figure in kWh/m² if it can be true, otherwise null."""
+    return F.when((figure > 0) & (figure <= MAX_DAILY_IRRADIATION), figure)
+
+
 def log_state(station_day: DataFrame) -> DataFrame:
     """Per approved station-day, whether any row reports curtailment, and plausible irradiation."""
-    logged = F.col("resource_value")
-    plausible = F.when((logged > 0) & (logged <= MAX_DAILY_IRRADIATION), logged)
+    plausible = plausible_irradiation(F.col("resource_value"))
     return (
         station_day.where(is_approved())
         .groupBy(STATION_DATE)

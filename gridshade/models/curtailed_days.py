@@ -2,14 +2,13 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridshade.analytics.inverter_yield import is_comparable, is_free
 from gridshade.functions.values import all_present, or_zero
 from gridshade.models.fleet_yield import TYPICAL_PERFORMANCE
+from gridshade.models.logistic import fit_probability
 from gridshade.schemas import STATION_DATE
 from gridshade.scratch import materialize
 
@@ -23,8 +22,6 @@ _FULL_OUTPUT = 1.2
 _PRIOR_DAYS = 5
 
 _REGULARIZATION = 1e-3
-_MAX_ITERATIONS = 30
-_TOLERANCE = 1e-4
 
 
 def score_days(yields: DataFrame, first_scored: date) -> DataFrame:
@@ -36,7 +33,9 @@ def score_days(yields: DataFrame, first_scored: date) -> DataFrame:
     """
     is_training = F.col("report_date") < first_scored
     days = materialize(_station_days(yields, is_training), "station-days")
-    score = _fit_score(days.where(is_training & all_present("curtailed")))
+    training = days.where(is_training & all_present("curtailed"))
+    shortfall = F.greatest(1 - F.col("features")[0], F.lit(0.0))
+    score = fit_probability(training, "curtailed", _REGULARIZATION, otherwise=shortfall)
     return days.where(~is_training).select(*STATION_DATE, "curtailed", score.alias("score"))
 
 
@@ -60,20 +59,3 @@ def _station_days(yields: DataFrame, is_training: Column) -> DataFrame:
         )
         features += [share, share / usual]
     return days.select(*STATION_DATE, "curtailed", F.array(features).alias("features"))
-
-
-def _fit_score(training: DataFrame) -> Column:
-    features = F.col("features")
-    if training.select("curtailed").distinct().count() < 2:
-        # Without examples of both kinds, the shortfall against the benchmarks is the score.
-        return F.greatest(1 - features[0], F.lit(0.0))
-    examples = training.select(
-        array_to_vector(features).alias("features"),
-        F.col("curtailed").cast("double").alias("label"),
-    )
-    model = LogisticRegression(
-        regParam=_REGULARIZATION, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
-    ).fit(examples)
-    weights = enumerate(model.coefficients.toArray().tolist())
-    margin = sum((features[place] * weight for place, weight in weights), F.lit(model.intercept))
-    return 1 / (1 + F.exp(-margin))

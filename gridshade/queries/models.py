@@ -11,6 +11,7 @@ from gridshade.functions.values import all_present
 from gridshade.models.curtailed_days import score_days
 from gridshade.models.curtailment_patterns import cluster_stations
 from gridshade.models.equipment_health import health_scores
+from gridshade.models.fault_triage import score_reports
 from gridshade.models.fleet_yield import FleetYieldModel
 from gridshade.models.inverter_factors import inverter_factors
 from gridshade.models.robust_yield import robust_yield_lines
@@ -18,7 +19,7 @@ from gridshade.operators.scope import approved_log
 from gridshade.queries.inverters import inverter_daily_yield
 from gridshade.queries.snapshot import SNAPSHOT_CLOCK, current_history_of
 from gridshade.schemas import HISTORY_INVERTER
-from gridshade.sources.tables import read_table
+from gridshade.sources.tables import Sources, read_table
 
 HELD_OUT = timedelta(weeks=2)
 
@@ -70,6 +71,13 @@ def curtailment_pattern_clusters(
     return cluster_stations(approved_log(read_table(spark, data_dir, "station_day"), clock), clock)
 
 
+def work_order_triage(
+    spark: SparkSession, data_dir: str, clock: RunClock = SNAPSHOT_CLOCK
+) -> DataFrame:
+    """How likely a crew is to confirm each fault report of this month, learnt from earlier ones."""
+    return score_reports(Sources.from_folder(spark, data_dir), clock.today.replace(day=1))
+
+
 def _logged_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     station_day = read_table(spark, data_dir, "station_day")
     return logged_yield(current_history_of(spark, data_dir), station_day)

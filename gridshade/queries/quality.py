@@ -1,15 +1,20 @@
-"""Checks of the sources, each by itself and against the others."""
+"""Check the sources, each by itself and against the others, and fill their gaps."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridshade.analytics import data_quality
+from gridshade.analytics.irradiation_gaps import completed_irradiation
 from gridshade.analytics.sensor_faults import sensor_faults
 from gridshade.clock import RunClock
 from gridshade.operators.scope import is_inverter
 from gridshade.queries.snapshot import SNAPSHOT_CLOCK
 from gridshade.sources.tables import Sources
 
+COMPLETED_DAYS = 90
+
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing keys, repeated keys and unusable measures in each of the five sources."""
@@ -50,3 +55,11 @@ def history_cache_drift(
     """The stations and days on which the cached files have drifted from the source history."""
     sources = Sources.from_folder(spark, data_dir)
     return data_quality.cache_drift(sources["history_cache_lines"], sources["inverter_day"], clock)
+
+
+def irradiation_gap_fill(
+    spark: SparkSession, data_dir: str, clock: RunClock = SNAPSHOT_CLOCK, days: int = COMPLETED_DAYS
+) -> DataFrame:
+    """Each station's daily irradiation over the last quarter, from log, masts or benchmarks."""
+    first_day = clock.today - timedelta(days=days)
+    return completed_irradiation(Sources.from_folder(spark, data_dir), first_day, clock.yesterday)

@@ -30,6 +30,8 @@ WALL_TIME = TimestampNTZType()
 APPROVED = 1
 BENCHMARK = 1
 ORDINARY = 0
+# The `device_type_code` of a weather mast.
+WEATHER_MAST = 203
 
 # One estimate is made per station and estimated day (`as_of`).
 CASE = ["as_of", "station_code"]

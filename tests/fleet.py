@@ -70,6 +70,9 @@ class Fleet:
         row = (station, code, day(ago), online, None, heat, currents, loaded)
         self.rows["equipment_day"].append(row)
 
+    def total(self, station, code, ago, total, loaded=NOW):
+        self.rows["equipment_day"].append((station, code, day(ago), 1440, total, 9.0, None, loaded))
+
     def order(self, number, station, code, opened, closed, kind="outage", status="confirmed"):
         dates = (None if ago is None else day(ago) for ago in (opened, closed))
         self.rows["work_orders"].append((number, station, code, kind, status, *dates))

@@ -6,6 +6,7 @@ Everything here, the corrupted lines included, is made up for the tests.
 import math
 import random
 from datetime import timedelta
+from itertools import product
 
 from gridshade.schemas import SOURCE_TABLES
 from tests.fleet import HEADER, NOW, Fleet, day
@@ -75,6 +76,7 @@ def messy_fleet(seed: int) -> Fleet:
     for rows in fleet.rows.values():
         rng.shuffle(rows)
     _add_orders(rng, fleet)
+    _add_masts(rng, fleet)
     return fleet
 
 
@@ -169,6 +171,14 @@ def _add_orders(rng: random.Random, fleet: Fleet) -> None:
     fleet.rows["work_orders"] += rng.sample(fleet.rows["work_orders"], 100)
 
 
+def _add_masts(rng: random.Random, fleet: Fleet) -> None:
+    for station, code in product(range(1, 20), ["M1", "M2", "m2", "", None]):
+        fleet.register(station, code, None, kind=rng.choice([203, 203, 204]))
+        for ago in rng.choices(range(-1, 95), k=40):
+            total = rng.choice([*ODD_NUMBERS, 12.0, *(rng.uniform(0, 13) for _ in range(9))])
+            fleet.total(station, code, ago, total, NOW - timedelta(days=rng.randrange(2)))
+
+
 def _add_files(rng: random.Random, fleet: Fleet) -> None:
     names = HEADER.split(",")[1:]
     for ago in (62, 60, 33, 10, 9, 1, 0):

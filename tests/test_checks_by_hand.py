@@ -155,3 +155,25 @@ def test_the_cache_plan_and_the_drift_of_kept_days(spark, tmp_path, empty_dir):
 
     drift = quality.history_cache_drift(spark, folder)
     assert rows_of(drift) == [(day(60), 1, 1, 0), (day(10), 1, 3, 1)]
+
+
+def test_irradiation_comes_from_the_log_then_masts_then_benchmarks(spark, tmp_path):
+    fleet = Fleet()
+    fleet.register(1, "B", 1)
+    for ago, energy in {1: 300, 2: 400, 3: 200, 4: 5000}.items():
+        fleet.history(1, "B", ago, energy)
+    fleet.log(1, 1, irradiation=3.0)
+    fleet.log(1, 1, irradiation=3500.0)
+    fleet.log(1, 2, irradiation=9.0, status=0)
+    for code, total in {"M1": 5.0, "M2": 7.0, "M3": -1.0}.items():
+        fleet.register(1, code, None, kind=203)
+        fleet.total(1, code, 1, total)
+        fleet.total(1, code, 2, total)
+        fleet.total(1, code, 2, 11.0, loaded=NOW - timedelta(hours=1))
+    filled = rows_of(quality.irradiation_gap_fill(spark, fleet.write(tmp_path)))
+    assert filled == [
+        *((1, day(ago), None, "none") for ago in range(90, 3, -1)),
+        (1, day(3), 2 * (3 / 3 + 6 / 4) / 2, "benchmark"),
+        (1, day(2), 6, "mast"),
+        (1, day(1), 3, "log"),
+    ]

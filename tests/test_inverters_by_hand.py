@@ -151,3 +151,22 @@ def test_faults_of_other_equipment_become_spells(spark, tmp_path, empty_dir):
         ("T1", "overheating", day(6), day(6), None),
     ]
     assert maintenance.auxiliary_equipment_faults(spark, empty_dir).isEmpty()
+
+
+def test_silence_is_an_outage_unless_it_is_one_row_or_the_whole_station(spark, tmp_path):
+    fleet, absent, null = Fleet(), {25, 20, 19, 15, 13, 2, 1}, {22, 10, 9}
+    for ago in set(range(1, 30)) - {14, 6, 5}:
+        fleet.equipment(1, "STEADY", ago)
+        if ago not in absent:
+            fleet.equipment(1, "FLAKY", ago, online=None if ago in null else 1440)
+        if ago < 10:
+            fleet.equipment(1, "NEW", ago, online=0 if ago == 9 else 1440)
+    fleet.order(3, 1, "flaky ", 17, None)
+    spells = maintenance.auxiliary_equipment_faults(spark, written_twice(fleet, tmp_path))
+    assert rows_of(spells.drop("station_code")) == [
+        ("FLAKY", "outage", day(20), day(19), 3),
+        ("FLAKY", "outage", day(15), day(13), None),
+        ("FLAKY", "outage", day(10), day(9), None),
+        ("FLAKY", "outage", day(2), day(1), None),
+        ("NEW", "outage", day(9), day(9), None),
+    ]
