@@ -9,6 +9,7 @@ ignored. A model of no documents gives every text the score 0.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,8 +22,9 @@ from gridshade import scratch
 from gridshade.llm import packets, shared_counts, tasks
 from gridshade.llm.corpus import identified_texts
 from gridshade.llm.files import atomic_file, open_file, require_unused
-from gridshade.llm.lexicon import COMMON_SHARE, END, Lexicon, tokenize
+from gridshade.llm.lexicon import COMMON_SHARE, END, Lexicon, shard_among, tokenize
 from gridshade.llm.ngram_trie import Nodes, Trie, Trigrams, write_trie
+from gridshade.llm.relays import Route
 from gridshade.llm.tasks import Batches, GroupFunction
 from gridshade.llm.word_arrays import combine, run_heads
 
@@ -49,7 +51,8 @@ class LanguageModel:
             under the add-one unigram model), `score` (under the trigram model) and `perplexity`.
         """
         questions = (
-            tasks.map_batches(identified_texts(docs), self._questions, packets.PACKET_SCHEMA)
+            _route(self.lexicon())
+            .send(identified_texts(docs), self._questions)
             .withColumn("task", F.floor(F.col("shard") / _TRIES_PER_TASK))
             # Any task can open any trie, so Spark may split the questions about a hot n-gram.
             .hint("rebalance", "task")
@@ -88,7 +91,7 @@ class LanguageModel:
             with tasks.shuffles_freed(spark):
                 tasks.map_shards(rows, lexicon.shards, step, schema).write.parquet(path)
 
-        counted = tasks.map_batches(texts, model._count_trigrams, packets.PACKET_SCHEMA)
+        counted = _route(lexicon).send(texts, model._count_trigrams)
         with scratch.temporary_folder(spark, "trigram-counts") as work:
             sum_shard = partial(model._sum_shard, work, shard_tokens)
             write_by_shard(counted, sum_shard, shared_counts.SCHEMA, f"{work}/offered")
@@ -108,12 +111,12 @@ class LanguageModel:
     def _trie_path(self, shard: int) -> str:
         return f"{self.folder}/tries/{shard:08d}.arrow"
 
-    def _count_trigrams(self, batches: Batches) -> Batches:
+    def _count_trigrams(self, batches: Batches) -> Iterator[list[np.ndarray]]:
         lexicon = self.lexicon()
         for block in tasks.text_blocks(batches):
             trigrams, _ = lexicon.trigrams(block["text"])
             records = _summed([*trigrams, np.ones(len(trigrams.middle), np.int64)])
-            yield _to_shards(lexicon, records)
+            yield _by_rarity(lexicon, records)
 
     def _sum_shard(
         self, work: str, shard_tokens: int, key: tuple[int], batches: Batches
@@ -151,11 +154,11 @@ class LanguageModel:
         )
         yield pa.record_batch({"shard": key, "trigrams": [len(counts)], "bytes": [size]})
 
-    def _questions(self, batches: Batches) -> Batches:
+    def _questions(self, batches: Batches) -> Iterator[list[np.ndarray]]:
         lexicon = self.lexicon()
         for block in tasks.text_blocks(batches):
             trigrams, lengths = lexicon.trigrams(block["text"])
-            yield _to_shards(lexicon, [*trigrams, np.repeat(block["doc_id"].to_numpy(), lengths)])
+            yield _by_rarity(lexicon, [*trigrams, np.repeat(block["doc_id"].to_numpy(), lengths)])
 
     def _answers(self, batches: Batches) -> Batches:
         lexicon = self.lexicon()
@@ -224,12 +227,15 @@ def _load_records(path: str) -> list[np.ndarray]:
         return [column.to_numpy() for column in reader.get_batch(0).columns]
 
 
-def _to_shards(lexicon: Lexicon, records: list[np.ndarray]) -> pa.RecordBatch:
-    """Packets of trigram records. Those alike in which words are rare compress best together."""
+def _route(lexicon: Lexicon) -> Route:
+    return Route(_RECORD_TYPES, lexicon.shards, partial(shard_among, lexicon.shards))
+
+
+def _by_rarity(lexicon: Lexicon, records: list[np.ndarray]) -> list[np.ndarray]:
+    """Trigram records that are alike in which words are rare compress best together."""
     kind = sum(lexicon.is_common(words).view(np.uint8) << i for i, words in enumerate(records[:3]))
     order = np.argsort(kind, kind="stable")
-    records = [column[order] for column in records]
-    return packets.pack(lexicon.shard_of(records[0]), *records)
+    return [column[order] for column in records]
 
 
 def _partial_scores(

@@ -27,6 +27,11 @@ END = fingerprints(pa.array([""]))
 _FIGURES = ("tokens", "distinct_tokens", "shards", "variant_tokens")
 
 
+def shard_among(shards: int, keys: np.ndarray) -> np.ndarray:
+    """Which of so many tries each middle key belongs to; its label is enough to tell."""
+    return combine(keys.astype(np.uint32)) % np.uint64(shards)
+
+
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct fingerprints, every token as a place among them, and each text's token count.
 
@@ -106,8 +111,8 @@ class Lexicon:
         return self.word_of(keys) == self.end
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
-        """The trie in which each middle key is a root; its label is enough to tell."""
-        return combine(keys.astype(np.uint32)) % np.uint64(self.shards)
+        """The trie in which each middle key is a root."""
+        return shard_among(self.shards, keys)
 
     def is_common(self, keys: np.ndarray) -> np.ndarray:
         """Whether keys, or labels, which are their lower 32 bits, stand for common words."""

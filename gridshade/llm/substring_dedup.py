@@ -8,8 +8,8 @@ factored greedily against that reference, on the words themselves, and long fact
 A word is removed exactly if it lies in a window whose words also start in a document with a smaller
 `doc_id`. Repeats within one document stay.
 
-Odd rows: a null text is empty; a row without `doc_id` is left out; of rows that share one, the
-greatest text counts; other columns are ignored; no rows give no rows.
+Odd rows: a null text is empty; texts of any length are read whole; a row without `doc_id` is left
+out; of rows that share one, the greatest text counts; other columns are ignored; no rows give none.
 """
 
 import math
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from gridshade.llm import packets, tasks
 from gridshade.llm.corpus import WORD, identified_texts, let, sieved, words_of
+from gridshade.llm.relays import Route
 from gridshade.llm.tasks import Batches
 from gridshade.llm.word_arrays import (
     Words,
@@ -106,18 +107,16 @@ def long_factors(block: bytes, reference: bytes, window: int) -> Iterator[tuple[
 def _reference_links(texts: DataFrame, window: int, block_windows: int) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(_MIN_SHARDS, math.ceil(size / _TEXT_BYTES_PER_SHARD))
-    entries = tasks.map_batches(
-        # The order makes a task that is run again send the same packets.
-        texts.sortWithinPartitions("doc_id"),
-        partial(_index_entries, window, block_windows, shards),
-        packets.PACKET_SCHEMA,
-    )
+    route = Route(_ENTRY_TYPES, shards, lambda windows: windows % np.uint64(shards))
+    # The order makes a task that is run again send the same records.
+    in_order = texts.sortWithinPartitions("doc_id")
+    entries = route.send(in_order, partial(_index_entries, window, block_windows))
     schema = "doc_id long, block int, ref_id long, ref_block int"
     return tasks.map_shards(entries, shards, _search_shard, schema).distinct()
 
 
-def _index_entries(window: int, block_windows: int, shards: int, batches: Batches) -> Batches:
-    """Packets of (window, document, block).
+def _index_entries(window: int, block_windows: int, batches: Batches) -> Iterator[list[np.ndarray]]:
+    """Records of (window, document, block).
 
     A window leaves a slice of texts only for its first document there, so the index gets no hot
     keys. A link found within the slice travels as two entries under a fingerprint of its own.
@@ -135,7 +134,7 @@ def _index_entries(window: int, block_windows: int, shards: int, batches: Batche
         rest = np.delete(np.arange(len(windows)), later)
         keys = np.concatenate([windows[rest], names, names])
         sent = np.concatenate([rest, later[one], first[one]])
-        yield packets.pack(keys % np.uint64(shards), keys, docs[sent], blocks[sent])
+        yield [keys, docs[sent], blocks[sent]]
 
 
 def _search_shard(_: tuple[int, ...], batches: Batches) -> Batches:
