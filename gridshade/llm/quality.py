@@ -2,6 +2,7 @@
 
 Documents are judged by Spark expressions alone, row by row, in one scan. Every row gets its own
 verdict, also a repeated one or one without `doc_id`. A null or empty text has no words and fails.
+Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 """
 
 import numpy as np

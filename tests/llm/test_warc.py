@@ -11,7 +11,7 @@ import zstandard
 from pyspark.errors import PythonException
 
 from gridshade.llm.warc import Archive, ArchiveLayout, write_archive
-from gridshade.llm.warc_records import read_records
+from gridshade.llm.warc_records import Capture, read_records, train_dictionary
 from tests.llm.texts import ODD_TEXTS, by_id, cluttered, pages, prose
 
 NOON = datetime(2024, 1, 30, 12, tzinfo=UTC)
@@ -97,3 +97,12 @@ def test_few_small_or_no_pages(spark, tmp_path):
     refers = {row.page_id: row.refers_to for row in archive.records().collect()}
     assert refers == {1: None, 2: None, 3: None, 4: 3}
     assert write_archive(few.limit(0), f"{tmp_path}/none", NOON).records().isEmpty()
+
+
+@pytest.mark.parametrize("count", [1, 2, 6])
+@pytest.mark.parametrize("payload", [b"", b"<p>some words</p>" * 500], ids=["empty", "text"])
+def test_however_few_records_give_a_real_dictionary(count, payload):
+    captures = (Capture(number, None, "2024-01-30T12:00:00Z") for number in range(count))
+    records = [capture.response(payload).to_bytes() for capture in captures]
+    dictionary = train_dictionary(records, ArchiveLayout().dictionary_bytes)
+    assert zstandard.ZstdCompressionDict(dictionary).dict_id() != 0
