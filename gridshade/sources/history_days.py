@@ -105,7 +105,7 @@ class DayStore:
 
         produced = history.produced(self.readings(written.values()))
         sums = history.station_energy(produced, per=["cache_date"])
-        by_day = _laid_out(sums, "energy").drop("cache_date").hint("rebalance", "day")
+        by_day = _laid_out(sums, "energy").drop("cache_date")
         by_day.write.partitionBy(_LAYOUT).mode("append").parquet(target)
 
         def with_batch(record: Record) -> Record:
