@@ -64,6 +64,7 @@ NOTICES = {
     "MIT": ("permission is hereby granted, free of charge, to any person obtaining a copy",),
     "proprietary": (
         "all rights reserved",
+        "proprietary and confidential",
         "no part of this publication may be reproduced",
         "unauthorized copying of this file is strictly prohibited",
         "commercial use is prohibited without prior written permission",
@@ -72,6 +73,7 @@ NOTICES = {
         "dedicated to the public domain",
         "Universal Public Domain Dedication",
         "released into the public domain",
+        "is in the public domain",
     ),
 }
 
@@ -90,10 +92,21 @@ FRAMES = (
     "{} License",
     "all content is covered by the {} 1.0 license",
     "distributed under {} 3.0",
+    "licensed: {}-2.0",
+    "this project is {} licensed",
 )
 
 # A name of one word states a licence only in one of these settings.
-SETTINGS = ("{} license", "license {}", "identifier {}", "under {}", "terms of {}", "or {}")
+SETTINGS = (
+    "{} license",
+    "{} licensed",
+    "license {}",
+    "licensed {}",
+    "identifier {}",
+    "under {}",
+    "terms of {}",
+    "or {}",
+)
 
 # Words that make a licence stricter, or another one, when they stand next to its name.
 RESTRICTIONS = (
