@@ -8,8 +8,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def side_by_side(
+    spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None
+) -> list[Any]:
     """Run all actions to their end and return their results; then raise the first failure."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -1,9 +1,9 @@
 """A straight line of daily energy on irradiation per station, and the gate that days must pass."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridshade.functions.values import deviation, weighted_mean
+from gridshade.functions.values import deviation
 from gridshade.operators.candidates import with_energy
 from gridshade.schemas import CASE
 from gridshade.settings import DEFAULT_SETTINGS, Settings
@@ -78,35 +78,35 @@ def _moments(points: DataFrame, x: str, y: str) -> DataFrame:
     Spark's numerically stable moments take no weights. So they are taken over the points of each
     weight, and these few parts are pooled around their common mean.
     """
-    parts = points.groupBy(*CASE, "copies").agg(
-        F.sum("copies").alias("rows"),
-        F.avg(x).alias("x"),
-        F.avg(y).alias("y"),
-        F.var_pop(x).alias("xx"),
-        F.var_pop(y).alias("yy"),
-        F.covar_pop(x, y).alias("xy"),
-        F.struct(F.min(x).alias("x"), F.min(y).alias("y")).alias("least"),
-        F.struct(F.max(x).alias("x"), F.max(y).alias("y")).alias("most"),
-    )
-    station, rows = Window.partitionBy(CASE), F.col("rows")
 
-    def offset(axis: str) -> Column:
-        return F.col(axis) - F.sum(F.col(axis) * rows).over(station) / F.sum(rows).over(station)
 
-    def pooled(first: str, second: str) -> Column:
-        return weighted_mean(F.col(first + second) + F.col(f"d{first}") * F.col(f"d{second}"), rows)
+    def named(**expressions: str) -> list[Column]:
+        return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 
-    return (
-        parts.withColumns({"dx": offset("x"), "dy": offset("y")})
-        .groupBy(CASE)
-        .agg(
-            F.sum(rows).alias("log_rows"),
-            weighted_mean("x", rows).alias("mean_x"),
-            weighted_mean("y", rows).alias("mean_y"),
-            pooled("x", "x").alias("variance_x"),
-            pooled("y", "y").alias("variance_y"),
-            pooled("x", "y").alias("covariance"),
-            (F.min("least.x") == F.max("most.x")).alias("constant_x"),
-            (F.min("least.y") == F.max("most.y")).alias("constant_y"),
-        )
+    def mean(value: str, over: str = "") -> str:
+        return f"sum(({value}) * weight) {over} / sum(weight) {over}"
+
+    of_part = named(
+        weight="sum(copies)",
+        x=f"avg({x})",
+        y=f"avg({y})",
+        xx=f"var_pop({x})",
+        yy=f"var_pop({y})",
+        xy=f"covar_pop({x}, {y})",
+        least=f"struct(min({x}) AS x, min({y}) AS y)",
+        most=f"struct(max({x}) AS x, max({y}) AS y)",
+    )
+    station = f"OVER (PARTITION BY {', '.join(CASE)})"
+    offsets = named(dx=f"x - {mean('x', station)}", dy=f"y - {mean('y', station)}")
+    pooled = named(
+        log_rows="sum(weight)",
+        mean_x=mean("x"),
+        mean_y=mean("y"),
+        variance_x=mean("xx + dx * dx"),
+        variance_y=mean("yy + dy * dy"),
+        covariance=mean("xy + dx * dy"),
+        constant_x="min(least.x) = max(most.x)",
+        constant_y="min(least.y) = max(most.y)",
     )
+    parts = points.groupBy(*CASE, "copies").agg(*of_part)
+    return parts.select("*", *offsets).groupBy(CASE).agg(*pooled)

@@ -1,5 +1,6 @@
 """The loss estimate: the operators wired together, with every step open to inspection."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import cached_property
 from typing import Protocol
@@ -159,7 +160,7 @@ class Estimate:
     @cached_property
     def baseline(self) -> DataFrame:
         """The candidates chosen as baseline days, with the rule that chose them."""
-        self._read_log_and_weather()
+        self._read_log_and_weather(lambda: self.station_energy)
         others = self._by_weather(tiers.LIGHT, tiers.MEDIUM)
         ranked = self.scored_contenders.unionByName(others, allowMissingColumns=True)
         return baseline.select_baseline_days(ranked, self.settings)
@@ -177,9 +178,11 @@ class Estimate:
     @cached_property
     def baseline_readings(self) -> DataFrame:
         """What registered inverters made on the baseline days. Written down."""
-        self._read_log_and_weather()
-        dates, roles = side_by_side(self._spark, lambda: self.baseline_dates, lambda: self.roles)
-        return materialize(hours.baseline_readings(self.history, dates, roles), "readings")
+        self._read_log_and_weather(lambda: self.station_energy)
+        inputs = side_by_side(
+            self._spark, lambda: self.history, lambda: self.baseline_dates, lambda: self.roles
+        )
+        return materialize(hours.baseline_readings(*inputs), "readings")
 
     @cached_property
     def ordinary_hours(self) -> DataFrame:
@@ -209,7 +212,8 @@ class Estimate:
     @cached_property
     def inverter_terms(self) -> DataFrame:
         """What each inverter that reports on the estimated day puts into the benchmark method."""
-        return loss.inverter_terms(self.output, self.ratios)
+        # The ratios come first, since they write their independent steps down side by side.
+        return loss.inverter_terms(ratios=self.ratios, output=self.output)
 
     @cached_property
     def benchmark_loss(self) -> DataFrame:
@@ -246,8 +250,9 @@ class Estimate:
         crowded = candidates.crowded_stations(self.sensor_figures, self.settings)
         return None if crowded.isEmpty() else materialize(crowded, "crowded-stations")
 
-    def _read_log_and_weather(self) -> None:
-        side_by_side(self._spark, lambda: self.folded_log, lambda: self._crowded_stations)
+    def _read_log_and_weather(self, *meanwhile: Callable[[], DataFrame]) -> None:
+        steps = (lambda: self.folded_log, lambda: self._crowded_stations, *meanwhile)
+        side_by_side(self._spark, *steps)
 
     @cached_property
     def _spark(self) -> SparkSession:

@@ -198,7 +198,7 @@ def extract_and_stage(
     staging.mark_extracted([])
     changes, stations, *_ = side_by_side(
         staging.spark,
-        partial(staging.cache.sync, sources.history_of_days, clock),
+        partial(staging.cache.sync, sources.history_of_days, clock, sources.fetches_at_once),
         stage_curtailed_stations,
         lambda: staging.write("today", fleet.readings),
         lambda: staging.write("irradiation", fleet.irradiation),

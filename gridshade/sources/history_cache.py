@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from copy import copy
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from itertools import batched
 from typing import Self
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridshade.clock import RunClock
+from gridshade.concurrency import side_by_side
 from gridshade.functions.values import finite, total
 from gridshade.operators import history
 from gridshade.operators.rows import confined_to
@@ -25,7 +27,7 @@ logger = logging.getLogger(__name__)
 
 FetchDays = Callable[[list[date]], DataFrame]
 
-DAYS_PER_COMMIT = 30
+DAYS_PER_COMMIT = 20
 
 
 @dataclass(frozen=True)
@@ -69,11 +71,11 @@ class HistoryCache:
         """The days held, and the expired ones whose files are still there."""
         return sorted({*self._held(), *self._list_stamps(), *self._store.days_with_files()})
 
-    def sync(self, fetch: FetchDays, clock: RunClock) -> CacheChanges:
+    def sync(self, fetch: FetchDays, clock: RunClock, fetches_at_once: int = 1) -> CacheChanges:
         """Expire the days before the clock's window, fetch the missing ones and parse new files."""
         self._listed_stamps = None
         expired = self.expire(clock.window_start)
-        fetched = self.fill(fetch, clock.history_days)
+        fetched = self.fill(fetch, clock.history_days, fetches_at_once)
         parsed = self.parse_new_files()
         counts = map(len, (expired, fetched, parsed))
         logger.info("history: %d days expired, %d fetched, %d parsed", *counts)
@@ -99,21 +101,17 @@ class HistoryCache:
             for row in files.where(outdated).select("path").toLocalIterator():
                 yield row.path
 
-    def fill(self, fetch: FetchDays, days: list[date]) -> list[date]:
+    def fill(self, fetch: FetchDays, days: list[date], fetches_at_once: int = 1) -> list[date]:
         """Fetch and store those of `days` that are missing, and return them."""
-        return [day for stored in self.fill_in_steps(fetch, days) for day in stored]
+        steps = self._steps(fetch, days, DAYS_PER_COMMIT)
+        return sum(side_by_side(self.spark, *steps, at_once=fetches_at_once), [])
 
     def fill_in_steps(
         self, fetch: FetchDays, days: list[date], days_per_commit: int = DAYS_PER_COMMIT
     ) -> Iterator[list[date]]:
         """One attempt at filling, which yields each group of days once it is safely stored."""
-        held = self.stored_days()
-        origin = StoredDay(attempt=max(filter(None, held.values()), default=0) + 1)
-        for group in map(list, batched(sorted(set(days) - set(held)), days_per_commit)):
-            rows = confined_to(fetch(group), "report_date", group)
-            dated = rows.withColumn("cache_date", F.col("report_date"))
-            self._store.add(dated, dict.fromkeys(group, origin))
-            yield group
+        for step in self._steps(fetch, days, days_per_commit):
+            yield step()
 
     def parse_new_files(self) -> list[date]:
         """Make a parsed copy of each CSV day that has none or an old one; return these days."""
@@ -154,6 +152,22 @@ class HistoryCache:
         )
         return days.join(contents, "cache_date", "left").fillna(0, contents.columns[1:])
 
+    def _steps(
+        self, fetch: FetchDays, days: list[date], days_per_commit: int
+    ) -> list[Callable[[], list[date]]]:
+        """One attempt's steps. Each fetches and commits some missing days, and returns them."""
+        held = self.stored_days()
+        origin = StoredDay(attempt=max(filter(None, held.values()), default=0) + 1)
+
+        def store(group: list[date]) -> list[date]:
+            rows = confined_to(fetch(group), "report_date", group)
+            dated = rows.withColumn("cache_date", F.col("report_date"))
+            self._store.add(dated, dict.fromkeys(group, origin))
+            return group
+
+        missing = sorted(set(days) - set(held))
+        return [partial(store, list(group)) for group in batched(missing, days_per_commit)]
+
     def _held(self) -> dict[date, StoredDay | None]:
         """The days held in order, with None for a CSV day that has no current parsed copy."""
         record, held = self._store.record(), {}

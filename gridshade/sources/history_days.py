@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import reduce
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +85,7 @@ class DayStore:
         self.spark = spark
         self._storage = Storage(spark, folder)
         self._root = self._storage.qualified(folder)
-        self._buckets = buckets
+        self._buckets, self._choosing_buckets = buckets, Lock()
         self._manifest = Manifest(spark, f"{self._root}/manifest")
 
     def record(self) -> Record:
@@ -93,7 +94,8 @@ class DayStore:
 
     def add(self, rows: DataFrame, origins: Mapping[date, StoredDay]) -> None:
         """Store history rows under their `cache_date`, as the whole of the days in `origins`."""
-        count = self._buckets or self.record().buckets or buckets_for(rows)
+        with self._choosing_buckets:
+            count = self._buckets = self._buckets or self.record().buckets or buckets_for(rows)
         batch = f"batches/{uuid4().hex[:12]}"
         target = f"{self._root}/{batch}"
         Bucketing(HISTORY_INVERTER, count).write(

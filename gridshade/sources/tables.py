@@ -22,6 +22,9 @@ class Sources:
     A subclass can answer the narrower requests inside its own store.
     """
 
+    # So many requests for history may run at the same time.
+    fetches_at_once = 3
+
     def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
         self._open_table = cache(open_table)
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gridshade.concurrency import side_by_side
 from gridshade.operators import hours, loss
 from gridshade.operators.versions import LIVE_VERSIONS, Versions
 from gridshade.plans.estimate import Estimate
@@ -38,12 +37,8 @@ class LiveLossStream(StationDayView):
         super().__init__(spark, folder, buckets)
         self.clock = estimate.clock
         self.settings = estimate.settings
-        self._tiers, self._ratios = side_by_side(
-            spark,
-            lambda: materialize(estimate.tiers, "tiers"),
-            lambda: materialize(estimate.ratios, "ratios"),
-        )
-        self._roles = estimate.roles
+        self._ratios = materialize(estimate.ratios, "ratios")
+        self._tiers, self._roles = estimate.tiers, estimate.roles
 
     def writer(self, inverter_today: DataFrame) -> DataStreamWriter:
         """The job, fed by a stream of live readings."""
