@@ -16,6 +16,7 @@ even shares; in a language without vocabulary all sources are 0 apart; ties go t
 first in UTF-8; other columns are ignored; no rows give no rows.
 """
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,12 +25,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridshade.llm import tasks
-from gridshade.llm.corpus import ascii_lower, or_empty
+from gridshade.llm.corpus import or_empty
 from gridshade.llm.k2_tree import K2Tree, Rows, row_distances
 from gridshade.llm.tasks import Batches
+from gridshade.llm.word_arrays import Words, run_heads
+
+# Terms are runs of ASCII letters, taken in lower case, and of anything beyond ASCII.
+_SPACED_TERMS = re.sub(rb"[^a-z\x80-\xFF]", b" ", bytes(range(256)).lower())
+_COUNTED_BYTES = 16 << 20
 
-# Runs of ASCII letters and of anything beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 WHOLE = 1_000_000_000
 
 _GROUP = ["lang", "source"]
@@ -135,23 +139,41 @@ def divergence_audit(docs: DataFrame, top_terms: int = 10, **counting: int) -> D
 
 
 def _term_counts(docs: DataFrame) -> DataFrame:
-    """Each group's `count` and `documents` per `term`. Texts without any leave a null term."""
+    """Each group's `count` and `documents` per `term`, and a null term so that no group is lost."""
     texts = docs.select(*(or_empty(name).alias(name) for name in [*_GROUP, "text"]))
-    terms = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(TERM), 0)
-    # A document lists all its terms and then its distinct ones, so one pass takes both counts.
-    listed = texts.select(*_GROUP, terms.alias("terms")).select(
-        *_GROUP,
-        F.size("terms").alias("length"),
-        F.concat("terms", F.array_distinct("terms")).alias("terms"),
-    )
-    occurs = F.col("place") < F.col("length")
+    schema = "lang string, source string, term string, count long, documents long"
     return (
-        listed.select(*_GROUP, "length", F.posexplode_outer("terms").alias("place", "term"))
+        tasks.map_batches(texts, _count_terms, schema)
         .groupBy(*_GROUP, "term")
-        .agg(F.count_if(occurs).alias("count"), F.count_if(~occurs).alias("documents"))
+        .agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
     )
 
 
+def _count_terms(batches: Batches) -> Batches:
+    for block in tasks.text_blocks(batches, size=_COUNTED_BYTES):
+        raw = block["text"].cast(pa.binary()).to_pylist()
+        spaced = pa.array([text.translate(_SPACED_TERMS) for text in raw])
+        words = Words.of(spaced.view(pa.string()))
+        names = [block[name].dictionary_encode().indices.to_numpy() for name in _GROUP]
+        _, first_rows, group = np.unique(names, axis=1, return_index=True, return_inverse=True)
+
+        rows, terms = len(block), len(words.vocabulary)
+        owners = np.repeat(np.arange(rows), words.counts)
+        occurrences = np.sort((first_rows[group][owners] * terms + words.codes) * rows + owners)
+        starts = np.flatnonzero(run_heads(occurrences // rows))
+        row, term = np.divmod(occurrences[starts] // rows, terms)
+        counts = np.diff(starts, append=len(occurrences))
+        documents = np.add.reduceat(run_heads(occurrences), starts, dtype=np.int64)
+
+        groups, nothing = block.select(_GROUP), np.zeros(len(first_rows), np.int64)
+        yield _counted(groups.take(row), words.vocabulary.take(term), counts, documents)
+        yield _counted(groups.take(first_rows), pa.nulls(len(nothing), "string"), nothing, nothing)
+
+
+def _counted(groups: pa.RecordBatch, *columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([*groups.columns, *columns], [*_GROUP, "term", "count", "documents"])
+
+
 def _vocabulary(counts: DataFrame, min_documents: int) -> DataFrame:
     return (
         counts.filter(F.col("term").isNotNull())
