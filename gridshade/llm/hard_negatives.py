@@ -4,8 +4,8 @@ Vectors are quantised to integers, so a score is the same on any machine and in
 summation. Anchors and candidates are dealt into blocks by the hash of their id, which no frequent
 label or vector can skew. Each pair of blocks meets in one task, is multiplied tile by tile with
 Strassen's recursion, and leaves only bounded heaps, which Spark merges. One such search finds the
-positives; a second finds the negatives in the windows that the positives' scores set. Nothing is
-broadcast or collected. The work is anchors times rows, as for any exact search.
+positives; a second finds the negatives in the windows that the positives' scores set. Neither side
+has to fit a broadcast. The work is anchors times rows, as for any exact search.
 
 Odd rows: a row without an id, label or vector, or with a null or non-finite component, takes no
 part; of the other rows that share an id, the greatest counts; shorter vectors, also empty ones, are
@@ -48,7 +48,8 @@ class Mining:
             below it teach a model little, and rows above it are likely to be mislabelled. A
             positive with a score below 0 has an empty window.
         scale: a component `x` is quantised to `floor(scale * x)`.
-        block_rows: about so many anchors and so many candidates meet in a task.
+        block_rows: about so many anchors and so many candidates meet in a task, which takes some
+            50 bytes for each of these rows and each dimension.
     """
 
     positives: int = 5
