@@ -28,13 +28,12 @@ class Bucketing:
     count: int
 
     def write(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-        """Add files below `folder`: one per partition and bucket, or more where that is large."""
+        """Fill a new folder with a file per partition and bucket, or more where that is large."""
         bucket = F.pmod(F.hash(*self.keys), F.lit(self.count))
         placed = rows.withColumn("bucket", bucket).hint("rebalance", *partition_by, "bucket")
         writer = placed.drop("bucket").write.partitionBy(*partition_by)
         with _table_name(rows.sparkSession) as name:
-            writer.bucketBy(self.count, *self.keys)
-            writer.saveAsTable(name, "parquet", "append", path=folder)
+            writer.bucketBy(self.count, *self.keys).saveAsTable(name, "parquet", path=folder)
 
     def read(
         self, spark: SparkSession, root: str, folders: Sequence[str], schema: StructType
