@@ -32,7 +32,7 @@ from gridshade.llm.word_arrays import Words, run_heads
 
 # Terms are runs of ASCII letters, taken in lower case, and of anything beyond ASCII.
 _SPACED_TERMS = re.sub(rb"[^a-z\x80-\xFF]", b" ", bytes(range(256)).lower())
-_COUNTED_BYTES = 16 << 20
+_COUNTED_BYTES = 8 << 20
 
 WHOLE = 1_000_000_000
 
