@@ -223,7 +223,10 @@ class Estimate:
     @cached_property
     def capacity_loss(self) -> DataFrame:
         """Each always-curtailed station's balance by the capacity method, gains included."""
-        cases = self.tiers.where("capacity_method")
+        # Asked for alone, this needs only the log's counts, which cost less than folding it.
+        approved = self.inputs.log.where(scope.is_approved())
+        counted = tiers.curtailment_tiers(approved, self.clock, self.settings)
+        cases = counted.where("capacity_method")
         stations = cases.select("station_code")
         roles = hours.inverter_roles(scope.of_stations(self.inputs.registry, stations))
         output = hours.inverter_output(scope.of_stations(self.inputs.readings, stations), roles)
