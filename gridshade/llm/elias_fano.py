@@ -2,16 +2,22 @@
 
 Each value is cut in two. The low bits are stored side by side; the high bits are stored in unary,
 as a one for every value and a zero for every step to the next bucket (Vigna, "Quasi-succinct
-indices", 2013). All operations take whole arrays of questions.
+indices", 2013). Samples of under one more bit per value lead to the n-th one or zero, so a mapped
+file is searched in place and nothing is unpacked. All operations take whole arrays of questions,
+and are fastest if these ascend.
 """
 
-from functools import cached_property
-
 import numpy as np
 
 _HEADER_WORDS = 3
-# Every so many values, a power of two, have a skip pointer.
-_SKIP = 8
+# The high bits are sampled every so many words.
+_SAMPLE_WORDS = 4
+
+_EACH_BYTE = np.uint64(0x0101010101010101)
+_TOP_OF_EACH_BYTE = _EACH_BYTE << 7
+_BYTE_BITS = np.arange(256)[:, None] >> np.arange(8) & 1
+# At `8 * byte + n`, the place of the byte's n-th one.
+_NTH_ONE = np.argsort(1 - _BYTE_BITS, kind="stable").ravel()
 
 
 def encode(values: np.ndarray) -> np.ndarray:
@@ -34,45 +40,89 @@ def encode(values: np.ndarray) -> np.ndarray:
     return np.concatenate([header, low_words, high_words])
 
 
+def sample(words: np.ndarray) -> np.ndarray:
+    """For encoded words, the zeros before each sampled high word, and then the ones."""
+    high_words = _high_words(words)
+    counts = np.bitwise_count(high_words).astype(np.int64)
+    ones = (np.cumsum(counts) - counts)[::_SAMPLE_WORDS]
+    zeros = np.arange(len(ones)) * 64 * _SAMPLE_WORDS - ones
+    return np.concatenate([zeros, ones]).astype(np.min_scalar_type(64 * len(high_words)))
+
+
 class EliasFano:
-    """A view of encoded words. Low bits are read in place; select and skip tables are lazy."""
+    """A view of encoded words and of their `sample`, which is taken anew unless it is given."""
 
-    def __init__(self, words: np.ndarray) -> None:
+    def __init__(self, words: np.ndarray, samples: np.ndarray | None = None) -> None:
         self._size, self._width, low_count = words[:_HEADER_WORDS].tolist()
+        self._low_mask = np.uint64((1 << self._width) - 1)
         self._low_words = words[_HEADER_WORDS : _HEADER_WORDS + low_count]
-        self._high_bytes = words[_HEADER_WORDS + low_count :].view(np.uint8)
+        self._high_words = _high_words(words)
+        self._samples = (sample(words) if samples is None else samples).reshape(2, -1)
 
     def __len__(self) -> int:
         return self._size
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         places = places.astype(np.int64, copy=False)
-        bits = places * self._width
-        word, shift = bits >> 6, (bits & 63).view(np.uint64)
-        lows = self._low_words[word] >> shift | self._low_words[word + 1] << 1 << (63 - shift)
-        highs = (self._ones[places] - places).view(np.uint64)
-        return highs << self._width | lows & np.uint64((1 << self._width) - 1)
+        highs = (self._select(1, places) - places).view(np.uint64)
+        return highs << self._width | self._lows(places)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first value that is at least each target, and whether it equals it."""
-        if not self._size:
-            return np.zeros(len(targets), np.int64), np.zeros(len(targets), bool)
         # Ascending, and each only once, the questions walk through memory in one direction.
         sought, asked_as = np.unique(targets, return_inverse=True)
-        last_below = (np.searchsorted(self._skips, sought) - 1) * _SKIP
-        step = _SKIP
-        while step := step // 2:
-            last_below += step * (self._nearest(last_below + step) < sought)
-        places = np.clip(last_below + 1, 0, self._size)
-        return places[asked_as], (self._nearest(places) == sought)[asked_as]
-
-    def _nearest(self, places: np.ndarray) -> np.ndarray:
-        return self[np.clip(places, 0, self._size - 1)]
-
-    @cached_property
-    def _ones(self) -> np.ndarray:
-        return np.flatnonzero(np.unpackbits(self._high_bytes, bitorder="little").view(bool))
-
-    @cached_property
-    def _skips(self) -> np.ndarray:
-        return self[np.arange(0, self._size, _SKIP)]
+        # The high bits end in spare zeros, so the last bucket is empty and lies after all values.
+        last_bucket = 64 * len(self._high_words) - self._size - 1
+        buckets = np.minimum(sought >> self._width, last_bucket).astype(np.int64)
+        places = np.where(buckets > 0, self._bucket_ends(np.maximum(buckets - 1, 0)), 0)
+        ends, lows = self._bucket_ends(buckets), sought & self._low_mask
+
+        equal = np.zeros(len(sought), bool)
+        unsettled = np.flatnonzero(places < ends)
+        while len(unsettled):
+            first, end = places[unsettled], ends[unsettled]
+            middle = (first + end) >> 1
+            found, wanted = self._lows(middle), lows[unsettled]
+            below = found < wanted
+            equal[unsettled] |= found == wanted
+            places[unsettled] = first = np.where(below, middle + 1, first)
+            ends[unsettled] = end = np.where(below, end, middle)
+            unsettled = unsettled[first < end]
+        return places[asked_as], equal[asked_as]
+
+    def _bucket_ends(self, buckets: np.ndarray) -> np.ndarray:
+        """How many values lie in each bucket and those before it."""
+        return self._select(0, buckets) - buckets
+
+    def _lows(self, places: np.ndarray) -> np.ndarray:
+        bits = places * self._width
+        word, shift = bits >> 6, (bits & 63).view(np.uint64)
+        lows = self._low_words[word] >> shift | self._low_words[word + 1] << 1 << (63 - shift)
+        return lows & self._low_mask
+
+    def _select(self, bit: int, ranks: np.ndarray) -> np.ndarray:
+        """The place among the high bits of the one, or the zero, with each rank."""
+        before = self._samples[bit]
+        block = np.searchsorted(before, ranks.astype(before.dtype), "right") - 1
+        word, left = block * _SAMPLE_WORDS, (ranks - before[block]).astype(np.uint8)
+        for _ in range(_SAMPLE_WORDS - 1):
+            ones = np.bitwise_count(self._high_words[word])
+            count = ones if bit else 64 - ones
+            beyond = left >= count
+            word += beyond
+            left -= count * beyond
+        words = self._high_words[word]
+        return 64 * word + _nth_one(words if bit else ~words, left)
+
+
+def _high_words(words: np.ndarray) -> np.ndarray:
+    return words[_HEADER_WORDS + int(words[_HEADER_WORDS - 1]) :]
+
+
+def _nth_one(words: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The place in each word of its one with this rank, found in all eight bytes at once."""
+    running = np.bitwise_count(words.view(np.uint8)).view(np.uint64) * _EACH_BYTE
+    passed = ((ranks * _EACH_BYTE | _TOP_OF_EACH_BYTE) - running) & _TOP_OF_EACH_BYTE
+    shift = 8 * np.bitwise_count(passed)
+    left = ranks - (running << 8 >> shift).astype(np.uint8)
+    return shift + _NTH_ONE[8 * (words >> shift & 255).view(np.int64) + left]

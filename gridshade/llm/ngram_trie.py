@@ -188,8 +188,8 @@ def write_trie(
     rank = (np.arange(len(bigrams)) - first_bigrams[bigram_root])[nodes.trigram_bigram]
     order = np.argsort(pair << 32 | rank)
     sections = {
-        "roots": elias_fano.encode(roots),
-        "root_totals": elias_fano.encode(np.concatenate([[0], np.cumsum(nodes.root_counts)])),
+        **_encode_sequence("roots", roots),
+        **_encode_sequence("root_totals", np.concatenate([[0], np.cumsum(nodes.root_counts)])),
         **_Level.encode("bigrams", bigram_root, nodes.bigram_label, len(roots)),
         **_Level.encode("pairs", nodes.pair_root, nodes.pair_label, len(roots)),
         **_Level.encode("trigrams", pair[order], rank[order], len(pairs)),
@@ -215,8 +215,8 @@ class Trie:
         with open_file(path) as source:
             row = pa.ipc.open_file(source).get_batch(0)
         sections = {name: row[name].values.to_numpy() for name in row.schema.names}
-        self._roots = EliasFano(sections["roots"])
-        self._root_totals = EliasFano(sections["root_totals"])
+        self._roots = _sequence(sections, "roots")
+        self._root_totals = _sequence(sections, "root_totals")
         self._bigrams = _Level(sections, "bigrams")
         self._pairs = _Level(sections, "pairs")
         self._trigrams = _Level(sections, "trigrams")
@@ -228,8 +228,10 @@ class Trie:
 
     def look_up(self, trigrams: Trigrams) -> Lookup:
         """Descend as far as each trigram was seen."""
-        places, found = self._roots.successor(trigrams.middle)
-        root = np.where(found, places, ABSENT)
+        middles, asked_as = np.unique(trigrams.middle, return_inverse=True)
+        places, found = self._roots.successor(middles)
+        counts = (self._root_totals[places + found] - self._root_totals[places]).view(np.int64)
+        root = np.where(found, places, ABSENT)[asked_as]
         bigram, rank = self._bigrams.find(root, trigrams.after)
         pair, _ = self._pairs.find(root, trigrams.before)
         trigram, _ = self._trigrams.find(np.where(bigram == ABSENT, ABSENT, pair), rank)
@@ -241,7 +243,7 @@ class Trie:
             np.where(trigram == ABSENT, shorter, self._trigram_probability[trigram]),
             bigram == ABSENT,
             pair != ABSENT,
-            (self._root_totals[places + found] - self._root_totals[places]).view(np.int64),
+            counts[asked_as],
             self._next_backoff[bigram],
         )
 
@@ -253,8 +255,8 @@ class _Level:
     """
 
     def __init__(self, sections: Sections, name: str) -> None:
-        self._pointers = EliasFano(sections[f"{name}_pointers"])
-        self._labels = EliasFano(sections[f"{name}_labels"])
+        self._pointers = _sequence(sections, f"{name}_pointers")
+        self._labels = _sequence(sections, f"{name}_labels")
 
     @staticmethod
     def encode(name: str, parents: np.ndarray, labels: np.ndarray, size: int) -> Sections:
@@ -264,19 +266,20 @@ class _Level:
         spans[children > 0] = labels[pointers[1:][children > 0] - 1] + 1
         bases = starts_of(spans)
         return {
-            f"{name}_pointers": elias_fano.encode(pointers),
-            f"{name}_labels": elias_fano.encode(np.concatenate([[0], bases[parents] + labels + 1])),
+            **_encode_sequence(f"{name}_pointers", pointers),
+            **_encode_sequence(f"{name}_labels", np.append(0, bases[parents] + labels + 1)),
         }
 
     def find(self, parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each parent's child with the label, or `ABSENT`, and its rank among its siblings."""
         asked = np.flatnonzero(parents != ABSENT)
-        first, end = self._pointers[parents[asked]], self._pointers[parents[asked] + 1]
-        targets = self._labels[first] + labels[asked].astype(np.uint64) + 1
+        distinct, parent = np.unique(parents[asked], return_inverse=True)
+        first, end = self._pointers[distinct], self._pointers[distinct + 1]
+        targets = self._labels[first][parent] + labels[asked].astype(np.uint64) + 1
         places, equal = self._labels.successor(targets)
         nodes, ranks = np.full(len(parents), ABSENT), np.zeros(len(parents), np.int64)
-        nodes[asked] = np.where(equal & (places <= end), places - 1, ABSENT)
-        ranks[asked] = places - 1 - first
+        nodes[asked] = np.where(equal & (places <= end[parent]), places - 1, ABSENT)
+        ranks[asked] = places - 1 - first[parent]
         return nodes, ranks
 
 
@@ -301,6 +304,15 @@ class _Quantised:
         return np.where(nodes == ABSENT, 0.0, self._means[self._codes[nodes]])
 
 
+def _encode_sequence(name: str, values: np.ndarray) -> Sections:
+    words = elias_fano.encode(values)
+    return {name: words, f"{name}_samples": elias_fano.sample(words)}
+
+
+def _sequence(sections: Sections, name: str) -> EliasFano:
+    return EliasFano(sections[name], sections.get(f"{name}_samples"))
+
+
 def _children(parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct (parent, label) nodes in trie order, and the node of each row."""
     nodes, node_of_row = np.unique(parents << 32 | labels, return_inverse=True)

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -31,6 +32,40 @@ def test_elias_fano_takes_about_two_bits_more_than_the_gaps():
     assert elias_fano.encode(values).nbytes * 8 / len(values) < 8 + 2.1
 
 
+@pytest.mark.parametrize(
+    "gaps",
+    [[0, 1, 2], [0] * 500 + [10**9], [1] * 300 + [10**6], [10**12]],
+    ids=["dense", "long runs of equals", "crowded buckets", "even"],
+)
+def test_elias_fano_finds_its_way_across_many_samples(gaps):
+    rng = np.random.default_rng(2)
+    values = np.cumsum(rng.choice(gaps, 20_000)).astype(np.uint64)
+    sequence = elias_fano.EliasFano(elias_fano.encode(values))
+    shuffled = rng.permutation(len(values))
+    assert sequence[shuffled].tolist() == values[shuffled].tolist()
+    targets = np.concatenate([values, values + 1, values - 1])
+    places, equal = sequence.successor(targets)
+    assert places.tolist() == np.searchsorted(values, targets).tolist()
+    assert equal.tolist() == np.isin(targets, values).tolist()
+
+
+def test_elias_fano_is_searched_in_place_with_under_a_bit_of_samples_per_value():
+    values = np.cumsum(np.random.default_rng(0).integers(1, 512, 300_000)).astype(np.uint64)
+    encoded = elias_fano.encode(values)
+    samples = elias_fano.sample(encoded)
+    assert samples.nbytes * 8 < len(values)
+
+    tracemalloc.start()
+    try:
+        sequence = elias_fano.EliasFano(encoded, samples)
+        found = sequence[sequence.successor(values[::10_000])[0]]
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.tolist() == values[::10_000].tolist()
+    assert peak_bytes < encoded.nbytes / 20
+
+
 @pytest.mark.parametrize("size", [1, 2000])
 def test_packets_give_their_records_back_by_shard(size):
     rng = np.random.default_rng(size)
