@@ -1,6 +1,6 @@
 """A small JSON document that changes by whole, numbered versions, also under several writers."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -42,6 +42,12 @@ class Manifest:
                 return stored["document"]
         return {}
 
+    def documents(self) -> Iterator[dict]:
+        """The document of every version, oldest first, from one listing of the folder."""
+        for number in self.versions():
+            if stored := self._stored(number):
+                yield stored["document"]
+
     def commit(self, change: Callable[[dict], dict]) -> int:
         """Store `change` of the latest document as the next version, and return its number.
 

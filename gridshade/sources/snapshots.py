@@ -45,9 +45,36 @@ class SnapshotTable:
             for day, folder in targets.items()
             if self._storage.exists(f"{self.path}/{folder}")
         }
-        self.manifest.commit(
-            lambda held: {day: held[day] for day in held.keys() - targets.keys()} | written
-        )
+        self._commit(set(targets), written)
+
+    def restore(self, version: int, days: Iterable[date]) -> int:
+        """Give `days` the content that they had in an earlier version, and return the new version.
+
+        This undoes a wrong run in one commit that copies no row, and can itself be undone. If a
+        folder that it needs has been deleted since, it fails and nothing changes.
+        """
+        days, then = set(map(str, days)), self.manifest.read(version)
+        restored = {day: then[day] for day in then.keys() & days}
+        for day, folder in restored.items():
+            if not self._storage.exists(f"{self.path}/{folder}"):
+                raise FileNotFoundError(f"the rows of {day} in version {version} have been deleted")
+        return self._commit(days, restored)
+
+    def changes(self, since: int, until: int | None = None) -> DataFrame:
+        """The rows by which version `until`, by default the latest, differs from version `since`.
+
+        `copies` says how many of a row were added, or below 0 removed. Only the days whose folders
+        differ are read, however many the table holds.
+        """
+        before, after = (set(self.folders(version=number)) for number in (since, until))
+
+        def counted(folders: set[str], copies: int) -> DataFrame:
+            rows = read_folders(self.spark, sorted(folders), self.schema)
+            return rows.withColumn("copies", F.lit(copies))
+
+        both = counted(after - before, 1).union(counted(before - after, -1))
+        net = both.groupBy(self.schema.names).agg(F.sum("copies").alias("copies"))
+        return net.where(F.col("copies") != 0)
 
     def read(self, days: Iterable[date] | None = None, version: int | None = None) -> DataFrame:
         """The rows of some days, by default of all, as of a version, by default the latest."""
@@ -61,9 +88,17 @@ class SnapshotTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions need. One that is being written is never named."""
-        versions = [set(self.folders(version=number)) for number in self.manifest.versions()]
-        outdated = set().union(*versions) - versions[-1] if versions else ()
-        return sorted(filter(self._storage.exists, outdated))
+        ever, latest = set(), set()
+        for held in self.manifest.documents():
+            latest = {f"{self.path}/{folder}" for folder in held.values()}
+            ever |= latest
+        return sorted(filter(self._storage.exists, ever - latest))
+
+    def _commit(self, days: set[str], folders: dict[str, str]) -> int:
+        """Point `days` at their `folders`, and empty those that have none."""
+        return self.manifest.commit(
+            lambda held: {day: held[day] for day in held.keys() - days} | folders
+        )
 
 
 def open_daily_table(

@@ -1,5 +1,6 @@
 """Commits are whole and never lost, wherever a writer stops and however writers overlap."""
 
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -97,6 +98,37 @@ def test_a_replay_supersedes_only_the_folders_of_its_own_days(table):
     assert [tuple(row.values()) for row in rows] == REPLAYED
 
 
+def test_a_restore_undoes_a_replay_for_the_days_named_and_can_be_undone(table):
+    replay(table)
+    assert table.restore(1, [day(0)]) == 3
+    assert rows_of(table.read()) == [*REPLAYED, (day(0), 3)]
+    table.restore(1, [day(1), day(0)])
+    assert table.folders() == table.folders(version=1)
+    assert table.superseded_folders() == table.folders([day(1)], version=2)
+    table.restore(2, [day(1), day(0)])
+    assert rows_of(table.read()) == REPLAYED
+
+
+def test_a_restore_of_deleted_rows_or_an_unknown_version_changes_nothing(table):
+    replay(table)
+    shutil.rmtree(table.superseded_folders()[0])
+    with pytest.raises(FileNotFoundError):
+        table.restore(1, [day(1), day(0)])
+    with pytest.raises(LookupError):
+        table.restore(9, [day(0)])
+    assert table.manifest.versions() == [1, 2]
+
+
+def test_changes_net_out_equal_rows_and_read_only_the_days_rewritten(spark, table):
+    rows = [(day(1), 2), (day(1), None), (day(1), None)]
+    table.replace(frame(spark, rows, SCHEMA), [day(1), day(0)])
+    changes = table.changes(since=1)
+    assert set(map(tuple, changes.collect())) == {(day(1), None, 2), (day(0), 3, -1)}
+    assert not any(str(day(2)) in path for path in changes.inputFiles())
+    assert rows_of(table.changes(since=0, until=1)) == [(*row, 1) for row in STORED]
+    assert table.changes(since=2).isEmpty()
+
+
 def test_overlapping_writers_of_different_days_keep_each_others(spark, table):
     def publish(ago):
         SnapshotTable(spark, table.path, SCHEMA).replace(
