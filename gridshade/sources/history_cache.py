@@ -18,6 +18,7 @@ from gridshade.concurrency import side_by_side
 from gridshade.functions.values import finite, total
 from gridshade.operators import history
 from gridshade.operators.rows import confined_to
+from gridshade.schemas import HISTORY
 from gridshade.scratch import new_folder
 from gridshade.sources import daily_files
 from gridshade.sources.history_days import DayStore, StoredDay
@@ -44,7 +45,7 @@ class HistoryCache:
 
     A day is held either as daily CSV files, in any subfolder, or because the cache fetched it. A
     fetched day counts only once it is committed, so a half-written day is fetched again and an
-    empty one is not. A held day is never fetched again.
+    empty one is not. A held day is fetched again only by `refetch`.
 
     CSV files are never changed. They are parsed once, into a copy that serves for as long as the
     day's files keep their paths, sizes and times. For `buckets`, see `DayStore`.
@@ -113,6 +114,34 @@ class HistoryCache:
         for step in self._steps(fetch, days, days_per_commit):
             yield step()
 
+    def stale_days(self, fetch: FetchDays, days: list[date]) -> list[date]:
+        """Those of `days` that are held, but with other rows than their source has now.
+
+        Both sides are scanned once and reduced to a count and a sum of row hashes per day, so no
+        reading is shuffled.
+        """
+        days = sorted(self._held().keys() & days)
+        if not days:
+            return []
+        cached = self._store.readings(self._readable(days))
+        both = _digests(cached, -1).union(_digests(_dated_rows(fetch, days), 1))
+        differs = (F.sum("rows") != 0) | (F.sum("digest") != 0)
+        stale = both.groupBy("cache_date").agg(differs.alias("stale")).where("stale")
+        return sorted(row.cache_date for row in stale.collect())
+
+    def refetch(self, fetch: FetchDays, days: list[date]) -> list[date]:
+        """Fetch those of `days` that are held anew, with their late rows, and return them.
+
+        The readings and sums of all these days change in one commit, and no other day is read or
+        summed. A reader that has begun keeps the old files, which stay until their day expires.
+        """
+        held = self._held()
+        outdated = {day: held[day] for day in sorted(held.keys() & days)}
+        if outdated:
+            origins = dict.fromkeys(outdated, _next_attempt(self.stored_days()))
+            self._store.add(_dated_rows(fetch, list(outdated)), origins, outdated)
+        return list(outdated)
+
     def parse_new_files(self) -> list[date]:
         """Make a parsed copy of each CSV day that has none or an old one; return these days."""
         days = [day for day, stored in self._held().items() if not stored]
@@ -157,12 +186,10 @@ class HistoryCache:
     ) -> list[Callable[[], list[date]]]:
         """One attempt's steps. Each fetches and commits some missing days, and returns them."""
         held = self.stored_days()
-        origin = StoredDay(attempt=max(filter(None, held.values()), default=0) + 1)
+        origin = _next_attempt(held)
 
         def store(group: list[date]) -> list[date]:
-            rows = confined_to(fetch(group), "report_date", group)
-            dated = rows.withColumn("cache_date", F.col("report_date"))
-            self._store.add(dated, dict.fromkeys(group, origin))
+            self._store.add(_dated_rows(fetch, group), dict.fromkeys(group, origin))
             return group
 
         missing = sorted(set(days) - set(held))
@@ -178,12 +205,12 @@ class HistoryCache:
         held |= {day: stored for day, stored in record.days.items() if stored.attempt}
         return dict(sorted(held.items()))
 
-    def _readable(self) -> list[StoredDay]:
-        while None in (days := list(self._held().values())):
+    def _readable(self, days: list[date] | None = None) -> list[StoredDay]:
+        while None in (held := self._held()).values():
             # The files may have changed since they were listed, and another run have parsed them.
             self._listed_stamps = None
             self.parse_new_files()
-        return days
+        return [stored for day, stored in held.items() if days is None or day in days]
 
     @property
     def _stamps(self) -> dict[date, str]:
@@ -214,3 +241,20 @@ class TemporaryHistoryCache(HistoryCache):
             self._storage.filesystem.delete(self._storage.hadoop_path(path), True)
         self._listed_stamps = {day: stamp for day, stamp in self._stamps.items() if day >= before}
         return expired
+
+
+def _next_attempt(attempts: dict[date, int | None]) -> StoredDay:
+    return StoredDay(attempt=max(filter(None, attempts.values()), default=0) + 1)
+
+
+def _dated_rows(fetch: FetchDays, days: list[date]) -> DataFrame:
+    rows = confined_to(fetch(days), "report_date", days)
+    return rows.withColumn("cache_date", F.col("report_date"))
+
+
+def _digests(rows: DataFrame, sign: int) -> DataFrame:
+    """A count and a hash for each row, which add up alike in any order and never overflow."""
+    values = [F.col(field.name).cast(field.dataType) for field in HISTORY]
+    # The hash skips nulls, so by itself it would miss a value that moved to the next column.
+    digest = F.xxhash64(*values, *(value.isNull() for value in values)).cast("decimal(20, 0)")
+    return rows.select("cache_date", F.lit(sign).alias("rows"), (digest * sign).alias("digest"))

@@ -92,8 +92,17 @@ class DayStore:
         """What is stored now."""
         return self._intact(self._manifest.read())
 
-    def add(self, rows: DataFrame, origins: Mapping[date, StoredDay]) -> None:
-        """Store history rows under their `cache_date`, as the whole of the days in `origins`."""
+    def add(
+        self,
+        rows: DataFrame,
+        origins: Mapping[date, StoredDay],
+        outdated: Mapping[date, StoredDay | None] | None = None,
+    ) -> None:
+        """Store history rows under their `cache_date`, as the whole of the days in `origins`.
+
+        A day that was fetched before gives way only if it is still stored as `outdated` has it.
+        """
+        outdated = outdated or {}
         with self._choosing_buckets:
             count = self._buckets = self._buckets or self.record().buckets or buckets_for(rows)
         batch = f"batches/{uuid4().hex[:12]}"
@@ -111,8 +120,12 @@ class DayStore:
         by_day.write.partitionBy(_LAYOUT).mode("append").parquet(target)
 
         def with_batch(record: Record) -> Record:
-            fetched = {day: stored for day, stored in record.days.items() if stored.attempt}
-            return replace(record, days=record.days | written | fetched, buckets=count)
+            staying = {
+                day: stored
+                for day, stored in record.days.items()
+                if stored.attempt and stored != outdated.get(day)
+            }
+            return replace(record, days=record.days | written | staying, buckets=count)
 
         self._commit(with_batch)
 
