@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -99,21 +99,35 @@ def parse(arguments: Sequence[str] | None) -> argparse.Namespace:
         "--plain", action="store_true", help="give a new table a folder per day and no snapshots"
     )
 
+    versioned = argparse.ArgumentParser(add_help=False)
+    versioned.add_argument("--target", required=True, help="folder of a table with snapshots")
+
+    reported = argparse.ArgumentParser(add_help=False)
+    reported.add_argument("--output", help="new folder for the rows as Parquet (default: show)")
+
     add_command("daily-run", _Run.daily_run, staged, published)
     add_command("extract", _Run.extract, staged)
     add_command("estimate", _Run.estimate, staged, published)
     add_command("replay", _Run.replay, published)
     add_command("expired", _Run.expired, staged)
 
-    folders = add_command("folders", _Run.folders)
-    folders.add_argument("--target", required=True, help="folder of a result table with snapshots")
+    refresh = add_command("refresh", _Run.refresh, staged)
+    refresh.add_argument("--since", type=date.fromisoformat, help="first day to compare")
+
+    restore = add_command("restore", _Run.restore, versioned)
+    restore.add_argument("--version", type=int, required=True, help="as of so many commits")
+
+    changes = add_command("changes", _Run.changes, versioned, reported)
+    changes.add_argument("--since", type=int, required=True, help="the version to compare with")
+    changes.add_argument("--until", type=int, help="the later version (default: the latest)")
+
+    folders = add_command("folders", _Run.folders, versioned)
     which = folders.add_mutually_exclusive_group()
     which.add_argument("--version", type=int, help="as of so many commits (default: the latest)")
     which.add_argument("--superseded", action="store_true", help="those of earlier versions only")
 
-    query = add_command("query", _Run.query)
+    query = add_command("query", _Run.query, reported)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
-    query.add_argument("--output", help="new folder for the result as Parquet (default: show it)")
 
     stream = add_command("stream", _Run.stream)
     stream.add_argument("name", choices=STREAMS)
@@ -168,9 +182,24 @@ class _Run:
         for path in self._staging().cache.expired_paths():
             print(path)
 
+    def refresh(self) -> None:
+        """Fetch anew, and list, the cached days whose source has had late or corrected rows."""
+        cache, fetch = self._staging().cache, self.sources.history_of_days
+        days = [day for day in self.clock.history_days if day >= (self.options.since or date.min)]
+        for day in cache.refetch(fetch, cache.stale_days(fetch, days)):
+            print(day)
+
+    def restore(self) -> None:
+        """Put the days of --clock and --days back as they were in an earlier version."""
+        print(self._snapshots().restore(self.options.version, self.clock.estimated_days))
+
+    def changes(self) -> None:
+        """Give the published rows that were added or removed between two versions."""
+        self._report(self._snapshots().changes(self.options.since, self.options.until))
+
     def folders(self) -> None:
         """List the Parquet folders that make up the result table."""
-        table = SnapshotTable(self.spark, self.options.target, PUBLISHED_LOSS)
+        table = self._snapshots()
         superseded, version = self.options.superseded, self.options.version
         for path in table.superseded_folders() if superseded else table.folders(version=version):
             print(path)
@@ -179,11 +208,7 @@ class _Run:
         """Run a ready-made query, with default settings, on a folder of source tables."""
         query = all_queries()[self.options.name]
         dated = {"clock": self.clock} if "clock" in inspect.signature(query).parameters else {}
-        result = query(self.spark, self.options.sources, **dated)
-        if self.options.output:
-            result.write.parquet(self.options.output)
-        else:
-            result.show(truncate=False)
+        self._report(query(self.spark, self.options.sources, **dated))
 
     def stream(self) -> None:
         """Let a streaming job process the files that have arrived."""
@@ -193,6 +218,15 @@ class _Run:
         else:
             catch_up(self._stream_writer())
 
+    def _report(self, rows: DataFrame) -> None:
+        if self.options.output:
+            rows.write.parquet(self.options.output)
+        else:
+            rows.show(truncate=False)
+
+    def _snapshots(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, self.options.target, PUBLISHED_LOSS)
+
     def _staging(self) -> StagingArea:
         folder = self.options.cache or f"{self.options.staging}/history"
         cache = HistoryCache(self.spark, folder, self.options.cache_buckets)

@@ -13,7 +13,7 @@ from gridshade.plans.estimate import as_known_at
 from gridshade.plans.extract import StagingArea, extract_and_stage
 from gridshade.queries import jobs
 from gridshade.schemas import PUBLISHED_LOSS
-from gridshade.sources.history_cache import CacheChanges, TemporaryHistoryCache
+from gridshade.sources.history_cache import CacheChanges, HistoryCache, TemporaryHistoryCache
 from gridshade.sources.snapshots import SnapshotTable
 from gridshade.sources.tables import Sources, read_table
 from gridshade.streaming.feeds import Feed
@@ -93,6 +93,28 @@ def test_other_readers_get_a_plain_table_or_the_folders_of_a_snapshot(
         assert_same_rows(published, stated_result("daily_curtailment_run", messy_dir))
 
 
+def test_a_late_correction_is_refreshed_into_the_cache(spark, command, tmp_path, capsys):
+    outdated = Fleet()
+    outdated.history(1, "A", 1, 1)
+    cache = HistoryCache(spark, str(tmp_path / "history"))
+    cache.fill(outdated.sources(spark).history_of_days, [day(2), day(1)])
+    for expected in ([str(day(1))], []):
+        command("refresh", "--staging", tmp_path, "--since", day(1))
+        assert capsys.readouterr().out.split() == expected
+    assert cache.stored_days() == {day(2): 1, day(1): 2}
+
+
+def test_a_wrong_publication_is_seen_and_undone(spark, command, messy_dir, target, tmp_path):
+    expected = stated_result("daily_curtailment_run", messy_dir)
+    command("replay", "--target", target.path)
+    target.replace(target.read().limit(0), [day(0)])
+    command("changes", "--target", target.path, "--since", 1, "--output", tmp_path / "changes")
+    changes = spark.read.parquet(str(tmp_path / "changes"))
+    assert changes.groupBy().sum("copies").first()[0] == -expected.num_rows
+    command("restore", "--target", target.path, "--version", 1)
+    assert_same_rows(target.read(), expected)
+
+
 def test_the_station_list_is_worked_out_once_and_counted_in_passing(
     spark, messy_dir, tmp_path, written_plans, monkeypatch
 ):
