@@ -69,15 +69,13 @@ class EliasFano:
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first value that is at least each target, and whether it equals it."""
-        # Ascending, and each only once, the questions walk through memory in one direction.
-        sought, asked_as = np.unique(targets, return_inverse=True)
         # The high bits end in spare zeros, so the last bucket is empty and lies after all values.
         last_bucket = 64 * len(self._high_words) - self._size - 1
-        buckets = np.minimum(sought >> self._width, last_bucket).astype(np.int64)
+        buckets = np.minimum(targets >> self._width, last_bucket).astype(np.int64)
         places = np.where(buckets > 0, self._bucket_ends(np.maximum(buckets - 1, 0)), 0)
-        ends, lows = self._bucket_ends(buckets), sought & self._low_mask
+        ends, lows = self._bucket_ends(buckets), targets & self._low_mask
 
-        equal = np.zeros(len(sought), bool)
+        equal = np.zeros(len(targets), bool)
         unsettled = np.flatnonzero(places < ends)
         while len(unsettled):
             first, end = places[unsettled], ends[unsettled]
@@ -88,7 +86,7 @@ class EliasFano:
             places[unsettled] = first = np.where(below, middle + 1, first)
             ends[unsettled] = end = np.where(below, end, middle)
             unsettled = unsettled[first < end]
-        return places[asked_as], equal[asked_as]
+        return places, equal
 
     def _bucket_ends(self, buckets: np.ndarray) -> np.ndarray:
         """How many values lie in each bucket and those before it."""

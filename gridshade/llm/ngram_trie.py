@@ -24,7 +24,7 @@ import pyarrow as pa
 from gridshade.llm import elias_fano
 from gridshade.llm.elias_fano import EliasFano
 from gridshade.llm.files import atomic_file, open_file
-from gridshade.llm.word_arrays import places_in, starts_of
+from gridshade.llm.word_arrays import places_in, run_heads, starts_of
 
 ABSENT = -1
 _QUANTISATION_STEPS = 256
@@ -273,13 +273,15 @@ class _Level:
     def find(self, parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each parent's child with the label, or `ABSENT`, and its rank among its siblings."""
         asked = np.flatnonzero(parents != ABSENT)
-        distinct, parent = np.unique(parents[asked], return_inverse=True)
+        # Ascending, and each only once, the questions walk through memory in one direction.
+        parent, label, asked_as = _children(parents[asked], labels[asked])
+        heads = run_heads(parent)
+        distinct, run = parent[heads], np.cumsum(heads) - 1
         first, end = self._pointers[distinct], self._pointers[distinct + 1]
-        targets = self._labels[first][parent] + labels[asked].astype(np.uint64) + 1
-        places, equal = self._labels.successor(targets)
+        places, equal = self._labels.successor(self._labels[first][run] + label.view(np.uint64) + 1)
         nodes, ranks = np.full(len(parents), ABSENT), np.zeros(len(parents), np.int64)
-        nodes[asked] = np.where(equal & (places <= end[parent]), places - 1, ABSENT)
-        ranks[asked] = places - 1 - first[parent]
+        nodes[asked] = np.where(equal & (places <= end[run]), places - 1, ABSENT)[asked_as]
+        ranks[asked] = (places - 1 - first[run])[asked_as]
         return nodes, ranks
 
 
