@@ -23,6 +23,7 @@ from gridshade.llm import packets, shared_counts, tasks
 from gridshade.llm.corpus import identified_texts
 from gridshade.llm.files import atomic_file, open_file, require_unused
 from gridshade.llm.lexicon import COMMON_SHARE, END, Lexicon, shard_among, tokenize
+from gridshade.llm.memory import on_small_pages
 from gridshade.llm.ngram_trie import Nodes, Trie, Trigrams, write_trie
 from gridshade.llm.relays import Route
 from gridshade.llm.tasks import Batches, GroupFunction
@@ -111,6 +112,7 @@ class LanguageModel:
     def _trie_path(self, shard: int) -> str:
         return f"{self.folder}/tries/{shard:08d}.arrow"
 
+    @on_small_pages
     def _count_trigrams(self, batches: Batches) -> Iterator[list[np.ndarray]]:
         lexicon = self.lexicon()
         for block in tasks.text_blocks(batches):
@@ -118,6 +120,7 @@ class LanguageModel:
             records = _summed([*trigrams, np.ones(len(trigrams.middle), np.int64)])
             yield _by_rarity(lexicon, records)
 
+    @on_small_pages
     def _sum_shard(
         self, work: str, shard_tokens: int, key: tuple[int], batches: Batches
     ) -> Batches:
@@ -137,6 +140,7 @@ class LanguageModel:
         _save_records(_records_path(work, *key), [column[order] for column in records])
         yield from shared_counts.offer(lexicon, *key, nodes)
 
+    @on_small_pages
     def _build_trie(
         self, work: str, counts_of_counts: np.ndarray, key: tuple[int], batches: Batches
     ) -> Batches:
@@ -154,12 +158,14 @@ class LanguageModel:
         )
         yield pa.record_batch({"shard": key, "trigrams": [len(counts)], "bytes": [size]})
 
+    @on_small_pages
     def _questions(self, batches: Batches) -> Iterator[list[np.ndarray]]:
         lexicon = self.lexicon()
         for block in tasks.text_blocks(batches):
             trigrams, lengths = lexicon.trigrams(block["text"])
             yield _by_rarity(lexicon, [*trigrams, np.repeat(block["doc_id"].to_numpy(), lengths)])
 
+    @on_small_pages
     def _answers(self, batches: Batches) -> Batches:
         lexicon = self.lexicon()
         for (shard,), questions in tasks.groups(batches, ["shard"]):
@@ -193,6 +199,7 @@ def _count_words(texts: DataFrame, shard_tokens: int, min_shards: int) -> Lexico
     )
 
 
+@on_small_pages
 def _word_counts(batches: Batches) -> Batches:
     for block in tasks.text_blocks(batches, size=4 * tasks.TEXT_BLOCK_BYTES):
         distinct, codes, _ = tokenize(block["text"])
