@@ -72,27 +72,35 @@ class EliasFano:
         # The high bits end in spare zeros, so the last bucket is empty and lies after all values.
         last_bucket = 64 * len(self._high_words) - self._size - 1
         buckets = np.minimum(targets >> self._width, last_bucket).astype(np.int64)
-        places = np.where(buckets > 0, self._bucket_ends(np.maximum(buckets - 1, 0)), 0)
-        ends, lows = self._bucket_ends(buckets), targets & self._low_mask
-
-        equal = np.zeros(len(targets), bool)
-        unsettled = np.flatnonzero(places < ends)
-        while len(unsettled):
-            first, end = places[unsettled], ends[unsettled]
-            middle = (first + end) >> 1
-            found, wanted = self._lows(middle), lows[unsettled]
+        places, sizes = self._spans(buckets)
+
+        equal, asked = np.zeros(len(targets), bool), np.flatnonzero(sizes > 0)
+        first, size, wanted = places[asked], sizes[asked], targets[asked] & self._low_mask
+        while len(asked):
+            half = size >> 1
+            found = self._lows(first + half)
             below = found < wanted
-            equal[unsettled] |= found == wanted
-            places[unsettled] = first = np.where(below, middle + 1, first)
-            ends[unsettled] = end = np.where(below, end, middle)
-            unsettled = unsettled[first < end]
+            equal[asked.compress(found == wanted)] = True
+            places[asked] = first = first + below * (half + 1)
+            size = (size - below) >> 1
+            unsettled = np.flatnonzero(size > 0)
+            asked, first, size, wanted = (part[unsettled] for part in (asked, first, size, wanted))
         return places, equal
 
-    def _bucket_ends(self, buckets: np.ndarray) -> np.ndarray:
-        """How many values lie in each bucket and those before it."""
-        return self._select(0, buckets) - buckets
+    def _spans(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each bucket's first value, and how many it holds."""
+        starts = (self._select(0, np.maximum(buckets - 1, 0)) + 1) * (buckets > 0)
+        shift = starts & 63
+        rest = self._high_words[starts >> 6] >> shift.view(np.uint64)
+        sizes = np.bitwise_count(rest & ~(rest + 1)).astype(np.int64)
+        # Only a run of ones that reaches the end of its word takes a second search.
+        cut = np.flatnonzero(shift + sizes == 64)
+        sizes[cut] = self._select(0, buckets[cut]) - starts[cut]
+        return starts - buckets, sizes
 
     def _lows(self, places: np.ndarray) -> np.ndarray:
+        if not self._width:
+            return np.zeros(len(places), np.uint64)
         bits = places * self._width
         word, shift = bits >> 6, (bits & 63).view(np.uint64)
         lows = self._low_words[word] >> shift | self._low_words[word + 1] << 1 << (63 - shift)

@@ -170,7 +170,7 @@ class LanguageModel:
         lexicon = self.lexicon()
         for (shard,), questions in tasks.groups(batches, ["shard"]):
             trie = Trie(self._trie_path(shard))
-            for block in tasks.text_blocks(questions, "packet", 1 << 19):
+            for block in tasks.text_blocks(questions, "packet", 1 << 20):
                 *trigrams, doc_ids = packets.unpack(block, _RECORD_TYPES)
                 yield _partial_scores(lexicon, trie, Trigrams(*trigrams), doc_ids)
 

@@ -28,6 +28,7 @@ from gridshade.llm.word_arrays import places_in, run_heads, starts_of
 
 ABSENT = -1
 _QUANTISATION_STEPS = 256
+_FEW_RUNS = 8
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
 Sections = dict[str, np.ndarray]
@@ -103,7 +104,7 @@ class Nodes:
         more_roots: np.ndarray | None = None,
     ) -> None:
         middles = trigrams.middle if more_roots is None else np.append(trigrams.middle, more_roots)
-        self.roots, root = np.unique(middles, return_inverse=True)
+        self.roots, root = _numbered(middles)
         root, inside = root[: len(counts)], ~np.broadcast_to(opens, counts.shape)
         self.root_counts = np.bincount(root, counts, len(self.roots)).astype(np.int64)
         self.bigram_root, self.bigram_label, self.bigram = _children(root, trigrams.after)
@@ -228,7 +229,7 @@ class Trie:
 
     def look_up(self, trigrams: Trigrams) -> Lookup:
         """Descend as far as each trigram was seen."""
-        middles, asked_as = np.unique(trigrams.middle, return_inverse=True)
+        middles, asked_as = _numbered(trigrams.middle)
         places, found = self._roots.successor(middles)
         counts = (self._root_totals[places + found] - self._root_totals[places]).view(np.int64)
         root = np.where(found, places, ABSENT)[asked_as]
@@ -276,7 +277,7 @@ class _Level:
         # Ascending, and each only once, the questions walk through memory in one direction.
         parent, label, asked_as = _children(parents[asked], labels[asked])
         heads = run_heads(parent)
-        distinct, run = parent[heads], np.cumsum(heads) - 1
+        distinct, run = parent.compress(heads), np.cumsum(heads) - 1
         first, end = self._pointers[distinct], self._pointers[distinct + 1]
         places, equal = self._labels.successor(self._labels[first][run] + label.view(np.uint64) + 1)
         nodes, ranks = np.full(len(parents), ABSENT), np.zeros(len(parents), np.int64)
@@ -303,7 +304,7 @@ class _Quantised:
         """The nodes' values; 0 for `ABSENT`."""
         if not len(self._codes):
             return np.zeros(len(nodes))
-        return np.where(nodes == ABSENT, 0.0, self._means[self._codes[nodes]])
+        return np.where(nodes == ABSENT, 0.0, self._means.take(self._codes[nodes]))
 
 
 def _encode_sequence(name: str, values: np.ndarray) -> Sections:
@@ -315,9 +316,20 @@ def _sequence(sections: Sections, name: str) -> EliasFano:
     return EliasFano(sections[name], sections.get(f"{name}_samples"))
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and each key's place among them."""
+    # Stored records come in a few ascending runs, which a stable sort merges in linear time.
+    in_runs = np.count_nonzero(keys[1:] < keys[:-1]) < _FEW_RUNS
+    order = np.argsort(keys, stable=bool(in_runs))
+    ascending = keys[order]
+    heads, places = run_heads(ascending), np.empty(len(keys), np.int64)
+    places[order] = np.cumsum(heads) - 1
+    return ascending.compress(heads), places
+
+
 def _children(parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct (parent, label) nodes in trie order, and the node of each row."""
-    nodes, node_of_row = np.unique(parents << 32 | labels, return_inverse=True)
+    nodes, node_of_row = _numbered(parents << 32 | labels)
     return nodes >> 32, nodes & 0xFFFFFFFF, node_of_row
 
 
