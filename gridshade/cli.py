@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -125,6 +125,12 @@ def parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     which = folders.add_mutually_exclusive_group()
     which.add_argument("--version", type=int, help="as of so many commits (default: the latest)")
     which.add_argument("--superseded", action="store_true", help="those of earlier versions only")
+    which.add_argument(
+        "--abandoned",
+        type=float,
+        metavar="HOURS",
+        help="those of writes that began over so many hours ago and never committed",
+    )
 
     query = add_command("query", _Run.query, reported)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
@@ -200,8 +206,13 @@ class _Run:
     def folders(self) -> None:
         """List the Parquet folders that make up the result table."""
         table = self._snapshots()
-        superseded, version = self.options.superseded, self.options.version
-        for path in table.superseded_folders() if superseded else table.folders(version=version):
+        if self.options.abandoned is not None:
+            paths = table.abandoned_folders(timedelta(hours=self.options.abandoned))
+        elif self.options.superseded:
+            paths = table.superseded_folders()
+        else:
+            paths = table.folders(version=self.options.version)
+        for path in paths:
             print(path)
 
     def query(self) -> None:

@@ -1,7 +1,9 @@
 """A table of days in which any number of days are replaced, or cleared, in one step."""
 
+import re
+import time
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,9 @@ from gridshade.sources.manifest import Manifest
 from gridshade.sources.partitioned import PartitionedTable, read_folders
 from gridshade.sources.storage import Storage
 
+# A batch is named by the second in which its write began, since not all storage dates its folders.
+_BATCH_NAME = re.compile(r"(\d+)-[0-9a-f]{32}")
+
 
 class SnapshotTable:
     """Parquet files under `path`, and a manifest that names the folder of each `report_date`.
@@ -35,7 +40,7 @@ class SnapshotTable:
         A row of any other day fails the write, and nothing changes.
         """
         # The underscore keeps a reader that ignores the manifest from mixing versions.
-        batch = f"_batches/{uuid4().hex}"
+        batch = f"_batches/{int(time.time())}-{uuid4().hex}"
         targets = {str(day): f"{batch}/day={day}" for day in days}
         dated = confined_to(rows.select(self.schema.names), "report_date", targets)
         by_day = dated.withColumn("day", F.col("report_date")).hint("rebalance", "day")
@@ -94,6 +99,20 @@ class SnapshotTable:
             ever |= latest
         return sorted(filter(self._storage.exists, ever - latest))
 
+    def abandoned_folders(self, longest_write: timedelta) -> list[str]:
+        """What stopped or failed writes left: folders that no version names or ever named.
+
+        A write that began less than `longest_write` ago may yet commit, so its folder is left out.
+        """
+        if longest_write <= timedelta():
+            raise ValueError("a write takes some time, so longest_write must be above zero")
+        cutoff = time.time() - longest_write.total_seconds()
+        names = map(_BATCH_NAME.fullmatch, self._storage.names(f"{self.path}/_batches"))
+        unnamed = {f"_batches/{name[0]}" for name in names if name and int(name[1]) < cutoff}
+        for held in self.manifest.documents():
+            unnamed -= {folder.rpartition("/")[0] for folder in held.values()}
+        return [f"{self.path}/{batch}" for batch in sorted(unnamed)]
+
     def _commit(self, days: set[str], folders: dict[str, str]) -> int:
         """Point `days` at their `folders`, and empty those that have none."""
         return self.manifest.commit(

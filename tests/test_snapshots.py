@@ -1,14 +1,19 @@
 """Commits are whole and never lost, wherever a writer stops and however writers overlap."""
 
 import shutil
+import time
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from gridshade import cli
 from gridshade.concurrency import side_by_side
 from gridshade.schemas import DATE, LONG, table_schema
+from gridshade.sources import snapshots
 from gridshade.sources.manifest import CommitConflict, Manifest
 from gridshade.sources.partitioned import PartitionedTable
 from gridshade.sources.snapshots import SnapshotTable, open_daily_table
@@ -78,6 +83,24 @@ def test_a_stopped_replay_shows_all_of_its_days_or_none(table, monkeypatch, step
     assert rows_of(table.read()) == REPLAYED
 
 
+def test_only_old_writes_that_never_committed_are_abandoned(spark, table, monkeypatch, capsys):
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Storage, "rename", Mock(side_effect=InterruptedError))
+        replay(table)
+    replay(table)
+    Path(table.path, "_batches", "1-notes").mkdir()
+    assert table.abandoned_folders(timedelta(hours=1)) == []
+    with pytest.raises(ValueError):
+        table.abandoned_folders(timedelta())
+
+    monkeypatch.setattr(snapshots, "time", Mock(time=lambda: time.time() + 2 * 3600))
+    cli.run(spark, cli.parse(["folders", "--target", table.path, "--abandoned", "1"]))
+    (abandoned,) = capsys.readouterr().out.split()
+    shutil.rmtree(abandoned)
+    assert rows_of(table.read()) == REPLAYED
+    assert rows_of(table.read(version=1)) == STORED
+
+
 def test_a_reader_keeps_its_snapshot_and_earlier_versions_stay_readable(table):
     begun = table.read()
     replay(table)
