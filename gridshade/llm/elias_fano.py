@@ -3,8 +3,8 @@
 Each value is cut in two. The low bits are stored side by side; the high bits are stored in unary,
 as a one for every value and a zero for every step to the next bucket (Vigna, "Quasi-succinct
 indices", 2013). Samples of under one more bit per value lead to the n-th one or zero, so a mapped
-file is searched in place and nothing is unpacked. All operations take whole arrays of questions,
-and are fastest if these ascend.
+file is searched in place. All operations take whole arrays of questions, and are fastest if these
+ascend: where they lie close together, the short stretch that they cover is read in one go.
 """
 
 import numpy as np
@@ -12,6 +12,10 @@ import numpy as np
 _HEADER_WORDS = 3
 # The high bits are sampled every so many words.
 _SAMPLE_WORDS = 4
+# The working arrays of so many questions stay in a core's own cache.
+_QUESTIONS_AT_ONCE = 1 << 14
+# Reading so many values in a row costs about as much as finding one.
+_SCANNED_PER_QUESTION = 8
 
 _EACH_BYTE = np.uint64(0x0101010101010101)
 _TOP_OF_EACH_BYTE = _EACH_BYTE << 7
@@ -28,10 +32,11 @@ def encode(values: np.ndarray) -> np.ndarray:
     places = np.arange(size, dtype=np.uint64)
 
     lows = values & np.uint64((1 << width) - 1)
-    word, shift = np.divmod(places * np.uint64(width), np.uint64(64))
+    bits = places * np.uint64(width)
+    word, shift = (bits >> 6).view(np.int64), bits & 63
     low_words = np.zeros(size * width // 64 + 2, np.uint64)
-    np.add.at(low_words, word.view(np.int64), lows << shift)
-    np.add.at(low_words, word.view(np.int64) + 1, (lows >> 1) >> (63 - shift))
+    np.add.at(low_words, word, lows << shift)
+    np.add.at(low_words[1:], word, lows >> (64 - shift))
 
     high_bits = np.zeros((size + (largest >> width)) // 64 * 64 + 128, bool)
     high_bits[((values >> width) + places).view(np.int64)] = True
@@ -63,32 +68,64 @@ class EliasFano:
         return self._size
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        places = places.astype(np.int64, copy=False)
-        highs = (self._select(1, places) - places).view(np.uint64)
-        return highs << self._width | self._lows(places)
+        return np.concatenate([*map(self._values, _pieces(places.astype(np.int64, copy=False)))])
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first value that is at least each target, and whether it equals it."""
+        places, equal = zip(*map(self._successor, _pieces(targets)), strict=True)
+        return np.concatenate(places), np.concatenate(equal)
+
+    def _values(self, places: np.ndarray) -> np.ndarray:
+        first, end = places.min(initial=self._size), places.max(initial=-1) + 1
+        if 0 < end - first <= _SCANNED_PER_QUESTION * len(places):
+            return self._scan(first, end)[places - first]
+        return self._decode(places, self._select(1, places))
+
+    def _successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        largest = targets.max(initial=0)
+        starts, sizes = self._spans(np.array([targets.min(initial=largest), largest]))
+        first, end = starts[0], starts[1] + sizes[1]
+        if not 0 < end - first <= _SCANNED_PER_QUESTION * len(targets):
+            return self._search(targets)
+        values = self._scan(first, end)
+        places = np.searchsorted(values, targets)
+        return first + places, values.take(places, mode="clip") == targets
+
+    def _scan(self, first: int, end: int) -> np.ndarray:
+        """The values of a range of places, for the price of two selects."""
+        start, last = self._select(1, np.array([first, end - 1])).tolist()
+        words = self._high_words[start >> 6 : (last >> 6) + 1]
+        bits = np.unpackbits(words.view(np.uint8), bitorder="little").view(bool)
+        ones = np.flatnonzero(bits[start & 63 :])[: end - first] + start
+        return self._decode(np.arange(first, end), ones)
+
+    def _decode(self, places: np.ndarray, ones: np.ndarray) -> np.ndarray:
+        return (ones - places).view(np.uint64) << self._width | self._lows(places)
+
+    def _search(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As `successor`, by bisecting each target's bucket."""
+        places, sizes = self._spans(targets)
+        wanted = targets & self._low_mask
+
+        # Ordered by the halvings that their buckets need, the unsettled searches are the last ones.
+        crowded = np.flatnonzero(sizes > 1)
+        halvings = np.frexp(sizes[crowded] - 1)[1].astype(np.uint8)
+        crowded = crowded[np.argsort(halvings, stable=True)]
+        below, size, limit = places[crowded] - 1, sizes[crowded], wanted[crowded]
+        for settled in np.cumsum(np.bincount(halvings))[:-1].tolist():
+            half = size[settled:] >> 1
+            below[settled:] += half * (self._lows(below[settled:] + half) < limit[settled:])
+            size[settled:] -= half
+        places[crowded] = below + 1
+
+        nearest, filled = self._lows(places), sizes > 0
+        return places + (filled & (nearest < wanted)), filled & (nearest == wanted)
+
+    def _spans(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of the first value in each target's bucket, and how many that holds."""
         # The high bits end in spare zeros, so the last bucket is empty and lies after all values.
         last_bucket = 64 * len(self._high_words) - self._size - 1
-        buckets = np.minimum(targets >> self._width, last_bucket).astype(np.int64)
-        places, sizes = self._spans(buckets)
-
-        equal, asked = np.zeros(len(targets), bool), np.flatnonzero(sizes > 0)
-        first, size, wanted = places[asked], sizes[asked], targets[asked] & self._low_mask
-        while len(asked):
-            half = size >> 1
-            found = self._lows(first + half)
-            below = found < wanted
-            equal[asked.compress(found == wanted)] = True
-            places[asked] = first = first + below * (half + 1)
-            size = (size - below) >> 1
-            unsettled = np.flatnonzero(size > 0)
-            asked, first, size, wanted = (part[unsettled] for part in (asked, first, size, wanted))
-        return places, equal
-
-    def _spans(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each bucket's first value, and how many it holds."""
+        buckets = np.minimum(targets >> self._width, last_bucket).view(np.int64)
         starts = (self._select(0, np.maximum(buckets - 1, 0)) + 1) * (buckets > 0)
         shift = starts & 63
         rest = self._high_words[starts >> 6] >> shift.view(np.uint64)
@@ -103,7 +140,7 @@ class EliasFano:
             return np.zeros(len(places), np.uint64)
         bits = places * self._width
         word, shift = bits >> 6, (bits & 63).view(np.uint64)
-        lows = self._low_words[word] >> shift | self._low_words[word + 1] << 1 << (63 - shift)
+        lows = self._low_words[word] >> shift | self._low_words[1:][word] << (64 - shift)
         return lows & self._low_mask
 
     def _select(self, bit: int, ranks: np.ndarray) -> np.ndarray:
@@ -121,6 +158,10 @@ class EliasFano:
         return 64 * word + _nth_one(words if bit else ~words, left)
 
 
+def _pieces(questions: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(questions, len(questions) // _QUESTIONS_AT_ONCE + 1)
+
+
 def _high_words(words: np.ndarray) -> np.ndarray:
     return words[_HEADER_WORDS + int(words[_HEADER_WORDS - 1]) :]
 

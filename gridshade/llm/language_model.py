@@ -27,11 +27,13 @@ from gridshade.llm.memory import on_small_pages
 from gridshade.llm.ngram_trie import Nodes, Trie, Trigrams, write_trie
 from gridshade.llm.relays import Route
 from gridshade.llm.tasks import Batches, GroupFunction
-from gridshade.llm.word_arrays import combine, run_heads
+from gridshade.llm.word_arrays import ascending_order, combine, numbered_as_met, run_heads
 
 _RECORD_TYPES = (np.uint64, np.uint32, np.uint32, np.int64)
 # A task that asks several tries about the same documents adds their answers up before the shuffle.
 _TRIES_PER_TASK = 4
+# Answering packets of so many bytes at once takes less memory than building a trie.
+_QUESTION_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -136,7 +138,7 @@ class LanguageModel:
         lexicon, trigrams = self.lexicon(), Trigrams(*records[:3])
         nodes = Nodes(trigrams, records[3], lexicon.is_start(trigrams.middle))
         # In the trie's order the records compress far better.
-        order = np.argsort(nodes.bigram)
+        order = ascending_order(nodes.bigram)
         _save_records(_records_path(work, *key), [column[order] for column in records])
         yield from shared_counts.offer(lexicon, *key, nodes)
 
@@ -170,7 +172,7 @@ class LanguageModel:
         lexicon = self.lexicon()
         for (shard,), questions in tasks.groups(batches, ["shard"]):
             trie = Trie(self._trie_path(shard))
-            for block in tasks.text_blocks(questions, "packet", 1 << 20):
+            for block in tasks.text_blocks(questions, "packet", _QUESTION_BYTES):
                 *trigrams, doc_ids = packets.unpack(block, _RECORD_TYPES)
                 yield _partial_scores(lexicon, trie, Trigrams(*trigrams), doc_ids)
 
@@ -260,7 +262,7 @@ def _partial_scores(
     score = found.log_probability + found.next_backoff + rare_is_new * base
     score[common_is_new] += np.log10(lexicon.unigram(trigrams.after[common_is_new], 0))
     known = lexicon.counts(trigrams.middle, found.middle_count) > 0
-    ids, doc = np.unique(doc_ids, return_inverse=True)
+    ids, doc = numbered_as_met(doc_ids)
     return pa.record_batch(
         {
             "doc_id": ids,

@@ -24,7 +24,13 @@ import pyarrow as pa
 from gridshade.llm import elias_fano
 from gridshade.llm.elias_fano import EliasFano
 from gridshade.llm.files import atomic_file, open_file
-from gridshade.llm.word_arrays import places_in, run_heads, starts_of
+from gridshade.llm.word_arrays import (
+    ascending_order,
+    numbered_as_met,
+    places_in,
+    run_heads,
+    starts_of,
+)
 
 ABSENT = -1
 _QUANTISATION_STEPS = 256
@@ -70,9 +76,11 @@ class Keyed(NamedTuple):
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of `keys` are present, as places among them, and their values."""
-        places = places_in(self.keys, keys)
+        # A rough order is enough to keep one search close to the one before.
+        order = ascending_order(keys >> 24)
+        places = places_in(self.keys, keys[order])
         present = np.flatnonzero(places >= 0)
-        return present, self.values[:, places[present]]
+        return order[present], self.values.take(places[present], axis=1)
 
 
 class SharedCounts(NamedTuple):
@@ -104,7 +112,7 @@ class Nodes:
         more_roots: np.ndarray | None = None,
     ) -> None:
         middles = trigrams.middle if more_roots is None else np.append(trigrams.middle, more_roots)
-        self.roots, root = _numbered(middles)
+        self.roots, root = _numbered_words(middles)
         root, inside = root[: len(counts)], ~np.broadcast_to(opens, counts.shape)
         self.root_counts = np.bincount(root, counts, len(self.roots)).astype(np.int64)
         self.bigram_root, self.bigram_label, self.bigram = _children(root, trigrams.after)
@@ -187,7 +195,7 @@ def write_trie(
 
     first_bigrams = starts_of(np.bincount(bigram_root))
     rank = (np.arange(len(bigrams)) - first_bigrams[bigram_root])[nodes.trigram_bigram]
-    order = np.argsort(pair << 32 | rank)
+    order = ascending_order(pair * (rank.max(initial=0) + 1) + rank)
     sections = {
         **_encode_sequence("roots", roots),
         **_encode_sequence("root_totals", np.concatenate([[0], np.cumsum(nodes.root_counts)])),
@@ -229,13 +237,14 @@ class Trie:
 
     def look_up(self, trigrams: Trigrams) -> Lookup:
         """Descend as far as each trigram was seen."""
-        middles, asked_as = _numbered(trigrams.middle)
+        middles, asked_as = _numbered_words(trigrams.middle)
         places, found = self._roots.successor(middles)
         counts = (self._root_totals[places + found] - self._root_totals[places]).view(np.int64)
         root = np.where(found, places, ABSENT)[asked_as]
-        bigram, rank = self._bigrams.find(root, trigrams.after)
-        pair, _ = self._pairs.find(root, trigrams.before)
-        trigram, _ = self._trigrams.find(np.where(bigram == ABSENT, ABSENT, pair), rank)
+        bigram = self._bigrams.find(root, trigrams.after)
+        rank = bigram - self._bigrams.first_children(places)[asked_as]
+        pair = self._pairs.find(root, trigrams.before)
+        trigram = self._trigrams.find(np.where(bigram == ABSENT, ABSENT, pair), rank)
 
         shorter = self._pair_backoff[pair] + np.where(
             bigram == ABSENT, self._root_backoff[root], self._bigram_probability[bigram]
@@ -271,19 +280,22 @@ class _Level:
             **_encode_sequence(f"{name}_labels", np.append(0, bases[parents] + labels + 1)),
         }
 
-    def find(self, parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each parent's child with the label, or `ABSENT`, and its rank among its siblings."""
+    def first_children(self, parents: np.ndarray) -> np.ndarray:
+        """The node at which each parent's children begin."""
+        return self._pointers[parents].view(np.int64)
+
+    def find(self, parents: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Each parent's child with the label, or `ABSENT`."""
         asked = np.flatnonzero(parents != ABSENT)
         # Ascending, and each only once, the questions walk through memory in one direction.
         parent, label, asked_as = _children(parents[asked], labels[asked])
         heads = run_heads(parent)
         distinct, run = parent.compress(heads), np.cumsum(heads) - 1
-        first, end = self._pointers[distinct], self._pointers[distinct + 1]
+        first, end = self.first_children(distinct), self.first_children(distinct + 1)
         places, equal = self._labels.successor(self._labels[first][run] + label.view(np.uint64) + 1)
-        nodes, ranks = np.full(len(parents), ABSENT), np.zeros(len(parents), np.int64)
+        nodes = np.full(len(parents), ABSENT)
         nodes[asked] = np.where(equal & (places <= end[run]), places - 1, ABSENT)[asked_as]
-        ranks[asked] = (places - 1 - first[run])[asked_as]
-        return nodes, ranks
+        return nodes
 
 
 class _Quantised:
@@ -320,17 +332,25 @@ def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and each key's place among them."""
     # Stored records come in a few ascending runs, which a stable sort merges in linear time.
     in_runs = np.count_nonzero(keys[1:] < keys[:-1]) < _FEW_RUNS
-    order = np.argsort(keys, stable=bool(in_runs))
+    order = np.argsort(keys, stable=True) if in_runs else ascending_order(keys)
     ascending = keys[order]
     heads, places = run_heads(ascending), np.empty(len(keys), np.int64)
     places[order] = np.cumsum(heads) - 1
     return ascending.compress(heads), places
 
 
+def _numbered_words(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As `_numbered`. Words repeat so much that it pays to sort only the distinct ones."""
+    met, met_as = numbered_as_met(words)
+    distinct, places = _numbered(met)
+    return distinct, places[met_as]
+
+
 def _children(parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct (parent, label) nodes in trie order, and the node of each row."""
-    nodes, node_of_row = _numbered(parents << 32 | labels)
-    return nodes >> 32, nodes & 0xFFFFFFFF, node_of_row
+    width = int(labels.max(initial=0)).bit_length()
+    nodes, node_of_row = _numbered(parents << width | labels)
+    return nodes >> width, nodes & (1 << width) - 1, node_of_row
 
 
 def _interpolate(

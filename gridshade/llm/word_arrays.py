@@ -87,6 +87,30 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
+def ascending_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of integers that aren't negative.
+
+    Sorting numbers that carry their place in their low bits is several times faster than
+    `argsort`, above all where keys repeat. Keys too wide for that go by their low bits first.
+    """
+    keys, place_bits = keys.astype(np.uint64), len(keys).bit_length()
+    excess = int(keys.max(initial=0)).bit_length() + place_bits - 64
+    if excess > 0:
+        by_low_bits = ascending_order(keys & (1 << excess) - 1)
+        return by_low_bits[ascending_order(keys[by_low_bits] >> excess)]
+    keys <<= place_bits
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    keys &= (1 << place_bits) - 1
+    return keys.view(np.int64)
+
+
+def numbered_as_met(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in the order in which they first occur, and each one's place there."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+
+
 def places_in(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Where each value stands in an ascending array; -1 if it is absent."""
     if not len(ascending):

@@ -11,11 +11,19 @@ from hypothesis import strategies as st
 from gridshade.llm import elias_fano, packets
 from gridshade.llm.language_model import LanguageModel
 from gridshade.llm.ngram_trie import Trie, Trigrams, write_trie
+from gridshade.llm.word_arrays import ascending_order
 from tests.llm.texts import ODD_TEXTS, ascii_lower, by_id, documents, prose, with_odd_rows, words
 
 NUMBERS = st.one_of(st.integers(0, 300), st.integers(0, 2**64 - 1))
 
 
+@given(st.lists(NUMBERS))
+def test_ascending_order_is_the_stable_order_of_narrow_and_wide_keys(numbers):
+    keys = np.array(numbers * 2, np.uint64)
+    assert ascending_order(keys).tolist() == np.argsort(keys, stable=True).tolist()
+    assert keys.tolist() == numbers * 2
+
+
 @given(st.lists(NUMBERS), st.lists(NUMBERS))
 def test_elias_fano_agrees_with_the_plain_array(values, others):
     values = np.sort(np.array(values, np.uint64))
@@ -37,7 +45,10 @@ def test_elias_fano_takes_about_two_bits_more_than_the_gaps():
     [[0, 1, 2], [0] * 500 + [10**9], [1] * 300 + [10**6], [10**12]],
     ids=["dense", "long runs of equals", "crowded buckets", "even"],
 )
-def test_elias_fano_finds_its_way_across_many_samples(gaps):
+@pytest.mark.parametrize("scanned", [0, 8, 10**9], ids=["bisected", "mixed", "scanned"])
+def test_elias_fano_finds_its_way_across_many_samples(gaps, scanned, monkeypatch):
+    monkeypatch.setattr(elias_fano, "_SCANNED_PER_QUESTION", scanned)
+    monkeypatch.setattr(elias_fano, "_QUESTIONS_AT_ONCE", 1000)
     rng = np.random.default_rng(2)
     values = np.cumsum(rng.choice(gaps, 20_000)).astype(np.uint64)
     sequence = elias_fano.EliasFano(elias_fano.encode(values))
