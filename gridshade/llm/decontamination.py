@@ -1,10 +1,11 @@
 """Find documents that quote or paraphrase benchmark items, by latent semantic retrieval.
 
-One scan counts document frequencies over the whole corpus. A distributed randomised SVD then finds
-the latent space of the TF-IDF passages, and a second scan projects every passage of every document,
-searches the benchmark's passages by cosine, and checks the candidates by longest common
-subsequence, shared phrases and answers. Items shorter than a quotation are also looked up whole. No
-text is shuffled. A large benchmark gets a space for each of its blocks, and one scan serves many.
+One scan counts document frequencies over the whole corpus, and a second sums the products of terms
+over all its TF-IDF passages. A distributed randomised SVD of these sums finds the passages' latent
+space. A last scan projects every passage of every document, searches the benchmark's passages by
+cosine, and checks the candidates by longest common subsequence, shared phrases and answers. Items
+shorter than a quotation are also looked up whole. No text is shuffled. A large benchmark gets a
+space for each of its blocks; each takes a scan to fit, and one scan searches many.
 
 Odd rows: a null or empty text leaks nothing; texts of any length are searched whole; a document or
 item without an id is ignored; rows that share a `doc_id` are one document, contaminated if any of
@@ -31,12 +32,14 @@ from gridshade.llm import tasks
 from gridshade.llm.corpus import quoted
 from gridshade.llm.latent_index import LatentIndex
 from gridshade.llm.leak_checks import Item, LeakRules
+from gridshade.llm.memory import on_small_pages
 from gridshade.llm.passages import STRIDE, CorpusFrequencies, Terms, TermSpace
 from gridshade.llm.short_items import ShortItems
 from gridshade.llm.tasks import Batches
 
 _SENTENCE_BREAK = re.compile(r"(?<=[.?!:])\s+|(?<=[。？！：])(?=.)|\n")
-_LOTS = 1 << 40
+# Each task of a fit sends on a matrix of sums, so it should read far more than that.
+_TERMS_PER_TASK = 8_000_000
 _LEAK_SCHEMA = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -59,15 +62,12 @@ class Retrieval:
         rank: dimensions of the latent space.
         min_cosine: the least similarity of a candidate. A 13-term quotation has about 0.4, but only
             half of that if its terms are common.
-        sample_terms: the space is fitted on the benchmark and on whole documents, drawn by their
-            id's hash, with about so many terms in all. Every document is searched.
         block_words: about so many words of the benchmark share a space, which takes some 6 MB.
         blocks_per_scan: so many blocks are broadcast at once, and searched in one scan.
     """
 
     rank: int = 192
     min_cosine: float = 0.18
-    sample_terms: int = 300_000
     block_words: int = 30_000
     blocks_per_scan: int = 24
 
@@ -104,18 +104,15 @@ def find_leaks(
         return spark.createDataFrame(_LEAK_SCHEMA.empty_table(), schema)
 
     frequencies = CorpusFrequencies.count(texts)
-    share = min(retrieval.sample_terms / max(frequencies.terms, 1), 1)
-    drawn = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS)) < share * _LOTS)
-    sample = tasks.write_down(drawn.select("text").distinct(), "corpus-sample")
-
     blocks = math.ceil(words / retrieval.block_words)
-    # The sample as a whole weighs no more than a block, so that it can't crowd the items out.
-    weight = min(math.sqrt(words / blocks / max(share * frequencies.terms, 1)), 1.0)
-    sample = sample.withColumn("weight", F.lit(weight))
+    # The corpus as a whole weighs no more than a block, so that it can't crowd the items out.
+    weight = min(math.sqrt(words / blocks / max(frequencies.terms, 1)), 1.0)
+    parts = max(frequencies.terms // _TERMS_PER_TASK, 2 * spark.sparkContext.defaultParallelism)
+    corpus = texts.select("text", F.lit(weight).alias("weight")).coalesce(parts)
 
     def indexed(number: int) -> _BenchmarkBlock | None:
         own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        return _BenchmarkBlock.index(own, sample, frequencies, retrieval.rank, rules.run_terms)
+        return _BenchmarkBlock.index(own, corpus, frequencies, retrieval.rank, rules.run_terms)
 
     found = []
     for some in batched(filter(None, map(indexed, range(blocks))), retrieval.blocks_per_scan):
@@ -159,7 +156,7 @@ class _BenchmarkBlock:
 
     @staticmethod
     def index(
-        items: DataFrame, sample: DataFrame, frequencies: CorpusFrequencies, rank: int, short: int
+        items: DataFrame, corpus: DataFrame, frequencies: CorpusFrequencies, rank: int, short: int
     ) -> "_BenchmarkBlock | None":
         rows = sorted(items.distinct().collect(), key=lambda row: (row.item_id, row.text))
         terms = Terms.of(pa.array([row.text for row in rows] or [""]))
@@ -167,7 +164,7 @@ class _BenchmarkBlock:
             return None
         answers = [row.answer or _SENTENCE_BREAK.split(row.text.strip())[-1] for row in rows]
         lengths = Terms.of(pa.array(answers)).counts.tolist()
-        fitted_on = sample.union(items.select("text", F.lit(1.0)))
+        fitted_on = corpus.union(items.select("text", F.lit(1.0)))
         return _BenchmarkBlock(
             [row.item_id for row in rows],
             [Item(terms.of_text(n).tolist(), length) for n, length in enumerate(lengths)],
@@ -210,6 +207,7 @@ def _count_terms(batches: Batches) -> Batches:
         yield pa.record_batch({"terms": Terms.of(items["text"]).counts})
 
 
+@on_small_pages
 def _search(blocks: Broadcast, rules: LeakRules, min_cosine: float, batches: Batches) -> Batches:
     for docs in tasks.text_blocks(batches):
         terms, doc_ids = Terms.of(docs["text"]), docs["doc_id"].to_pylist()

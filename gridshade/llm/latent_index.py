@@ -2,18 +2,13 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gridshade.llm import tasks
 from gridshade.llm.passages import Terms, TermSpace
 from gridshade.llm.randomized_svd import right_singular_vectors
-from gridshade.llm.tasks import Batches
+from gridshade.llm.term_pairs import gram_rows
 
 _PASSAGES_AT_ONCE = 512
 
@@ -37,15 +32,7 @@ class LatentIndex:
     @staticmethod
     def fit(indexed: Terms, space: TermSpace, texts: DataFrame, rank: int) -> "LatentIndex":
         """Index passages in the space that spans those of `texts` (`text`, `weight`) best."""
-        shared = texts.sparkSession.sparkContext.broadcast(space)
-        rows = tasks.map_batches(
-            texts.select("text", F.col("weight").cast("double")),
-            partial(_matrix_rows, shared),
-            "columns array<int>, values array<double>",
-        )
-        rows = tasks.write_down(rows.hint("rebalance"), "passage-vectors")
-        shared.destroy()
-        basis = right_singular_vectors(rows, len(space), rank)[1]
+        basis = right_singular_vectors(gram_rows(texts, space), len(space), rank)[1]
         weighted = np.vstack([basis * space.idf[:, None], np.zeros(basis.shape[1])])
         term_vectors = weighted.astype(np.float32)
         latent = _project(term_vectors, *space.vectors(indexed))
@@ -72,20 +59,3 @@ def _project(term_vectors: np.ndarray, columns: np.ndarray, lengths: np.ndarray)
             break
         latent += term_vectors.take(terms, axis=0)
     return latent / lengths[:, None]
-
-
-def _matrix_rows(shared: Broadcast, batches: Batches) -> Batches:
-    for block in tasks.text_blocks(batches):
-        space, terms = shared.value, Terms.of(block["text"])
-        columns, lengths = space.vectors(terms)
-        known = columns < len(space)
-        counts = known.sum(axis=1)
-        scales = block["weight"].to_numpy()[terms.passages()[0]] / lengths
-        values = space.idf[columns[known]] * np.repeat(scales, counts)
-        offsets = np.concatenate([[0], np.cumsum(counts)])
-        yield pa.record_batch(
-            {
-                "columns": pa.ListArray.from_arrays(offsets, columns[known]),
-                "values": pa.ListArray.from_arrays(offsets, values),
-            }
-        )

@@ -8,15 +8,16 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gridshade.llm import tasks
+from gridshade.llm import tasks, term_pairs
 from gridshade.llm.decontamination import (
     Retrieval,
     drop_contaminated,
     find_leaks,
     flag_contaminated,
 )
+from gridshade.llm.latent_index import LatentIndex
 from gridshade.llm.leak_checks import Item, LeakRules
-from gridshade.llm.passages import Terms
+from gridshade.llm.passages import CorpusFrequencies, Terms, TermSpace
 from gridshade.llm.randomized_svd import right_singular_vectors
 from tests.llm.texts import ODD_TEXTS, by_id, cluttered, documents, edited, prose, table
 
@@ -195,3 +196,34 @@ def test_odd_rows_and_the_end_of_a_long_text(spark):
     assert find_leaks(docs.limit(0), items).isEmpty()
     assert find_leaks(docs, items.limit(0)).isEmpty()
     assert find_leaks(docs.limit(3), benchmark(spark, [(1, "?!")])).isEmpty()
+
+
+def test_the_space_is_fitted_on_every_document(spark, monkeypatch):
+    rng = random.Random(31)
+    item, texts = prose(rng, 30), [prose(rng, 2000) for _ in range(300)]
+    monkeypatch.setattr(LatentIndex, "fit", Mock(wraps=LatentIndex.fit))
+    find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(1, item)]))
+    fitted_on = LatentIndex.fit.call_args.args[2]
+    assert sorted(row.text for row in fitted_on.collect()) == sorted([item, *texts])
+
+
+@pytest.mark.parametrize("room", [500, 1 << 22])
+def test_the_summed_pairs_are_the_gram_matrix_of_all_passages(spark, monkeypatch, room):
+    rng = random.Random(32)
+    texts = [prose(rng, length) for length in range(150)]
+    weights = np.linspace(0.1, 1, len(texts))
+    rows = spark.createDataFrame(pa.table({"text": texts, "weight": weights})).repartition(3)
+    terms = Terms.of(pa.array(texts))
+    space = TermSpace(terms.values[:400], CorpusFrequencies.count(rows))
+    columns, lengths = space.vectors(terms)
+    passages = np.zeros((len(columns), len(space) + 1))
+    np.put_along_axis(passages, columns, (weights[terms.passages()[0]] / lengths)[:, None], 1)
+    passages = passages[:, :-1] * space.idf
+
+    monkeypatch.setattr(term_pairs, "DENSE_PAIRS", room)
+    monkeypatch.setattr(term_pairs, "LISTED_PAIRS", room)
+    summed, expected = np.zeros((len(space), len(space))), passages.T @ passages
+    for line, row in zip(summed, term_pairs.gram_rows(rows, space).collect(), strict=True):
+        line[row["columns"]] = row["values"]
+    mark = np.random.default_rng(32).random(len(space))
+    np.testing.assert_allclose(*(gram[np.argsort(gram @ mark)] for gram in (summed, expected)))
