@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridshade.analytics.inverter_timeline import outage_spells
 from gridshade.analytics.inverter_yield import is_free, log_state, registered_roles
-from gridshade.operators.rows import exact_median, join_by_station
+from gridshade.operators.rows import exact_median, join_by_station_day
 from gridshade.operators.versions import HISTORY_VERSIONS, Versions, with_folded_codes
 from gridshade.schemas import HISTORY_INVERTER, STATION_DATE
 from gridshade.scratch import materialize
@@ -56,7 +56,7 @@ def health_scores(
     An unregistered code with too few readings to judge has no score and is "unproven".
     `inverter_day` may hold all versions of a reading or only the current ones.
     """
-    current = _SPELT_VERSIONS.current(_folded(inverter_day))
+    current = _SPELT_VERSIONS.current(_folded(inverter_day), together=HISTORY_INVERTER)
     history = materialize(current.drop("loaded_at"), "history")
     hours = F.try_divide("inverter_actual_power", "device_capacity")
     is_sound = (F.col("device_capacity") > 0) & hours.between(0, MAX_DAILY_HOURS)
@@ -66,11 +66,17 @@ def health_scores(
         .groupBy(HISTORY_INVERTER)
         .agg(F.min("spelling").alias("registered_as"))
     )
-    readings = history.groupBy(HISTORY_INVERTER).agg(
+    # Spark sorts to find the least of texts, so it is given one row per spelling and not per day.
+    spellings = history.groupBy(*HISTORY_INVERTER, "spelling").agg(
+        F.count("*").alias("days"),
+        F.count_if(F.col("inverter_actual_power") > 0).alias("producing"),
+        F.count_if(is_sound).alias("sound"),
+    )
+    readings = spellings.groupBy(HISTORY_INVERTER).agg(
         F.min("spelling").alias("spelling"),
-        F.count("*").alias("reading_days"),
-        F.count_if(F.col("inverter_actual_power") > 0).alias("producing_days"),
-        (F.count_if(is_sound) / F.count("*")).alias("sound_readings"),
+        F.sum("days").alias("reading_days"),
+        F.sum("producing").alias("producing_days"),
+        (F.sum("sound") / F.sum("days")).alias("sound_readings"),
     )
     outages = (
         outage_spells(history)
@@ -110,12 +116,12 @@ def _folded(rows: DataFrame) -> DataFrame:
 
 
 def _against_peers(produced: DataFrame, station_day: DataFrame) -> DataFrame:
-    levels = exact_median(produced, STATION_DATE, "own_hours", "station_hours")
-    free_days = levels.join(log_state(station_day).where(is_free()), STATION_DATE)
+    levels = exact_median(produced, STATION_DATE, "own_hours", "station_hours", many_groups=True)
+    free_days = log_state(station_day).where(is_free()).select(STATION_DATE)
     ratio = F.try_divide("own_hours", "station_hours")
     trend = F.regr_slope(ratio, F.unix_date("report_date")) * _DAYS_PER_MONTH
     return (
-        join_by_station(produced, free_days, STATION_DATE)
+        join_by_station_day(produced, levels.join(free_days, STATION_DATE))
         .groupBy(HISTORY_INVERTER)
         .agg(
             F.median(ratio).alias("peer_performance"),

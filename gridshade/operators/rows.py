@@ -1,11 +1,22 @@
 """General row operations that Spark has no direct call for."""
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridshade.functions.values import all_present, or_zero
+from gridshade.schemas import STATION_DATE
+
+# So many rows sort or group within some hundred megabytes.
+ROWS_PER_TASK = 500_000
+# For up to so many tasks, Spark writes a shuffle as the rows come and holds none of them back.
+_UNBUFFERED_TASKS = 200
+_KEY_SLOTS = 1024
+
 _COPIES_PER_CHUNK = 4096
+_DAYS_PER_CALENDAR = 128
 
 # The sketch places a quantile within 1/accuracy of its rank; the band is ten times as wide.
 _SKETCH_ACCURACY = 100_000
@@ -22,6 +33,35 @@ def with_computed(rows: DataFrame, **values: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(named)))
 
 
+def gathered(
+    rows: DataFrame,
+    keys: Sequence[str],
+    fold: Callable[[DataFrame], DataFrame],
+    in_ranges: bool = False,
+) -> DataFrame:
+    """Shuffle the rows by `keys`, so that groupings which include these need no further shuffle.
+
+    Where keys rarely repeat, grouping before a shuffle saves nothing, yet makes a task sort or hash
+    a whole file. So only crowded keys are combined where they lie, by `fold`, which must keep the
+    columns. A scan of the keys finds those, and tells how many tasks the rows need; more than 200
+    are used only if `spark.sql.shuffle.partitions` allows. `in_ranges` gives each task a range of
+    the keys instead of a share by hash.
+    """
+    spark, slot = rows.sparkSession, F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS))
+    sizes = dict(rows.groupBy(slot).count().collect())
+    count = sum(sizes.values())
+    usual = ROWS_PER_TASK + 2 * count / _KEY_SLOTS
+    if crowded := [number for number, size in sizes.items() if size > usual]:
+        rows = rows.where(~slot.isin(crowded)).unionByName(fold(rows.where(slot.isin(crowded))))
+
+    shuffle = rows.repartitionByRange if in_ranges else rows.repartition
+    if count <= ROWS_PER_TASK:
+        return shuffle(*keys)
+    allowed = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _UNBUFFERED_TASKS)
+    wanted = max(math.ceil(count / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return shuffle(min(wanted, allowed), *keys)
+
+
 def join_by_station(
     rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -36,6 +76,35 @@ def join_by_station(
     return _unpartitioned(rows.join(_unpartitioned(figures, key), list(keys), how), key)
 
 
+def join_by_station_day(rows: DataFrame, figures: DataFrame, how: str = "inner") -> DataFrame:
+    """An "inner" or "left" join with `figures` that have one row per station and date.
+
+    Each row looks its date up in a calendar of its station. The rows are neither sorted nor parted
+    by date, so an inverter's days that came together stay together: they compress well in the
+    shuffle, and a grouping by inverter combines them before the next.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError('how must be "inner" or "left"')
+    names = figures.drop(*STATION_DATE).columns
+    # A key that could be null would add a filter to the scan, and keep other users of the same rows
+    # from sharing their shuffle.
+    period = or_zero(F.floor(F.unix_date("report_date") / _DAYS_PER_CALENDAR)).alias("period")
+    entries = F.collect_list(F.struct("report_date", F.struct(*names)))
+    calendars = (
+        figures.where(all_present(*STATION_DATE))
+        .groupBy("station_code", period)
+        .agg(F.map_from_entries(entries).alias("calendar"))
+        .hint("shuffle_hash")
+    )
+    joined = join_by_station(rows.select("*", period), calendars, ["station_code", "period"], how)
+    entry = F.try_element_at("calendar", F.col("report_date"))
+    return (joined if how == "left" else joined.where(entry.isNotNull())).select(
+        *STATION_DATE,
+        *rows.drop(*STATION_DATE).columns,
+        *(entry[name].alias(name) for name in names),
+    )
+
+
 def _unpartitioned(rows: DataFrame, key: str) -> DataFrame:
     """The same rows in the same places, but the planner no longer knows that `key` placed them."""
     renamed = rows.withColumnRenamed(key, "placed_by")
@@ -61,16 +130,38 @@ def spell_out_copies(rows: DataFrame) -> DataFrame:
     )
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, many_groups: bool = False
+) -> DataFrame:
     """The exact median of `value` per group, for groups too large for one task to hold.
 
     Spark's exact median keeps a count per distinct value. A sketch first finds a narrow band that
     contains the middle values; pulling all others in to its edges leaves the median where it is
     and leaves only the band's values to count. `rows` is read twice.
+
+    Set `many_groups` if no group is a large share of the rows, as with a station's single days.
+    Their sketches would be as large as the rows, so these are read once and sorted instead.
     """
     known = rows.where(F.col(value).isNotNull()).select(*keys, value)
+    if many_groups:
+        return _median_by_rank(known, keys, value, name)
     bands = known.groupBy(*keys).agg(
         F.percentile_approx(value, _MEDIAN_BAND, _SKETCH_ACCURACY).alias("band")
     )
     clamped = F.greatest(F.col("band")[0], F.least(F.col(value), F.col("band")[1]))
     return join_by_station(known, bands, keys).groupBy(*keys).agg(F.median(clamped).alias(name))
+
+
+def _median_by_rank(known: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    # Spark sorts fastest when the first column tells groups apart.
+    ascending = Window.partitionBy("key_hash", *keys).orderBy(value)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    off_centre = F.abs(F.row_number().over(ascending) - (F.count("*").over(whole) + 1) / 2)
+    return (
+        known.repartition(*keys)
+        .withColumn("key_hash", F.xxhash64(*keys))
+        .withColumn("is_middle", off_centre < 1)
+        .where("is_middle")
+        .groupBy(*keys)
+        .agg((F.min(value) / 2 + F.max(value) / 2).alias(name))
+    )

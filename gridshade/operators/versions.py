@@ -1,5 +1,6 @@
 """Reduce a table that holds repeats, drafts and corrections to the current row of each key."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import pairwise
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridshade.functions.values import all_present, finite_numbers
+from gridshade.operators.rows import gathered
 
 
 @dataclass(frozen=True)
@@ -22,21 +24,37 @@ class Versions:
     keys: tuple[str, ...]
     precedence: tuple[str, ...]
 
-    def current(self, rows: DataFrame) -> DataFrame:
+    def current(
+        self, rows: DataFrame, together: Sequence[str] = (), in_ranges: bool = False
+    ) -> DataFrame:
         """Key and precedence columns of the current versions; rows with a null key are dropped.
 
-        Non-finite numbers count as null. Taking a maximum combines within each task, and neither
-        repeats nor the order of rows matter, so results can be merged by applying this again.
+        Non-finite numbers count as null. Neither repeats nor the order of rows matter, so results
+        can be merged by applying this again.
+
+        Args:
+            together: the keys to shuffle by, by default all. A later grouping by these is then
+                spared a shuffle of its own.
+            in_ranges: see `gathered`, which also scans the keys of `rows` at once.
         """
+        *leading, last = dict.fromkeys([*together, *self.keys])
         # Spark sorts for this aggregate, and sorts fastest when the first column tells rows apart.
-        return (
-            self.keyed(rows)
-            .withColumns(finite_numbers(rows.schema))
-            .groupBy(F.hash(*self.keys).alias("key_hash"), *self.keys)
-            .agg(F.max(F.struct(*self.precedence)).alias("version"))
-            .select(*self.keys, "version.*")
+        # Rows that differ only in the last key become neighbours, which compress well.
+        place = F.shiftleft(F.xxhash64(*leading or [last]), 32).bitwiseOR(
+            F.shiftrightunsigned(F.xxhash64(last), 32)
         )
 
+        def latest(versions: DataFrame) -> DataFrame:
+            return (
+                versions.groupBy(place.alias("place"), *self.keys)
+                .agg(F.max(F.struct(*self.precedence)).alias("version"))
+                .select(*self.keys, "version.*")
+            )
+
+        known = self.keyed(rows).select(*self.keys, *self.precedence)
+        known = known.withColumns(finite_numbers(known.schema))
+        return latest(gathered(known, together or self.keys, latest, in_ranges))
+
     def keyed(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is complete."""
         return rows.where(all_present(*self.keys))
