@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridshade.functions.values import all_present, or_zero
-from gridshade.operators.rows import exact_median, join_by_station
+from gridshade.operators.rows import exact_median, join_by_station, join_by_station_day
 from gridshade.operators.scope import is_approved, is_curtailed, is_inverter
 from gridshade.schemas import BENCHMARK, HISTORY_INVERTER, INVERTER, ORDINARY, STATION_DATE
 from gridshade.scratch import materialize
@@ -53,7 +53,7 @@ def daily_yield(
 
 def logged_yield(current_history: DataFrame, station_day: DataFrame) -> DataFrame:
     """The rows of `daily_yield` on approved days, without the role and the benchmarks' hours."""
-    logged = join_by_station(producing_days(current_history), log_state(station_day), STATION_DATE)
+    logged = join_by_station_day(producing_days(current_history), log_state(station_day))
     return logged.select("*", _own_hours())
 
 

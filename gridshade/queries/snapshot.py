@@ -1,5 +1,6 @@
 """What the queries share: their default clock, and common readings of a folder of tables."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from gridshade.clock import RunClock
 from gridshade.operators.versions import HISTORY_VERSIONS
 from gridshade.plans.estimate import Estimate
 from gridshade.plans.ingest import CorrectedHistory
+from gridshade.schemas import HISTORY_INVERTER
 from gridshade.settings import DEFAULT_SETTINGS, Settings
 from gridshade.sources.tables import Sources, read_table
 
@@ -22,13 +24,15 @@ def estimate_of(
     return Estimate.of(Sources.from_folder(spark, data_dir), clock, settings)
 
 
-def current_history_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_history_of(
+    spark: SparkSession, data_dir: str, together: Sequence[str] = HISTORY_INVERTER
+) -> DataFrame:
     """The inverter history in `data_dir`, with the current reading of each inverter and day.
 
     If the folder has a `corrected_history`, kept by `CorrectedHistory`, that is read as it is.
-    Otherwise the versions are reduced anew, which takes a sort of the whole history.
+    Otherwise the versions are reduced anew, in one shuffle of the whole history by `together`.
     """
     corrected = CorrectedHistory(spark, f"{data_dir}/corrected_history").table
     if corrected.existing():
         return corrected.read()
-    return HISTORY_VERSIONS.current(read_table(spark, data_dir, "inverter_day"))
+    return HISTORY_VERSIONS.current(read_table(spark, data_dir, "inverter_day"), together)

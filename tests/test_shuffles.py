@@ -20,6 +20,7 @@ READINGS = STATIONS * INVERTERS * DAYS
 # How often each query may shuffle most of the readings.
 MOST_SHUFFLES = {
     "equipment_health_score": 3,
+    "inverter_factor_model": 2,
 }
 
 
