@@ -11,6 +11,7 @@ from gridshade.operators.versions import HISTORY_VERSIONS
 from gridshade.schemas import (
     DATE,
     DOUBLE,
+    HISTORY_INVERTER,
     INSTANT,
     INVERTER_DAY,
     IRRADIANCE_POINTS,
@@ -72,7 +73,7 @@ class CorrectedHistory:
     """A history table under `folder` that holds the current reading of each inverter and day."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = PartitionedTable(spark, f"{folder}/readings", INVERTER_DAY)
+        self.table = PartitionedTable(spark, f"{folder}/readings", INVERTER_DAY, rebalance=False)
         self.quarantine = f"{folder}/keyless"
 
     def merge(self, batch: DataFrame, batch_name: str) -> None:
@@ -84,11 +85,13 @@ class CorrectedHistory:
         readings = batch.select(INVERTER_DAY.names)
         keyless = HISTORY_VERSIONS.keyless(readings)
         keyed = HISTORY_VERSIONS.keyed(readings)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            by_day = ["report_date", *HISTORY_INVERTER]
+            return HISTORY_VERSIONS.current(stored.unionByName(keyed), by_day, in_ranges=True)
+
         side_by_side(
             batch.sparkSession,
-            lambda: self.table.rewrite(
-                self.table.partitions_of(keyed),
-                lambda stored: HISTORY_VERSIONS.current(stored.unionByName(keyed)),
-            ),
+            lambda: self.table.rewrite(self.table.partitions_of(keyed), merged),
             lambda: keyless.write.parquet(f"{self.quarantine}/batch={batch_name}", "overwrite"),
         )

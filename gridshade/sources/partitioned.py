@@ -27,16 +27,23 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
 class PartitionedTable:
     """Parquet files under `path`, in one folder per value of a date or integer column.
 
-    Any Parquet reader can read the table. It expects one writer at a time.
+    Any Parquet reader can read the table. It expects one writer at a time. Turn `rebalance` off if
+    rows always come in ranges of the partition column, and they are written without a shuffle.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: str = "report_date"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: str = "report_date",
+        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
+        self._rebalance = rebalance
         self._storage = Storage(spark, path)
         self._staged_rows = f"{self.path}/_rewrite/rows"
         self._pending_marker = f"{self.path}/_rewrite/pending.json"
@@ -125,8 +132,10 @@ class PartitionedTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         stored = rows.select(*dict.fromkeys([*self.schema.names, self.partition_by]))
-        # Rebalancing gives files of even size: it merges small partitions and splits large ones.
-        return stored.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        if self._rebalance:
+            # This gives files of even size: it merges small partitions and splits large ones.
+            stored = stored.hint("rebalance", self.partition_by)
+        return stored.write.partitionBy(self.partition_by)
 
 
 class BucketedTable(PartitionedTable):

@@ -4,12 +4,15 @@ from datetime import timedelta
 from itertools import product
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridshade.operators import rows as row_operations
 from gridshade.operators.versions import HISTORY_VERSIONS
+from gridshade.plans.ingest import CorrectedHistory
 from gridshade.queries.catalog import all_queries
 from gridshade.schemas import STATION_DATE
+from gridshade.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.fleet import NOW, Fleet, rows_of
 from tests.plans import NOTHING_FITS_A_BROADCAST, executed, metric, nodes, scans_of, shuffled_rows
@@ -93,3 +96,19 @@ def test_looking_days_up_in_calendars_equals_a_join(spark, how):
     rows, log = sources["inverter_day"], sources["station_day"].select(*STATION_DATE, "limit_power")
     joined = row_operations.join_by_station_day(rows, log, how)
     assert_same_rows(joined, rows.join(log, STATION_DATE, how))
+
+
+def test_each_merge_of_corrections_shuffles_its_days_once(spark, fleet_dir, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *args):
+        plans.append(executed(writer._df))
+        write(writer, *args)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    history = CorrectedHistory(spark, str(tmp_path))
+    for name in ("first", "again"):
+        history.merge(read_table(spark, fleet_dir, "inverter_day"), name)
+    assert large_shuffles(plans) == 2
+    assert history.table.read().count() == READINGS
+    assert len(history.table.read().inputFiles()) < 2 * DAYS
