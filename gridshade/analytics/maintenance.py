@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridshade.analytics.inverter_timeline import outage_spells
 from gridshade.analytics.inverter_yield import producing_days
 from gridshade.functions.values import all_present, array_total, or_zero, total
-from gridshade.operators.rows import exact_median, join_by_station
+from gridshade.operators.rows import exact_median, join_by_station, join_by_station_day
 from gridshade.operators.versions import HISTORY_VERSIONS, with_folded_codes
 from gridshade.schemas import HISTORY_INVERTER, STATION_DATE
 from gridshade.scratch import materialize
@@ -28,20 +28,15 @@ def outage_losses(inverter_day: DataFrame, work_orders: DataFrame) -> DataFrame:
     energy per unit of level before the outage, and the loss is that size times the levels that it
     missed; null if it has no readings to be sized by.
     """
-    current = HISTORY_VERSIONS.current(with_folded_codes(inverter_day))
+    current = HISTORY_VERSIONS.current(with_folded_codes(inverter_day), together=DEVICE_KEY)
     history = materialize(current.drop("loaded_at"), "history")
     readings = producing_days(history).withColumn("hours", F.col("energy") / F.col("capacity"))
-    levels = materialize(exact_median(readings, STATION_DATE, "hours", "level"), "levels")
+    medians = exact_median(readings, STATION_DATE, "hours", "level", many_groups=True)
+    levels = materialize(medians, "levels")
     spells = materialize(outage_spells(history).drop("outage_days", "ongoing"), "spells")
     spell = [*DEVICE_KEY, "first_date"]
 
-    sizes = (
-        join_by_station(readings, levels, STATION_DATE)
-        .join(spells, DEVICE_KEY)
-        .where(F.datediff("first_date", "report_date").between(1, SIZING_DAYS))
-        .groupBy(spell)
-        .agg(F.median(F.try_divide("energy", "level")).alias("size"))
-    )
+    sizes = _sizes(spells, join_by_station_day(readings, levels))
     answers = answering_orders(spells.withColumn("fault_kind", F.lit("outage")), work_orders)
     calendars = levels.groupBy("station_code").agg(
         F.sort_array(F.collect_list(F.struct("report_date", "level"))).alias("days")
@@ -59,6 +54,26 @@ def outage_losses(inverter_day: DataFrame, work_orders: DataFrame) -> DataFrame:
     )
 
 
+def _sizes(spells: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each spell's `size`. An inverter's readings are put in order once, for all of its spells."""
+    inverters = (
+        readings.withColumn("size", F.try_divide("energy", "level"))
+        .where(all_present("size"))
+        .groupBy(DEVICE_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("size", "report_date"))).alias("days"))
+    )
+    before = F.filter(
+        "days", lambda day: F.datediff("first_date", day["report_date"]).between(1, SIZING_DAYS)
+    )
+    count = F.array_size("sizes")
+    lower, upper = (F.get("sizes", F.shiftright(end, 1)) for end in (count - 1, count))
+    return (
+        inverters.join(spells, DEVICE_KEY)
+        .withColumn("sizes", before["size"])
+        .select(*DEVICE_KEY, "first_date", (lower / 2 + upper / 2).alias("size"))
+    )
+
+
 def answering_orders(spells: DataFrame, work_orders: DataFrame) -> DataFrame:
     """For each spell that has one, the least `order_id` that reports its `fault_kind` in time."""
     fault, deadline = [*DEVICE_KEY, "fault_kind"], F.date_add("last_date", REPORTING_DAYS)

@@ -24,6 +24,7 @@ READINGS = STATIONS * INVERTERS * DAYS
 MOST_SHUFFLES = {
     "equipment_health_score": 3,
     "inverter_factor_model": 2,
+    "outage_energy_loss": 3,
 }
 
 
