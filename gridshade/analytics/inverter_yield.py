@@ -8,7 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridshade.functions.values import all_present, or_zero
-from gridshade.operators.rows import exact_median, join_by_station, join_by_station_day
+from gridshade.operators.rows import (
+    exact_median,
+    join_by_station,
+    join_by_station_day,
+    join_in_place,
+)
 from gridshade.operators.scope import is_approved, is_curtailed, is_inverter
 from gridshade.schemas import BENCHMARK, HISTORY_INVERTER, INVERTER, ORDINARY, STATION_DATE
 from gridshade.scratch import materialize
@@ -37,17 +42,14 @@ def daily_yield(
     produced = producing_days(current_history)
     benchmarks = pooled_daily_hours(of_benchmarks(produced, device, settings))
     station_days = benchmarks.join(log_state(station_day), STATION_DATE, "full")
-    return (
-        produced.join(roles, HISTORY_INVERTER, "left")
-        .join(station_days, STATION_DATE, "left")
-        .select(
-            *produced.columns,
-            _own_hours(),
-            F.coalesce("inverter_role", F.lit(UNKNOWN_ROLE)).alias("inverter_role"),
-            "benchmark_hours",
-            "curtailed",
-            "irradiation",
-        )
+    with_roles = join_in_place(produced, roles, HISTORY_INVERTER, "left")
+    return join_by_station_day(with_roles, station_days, "left").select(
+        *produced.columns,
+        _own_hours(),
+        F.coalesce("inverter_role", F.lit(UNKNOWN_ROLE)).alias("inverter_role"),
+        "benchmark_hours",
+        "curtailed",
+        "irradiation",
     )
 
 

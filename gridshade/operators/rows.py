@@ -62,6 +62,14 @@ def gathered(
     return shuffle(min(wanted, allowed), *keys)
 
 
+def join_in_place(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join so that `rows` stay where they are, if they have been gathered by `keys`.
+
+    Figures that were just grouped by the same keys would stay too, and make the rows come to them.
+    """
+    return rows.join(_unpartitioned(figures, keys[0]), list(keys), how)
+
+
 def join_by_station(
     rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

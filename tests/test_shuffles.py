@@ -25,6 +25,7 @@ MOST_SHUFFLES = {
     "equipment_health_score": 3,
     "inverter_factor_model": 2,
     "outage_energy_loss": 3,
+    "inverter_daily_yield": 2,
 }
 
 
