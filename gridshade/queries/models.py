@@ -18,7 +18,7 @@ from gridshade.models.robust_yield import robust_yield_lines
 from gridshade.operators.scope import approved_log
 from gridshade.queries.inverters import inverter_daily_yield
 from gridshade.queries.snapshot import SNAPSHOT_CLOCK, current_history_of
-from gridshade.schemas import HISTORY_INVERTER
+from gridshade.schemas import HISTORY_INVERTER, STATION_DATE
 from gridshade.sources.tables import Sources, read_table
 
 HELD_OUT = timedelta(weeks=2)
@@ -36,7 +36,8 @@ def equipment_health_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def robust_yield_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's line of energy on irradiation, fitted so that outliers barely move it."""
     return robust_yield_lines(
-        current_history_of(spark, data_dir), read_table(spark, data_dir, "station_day")
+        current_history_of(spark, data_dir, together=STATION_DATE),
+        read_table(spark, data_dir, "station_day"),
     )
 
 

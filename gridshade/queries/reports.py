@@ -12,6 +12,7 @@ from gridshade.queries.snapshot import (
     current_history_of,
     estimate_of,
 )
+from gridshade.schemas import STATION_DATE
 from gridshade.sources.tables import Sources, read_table
 
 TRACKED_DAYS = 30
@@ -111,5 +112,6 @@ def curtailment_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_curtailment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each station's possible energy that was logged as curtailed, by month."""
     return log_trends.monthly_curtailment_rate(
-        read_table(spark, data_dir, "station_day"), current_history_of(spark, data_dir)
+        read_table(spark, data_dir, "station_day"),
+        current_history_of(spark, data_dir, together=STATION_DATE),
     )

@@ -26,6 +26,7 @@ MOST_SHUFFLES = {
     "inverter_factor_model": 2,
     "outage_energy_loss": 3,
     "inverter_daily_yield": 2,
+    "monthly_curtailment_rate": 1,
 }
 
 
@@ -114,3 +115,9 @@ def test_each_merge_of_corrections_shuffles_its_days_once(spark, fleet_dir, tmp_
     assert large_shuffles(plans) == 2
     assert history.table.read().count() == READINGS
     assert len(history.table.read().inputFiles()) < 2 * DAYS
+
+
+def test_daily_energy_is_summed_where_the_versions_were_reduced(plans_of):
+    (plan,) = plans_of("monthly_curtailment_rate")
+    shuffles = nodes(plan, "ShuffleExchange")
+    assert sum(bool(scans_of(node, "inverter_actual_power")) for node in shuffles) == 2
