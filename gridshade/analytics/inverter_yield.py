@@ -91,7 +91,7 @@ def of_benchmarks(
     """The history rows of benchmark inverters."""
     benchmarks = device.where(is_inverter(settings) & (F.col("template_machine") == BENCHMARK))
     keys = benchmarks.select(INVERTER).distinct().toDF(*HISTORY_INVERTER)
-    return history.join(keys, HISTORY_INVERTER, "left_semi")
+    return join_in_place(history, keys, HISTORY_INVERTER, "left_semi")
 
 
 def pooled_daily_hours(benchmark_days: DataFrame) -> DataFrame:

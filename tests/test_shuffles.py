@@ -27,6 +27,7 @@ MOST_SHUFFLES = {
     "outage_energy_loss": 3,
     "inverter_daily_yield": 2,
     "monthly_curtailment_rate": 1,
+    "benchmark_throttling_check": 1,
 }
 
 
@@ -121,3 +122,11 @@ def test_daily_energy_is_summed_where_the_versions_were_reduced(plans_of):
     (plan,) = plans_of("monthly_curtailment_rate")
     shuffles = nodes(plan, "ShuffleExchange")
     assert sum(bool(scans_of(node, "inverter_actual_power")) for node in shuffles) == 2
+
+
+def test_the_benchmarks_come_to_the_history_however_many_parts_it_has(
+    plans_of, configure, monkeypatch
+):
+    monkeypatch.setattr(row_operations, "ROWS_PER_TASK", READINGS // 2)
+    configure({"spark.sql.shuffle.partitions": "300"})
+    assert large_shuffles(plans_of("benchmark_throttling_check")) == 1
