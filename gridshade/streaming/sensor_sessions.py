@@ -2,11 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
+from gridshade.operators.rows import gathered, with_computed
 from gridshade.operators.scope import of_stations
 from gridshade.operators.weather import SENSOR, usable_points
 from gridshade.schemas import DATE, INSTANT, LONG, TEXT, table_schema
@@ -26,6 +27,8 @@ SESSIONS = table_schema(
 MAX_GAP = timedelta(minutes=10)
 MAX_DELAY = timedelta(hours=48)
 
+_SENSOR_DAY = [*SENSOR, "report_date"]
+
 
 class SensorSessionStream(StationDayView):
     """Keeps every session, open or not, in the table `sessions`.
@@ -33,8 +36,8 @@ class SensorSessionStream(StationDayView):
     A point is ignored if it is dated after its own arrival or more than `MAX_DELAY` before it.
     Nothing else decides that, so batches may come in any order and one database may lag any other.
 
-    The journal holds the distinct point times, and `result` the sessions cut at local midnight. A
-    batch works out these pieces for the days that it touches and joins up its stations' pieces.
+    The journal holds the point times, and `result` the sessions cut at local midnight. A batch
+    works out these pieces for the days that it touches and joins up its stations' pieces.
     """
 
     journal_schema = table_schema(
@@ -55,7 +58,7 @@ class SensorSessionStream(StationDayView):
 
     def apply(self, entries: DataFrame, batch_id: int) -> DataFrame:
         """Take in one batch, and replace the sessions of the stations in it."""
-        changed = super().apply(write_through(self.current(entries), self._last_batch), batch_id)
+        changed = super().apply(write_through(entries, self._last_batch), batch_id)
         stations = changed.select("station_code").distinct()
         touched = self.sessions.partitions_of(stations)
         pieces = of_stations(self.result.read(self.result.days_of(touched)), stations)
@@ -67,12 +70,30 @@ class SensorSessionStream(StationDayView):
         return changed
 
     def current(self, entries: DataFrame) -> DataFrame:
-        return entries.distinct()
+        return gathered(entries, _SENSOR_DAY, lambda rows: rows.distinct()).distinct()
 
     def summarize(self, current: DataFrame) -> DataFrame:
-        time = F.col("point_utc")
-        moments = {"session_start": time, "session_end": time, "point_times": F.lit(1)}
-        return _joined_up(current.withColumns(moments), [*SENSOR, "report_date"])
+        def is_border(place: Column) -> Column:
+            this, previous = (F.unix_seconds(F.get("times", at)) for at in (place, place - 1))
+            return F.coalesce(this - previous > MAX_GAP.total_seconds(), F.lit(True))
+
+        # A day's seconds bound its times. Spark sorts to collect them, and does so fastest by hash.
+        days = current.groupBy(F.xxhash64(*_SENSOR_DAY).alias("key_hash"), *_SENSOR_DAY).agg(
+            F.sort_array(F.collect_set("point_utc")).alias("times")
+        )
+        borders = F.filter(F.sequence(F.lit(0), F.array_size("times")), is_border)
+        start, end = F.col("start"), F.get("borders", F.col("piece") + 1)
+        return (
+            with_computed(days, borders=borders)
+            .select("*", F.posexplode("borders").alias("piece", "start"))
+            .where(end.isNotNull())
+            .select(
+                *_SENSOR_DAY,
+                F.get("times", start).alias("session_start"),
+                F.get("times", end - 1).alias("session_end"),
+                (end - start).cast("bigint").alias("point_times"),
+            )
+        )
 
 
 def _joined_up(periods: DataFrame, keys: list[str]) -> DataFrame:

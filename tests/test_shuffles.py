@@ -13,8 +13,9 @@ from gridshade.plans.ingest import CorrectedHistory
 from gridshade.queries.catalog import all_queries
 from gridshade.schemas import STATION_DATE
 from gridshade.sources.tables import read_table
+from gridshade.streaming.sensor_sessions import SensorSessionStream
 from tests.compare import assert_same_rows
-from tests.fleet import NOW, Fleet, rows_of
+from tests.fleet import NOW, Fleet, day, frame, rows_of
 from tests.plans import NOTHING_FITS_A_BROADCAST, executed, metric, nodes, scans_of, shuffled_rows
 
 STATIONS, INVERTERS, DAYS = 4, 25, 60
@@ -130,3 +131,15 @@ def test_the_benchmarks_come_to_the_history_however_many_parts_it_has(
     monkeypatch.setattr(row_operations, "ROWS_PER_TASK", READINGS // 2)
     configure({"spark.sql.shuffle.partitions": "300"})
     assert large_shuffles(plans_of("benchmark_throttling_check")) == 1
+
+
+def test_a_sensors_points_are_cut_into_sessions_with_one_shuffle(spark, tmp_path):
+    job = SensorSessionStream(spark, str(tmp_path))
+    times = [NOW + timedelta(seconds=second) for second in (0, 600, 1201)]
+    points = [("zone", 1, "W1", day(0), time) for time in times * 2]
+    sessions = job.summarize(job.current(frame(spark, points, job.journal_schema)))
+    assert len(shuffled_rows(executed(sessions), "sensor_code")) == 1
+    assert rows_of(sessions, "session_start", "session_end", "point_times") == [
+        (times[0], times[1], 2),
+        (times[2], times[2], 1),
+    ]
