@@ -17,6 +17,7 @@ from gridshade.functions.values import (
     total,
 )
 from gridshade.operators import scope, versions, weather
+from gridshade.operators.rows import gathered
 from gridshade.schemas import BENCHMARK, HISTORY, INVERTER, ORDINARY, STATION_DATE
 from gridshade.settings import DEFAULT_SETTINGS, Settings
 from gridshade.sources import daily_files
@@ -42,13 +43,23 @@ def source_quality(sources: Sources) -> DataFrame:
 
 
 def table_quality(rows: DataFrame, keys: tuple[str, ...], measure: str) -> DataFrame:
-    """One row of counts for one table, from a single pass."""
+    """One row of counts for one table, from a single shuffle of its rows."""
     value, copies, keyed = finite(measure), F.col("copies"), all_present(*keys)
-    per_key = rows.groupBy(*keys).agg(
-        F.count("*").alias("copies"),
-        F.count_if(value.isNull()).alias("missing_values"),
-        F.count_if(value == 0).alias("zero_values"),
-        F.count_if(value < 0).alias("negative_values"),
+    signs = rows.select(*keys, F.signum(value).cast("int").alias("sign"), F.lit(1).alias("copies"))
+
+    def counted(some: DataFrame) -> DataFrame:
+        return some.groupBy(*keys, "sign").agg(F.sum(copies).alias("copies"))
+
+    sign = F.col("sign")
+    per_key = (
+        gathered(signs, keys, counted)
+        .groupBy(*keys)
+        .agg(
+            F.sum(copies).alias("copies"),
+            F.sum(F.when(sign.isNull(), copies)).alias("missing_values"),
+            F.sum(F.when(sign == 0, copies)).alias("zero_values"),
+            F.sum(F.when(sign < 0, copies)).alias("negative_values"),
+        )
     )
     return per_key.agg(
         total(copies).alias("row_count"),

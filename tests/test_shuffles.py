@@ -143,3 +143,10 @@ def test_a_sensors_points_are_cut_into_sessions_with_one_shuffle(spark, tmp_path
         (times[0], times[1], 2),
         (times[2], times[2], 1),
     ]
+
+
+def test_the_quality_report_counts_keys_in_tasks_of_bounded_size(plans_of, monkeypatch):
+    monkeypatch.setattr(row_operations, "ROWS_PER_TASK", READINGS // 20)
+    (plan,) = plans_of("source_quality_report")
+    assert not is_grouped_at_the_scan([plan], "inverter_actual_power")
+    assert max(node.numPartitions() for node in nodes(plan, "ShuffleExchange")) >= 20
