@@ -16,7 +16,8 @@ from gridshade.analytics.inverter_yield import log_state
 from gridshade.analytics.maintenance import DEVICE_KEY, REPORTING_DAYS, device_types
 from gridshade.functions.values import all_present, or_zero
 from gridshade.models.logistic import fit_probability
-from gridshade.operators.rows import exact_median, join_by_station
+from gridshade.operators.bloom import BloomFilter
+from gridshade.operators.rows import exact_median, join_by_station, join_by_station_day
 from gridshade.operators.versions import HISTORY_VERSIONS, with_folded_codes
 from gridshade.schemas import STATION_DATE, WEATHER_MAST
 from gridshade.scratch import materialize
@@ -58,12 +59,19 @@ def fault_reports(work_orders: DataFrame) -> DataFrame:
 def _symptoms(occasions: DataFrame, sources: Sources) -> DataFrame:
     """What the readings up to each occasion say. One without any gets no row."""
     inverters = materialize(_inverter_days(sources["inverter_day"]), "inverter-days")
-    levels = materialize(exact_median(inverters, STATION_DATE, "hours", "level"), "levels")
-    stations = levels.join(log_state(sources["station_day"]), STATION_DATE, "left")
-    devices = occasions.select(DEVICE_KEY).distinct()
-    readings = inverters.unionByName(
+    medians = exact_median(inverters, STATION_DATE, "hours", "level", many_groups=True)
+    levels = materialize(medians, "levels")
+    irradiation = log_state(sources["station_day"]).drop("curtailed")
+    stations = levels.join(irradiation, STATION_DATE, "left")
+    reported = occasions.select(DEVICE_KEY).distinct()
+    devices = materialize(
+        reported.join(device_types(sources["device"]), DEVICE_KEY, "left"), "reported-devices"
+    )
+    of_all_devices = inverters.unionByName(
         equipment_readings(sources["equipment_day"]), allowMissingColumns=True
-    ).join(devices.join(device_types(sources["device"]), DEVICE_KEY, "left"), DEVICE_KEY)
+    )
+    # Most devices have no report, and their readings needn't travel to the join to learn that.
+    readings = BloomFilter.of(devices, DEVICE_KEY).sieve(of_all_devices).join(devices, DEVICE_KEY)
 
     is_mast = F.col("device_type_code") == WEATHER_MAST
     yardstick = F.when(is_mast, F.col("irradiation")).otherwise(F.col("level"))
@@ -71,7 +79,7 @@ def _symptoms(occasions: DataFrame, sources: Sources) -> DataFrame:
     age = F.datediff("opened_on", "report_date")
     is_fresh, is_late = age <= REPORTING_DAYS, age <= _LATE_DAYS
     symptoms = (
-        join_by_station(readings, stations, STATION_DATE, "left")
+        join_by_station_day(readings, stations, "left")
         .join(occasions, DEVICE_KEY)
         .where(age.between(0, _LOOKBACK_DAYS))
         .groupBy(_OCCASION)
@@ -92,7 +100,7 @@ def _symptoms(occasions: DataFrame, sources: Sources) -> DataFrame:
 
 def _inverter_days(inverter_day: DataFrame) -> DataFrame:
     energy, capacity = F.col("inverter_actual_power"), F.col("device_capacity")
-    return HISTORY_VERSIONS.current(with_folded_codes(inverter_day)).select(
+    return HISTORY_VERSIONS.current(with_folded_codes(inverter_day), together=DEVICE_KEY).select(
         *HISTORY_VERSIONS.keys,
         (energy > 0).alias("is_up"),
         F.when((energy > 0) & (capacity > 0), energy / capacity).alias("hours"),

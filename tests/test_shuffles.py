@@ -29,6 +29,7 @@ MOST_SHUFFLES = {
     "inverter_daily_yield": 2,
     "monthly_curtailment_rate": 1,
     "benchmark_throttling_check": 1,
+    "work_order_triage": 2,
 }
 
 
