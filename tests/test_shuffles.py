@@ -30,6 +30,7 @@ MOST_SHUFFLES = {
     "monthly_curtailment_rate": 1,
     "benchmark_throttling_check": 1,
     "work_order_triage": 2,
+    "fleet_yield_model": 2,
 }
 
 
