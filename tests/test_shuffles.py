@@ -31,6 +31,7 @@ MOST_SHUFFLES = {
     "benchmark_throttling_check": 1,
     "work_order_triage": 2,
     "fleet_yield_model": 2,
+    "inverter_relative_performance": 2,
 }
 
 
