@@ -7,6 +7,8 @@ from gridshade.analytics.inverter_yield import MAX_DAILY_IRRADIATION
 from gridshade.clock import DEFAULT_UTC_OFFSET_HOURS
 from gridshade.functions.times import SECONDS_PER_HOUR, seconds_since_midnight
 from gridshade.operators import weather
+from gridshade.operators.rows import gathered
+from gridshade.scratch import materialize
 
 # The sun gives no more W/m² than this, even above the atmosphere.
 MAX_IRRADIANCE = 1400
@@ -31,18 +33,28 @@ def sensor_faults(points: DataFrame, utc_offset_hours: int = DEFAULT_UTC_OFFSET_
     """
     day = [*weather.SENSOR, "local_date"]
     value, second = F.col("value"), F.col("second")
-    timeline = Window.partitionBy(day).orderBy(second)
+    # Spark sorts fastest when the first column tells days apart.
+    whole_day = Window.partitionBy("day_hash", *day)
+    timeline = whole_day.orderBy(second)
     reading = F.when(value >= 0, F.struct(second, value))
+    parsed = weather.usable_points(points, utc_offset_hours).select(
+        *day,
+        seconds_since_midnight("point_utc", utc_offset_hours).alias("second"),
+        F.col("qx012_max").alias("value"),
+    )
+
+    def greatest(values: DataFrame) -> DataFrame:
+        return values.groupBy(*day, second).agg(F.max(value).alias("value"))
+
     steps = (
-        weather.usable_points(points, utc_offset_hours)
-        .groupBy(*day, seconds_since_midnight("point_utc", utc_offset_hours).alias("second"))
-        .agg(F.max("qx012_max").alias("value"))
+        greatest(gathered(materialize(parsed, "points"), day, greatest))
+        .withColumn("day_hash", F.xxhash64(*day))
         .withColumns(
             {
                 "before": F.last(reading, True).over(
                     timeline.rowsBetween(Window.unboundedPreceding, -1)
                 ),
-                "is_peak": value == F.max(value).over(Window.partitionBy(day)),
+                "is_peak": value == F.max(value).over(whole_day),
             }
         )
     )

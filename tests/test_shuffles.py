@@ -153,3 +153,9 @@ def test_the_quality_report_counts_keys_in_tasks_of_bounded_size(plans_of, monke
     (plan,) = plans_of("source_quality_report")
     assert not is_grouped_at_the_scan([plan], "inverter_actual_power")
     assert max(node.numPartitions() for node in nodes(plan, "ShuffleExchange")) >= 20
+
+
+def test_sensor_faults_shuffle_the_points_once_and_before_grouping_them(plans_of):
+    plans = plans_of("sensor_day_faults")
+    assert large_shuffles(plans) == 1
+    assert not is_grouped_at_the_scan(plans, "sensor_code")
