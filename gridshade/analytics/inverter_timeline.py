@@ -1,10 +1,13 @@
 """What happened to each inverter over time, from the history's current readings."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridshade.operators.rows import join_by_station
+from gridshade.operators.rows import join_by_station, with_computed
 from gridshade.schemas import HISTORY_INVERTER
+from gridshade.scratch import materialize
+
+_DAYS_PER_MASK = 64
 
 
 def capacity_periods(current_history: DataFrame) -> DataFrame:
@@ -36,31 +39,57 @@ def capacity_periods(current_history: DataFrame) -> DataFrame:
 def outage_spells(current_history: DataFrame) -> DataFrame:
     """Runs of days on which a station produced but one of its inverters, once up, did not.
 
-    Only the gaps between an inverter's producing days are held against the station's active days,
-    so the work grows with the readings and not with inverters times days.
+    The history is read once, into bit masks of each inverter's producing days. Only the gaps
+    between those are held against the station's active days, so the work grows with the readings
+    and not with inverters times days.
     """
-    up = current_history.where(F.col("inverter_actual_power") > 0)
-    active = up.groupBy("station_code").agg(F.collect_set("report_date").alias("active_days"))
+    offset, mask = F.pmod(F.unix_date("report_date"), F.lit(_DAYS_PER_MASK)), F.col("mask")
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
+    up = materialize(
+        current_history.where(F.col("inverter_actual_power") > 0)
+        .groupBy(*HISTORY_INVERTER, F.date_sub("report_date", offset).alias("mask_start"))
+        .agg(F.bit_or(own_bit).alias("mask")),
+        "producing-days",
+    )
+    station_masks = up.groupBy("station_code", "mask_start").agg(F.bit_or(mask).alias("mask"))
+    active = (
+        _days_in(station_masks, mask)
+        .groupBy("station_code")
+        .agg(F.sort_array(F.collect_list("report_date")).alias("active_days"))
+    )
+
+    run_starts = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
+    run_ends = mask.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(mask, 1)))
     last_up, next_up = F.col("report_date"), F.col("next_up")
-    gaps = up.withColumn("next_up", F.lead(last_up).over(_timeline())).where(
-        next_up.isNull() | (F.datediff(next_up, last_up) > 1)
+    gaps = (
+        _days_in(up, run_starts.bitwiseOR(run_ends))
+        .withColumn("ends_run", F.bit_get(run_ends, "offset") == 1)
+        .withColumn("next_up", F.lead(last_up).over(_timeline()))
+        .where(F.col("ends_run") & (next_up.isNull() | (F.datediff(next_up, last_up) > 1)))
     )
-    missed = F.filter(
-        "active_days", lambda day: (day > last_up) & (next_up.isNull() | (day < next_up))
+    # The inverter was up on both sides of a gap, so both are among its station's active days.
+    back_up = F.array_position("active_days", next_up) - 1
+    located = with_computed(
+        join_by_station(gaps, active, ["station_code"]),
+        start=F.array_position("active_days", last_up).cast("int"),
+        end=F.coalesce(back_up, F.array_size("active_days")).cast("int"),
     )
-    return (
-        join_by_station(gaps, active, ["station_code"])
-        .withColumn("missed", missed)
-        .where(F.array_size("missed") > 0)
-        .select(
-            *HISTORY_INVERTER,
-            F.array_min("missed").alias("first_date"),
-            F.array_max("missed").alias("last_date"),
-            F.array_size("missed").cast("bigint").alias("outage_days"),
-            next_up.isNull().alias("ongoing"),
-        )
+    start, end = F.col("start"), F.col("end")
+    return located.where(end > start).select(
+        *HISTORY_INVERTER,
+        F.get("active_days", start).alias("first_date"),
+        F.get("active_days", end - 1).alias("last_date"),
+        (end - start).cast("bigint").alias("outage_days"),
+        next_up.isNull().alias("ongoing"),
     )
 
 
+def _days_in(masks: DataFrame, bits: Column) -> DataFrame:
+    """A row with its `offset` and `report_date` for each of the `bits` that is set."""
+    offsets = F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_MASK - 1)))
+    chosen = masks.withColumn("offset", offsets).where(F.bit_get(bits, "offset") == 1)
+    return chosen.withColumn("report_date", F.date_add("mask_start", "offset"))
+
+
 def _timeline() -> WindowSpec:
     return Window.partitionBy(HISTORY_INVERTER).orderBy("report_date")

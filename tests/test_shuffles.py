@@ -32,6 +32,7 @@ MOST_SHUFFLES = {
     "work_order_triage": 2,
     "fleet_yield_model": 2,
     "inverter_relative_performance": 2,
+    "inverter_outage_spells": 1,
 }
 
 
@@ -159,3 +160,16 @@ def test_sensor_faults_shuffle_the_points_once_and_before_grouping_them(plans_of
     plans = plans_of("sensor_day_faults")
     assert large_shuffles(plans) == 1
     assert not is_grouped_at_the_scan(plans, "sensor_code")
+
+
+def test_outages_of_any_length_are_found_wherever_they_begin(spark, tmp_path):
+    fleet, spells = Fleet(), list(product(range(100, 170), (1, 70)))
+    for ago in range(1, 172):
+        fleet.history(1, "steady", ago, 400)
+        for first, length in spells:
+            fleet.history(1, f"{first}-{length}", ago, 0 if 0 <= first - ago < length else 400)
+    found = all_queries()["inverter_outage_spells"](spark, fleet.write(tmp_path))
+    assert rows_of(found) == [
+        (1, f"{first}-{length}", day(first), day(first - length + 1), length, False)
+        for first, length in spells
+    ]
