@@ -21,6 +21,9 @@ _DAYS_PER_CALENDAR = 128
 # The sketch places a quantile within 1/accuracy of its rank; the band is ten times as wide.
 _SKETCH_ACCURACY = 100_000
 _MEDIAN_BAND = [0.5 - 10 / _SKETCH_ACCURACY, 0.5 + 10 / _SKETCH_ACCURACY]
+# By default, Spark keeps a window of up to so many rows in a plain array.
+_MAX_RANKED_ROWS = 4096
+_GROUP_SLOTS = 1 << 16
 
 
 def with_computed(rows: DataFrame, **values: Column) -> DataFrame:
@@ -147,12 +150,24 @@ def exact_median(
     contains the middle values; pulling all others in to its edges leaves the median where it is
     and leaves only the band's values to count. `rows` is read twice.
 
-    Set `many_groups` if no group is a large share of the rows, as with a station's single days.
-    Their sketches would be as large as the rows, so these are read once and sorted instead.
+    Set `many_groups` if most groups are small, as with stations' single days. Their sketches would
+    be as large as the rows, so they are sorted instead. A scan, made at once, finds the values of
+    the first key whose groups are large on average, and only those are sketched.
     """
-    known = rows.where(F.col(value).isNotNull()).select(*keys, value)
-    if many_groups:
+    known = rows.where(all_present(*keys, value)).select(*keys, value)
+    if not many_groups:
+        return _median_by_sketch(known, keys, value, name)
+    slot = F.pmod(F.xxhash64(keys[0]), F.lit(_GROUP_SLOTS))
+    groups = F.approx_count_distinct(F.xxhash64(*keys), rsd=0.2)
+    sizes = known.groupBy(keys[0]).agg((F.count("*") > groups * _MAX_RANKED_ROWS).alias("is_large"))
+    large = [row[0] for row in sizes.where("is_large").select(slot).distinct().collect()]
+    if not large:
         return _median_by_rank(known, keys, value, name)
+    ranked = _median_by_rank(known.where(~slot.isin(large)), keys, value, name)
+    return ranked.unionByName(_median_by_sketch(known.where(slot.isin(large)), keys, value, name))
+
+
+def _median_by_sketch(known: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     bands = known.groupBy(*keys).agg(
         F.percentile_approx(value, _MEDIAN_BAND, _SKETCH_ACCURACY).alias("band")
     )

@@ -85,8 +85,8 @@ def test_masses_of_one_reading_are_combined_before_the_shuffle(spark, monkeypatc
 
 
 def test_the_median_of_many_groups_is_exact(spark):
-    rows = spark.range(900).select(
-        F.floor(F.sqrt("id")).alias("key"),
+    rows = spark.range(9000).select(
+        F.least(F.floor(F.sqrt("id")), F.lit(30)).alias("key"),
         F.when(F.col("id") % 7 > 0, F.hash("id") % 20 / 3).alias("value"),
     )
     medians = row_operations.exact_median(rows, ["key"], "value", "median", many_groups=True)
