@@ -13,6 +13,7 @@ from gridshade.operators.rows import (
     join_by_station,
     join_by_station_day,
     join_in_place,
+    runs_of_days,
 )
 from gridshade.operators.scope import is_approved, is_curtailed, is_inverter
 from gridshade.schemas import BENCHMARK, HISTORY_INVERTER, INVERTER, ORDINARY, STATION_DATE
@@ -26,6 +27,8 @@ UNKNOWN_ROLE = "unknown"
 # No place on earth gets more kWh/m² in a day; a larger figure was logged in the wrong unit.
 MAX_DAILY_IRRADIATION = 12
 
+_READING = ["report_date", "inverter_actual_power", "device_capacity"]
+
 
 def daily_yield(
     current_history: DataFrame,
@@ -54,19 +57,24 @@ def daily_yield(
 
 
 def logged_yield(current_history: DataFrame, station_day: DataFrame) -> DataFrame:
-    """The rows of `daily_yield` on approved days, without the role and the benchmarks' hours."""
-    logged = join_by_station_day(producing_days(current_history), log_state(station_day))
-    return logged.select("*", _own_hours())
+    """The rows of `daily_yield` on approved days, without the role and the benchmarks' hours.
+
+    The history may be rows or `runs_of_days`. A filter on the result doesn't reach the scans, so
+    for a range of dates, filter the inputs.
+    """
+    logged = join_by_station_day(_runs(current_history), log_state(station_day), unpack=_READING)
+    return producing_days(logged, "curtailed", "irradiation").select("*", _own_hours())
 
 
-def producing_days(current_history: DataFrame) -> DataFrame:
-    """The readings with `energy` and `capacity` above 0."""
+def producing_days(current_history: DataFrame, *kept: Column | str) -> DataFrame:
+    """The readings with `energy` and `capacity` above 0, and any further columns to be `kept`."""
     energy, capacity = F.col("inverter_actual_power"), F.col("device_capacity")
     return current_history.where((energy > 0) & (capacity > 0)).select(
         *HISTORY_INVERTER,
         "report_date",
         energy.alias("energy"),
         capacity.alias("capacity"),
+        *kept,
     )
 
 
@@ -197,5 +205,9 @@ def relative_performance(yields: DataFrame) -> DataFrame:
     )
 
 
+def _runs(current_history: DataFrame) -> DataFrame:
+    return runs_of_days(current_history.select(*HISTORY_INVERTER, *_READING), HISTORY_INVERTER)
+
+
 def _own_hours() -> Column:
     return F.try_divide("energy", "capacity").alias("own_hours")

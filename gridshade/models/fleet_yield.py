@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridshade.analytics.inverter_yield import is_free
 from gridshade.functions.values import all_present, or_zero
 from gridshade.operators.rows import exact_median, join_by_station
+from gridshade.operators.runs import materialize_from_runs, packed, unpacked
 from gridshade.schemas import HISTORY_INVERTER
 from gridshade.scratch import materialize
 
@@ -33,27 +34,39 @@ class FleetYieldModel:
     @classmethod
     def fit(cls, yields: DataFrame) -> "FleetYieldModel":
         """Learn from the uncurtailed days with known irradiation among `yields`."""
-        inverters = materialize(
-            yields.where(is_free() & all_present("irradiation"))
-            .groupBy(HISTORY_INVERTER)
-            .agg(
-                F.median(F.col("own_hours") / F.col("irradiation")).alias("own_performance"),
-                F.count("*").alias("own_days"),
-            ),
-            "performances",
-        )
+        free_days = yields.where(is_free() & all_present("irradiation"))
+        inverters = materialize_from_runs(_own_performances(free_days), "performances")
         own = "own_performance"
         stations = exact_median(inverters, ["station_code"], own, "station_performance")
         typical = F.percentile_approx(own, 0.5)
         fleet = inverters.agg(F.coalesce(typical, F.lit(TYPICAL_PERFORMANCE))).first()[0]
-        return cls(inverters, stations, fleet)
+        return cls(inverters, materialize(stations, "station-performances"), fleet)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_hours` to inverter-days that have an `irradiation`."""
         prior = F.coalesce("station_performance", F.lit(self.fleet_performance))
         evidence = or_zero(F.col("own_performance") * F.col("own_days"))
         performance = (evidence + prior * _PRIOR_DAYS) / (or_zero("own_days") + _PRIOR_DAYS)
-        with_own = rows.join(self.inverters, HISTORY_INVERTER, "left")
-        return join_by_station(with_own, self.stations, ["station_code"], "left").select(
+        with_own = packed(rows, HISTORY_INVERTER).join(self.inverters, HISTORY_INVERTER, "left")
+        with_prior = join_by_station(with_own, self.stations, ["station_code"], "left")
+        return unpacked(with_prior, rows.drop(*HISTORY_INVERTER).columns).select(
             *rows.columns, (F.col("irradiation") * performance).alias("predicted_hours")
         )
+
+
+def _own_performances(days: DataFrame) -> DataFrame:
+    """Each inverter's exact median and number of days. Spark's median would sort all the days."""
+    daily = days.select(*HISTORY_INVERTER, (F.col("own_hours") / F.col("irradiation")).alias("run"))
+    ratios = F.flatten(F.collect_list("run"))
+    known = F.array_size("ascending")
+    lower, upper = (F.get("ascending", F.shiftright(end, 1)) for end in (known - 1, known))
+    return (
+        packed(daily, HISTORY_INVERTER)
+        .repartition(*HISTORY_INVERTER)
+        .groupBy(HISTORY_INVERTER)
+        .agg(
+            F.sort_array(F.array_compact(ratios)).alias("ascending"),
+            F.sum(F.array_size("run")).alias("own_days"),
+        )
+        .select(*HISTORY_INVERTER, (lower / 2 + upper / 2).alias("own_performance"), "own_days")
+    )

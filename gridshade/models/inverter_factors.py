@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridshade.analytics.inverter_yield import is_free
 from gridshade.functions.values import array_total, ordered_list
+from gridshade.operators.runs import materialize_from_runs, packed
 from gridshade.schemas import DOUBLE, HISTORY_INVERTER, LONG, TEXT, table_schema
 from gridshade.scratch import materialize
 
@@ -36,11 +37,13 @@ def inverter_factors(
     """
     if sweeps < 1:
         raise ValueError("sweeps must be at least 1")
-    reading = F.struct(F.unix_date("report_date").alias("day"), "own_hours")
-    inverters = materialize(
-        yields.where(is_free())
+    readings = yields.where(is_free()).select(
+        *HISTORY_INVERTER, F.unix_date("report_date").alias("day"), "own_hours"
+    )
+    inverters = materialize_from_runs(
+        packed(readings, HISTORY_INVERTER)
         .groupBy(HISTORY_INVERTER)
-        .agg(F.collect_list(reading).alias("days")),
+        .agg(F.flatten(F.collect_list(F.arrays_zip("day", "own_hours"))).alias("days")),
         "inverters",
     )
     blocks = F.ceil(F.count("*") / max_inverters_per_task).alias("blocks")

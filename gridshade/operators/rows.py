@@ -5,8 +5,10 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from gridshade.functions.values import all_present, or_zero
+from gridshade.operators.runs import DAYS_PER_PERIOD, packed, unpacked
 from gridshade.schemas import STATION_DATE
 
 # So many rows sort or group within some hundred megabytes.
@@ -14,9 +16,10 @@ ROWS_PER_TASK = 500_000
 # For up to so many tasks, Spark writes a shuffle as the rows come and holds none of them back.
 _UNBUFFERED_TASKS = 200
 _KEY_SLOTS = 1024
+# Rows that are kept near each other may take up this share of a task.
+_NEAR_SHARE = 0.25
 
 _COPIES_PER_CHUNK = 4096
-_DAYS_PER_CALENDAR = 128
 
 # The sketch places a quantile within 1/accuracy of its rank; the band is ten times as wide.
 _SKETCH_ACCURACY = 100_000
@@ -41,6 +44,7 @@ def gathered(
     keys: Sequence[str],
     fold: Callable[[DataFrame], DataFrame],
     in_ranges: bool = False,
+    near: Sequence[str] = (),
 ) -> DataFrame:
     """Shuffle the rows by `keys`, so that groupings which include these need no further shuffle.
 
@@ -49,20 +53,36 @@ def gathered(
     columns. A scan of the keys finds those, and tells how many tasks the rows need; more than 200
     are used only if `spark.sql.shuffle.partitions` allows. `in_ranges` gives each task a range of
     the keys instead of a share by hash.
+
+    `near` are some of the keys, such as the station. Rows that share them stay together unless they
+    would crowd a task, and so compress far better. The shuffle is then by these and a new column,
+    `spread`, which groupings have to include.
     """
-    spark, slot = rows.sparkSession, F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS))
-    sizes = dict(rows.groupBy(slot).count().collect())
+    spark, slot = rows.sparkSession, _slot(keys)
+    sizes = dict(rows.groupBy(_slot(near or keys)).count().collect())
     count = sum(sizes.values())
     usual = ROWS_PER_TASK + 2 * count / _KEY_SLOTS
-    if crowded := [number for number, size in sizes.items() if size > usual]:
+    crowded = [number for number, size in sizes.items() if size > usual]
+    if crowded and near:
+        suspects = rows.where(_slot(near).isin(crowded)).groupBy(slot).count().collect()
+        crowded = [number for number, size in suspects if size > usual]
+    if crowded:
         rows = rows.where(~slot.isin(crowded)).unionByName(fold(rows.where(slot.isin(crowded))))
 
-    shuffle = rows.repartitionByRange if in_ranges else rows.repartition
-    if count <= ROWS_PER_TASK:
-        return shuffle(*keys)
     allowed = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _UNBUFFERED_TASKS)
     wanted = max(math.ceil(count / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    return shuffle(min(wanted, allowed), *keys)
+    tasks = min(wanted, allowed)
+    if near:
+        modest = count / _KEY_SLOTS + _NEAR_SHARE * count / tasks
+        large = [number for number, size in sizes.items() if size > modest]
+        rows = rows.withColumn("spread", F.when(_slot(near).isin(large), slot).otherwise(0))
+        keys = [*near, "spread"]
+    shuffle = rows.repartitionByRange if in_ranges else rows.repartition
+    return shuffle(tasks, *keys) if count > ROWS_PER_TASK else shuffle(*keys)
+
+
+def _slot(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS))
 
 
 def join_in_place(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -87,28 +107,43 @@ def join_by_station(
     return _unpartitioned(rows.join(_unpartitioned(figures, key), list(keys), how), key)
 
 
-def join_by_station_day(rows: DataFrame, figures: DataFrame, how: str = "inner") -> DataFrame:
+def runs_of_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Dated rows `packed` by `keys` and period, unless they come as such runs already."""
+    if isinstance(rows.schema["report_date"].dataType, ArrayType):
+        return rows
+    return packed(rows.select("*", _period(F.col("report_date"))), [*keys, "period"]).drop("period")
+
+
+def join_by_station_day(
+    rows: DataFrame, figures: DataFrame, how: str = "inner", unpack: Sequence[str] = ()
+) -> DataFrame:
     """An "inner" or "left" join with `figures` that have one row per station and date.
 
     Each row looks its date up in a calendar of its station. The rows are neither sorted nor parted
     by date, so an inverter's days that came together stay together: they compress well in the
     shuffle, and a grouping by inverter combines them before the next.
+
+    If `rows` are `runs_of_days`, `unpack` names their arrays. They are shuffled as runs, and come
+    out as one row per date.
     """
     if how not in ("inner", "left"):
         raise ValueError('how must be "inner" or "left"')
     names = figures.drop(*STATION_DATE).columns
-    # A key that could be null would add a filter to the scan, and keep other users of the same rows
-    # from sharing their shuffle.
-    period = or_zero(F.floor(F.unix_date("report_date") / _DAYS_PER_CALENDAR)).alias("period")
+    day = F.col("report_date")
     entries = F.collect_list(F.struct("report_date", F.struct(*names)))
     calendars = (
         figures.where(all_present(*STATION_DATE))
-        .groupBy("station_code", period)
+        .select("*", _period(day))
+        .repartition("station_code", "period")
+        .groupBy("station_code", "period")
         .agg(F.map_from_entries(entries).alias("calendar"))
         .hint("shuffle_hash")
     )
-    joined = join_by_station(rows.select("*", period), calendars, ["station_code", "period"], how)
-    entry = F.try_element_at("calendar", F.col("report_date"))
+    placed = rows.select("*", _period(day[0] if unpack else day))
+    joined = join_by_station(placed, calendars, ["station_code", "period"], how)
+    if unpack:
+        joined = unpacked(joined, unpack)
+    entry = F.try_element_at("calendar", day)
     return (joined if how == "left" else joined.where(entry.isNotNull())).select(
         *STATION_DATE,
         *rows.drop(*STATION_DATE).columns,
@@ -116,6 +151,12 @@ def join_by_station_day(rows: DataFrame, figures: DataFrame, how: str = "inner")
     )
 
 
+def _period(day: Column) -> Column:
+    # A key that could be null would add a filter to the scan, and keep other users of the same rows
+    # from sharing their shuffle.
+    return or_zero(F.floor(F.unix_date(day) / DAYS_PER_PERIOD)).alias("period")
+
+
 def _unpartitioned(rows: DataFrame, key: str) -> DataFrame:
     """The same rows in the same places, but the planner no longer knows that `key` placed them."""
     renamed = rows.withColumnRenamed(key, "placed_by")

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridshade.functions.values import all_present, finite_numbers
 from gridshade.operators.rows import gathered
+from gridshade.operators.runs import latest_in_runs
 
 
 @dataclass(frozen=True)
@@ -37,23 +39,14 @@ class Versions:
                 spared a shuffle of its own.
             in_ranges: see `gathered`, which also scans the keys of `rows` at once.
         """
-        *leading, last = dict.fromkeys([*together, *self.keys])
-        # Spark sorts for this aggregate, and sorts fastest when the first column tells rows apart.
-        # Rows that differ only in the last key become neighbours, which compress well.
-        place = F.shiftleft(F.xxhash64(*leading or [last]), 32).bitwiseOR(
-            F.shiftrightunsigned(F.xxhash64(last), 32)
-        )
-
-        def latest(versions: DataFrame) -> DataFrame:
-            return (
-                versions.groupBy(place.alias("place"), *self.keys)
-                .agg(F.max(F.struct(*self.precedence)).alias("version"))
-                .select(*self.keys, "version.*")
-            )
+        latest = partial(self._latest, together=together)
+        return latest(gathered(self._known(rows), together or self.keys, latest, in_ranges))
 
-        known = self.keyed(rows).select(*self.keys, *self.precedence)
-        known = known.withColumns(finite_numbers(known.schema))
-        return latest(gathered(known, together or self.keys, latest, in_ranges))
+    def current_in_runs(self, rows: DataFrame) -> DataFrame:
+        """The rows of `current` as `runs_of_days`, for keys from a station down to a date."""
+        *device, day = self.keys
+        placed = gathered(self._known(rows), device, self._latest, near=device[:1])
+        return latest_in_runs(placed, device, day, self.precedence)
 
     def keyed(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is complete."""
@@ -63,6 +56,23 @@ class Versions:
         """The rows that `current` drops."""
         return rows.where(~all_present(*self.keys))
 
+    def _known(self, rows: DataFrame) -> DataFrame:
+        known = self.keyed(rows).select(*self.keys, *self.precedence)
+        return known.withColumns(finite_numbers(known.schema))
+
+    def _latest(self, versions: DataFrame, together: Sequence[str] = ()) -> DataFrame:
+        *leading, last = dict.fromkeys([*together, *self.keys])
+        # Spark sorts for this aggregate, and sorts fastest when the first column tells rows apart.
+        # Rows that differ only in the last key become neighbours, which compress well.
+        place = F.shiftleft(F.xxhash64(*leading or [last]), 32).bitwiseOR(
+            F.shiftrightunsigned(F.xxhash64(last), 32)
+        )
+        return (
+            versions.groupBy(place.alias("place"), *self.keys)
+            .agg(F.max(F.struct(*self.precedence)).alias("version"))
+            .select(*self.keys, "version.*")
+        )
+
 
 LOG_VERSIONS = Versions(
     keys=("station_code", "report_date"),

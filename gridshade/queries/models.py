@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridshade.analytics.inverter_yield import logged_yield
@@ -50,12 +50,17 @@ def fleet_yield_model(
     spark: SparkSession, data_dir: str, clock: RunClock = SNAPSHOT_CLOCK
 ) -> DataFrame:
     """The last two weeks' actual hours, beside those that a model of the time before expects."""
-    yields = _logged_yield(spark, data_dir).where(all_present("irradiation"))
+
+    def yields(of_days: Column) -> DataFrame:
+        return (
+            _logged_yield(spark, data_dir, of_days)
+            .where(all_present("irradiation"))
+            .select(*HISTORY_INVERTER, "report_date", "curtailed", "own_hours", "irradiation")
+        )
+
     is_held_out = F.col("report_date") >= _first_held_out(clock)
-    model = FleetYieldModel.fit(yields.where(~is_held_out))
-    return model.predict(yields.where(is_held_out)).select(
-        *HISTORY_INVERTER, "report_date", "curtailed", "own_hours", "predicted_hours"
-    )
+    model = FleetYieldModel.fit(yields(~is_held_out))
+    return model.predict(yields(is_held_out)).drop("irradiation")
 
 
 def curtailed_day_classifier(
@@ -79,9 +84,9 @@ def work_order_triage(
     return score_reports(Sources.from_folder(spark, data_dir), clock.today.replace(day=1))
 
 
-def _logged_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    station_day = read_table(spark, data_dir, "station_day")
-    return logged_yield(current_history_of(spark, data_dir), station_day)
+def _logged_yield(spark: SparkSession, data_dir: str, of_days: Column | str = "true") -> DataFrame:
+    history = current_history_of(spark, data_dir, in_runs=True, of_days=of_days)
+    return logged_yield(history, read_table(spark, data_dir, "station_day").where(of_days))
 
 
 def _first_held_out(clock: RunClock) -> date:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from gridshade.clock import RunClock
 from gridshade.operators.versions import HISTORY_VERSIONS
@@ -25,14 +25,23 @@ def estimate_of(
 
 
 def current_history_of(
-    spark: SparkSession, data_dir: str, together: Sequence[str] = HISTORY_INVERTER
+    spark: SparkSession,
+    data_dir: str,
+    together: Sequence[str] = HISTORY_INVERTER,
+    in_runs: bool = False,
+    of_days: Column | str = "true",
 ) -> DataFrame:
     """The inverter history in `data_dir`, with the current reading of each inverter and day.
 
     If the folder has a `corrected_history`, kept by `CorrectedHistory`, that is read as it is.
     Otherwise the versions are reduced anew, in one shuffle of the whole history by `together`.
+    A caller that can also take `runs_of_days` sets `in_runs`, which makes that step far cheaper.
+    `of_days` is a condition on `report_date`.
     """
     corrected = CorrectedHistory(spark, f"{data_dir}/corrected_history").table
     if corrected.existing():
-        return corrected.read()
-    return HISTORY_VERSIONS.current(read_table(spark, data_dir, "inverter_day"), together)
+        return corrected.read().where(of_days)
+    inverter_day = read_table(spark, data_dir, "inverter_day").where(of_days)
+    if in_runs:
+        return HISTORY_VERSIONS.current_in_runs(inverter_day)
+    return HISTORY_VERSIONS.current(inverter_day, together)

@@ -1,6 +1,7 @@
 """A Spark session set up for the jobs. They also run on any session that the caller brings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +33,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_DEFAULTS, **(config or {})}).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
+    """Give a setting this value for the length of a block, unless the session has its own."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

@@ -73,6 +73,11 @@ def test_the_history_is_shuffled_seldom_and_before_it_is_sorted(plans_of, name):
     assert not is_grouped_at_the_scan(plans, "loaded_at")
 
 
+@pytest.mark.parametrize("name", ["fleet_yield_model", "inverter_factor_model"])
+def test_the_models_shuffle_single_readings_only_once(plans_of, name):
+    assert large_shuffles(plans_of(name)) == 1
+
+
 def test_masses_of_one_reading_are_combined_before_the_shuffle(spark, monkeypatch):
     fleet = Fleet()
     for energy in range(5000):
