@@ -15,9 +15,9 @@ from gridshade.operators.rows import (
     join_in_place,
     runs_of_days,
 )
+from gridshade.operators.runs import materialize_from_runs, unpacked
 from gridshade.operators.scope import is_approved, is_curtailed, is_inverter
 from gridshade.schemas import BENCHMARK, HISTORY_INVERTER, INVERTER, ORDINARY, STATION_DATE
-from gridshade.scratch import materialize
 from gridshade.settings import DEFAULT_SETTINGS, Settings
 
 BENCHMARK_ROLE = "benchmark"
@@ -39,20 +39,23 @@ def daily_yield(
     """Each producing inverter's daily hours, with its role, the benchmarks' hours and the log.
 
     An inverter registered in both roles is a benchmark. `curtailed` and `irradiation` are null on
-    days without an approved log row.
+    days without an approved log row. The history may be rows or `runs_of_days`.
     """
-    roles = registered_roles(device, settings)
-    produced = producing_days(current_history)
-    benchmarks = pooled_daily_hours(of_benchmarks(produced, device, settings))
+    # Both joins with the registry read one shuffle of the runs, so the history's versions are
+    # reduced once. A broadcast, or a null check that only one join implies, would do it for each.
+    runs = _runs(current_history).where(all_present(*HISTORY_INVERTER, *_READING))
+    registry = device.hint("shuffle_hash")
+    benchmark_days = producing_days(unpacked(of_benchmarks(runs, registry, settings), _READING))
+    benchmarks = pooled_daily_hours(benchmark_days)
     station_days = benchmarks.join(log_state(station_day), STATION_DATE, "full")
-    with_roles = join_in_place(produced, roles, HISTORY_INVERTER, "left")
-    return join_by_station_day(with_roles, station_days, "left").select(
-        *produced.columns,
+    with_roles = join_in_place(runs, registered_roles(registry, settings), HISTORY_INVERTER, "left")
+    joined = join_by_station_day(with_roles, station_days, "left", unpack=_READING)
+    figures = ["benchmark_hours", "curtailed", "irradiation"]
+    return producing_days(joined, "inverter_role", *figures).select(
+        *benchmark_days.columns,
         _own_hours(),
         F.coalesce("inverter_role", F.lit(UNKNOWN_ROLE)).alias("inverter_role"),
-        "benchmark_hours",
-        "curtailed",
-        "irradiation",
+        *figures,
     )
 
 
@@ -185,7 +188,7 @@ def benchmark_throttling(benchmark_yields: DataFrame) -> DataFrame:
 def relative_performance(yields: DataFrame) -> DataFrame:
     """Each ordinary inverter on uncurtailed days: against the benchmarks, its peers and time."""
     daily_ratio = F.try_divide("own_hours", "benchmark_hours")
-    inverters = materialize(
+    inverters = materialize_from_runs(
         yields.where(is_comparable() & is_free())
         .groupBy(HISTORY_INVERTER)
         .agg(

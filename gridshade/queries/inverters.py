@@ -10,7 +10,7 @@ from gridshade.sources.tables import read_table
 def inverter_daily_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis table: each inverter's daily hours, role, benchmarks and log state."""
     return inverter_yield.daily_yield(
-        current_history_of(spark, data_dir),
+        current_history_of(spark, data_dir, in_runs=True),
         read_table(spark, data_dir, "device"),
         read_table(spark, data_dir, "station_day"),
     )

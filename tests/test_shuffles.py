@@ -16,7 +16,15 @@ from gridshade.sources.tables import read_table
 from gridshade.streaming.sensor_sessions import SensorSessionStream
 from tests.compare import assert_same_rows
 from tests.fleet import NOW, Fleet, day, frame, rows_of
-from tests.plans import NOTHING_FITS_A_BROADCAST, executed, metric, nodes, scans_of, shuffled_rows
+from tests.plans import (
+    NOTHING_FITS_A_BROADCAST,
+    columns,
+    executed,
+    metric,
+    nodes,
+    scans_of,
+    shuffled_rows,
+)
 
 STATIONS, INVERTERS, DAYS = 4, 25, 60
 READINGS = STATIONS * INVERTERS * DAYS
@@ -78,6 +86,14 @@ def test_the_models_shuffle_single_readings_only_once(plans_of, name):
     assert large_shuffles(plans_of(name)) == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["inverter_relative_performance", "inverter_daily_yield", "benchmark_method_backtest"]
+)
+def test_the_yield_table_sorts_the_versions_once(plans_of, name):
+    sorts = (node for plan in plans_of(name) for node in nodes(plan, "SortExec"))
+    assert sum("loaded_at" in columns(node) for node in sorts) == 1
+
+
 def test_masses_of_one_reading_are_combined_before_the_shuffle(spark, monkeypatch):
     fleet = Fleet()
     for energy in range(5000):
