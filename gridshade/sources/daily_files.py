@@ -18,6 +18,7 @@ from gridshade.functions.values import all_present, finite, matches, parse_as
 from gridshade.operators.rows import spell_out_copies, with_computed
 from gridshade.schemas import HISTORY, TEXT, table_schema
 from gridshade.scratch import materialize
+from gridshade.session import preferring
 from gridshade.sources.storage import Storage
 
 # A daily file is named by this prefix, its day as YYYYMMDD, and ".csv".
@@ -28,6 +29,7 @@ BAD_LINES = table_schema(file_path=TEXT, line_text=TEXT, reason=TEXT)
 
 _DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _LINES_PER_PART = 1_000_000
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def day_of_file(path: Column | str) -> Column:
@@ -97,7 +99,7 @@ def check_archive(archive: DataFrame) -> DataFrame:
 
 def check_folder(spark: SparkSession, folder: str, days: list[date] | None = None) -> DataFrame:
     """As `check_archive`, for the files below `folder`. Those of other `days` are not opened."""
-    text = spark.read.option("recursiveFileLookup", True).text(folder)
+    text = _files_below(spark, folder, "text")
     if days is not None:
         stamp = F.substring(F.substring_index("_metadata.file_path", FILE_PREFIX, -1), 1, 8)
         text = text.where(stamp.isin([f"{day:%Y%m%d}" for day in days]))
@@ -143,7 +145,7 @@ def bad_lines(checked: DataFrame) -> DataFrame:
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty files below `folder`: `file_path` in it, `path`, `length`, `modified_at`."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    listing = _files_below(spark, folder, "binaryFile")
     file_path = _path_within(spark, folder, "_metadata.file_path").alias("file_path")
     modified_at = F.col("modificationTime").alias("modified_at")
     return listing.select(file_path, "path", "length", modified_at)
@@ -175,6 +177,12 @@ def unpack_archive(archive: DataFrame, folder: str, lines_per_part: int = _LINES
     )
 
 
+def _files_below(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
+    """Left to itself, Spark starts a task for each subfolder, which costs more than listing it."""
+    with preferring(spark, _LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism):
+        return spark.read.format(file_format).option("recursiveFileLookup", True).load(folder)
+
+
 def _layouts(headers: DataFrame) -> DataFrame:
     """Add to each `header` its file's day, its `width` and the place of each known column.
 

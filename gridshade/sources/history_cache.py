@@ -99,7 +99,8 @@ class HistoryCache:
         if any(day < kept_from for day in self._stamps):
             files = daily_files.list_folder(self.spark, self.folder)
             outdated = daily_files.day_of_file("file_path") < kept_from
-            for row in files.where(outdated).select("path").toLocalIterator():
+            # The iterator runs a job per partition, and a listing has one for every few files.
+            for row in files.where(outdated).select("path").hint("rebalance").toLocalIterator():
                 yield row.path
 
     def fill(self, fetch: FetchDays, days: list[date], fetches_at_once: int = 1) -> list[date]:
